@@ -1,0 +1,130 @@
+"""A warehouse: Parquet tables under one location, and their names in the Spark catalog."""
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from stationlake.functions.dates import distinct_dates, on_dates
+from stationlake.gold.views import GOLD_VIEWS
+from stationlake.sources import storage
+from stationlake.warehouse.tables import ALL_TABLES, DIMENSION, WEATHER_DAILY, WEATHER_HOURLY, Table
+
+LAYERS = ("bronze", "silver", "gold")
+LAYER_OF = {table.name: table.layer for table in ALL_TABLES} | {view.name: "gold" for view in GOLD_VIEWS}
+
+
+class Warehouse:
+    """The databases ``bronze``, ``silver`` and ``gold``, with an optional prefix to tell warehouses apart.
+
+    One job may write to a warehouse at a time. Every append first looks at what is stored, so a job that
+    stopped halfway is completed by running it again.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, prefix: str = ""):
+        self.spark = spark
+        self.location = storage.absolute(spark, location)
+        self.prefix = prefix
+
+    @classmethod
+    def temporary(cls, spark: SparkSession) -> "Warehouse":
+        """A place for a warehouse in shared working storage, which lasts as long as the application."""
+        return cls(spark, storage.scratch_folder(spark, "warehouse"), prefix=f"w{uuid.uuid4().hex[:12]}_")
+
+    @classmethod
+    def temporary_with(cls, dimension: DataFrame) -> "Warehouse":
+        """A temporary warehouse whose tables are empty, but for a copy of ``dimension``."""
+        warehouse = cls.temporary(dimension.sparkSession).create_tables()
+        warehouse.append(DIMENSION, dimension)
+        return warehouse
+
+    def name_of(self, relation: str) -> str:
+        """The name under which SQL finds a table or view, such as ``gold.daily_summary``."""
+        return f"{self.prefix}{LAYER_OF[relation]}.{relation}"
+
+    def read(self, relation: str) -> DataFrame:
+        """A table or view by its plain name."""
+        return self.spark.table(self.name_of(relation))
+
+    def create_tables(self) -> "Warehouse":
+        """Declare the layers and tables that the catalog lacks. Files that are already stored are kept."""
+        for layer in LAYERS:
+            location = _quoted(f"{self.location}/{layer}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
+        for table in ALL_TABLES:
+            partitioning = f"PARTITIONED BY ({table.partition})" if table.partition else ""
+            self.spark.sql(
+                f"""
+                CREATE TABLE IF NOT EXISTS {self.name_of(table.name)} ({table.columns})
+                USING parquet OPTIONS (partitionOverwriteMode 'static') {partitioning}
+                LOCATION {_quoted(self._folder(table))}
+                """
+            )
+            self._register_stored_dates(table)
+        return self
+
+    def create_views(self) -> "Warehouse":
+        """Define the gold views over the silver tables. They always show the current rows."""
+        silver = {"hours": self.name_of(WEATHER_HOURLY.name), "days": self.name_of(WEATHER_DAILY.name)}
+        for view in GOLD_VIEWS:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(view.name)} AS {view.sql.format(**silver)}")
+        return self
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows without looking at what is stored."""
+        self._write(table, rows, overwrite=False)
+
+    def append_new(self, table: Table, rows: DataFrame, dates: DataFrame | None = None) -> None:
+        """Add the rows, given once per key, whose key the table lacks. Stored rows never change.
+
+        Only the key columns of the partitions that the rows fall into are read. ``dates`` may give those
+        partitions, as a single column, where that is cheaper than computing the rows for it.
+        """
+        self.spark.catalog.refreshTable(self.name_of(table.name))
+        stored_dates = self._register_stored_dates(table)
+        stored = self.read(table.name)
+        if stored_dates:
+            touched = distinct_dates(rows.select(table.partition) if dates is None else dates)
+            stored = stored.where(on_dates(table.partition, touched & stored_dates))
+        elif table.partition:
+            stored = stored.limit(0)
+        self.append(table, rows.join(stored.select(*table.key), list(table.key), "left_anti"))
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make the rows the table's whole content."""
+        self._write(table, rows, overwrite=True)
+
+    def _folder(self, table: Table) -> str:
+        return f"{self.location}/{table.layer}/{table.name}"
+
+    def _register_stored_dates(self, table: Table) -> set[str]:
+        """The table's partition dates in storage, after making sure that the catalog knows all of them.
+
+        A new session may start with an empty catalog, and a write can stop between its files and the catalog.
+        """
+        if table.partition is None:
+            return set()
+        name = self.name_of(table.name)
+        folders = set(storage.list_names(self.spark, self._folder(table)))
+        if folders and folders - {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}:
+            self.spark.catalog.recoverPartitions(name)
+        return {folder.removeprefix(f"{table.partition}=") for folder in folders}
+
+    def _write(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
+        """Write the declared columns, gathered into well-sized files and sorted so that readers can skip by key.
+
+        A row's ``id`` is a hash of its key, so a retry or a rebuild gives it the same one.
+        """
+        name = self.name_of(table.name)
+        partition = [table.partition] if table.partition else []
+        columns = rows.withColumn("id", F.xxhash64(*table.key)).select(*StructType.fromDDL(table.columns).names)
+        laid_out = columns.hint("rebalance", *partition).sortWithinPartitions(*partition, *table.key)
+        laid_out.write.insertInto(name, overwrite=overwrite)
+        # The rows may belong to another session, as those of a stream do, which refreshes only itself.
+        self.spark.catalog.refreshTable(name)
+
+
+def _quoted(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
