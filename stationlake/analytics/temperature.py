@@ -78,24 +78,31 @@ def interpolate_holes(hours: DataFrame, max_span_hours: int = 6) -> DataFrame:
 
     ``cause`` says what was wrong with the hour: it was absent, null or implausible.
     """
-    temperatures = hours.select(*HOUR_KEY, "temperature_c")
-    is_anchor = plausible_temperature("temperature_c").eqNullSafe(True)
-    in_order = Window.partitionBy("municipality_id", "slice").orderBy("micros")
-    start, end = F.col("start"), F.col("micros")
-    first_hour, last_hour = period_number(start, hours=1) + 1, period_number(end - 1, hours=1)
+    micros, before, after = F.col("micros"), F.col("before"), F.col("after")
+    anchor = F.when(plausible_temperature("temperature_c"), F.struct(micros, "temperature_c", "is_own"))
+    in_order = Window.partitionBy("municipality_id", "slice").orderBy(micros)
+    surroundings = {
+        "before": F.expr("lag(anchor) IGNORE NULLS").over(in_order),
+        "after": F.coalesce("anchor", F.expr("lead(anchor) IGNORE NULLS").over(in_order)),
+        # A row stands for the clock hours since the previous row, and for its own unless it is an anchor.
+        "first_hour": period_number(F.lag(micros).over(in_order), hours=1) + 1,
+        "last_hour": period_number(micros - F.isnotnull("anchor").cast("int"), hours=1),
+    }
+    is_short = after["micros"] - before["micros"] <= max_span_hours * MICROS_PER_HOUR
     holes = (
-        in_time_slices(temperatures.where(is_anchor), "recorded_at", max_span_hours)
-        .withColumns({"start": F.lag(end).over(in_order), "start_c": F.lag("temperature_c").over(in_order)})
-        .where(F.col("is_own") & (end - start <= max_span_hours * MICROS_PER_HOUR) & (first_hour <= last_hour))
-        .withColumn("hour", F.explode(F.sequence(first_hour, last_hour)))
+        in_time_slices(hours.select(*HOUR_KEY, "temperature_c"), "recorded_at", max_span_hours)
+        .withColumn("anchor", anchor)
+        .withColumns(surroundings)
+        .where(after["is_own"] & is_short & (F.col("first_hour") <= F.col("last_hour")))
+        .withColumn("hour", F.explode(F.sequence("first_hour", "last_hour")))
     )
     moment = F.col("hour") * MICROS_PER_HOUR
-    weighted = (F.col("start_c") * (end - moment) + F.col("temperature_c") * (moment - start)).cast("decimal(18,2)")
-    filled = holes.select(
+    since, until = moment - before["micros"], after["micros"] - moment
+    weighted = (before["temperature_c"] * until + after["temperature_c"] * since).cast("decimal(18,2)")
+    cause = F.when(moment != micros, "absent").when(F.isnull("temperature_c"), "null").otherwise("implausible")
+    return holes.select(
         "municipality_id",
         from_hour_number(F.col("hour")).alias("recorded_at"),
-        F.round(weighted / (end - start), 2).alias("temperature_c"),
+        F.round(weighted / (since + until), 2).alias("temperature_c"),
+        cause.alias("cause"),
     )
-    cause = F.when(F.isnull("temperature_c"), "null").otherwise("implausible")
-    flawed = temperatures.where(~is_anchor).select(*HOUR_KEY, cause.alias("cause"))
-    return filled.join(flawed, list(HOUR_KEY), "left").fillna("absent", ["cause"])

@@ -7,6 +7,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.functions.evaluation import computed_once
+
 _DOCUMENT = "_document"
 _END_MARK = "stationlake:end-of-text"
 
@@ -21,8 +23,7 @@ def with_document(rows: DataFrame, text_column: str) -> DataFrame:
     text = F.col(text_column)
     document = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     ends_cleanly = F.try_variant_get(_DOCUMENT, "$[1]", "string").eqNullSafe(_END_MARK)
-    # Filters are not pushed through a generator, so none of them can cause a second parse.
-    parsed = rows.withColumn(_DOCUMENT, F.explode(F.array(document)))
+    parsed = rows.withColumn(_DOCUMENT, computed_once(document))
     return parsed.withColumn("is_object", ends_cleanly & text.rlike(r"^\s*\{"))
 
 

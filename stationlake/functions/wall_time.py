@@ -15,9 +15,14 @@ _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 _ISO_TIME = r"^(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)(?:Z|[+-]\d\d(?::?\d\d)?)?$"
 
 
-def parse_wall_time(text: Column) -> Column:
-    """ISO text as a wall time, or null. A bare date is its midnight; an offset is dropped, not applied."""
-    return F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
+def parse_wall_time_sql(text: str) -> str:
+    """SQL for ISO text as a wall time, or null. A bare date is its midnight; an offset is dropped, not applied."""
+    return f"try_cast(regexp_extract({text}, r'{_ISO_TIME}', 1) AS timestamp_ntz)"
+
+
+def parse_wall_time(column: str) -> Column:
+    """A column of ISO text as wall times."""
+    return F.expr(parse_wall_time_sql(column))
 
 
 def iso_text(moment: Column) -> Column:

@@ -10,18 +10,30 @@ from pyspark.sql import DataFrame
 
 from stationlake.functions.numbers import exact_mean_sql, exact_sum_sql
 from stationlake.operators.ranking import score_ranks_sql
+from stationlake.sources.storage import materialize
 
 
 @dataclass(frozen=True)
 class GoldView:
-    """A named statement. Spark drops its ``ORDER BY`` wherever the consumer has no use for the order."""
+    """A named statement. Spark drops its ``ORDER BY`` wherever the consumer has no use for the order.
+
+    ``base`` is an optional statement that ``sql`` reads as ``{base}``, more than once.
+    """
 
     name: str
     sql: str
+    base: str | None = None
+
+    def definition(self, hours: str, days: str) -> str:
+        """The whole statement over the two silver tables with these names."""
+        base = f"({self.base.format(hours=hours, days=days)})" if self.base else None
+        return self.sql.format(hours=hours, days=days, base=base)
 
     def over(self, **silver: DataFrame) -> DataFrame:
-        """The view's rows, given ``hours``, ``days`` or both."""
+        """The view's rows, given ``hours``, ``days`` or both. These may be costly, so a base is computed once."""
         spark = next(iter(silver.values())).sparkSession
+        if self.base:
+            return spark.sql(self.sql, base=materialize(spark.sql(self.base, **silver), self.name))
         return spark.sql(self.sql, **silver)
 
 
@@ -118,7 +130,7 @@ WEEKLY_TRENDS = GoldView(
 # Hours are reduced to days before the join, and both ranks come from one count of rows per maximum.
 CITY_COMPARISON = GoldView(
     "city_comparison",
-    f"""
+    base=f"""
     WITH from_hours AS (
              SELECT municipality_id, municipality, province, municipality_type, weather_date,
                     {_aggregates("avg_temp_c", "avg_humidity_pct", "avg_windspeed_kmh", "avg_cloudcover_pct")},
@@ -126,8 +138,13 @@ CITY_COMPARISON = GoldView(
              FROM {{hours}}
              GROUP BY municipality_id, municipality, province, municipality_type, weather_date),
          from_days AS (
-             SELECT * EXCEPT (municipality, province, municipality_type), {_HEAT} AS heat FROM {{days}}),
-         compared AS (SELECT * FROM from_hours JOIN from_days USING (municipality_id, weather_date)),
+             SELECT municipality_id, weather_date, temperature_max_c, temperature_min_c, temperature_range_c,
+                    precipitation_sum_mm, sunrise_at, sunset_at, daylight_duration_h, weathercode, weather_description
+             FROM {{days}})
+    SELECT * FROM from_hours JOIN from_days USING (municipality_id, weather_date)
+    """,
+    sql=f"""
+    WITH compared AS (SELECT *, {_HEAT} AS heat FROM {{base}}),
          tallies AS (
              SELECT weather_date, province, heat, count(*) AS places
              FROM compared GROUP BY weather_date, province, heat),

@@ -1,14 +1,12 @@
 """Exact nearest neighbours on the globe, without comparing all pairs."""
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.geo import AXES, EARTH_RADIUS_M, chord_m, earth_position, great_circle_m, z_order
 from stationlake.operators.dedupe import leading_per_key
 from stationlake.operators.segments import with_segments
-from stationlake.sources.storage import materialize
+from stationlake.sources.storage import materialize, spread
 
 _SITE = ["lat", "lon"]
 # Distances tie when they round to the same metre, so a search reaches that much farther.
@@ -61,30 +59,32 @@ def _with_search_radius(contenders: DataFrame, k: int) -> DataFrame:
         with_segments(on_curve, list(_CURVE_CELLS_M))
         .withColumn("alongside", F.collect_list(position).over(alongside))
         .select(*contenders.columns, position, radius.alias("radius_m"))
-        .withColumn("level", F.ceil(F.log2(2 * F.col("radius_m"))))
+        .withColumn("level", F.ceil(F.log2(2 * F.col("radius_m"))).cast("int"))
     )
 
 
 def _within_radius(located: DataFrame) -> DataFrame:
     """Pair each site with the points inside its radius: (lat, lon, neighbour_id, distance_m)."""
+    position, radius = F.col("position"), F.col("radius_m")
 
-    def cube(*shifts: Column | int) -> Column:
-        size = F.pow(F.lit(2), "level")
-        corner = (F.floor((F.col("position")[axis] + shift) / size).alias(axis) for axis, shift in zip(AXES, shifts))
-        return F.struct("level", *corner)
+    def cube(coordinate: Column) -> Column:
+        return F.floor(coordinate / F.expr("shiftleft(1, level)"))
 
-    # A cube is at least as wide as the search ball, so the corners of the ball's box find all that it touches.
-    radius = F.col("radius_m")
-    touched = F.array_distinct(F.array(*(cube(*corner) for corner in product((-radius, radius), repeat=3))))
-    searches = located.where(F.col("turn") == 1).select(*_SITE, "position", radius, F.inline(touched))
+    # A cube is at least as wide as the search ball, which therefore touches at most two along each axis.
+    searches = spread(located.where(F.col("turn") == 1))
+    for axis in AXES:
+        touched = F.sequence(cube(position[axis] - radius), cube(position[axis] + radius))
+        searches = searches.withColumn(axis, F.explode(touched))
 
     levels_in_use = located.agg(F.collect_set("level")).scalar()
     residents = located.withColumn("level", F.explode(levels_in_use)).select(
-        F.struct("id", *_SITE, "position").alias("other"), F.inline(F.array(cube(0, 0, 0)))
+        "level",
+        *(cube(position[axis]).alias(axis) for axis in AXES),
+        *(F.col(name).alias(f"neighbour_{name}") for name in ("id", *_SITE, "position")),
     )
-    distance = great_circle_m(F.col("lat"), F.col("lon"), F.col("other.lat"), F.col("other.lon"))
+    distance = great_circle_m(F.col("lat"), F.col("lon"), F.col("neighbour_lat"), F.col("neighbour_lon"))
     return (
         searches.join(residents, ["level", *AXES])
-        .where(chord_m(F.col("position"), F.col("other.position")) <= radius)
-        .select(*_SITE, F.col("other.id").alias("neighbour_id"), F.round(distance).cast("bigint").alias("distance_m"))
+        .where(chord_m(position, F.col("neighbour_position")) <= radius)
+        .select(*_SITE, "neighbour_id", F.round(distance).cast("bigint").alias("distance_m"))
     )

@@ -45,7 +45,8 @@ def run_daily_load(warehouse: Warehouse, landing_dir: str, run_date: date, expec
     rule. ``expected_places`` is the size that the dimension should have. A retried run adds no rows.
     """
     records = landing.read_batch(warehouse.spark, landing_dir, landing.forecast_batch_name(run_date))
-    run = DailyLoad(run_date, *load_records(warehouse, spread(records)).totals())
+    load = load_records(warehouse, spread(records))
+    run = DailyLoad(run_date, load.loaded, load.rejected)
     log.info("%s: loaded %d records, quarantined %d", run_date, run.loaded, run.rejected)
 
     for layer in LAYERS:

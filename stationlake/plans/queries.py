@@ -66,7 +66,7 @@ def backfill_extract(spark: SparkSession, data_dir: str, run_date: date = DEFAUL
 
 def _landed_headers(extract: Extract) -> DataFrame:
     headers = describe_envelopes(extract.records()).withColumnRenamed("record_id", "ordinal")
-    return headers.withColumn("fetched_at", parse_wall_time(F.col("fetched_at")))
+    return headers.withColumn("fetched_at", parse_wall_time("fetched_at"))
 
 
 def sample_extract(

@@ -24,6 +24,8 @@ class RevisedTable:
     deleted, so an upsert that stops loses no rows, and its cost follows the size of the change. Readers
     take each key from the latest revision that has it. After ``compact_after`` folders the current rows
     are written out in full, and readers start from there.
+
+    ``inserts_only`` promises that no key is written twice, which spares readers the merge.
     """
 
     spark: SparkSession
@@ -31,6 +33,7 @@ class RevisedTable:
     schema: StructType
     key: Sequence[str]
     date_column: str | None = None
+    inserts_only: bool = False
     compact_after: int = 64
 
     def latest_revision(self) -> int:
@@ -47,7 +50,7 @@ class RevisedTable:
         rows = self._scan(folders)
         if folders and matching is not None:
             rows = rows.where(self._on_dates_of(matching)).join(matching.distinct(), matching.columns, "left_semi")
-        if len(folders) > 1:
+        if len(folders) > 1 and not self.inserts_only:
             rows = first_per_key(rows, self.key, [F.desc("_revision")])
         return rows.select(*self.schema.names)
 
@@ -102,8 +105,7 @@ class RevisedTable:
         name = _prefix(revision, kind) + uuid.uuid4().hex
         dates = [self.date_column] if self.date_column else []
         stamped = rows.to(self.schema.toNullable()).withColumn("_revision", F.lit(revision).cast("long"))
-        laid_out = stamped.hint("rebalance", *dates).sortWithinPartitions(*dates, *self.key)
-        laid_out.write.parquet(f"{self.location}/rows/{name}")
+        stamped.sortWithinPartitions(*dates, *self.key).write.parquet(f"{self.location}/rows/{name}")
         storage.create_marker(self.spark, f"{self.location}/published/{name}")
 
 

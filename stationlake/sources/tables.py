@@ -43,9 +43,20 @@ INPUT_SCHEMAS = {
 }
 
 
+def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read ``path`` with the declared schema of the input table ``name``.
+
+    A hand-kept table may be a ``.csv`` file, whose header must name the columns in their declared order.
+    """
+    reader = spark.read.schema(INPUT_SCHEMAS[name])
+    if path.endswith(".csv"):
+        return reader.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    return reader.parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read one input table of a data folder."""
+    return read_input(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.functions.evaluation import computed_once
 from stationlake.functions.numbers import hundredths
 from stationlake.functions.weather import plausible_temperature
 from stationlake.operators.nearest import nearest_neighbours
@@ -22,21 +23,36 @@ def nearest_places(dimension: DataFrame, count: int = NEIGHBOUR_COUNT) -> DataFr
 def outlying_maxima(
     days: DataFrame, neighbours: DataFrame, tolerance_c: int = 10, min_neighbours: int = 3
 ) -> DataFrame:
-    """The days whose maximum is more than ``tolerance_c`` away from the median of their neighbours'."""
-    maxima = days.select(*DAY_KEY, "temperature_max_c").dropna()
-    theirs = maxima.toDF("neighbour_id", "weather_date", "their_max_c")
+    """The days whose maximum is more than ``tolerance_c`` away from the median of their neighbours'.
+
+    A place's maxima travel to its neighbours a month to a row, so the join does not multiply the days.
+    """
+    month = ["municipality_id", "month"]
+    months = (
+        days.where(F.isnotnull("temperature_max_c"))
+        .groupBy("municipality_id", F.trunc("weather_date", "month").alias("month"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("weather_date", "temperature_max_c"))).alias("maxima"))
+    )
     around = (
-        neighbours.join(theirs, "neighbour_id")
-        .groupBy(*DAY_KEY)
-        .agg(F.count("*").alias("neighbour_count"), F.sort_array(F.collect_list("their_max_c")).alias("sorted"))
-        .where(F.col("neighbour_count") >= min_neighbours)
+        months.withColumnRenamed("municipality_id", "neighbour_id")
+        .join(neighbours, "neighbour_id")
+        .groupBy(*month)
+        .agg(F.collect_list("maxima").alias("their_months"))
     )
-    median = F.expr("(sorted[int((neighbour_count - 1) div 2)] + sorted[int(neighbour_count div 2)]) / 2")
+    that_day = F.transform("their_months", lambda maxima: F.try_element_at(maxima, F.col("weather_date")))
+    median = F.expr("(get(theirs, int((size(theirs) - 1) / 2)) + get(theirs, int(size(theirs) / 2))) / 2")
     return (
-        maxima.join(around, list(DAY_KEY))
-        .select(*DAY_KEY, "temperature_max_c", "neighbour_count", median.alias("neighbour_median_c"))
+        months.join(around, month)
+        .select("municipality_id", "their_months", F.explode("maxima").alias("weather_date", "temperature_max_c"))
+        .withColumn("theirs", computed_once(F.sort_array(F.array_compact(that_day))))
+        .select(
+            *DAY_KEY,
+            "temperature_max_c",
+            F.size("theirs").cast("bigint").alias("neighbour_count"),
+            median.alias("neighbour_median_c"),
+        )
         .withColumn("difference_c", F.col("temperature_max_c") - F.col("neighbour_median_c"))
-        .where(F.abs("difference_c") > tolerance_c)
+        .where((F.col("neighbour_count") >= min_neighbours) & (F.abs("difference_c") > tolerance_c))
     )
 
 

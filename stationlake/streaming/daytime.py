@@ -32,7 +32,7 @@ class DaytimeJoin:
         no_days = empty_table(spark, "daily_readings").select(*_DAY_COLUMNS)
 
         def table(name: str, like: DataFrame, key: tuple[str, ...]) -> RevisedTable:
-            return RevisedTable(spark, f"{location}/{name}", like.schema, key, "weather_date")
+            return RevisedTable(spark, f"{location}/{name}", like.schema, key, "weather_date", inserts_only=True)
 
         self._checkpoint = f"{location}/checkpoint"
         self._days = table("days", no_days, _FETCHED_DAY)
@@ -56,12 +56,14 @@ class DaytimeJoin:
             old_days, waiting, joined = (
                 table.read(as_of=batch_id - 1, matching=touched) for table in (self._days, self._waiting, self._joined)
             )
-            days = new_days.union(old_days).distinct()
-            unjoined = new_hours.union(waiting).distinct().join(joined, list(_FETCHED_HOUR), "left_anti")
+            first_seen_days = _lacking(new_days.distinct(), old_days, _FETCHED_DAY)
+            days = old_days.union(first_seen_days)
+            met = _flagged(new_hours, days).union(_flagged(waiting, first_seen_days))
+            must_wait = _lacking(new_hours, days, _FETCHED_DAY)
             changes = [
-                (self._days, new_days.distinct()),
-                (self._waiting, new_hours.join(days, list(_FETCHED_DAY), "left_anti").distinct()),
-                (self._joined, _flagged(unjoined, days)),
+                (self._days, first_seen_days),
+                (self._waiting, _lacking(must_wait, waiting, _FETCHED_HOUR).distinct()),
+                (self._joined, _lacking(met, joined, _FETCHED_HOUR).distinct()),
             ]
             run_together(batch.sparkSession, [partial(table.upsert, rows, batch_id) for table, rows in changes])
 
@@ -70,6 +72,10 @@ def _hour_side(hourly: DataFrame) -> DataFrame:
     return hourly.withColumn("weather_date", F.col("recorded_at").cast("date")).select(*_HOUR_COLUMNS)
 
 
+def _lacking(rows: DataFrame, stored: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    return rows.join(stored, list(key), "left_anti")
+
+
 def _flagged(hours: DataFrame, days: DataFrame) -> DataFrame:
     daytime = is_daytime(F.col("recorded_at"), F.col("sunrise_at"), F.col("sunset_at"))
     return hours.join(days, [*_FETCHED_DAY, "municipality_id"]).select(

@@ -68,14 +68,14 @@ class Warehouse:
         """Define the gold views over the silver tables. They always show the current rows."""
         silver = {"hours": self.name_of(WEATHER_HOURLY.name), "days": self.name_of(WEATHER_DAILY.name)}
         for view in GOLD_VIEWS:
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(view.name)} AS {view.sql.format(**silver)}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(view.name)} AS {view.definition(**silver)}")
         return self
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows without looking at what is stored."""
-        self._write(table, rows, overwrite=False)
+    def append(self, table: Table, rows: DataFrame, is_small: bool = False) -> None:
+        """Add rows without looking at what is stored. ``is_small`` promises that they fit into one file."""
+        self._write(table, rows, overwrite=False, is_small=is_small)
 
-    def append_new(self, table: Table, rows: DataFrame, dates: DataFrame | None = None) -> None:
+    def append_new(self, table: Table, rows: DataFrame, dates: DataFrame | None = None, is_small: bool = False) -> None:
         """Add the rows, given once per key, whose key the table lacks. Stored rows never change.
 
         Only the key columns of the partitions that the rows fall into are read. ``dates`` may give those
@@ -89,7 +89,7 @@ class Warehouse:
             stored = stored.where(on_dates(table.partition, touched & stored_dates))
         elif table.partition:
             stored = stored.limit(0)
-        self.append(table, rows.join(stored.select(*table.key), list(table.key), "left_anti"))
+        self.append(table, rows.join(stored.select(*table.key), list(table.key), "left_anti"), is_small)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
@@ -111,7 +111,7 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(name)
         return {folder.removeprefix(f"{table.partition}=") for folder in folders}
 
-    def _write(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
+    def _write(self, table: Table, rows: DataFrame, overwrite: bool, is_small: bool = False) -> None:
         """Write the declared columns, gathered into well-sized files and sorted so that readers can skip by key.
 
         A row's ``id`` is a hash of its key, so a retry or a rebuild gives it the same one.
@@ -119,8 +119,12 @@ class Warehouse:
         name = self.name_of(table.name)
         partition = [table.partition] if table.partition else []
         columns = rows.withColumn("id", F.xxhash64(*table.key)).select(*StructType.fromDDL(table.columns).names)
-        laid_out = columns.hint("rebalance", *partition).sortWithinPartitions(*partition, *table.key)
-        laid_out.write.insertInto(name, overwrite=overwrite)
+        if is_small and partition:
+            # Rebalancing by size would leave a single task to write every date's file in turn.
+            gathered = columns.repartition(self.spark.sparkContext.defaultParallelism, *partition)
+        else:
+            gathered = columns.hint("rebalance", *partition)
+        gathered.sortWithinPartitions(*partition, *table.key).write.insertInto(name, overwrite=overwrite)
         # The rows may belong to another session, as those of a stream do, which refreshes only itself.
         self.spark.catalog.refreshTable(name)
 

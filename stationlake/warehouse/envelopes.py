@@ -37,7 +37,7 @@ def check_envelopes(records: DataFrame, dimension: DataFrame, arrival: str = "re
             "lat": F.col("lat_text").try_cast(COORDINATE_TYPE),
             "lon": F.col("lon_text").try_cast(COORDINATE_TYPE),
             "elevation_m": F.col("elevation_m_text").try_cast(ELEVATION_TYPE),
-            "fetched_at": parse_wall_time(F.col("fetched_at_text")),
+            "fetched_at": parse_wall_time("fetched_at_text"),
         }
     )
     return typed.withColumn("reason", _reason()).select(

@@ -46,20 +46,23 @@ _TARGETS = {
 }
 LOADED_TABLES = tuple(_TARGETS)
 
+# A load with at most this many hours and days fits into one file, even if they all have the same date.
+_SMALL_LOAD_ELEMENTS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Load:
-    """A finished load. ``files`` has one row per file: file_name, records, loaded and rejected."""
+    """A finished load. A record that added nothing new still counts as ``loaded``.
+
+    ``files`` has one row per file: file_name, records, loaded and rejected.
+    """
 
     warehouse: Warehouse
     loaded_at: datetime
+    loaded: int
+    rejected: int
     files: DataFrame
 
-    def totals(self) -> tuple[int, int]:
-        """The numbers of loaded and of rejected records. A record that added nothing new counts as loaded."""
-        loaded, rejected = self.files.agg(F.sum("loaded"), F.sum("rejected")).first()
-        return loaded or 0, rejected or 0
-
     def report(self) -> DataFrame:
         """``files``, with the numbers of rows that each file added to one bronze and both silver tables."""
         added_to = {"bronze_added": RAW_HOURLY, "hourly_added": WEATHER_HOURLY, "daily_added": WEATHER_DAILY}
@@ -95,22 +98,20 @@ def store_checked(
     The one named as ``last`` is written only once all others are complete.
     """
     loaded_at = datetime.now()
-    files = materialize(_count_per_file(checked), "load-counts")
+    verdicts = [F.count_if(is_accepted()).alias("loaded"), F.count_if(~is_accepted()).alias("rejected")]
+    elements = F.sum(F.array_size("hourly.recorded_at") + F.array_size("daily.weather_date"))
+    loaded, rejected, element_count = checked.agg(*verdicts, elements).first()
+    is_small = (element_count or 0) <= _SMALL_LOAD_ELEMENTS
 
     def store(table: Table) -> None:
         target = _TARGETS[table]
+        rows = target.rows(checked).withColumn("loaded_at", wall_time_literal(loaded_at))
         dates = checked.select(F.explode(F.expr(target.dates))) if target.dates else None
-        warehouse.append_new(table, target.rows(checked).withColumn("loaded_at", wall_time_literal(loaded_at)), dates)
+        warehouse.append_new(table, rows, dates, is_small)
 
-    run_together(warehouse.spark, [partial(store, table) for table in tables if table is not last])
+    per_file = checked.groupBy("file_name").agg(F.count("*").alias("records"), *verdicts)
+    writes = (partial(store, table) for table in tables if table is not last)
+    files, *_ = run_together(warehouse.spark, [partial(materialize, per_file, "load-counts"), *writes])
     if last:
         store(last)
-    return Load(warehouse, loaded_at, files)
-
-
-def _count_per_file(checked: DataFrame) -> DataFrame:
-    return checked.groupBy("file_name").agg(
-        F.count("*").alias("records"),
-        F.count_if(is_accepted()).alias("loaded"),
-        F.count_if(~is_accepted()).alias("rejected"),
-    )
+    return Load(warehouse, loaded_at, loaded, rejected, files)

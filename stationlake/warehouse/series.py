@@ -1,46 +1,15 @@
 """Reading a payload block's parallel JSON arrays as the types in which they are stored."""
 
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.wall_time import parse_wall_time
+from stationlake.functions.wall_time import parse_wall_time_sql
 from stationlake.schemas import Block, Series
 
 # This locale writes a decimal point and never groups with commas. The default one reads "1,5" as 15.
 _STRICT_NUMBERS = {"locale": "de-CH"}
 
 
-def _parsed_type(series: Series) -> str:
-    """Whole numbers pass through a decimal, so that fractions round instead of being cut off."""
-    if series.is_temporal:
-        return "string"
-    return "decimal(10,0)" if series.sql_type == "int" else series.sql_type
-
-
-def _stored_array(series: Series) -> Column:
-    """The series in its stored type, without the elements beyond the last time."""
-    if series.is_temporal:
-        values = F.transform(F.expr(f"slice(_parsed.{series.field}, 1, _length)"), parse_wall_time)
-    else:
-        one_by_one = f"try_cast(_texts.{series.field} AS array<{_parsed_type(series)}>)"
-        values = F.expr(f"slice(coalesce(_parsed.{series.field}, {one_by_one}), 1, _length)")
-    return values.try_cast(f"array<{series.sql_type}>").alias(series.column)
-
-
-def _nothing_lost(block: Block, series: Series) -> Column:
-    """Whether every value that the series has, and every time, could be read as the stored type."""
-
-    def values_in(array: str) -> str:
-        return f"array_size(array_compact(slice({array}, 1, _length)))"
-
-    given = f"coalesce({values_in(f'_parsed.{series.field}')}, {values_in(f'_texts.{series.field}')})"
-    stored = f"array_size(array_compact({block.name}.{series.column}))"
-    return F.expr(f"{stored} = {'_length' if series is block.time else given}")
-
-
 def with_series(rows: DataFrame, block: Block) -> DataFrame:
     """Parse the column ``<block>_json`` and add three columns.
 
@@ -56,20 +25,52 @@ def with_series(rows: DataFrame, block: Block) -> DataFrame:
     typed_schema = ", ".join(f"{series.field} array<{_parsed_type(series)}>" for series in block.series)
     text_schema = ", ".join(f"{field} array<string>" for field in block.measure_fields)
     any_void = F.expr(" OR ".join(f"_parsed.{field} IS NULL" for field in block.measure_fields))
+    helpers = {
+        "_texts": F.when(any_void, F.from_json(json_text, text_schema)),
+        "_length": F.expr("coalesce(array_size(_parsed.time), 0)"),
+    }
+    stored = ", ".join(f"{_stored_array_sql(series)} AS {series.column}" for series in block.series)
     full_length = (f"array_size({block.name}.{measure.column}) <=> _length" for measure in block.measures)
     verdicts = {
         f"{block.name}_aligned": F.expr(" AND ".join(["_length > 0", *full_length])),
-        f"{block.name}_readable": reduce(and_, (_nothing_lost(block, series) for series in block.series)),
+        f"{block.name}_readable": F.expr(" AND ".join(_nothing_lost_sql(block, series) for series in block.series)),
     }
     return (
         rows.withColumn("_parsed", F.from_json(json_text, typed_schema, _STRICT_NUMBERS))
-        .withColumns(
-            {
-                "_texts": F.when(any_void, F.from_json(json_text, text_schema)),
-                "_length": F.coalesce(F.array_size("_parsed.time"), F.lit(0)),
-            }
-        )
-        .withColumn(block.name, F.struct(*map(_stored_array, block.series)))
+        .withColumns(helpers)
+        .withColumn(block.name, F.expr(f"struct({stored})"))
         .withColumns(verdicts)
-        .drop("_parsed", "_texts", "_length")
+        .drop("_parsed", *helpers)
     )
+
+
+def _parsed_type(series: Series) -> str:
+    """Whole numbers pass through a decimal, so that fractions round instead of being cut off."""
+    if series.is_temporal:
+        return "string"
+    return "decimal(10,0)" if series.sql_type == "int" else series.sql_type
+
+
+def _stored_array_sql(series: Series) -> str:
+    """The series in its stored type, without the elements beyond the last time."""
+    if series.is_temporal:
+        values = f"transform(slice(_parsed.{series.field}, 1, _length), text -> {parse_wall_time_sql('text')})"
+    else:
+        one_by_one = f"try_cast(_texts.{series.field} AS array<{_parsed_type(series)}>)"
+        values = f"slice(coalesce(_parsed.{series.field}, {one_by_one}), 1, _length)"
+    return f"try_cast({values} AS array<{series.sql_type}>)"
+
+
+def _nothing_lost_sql(block: Block, series: Series) -> str:
+    """Whether as many values are stored as were given. For the times, that has to be all of them."""
+
+    def values_in(array: str) -> str:
+        return f"array_size(array_compact(slice({array}, 1, _length)))"
+
+    stored = values_in(f"{block.name}.{series.column}")
+    if series is block.time:
+        return f"{stored} = _length"
+    parsed, texts = f"_parsed.{series.field}", f"_texts.{series.field}"
+    is_converted = _parsed_type(series) != series.sql_type
+    after_parsing = f"{stored} = {values_in(parsed)}" if is_converted else "true"
+    return f"if({parsed} IS NULL, {stored} = {values_in(texts)}, {after_parsing})"
