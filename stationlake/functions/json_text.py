@@ -45,3 +45,13 @@ def json_at(path: str) -> Column:
 def length_at(path: str) -> Column:
     """The length of the array at ``path``."""
     return F.array_size(value_at(path, "array<variant>"))
+
+
+def array_elements(text: Column) -> Column:
+    """The elements of a JSON array, each as text; null unless the text is exactly one complete array.
+
+    This needs no ``with_document``, and puts up with a NaN or a repeated field inside an element.
+    """
+    marked = F.concat(F.lit("["), text, F.lit(f',["{_END_MARK}"]]'))
+    parsed = F.array(F.from_json(marked, "array<array<string>>", {"allowSingleQuotes": "false"}))
+    return F.transform(parsed, lambda pair: F.when(F.get(F.get(pair, 1), 0) == _END_MARK, F.get(pair, 0)))[0]

@@ -60,6 +60,14 @@ def to_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
+def with_short_exponents(text: Column | str) -> Column:
+    """Text whose exponents of four or more digits are 999 instead, which overflows or vanishes just the same.
+
+    Rounding 1e-99999999 as a decimal would keep a task busy for hours.
+    """
+    return F.regexp_replace(text, r"(?<lead>[eE][+-]?)0*[1-9]\d{3,}", "${lead}999")
+
+
 def array_sum(values: Column, start: Column | None = None) -> Column:
     """Add an array of doubles from left to right."""
     return F.aggregate(values, F.lit(0.0) if start is None else start, lambda total, value: total + value)

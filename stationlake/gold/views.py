@@ -2,6 +2,9 @@
 
 Each is one Spark SQL statement over ``{hours}`` and ``{days}``, the silver rows with one row per key.
 The same text defines the view in the catalog and runs on any DataFrames of that shape.
+
+Ranks are joined on, and rows are ordered by the ranked measure itself. Spark therefore drops all the
+ranking work from a query that does not ask for a rank.
 """
 
 from dataclasses import dataclass
@@ -92,7 +95,7 @@ HOTTEST_MUNICIPALITIES = GoldView(
            temperature_max_c, temperature_min_c, temperature_range_c, weathercode, weather_description,
            score_rank AS temp_rank
     FROM scored LEFT JOIN ranks USING (weather_date, heat)
-    ORDER BY weather_date DESC, temp_rank, municipality_id
+    ORDER BY weather_date DESC, temperature_max_c DESC NULLS FIRST, municipality_id
     """,
 )
 
@@ -105,7 +108,7 @@ RAINIEST_MUNICIPALITIES = GoldView(
            precipitation_sum_mm, temperature_max_c, temperature_min_c, windspeed_max_kmh,
            weathercode, weather_description, score_rank AS rain_rank
     FROM wet LEFT JOIN ranks USING (weather_date, precipitation_sum_mm)
-    ORDER BY weather_date DESC, rain_rank, municipality_id
+    ORDER BY weather_date DESC, precipitation_sum_mm DESC, municipality_id
     """,
 )
 
@@ -127,7 +130,9 @@ WEEKLY_TRENDS = GoldView(
     """,
 )
 
-# Hours are reduced to days before the join, and both ranks come from one count of rows per maximum.
+# Hours are reduced to days before the join, and both ranks come from one count of rows per maximum. Ranks
+# are keyed by the date of either table, which is the same, so that a filter on it prunes both tables there too.
+_BOTH_DATES = ["weather_date", "daily_date"]
 CITY_COMPARISON = GoldView(
     "city_comparison",
     base=f"""
@@ -141,15 +146,16 @@ CITY_COMPARISON = GoldView(
              SELECT municipality_id, weather_date, temperature_max_c, temperature_min_c, temperature_range_c,
                     precipitation_sum_mm, sunrise_at, sunset_at, daylight_duration_h, weathercode, weather_description
              FROM {{days}})
-    SELECT * FROM from_hours JOIN from_days USING (municipality_id, weather_date)
+    SELECT *, from_days.weather_date AS daily_date
+    FROM from_hours JOIN from_days USING (municipality_id, weather_date)
     """,
     sql=f"""
     WITH compared AS (SELECT *, {_HEAT} AS heat FROM {{base}}),
          tallies AS (
-             SELECT weather_date, province, heat, count(*) AS places
-             FROM compared GROUP BY weather_date, province, heat),
-         provincial AS ({score_ranks_sql("tallies", ["weather_date", "province"], "heat", weight="places")}),
-         national AS ({score_ranks_sql("tallies", ["weather_date"], "heat", weight="places")})
+             SELECT weather_date, daily_date, province, heat, count(*) AS places
+             FROM compared GROUP BY weather_date, daily_date, province, heat),
+         provincial AS ({score_ranks_sql("tallies", [*_BOTH_DATES, "province"], "heat", weight="places")}),
+         national AS ({score_ranks_sql("tallies", _BOTH_DATES, "heat", weight="places")})
     SELECT municipality_id, municipality, province, municipality_type, weather_date,
            temperature_max_c, temperature_min_c, temperature_range_c,
            avg_temp_c, avg_humidity_pct, avg_windspeed_kmh, avg_cloudcover_pct,
@@ -157,9 +163,9 @@ CITY_COMPARISON = GoldView(
            sunrise_at, sunset_at, daylight_duration_h, weathercode, weather_description,
            provincial.score_rank AS temp_rank_in_province, national.score_rank AS temp_rank_national
     FROM compared
-    LEFT JOIN provincial USING (weather_date, province, heat)
-    LEFT JOIN national USING (weather_date, heat)
-    ORDER BY weather_date DESC, temp_rank_national, municipality_id
+    LEFT JOIN provincial USING (weather_date, daily_date, province, heat)
+    LEFT JOIN national USING (weather_date, daily_date, heat)
+    ORDER BY weather_date DESC, temperature_max_c DESC NULLS FIRST, municipality_id
     """,
 )
 

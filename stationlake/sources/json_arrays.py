@@ -4,9 +4,13 @@ An array cannot be split between tasks. So a large file is written as a folder o
 parts are each a small, complete array, and reading accepts both plain files and such folders.
 """
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stationlake.functions.evaluation import computed_once
+from stationlake.functions.json_text import array_elements
 from stationlake.operators.segments import with_preceding_total
 from stationlake.sources import storage
 
@@ -43,25 +47,33 @@ def read_array_files(spark: SparkSession, path: str) -> DataFrame:
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"There is no JSON array file at {path}")
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    part_path = F.col("_metadata.file_path")
-    unparsable = F.raise_error(F.concat(F.lit("Not a JSON array: "), part_path))
     split = files.select(
-        part_path.alias("part_path"),
-        F.posexplode(F.coalesce(F.from_json("value", "array<string>"), unparsable)).alias("index", "envelope"),
+        F.col("_metadata.file_path").alias("part_path"), computed_once(array_elements(F.col("value"))).alias("texts")
+    ).where(F.isnotnull("texts"))
+    # The outer explode keeps a row for an empty array, which tells it apart from a damaged or empty file.
+    elements = storage.materialize(
+        split.select("part_path", F.posexplode_outer("texts").alias("index", "envelope")), "array-elements"
     )
-    elements = storage.materialize(split, "array-elements")
+    sizes = elements.groupBy("part_path").agg(F.count("index").alias("count"))
+    _require_all_read(files.inputFiles(), sizes)
 
-    # The path is a URI, and the name of a folder of parts was encoded once before it went into it.
-    folder_name = F.url_decode(_from_uri(F.regexp_extract("part_path", _PART_PATH, 1)))
+    # The name of a folder of parts was escaped three times: by the writer, as a partition value and as a URI.
+    folder_name = F.url_decode(_from_uri(_from_uri(F.regexp_extract("part_path", _PART_PATH, 1))))
     own_name = _from_uri(F.substring_index("part_path", "/", -1))
     file_name = F.when(F.col("part_path").rlike(_PART_PATH), folder_name).otherwise(own_name)
     up_to_part = F.sum("count").over(Window.partitionBy("file_name").orderBy("part_path"))
-    parts = elements.groupBy("part_path").count().withColumn("file_name", file_name)
+    parts = sizes.withColumn("file_name", file_name)
     offsets = parts.select("part_path", "file_name", (up_to_part - F.col("count")).alias("offset"))
-    return elements.join(offsets, "part_path").select(
+    return elements.where(F.isnotnull("index")).join(offsets, "part_path").select(
         "file_name", (F.col("offset") + F.col("index") + 1).alias("record_position"), "envelope"
     )
 
 
+def _require_all_read(listed: list[str], sizes: DataFrame) -> None:
+    if sizes.count() < len(listed):
+        read = {urlsplit(part.part_path).path for part in sizes.toLocalIterator()}
+        raise ValueError(f"Not a JSON array: {', '.join(uri for uri in listed if urlsplit(uri).path not in read)}")
+
+
 def _from_uri(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

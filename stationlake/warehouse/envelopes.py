@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.json_text import json_at, text_at, with_document
+from stationlake.functions.numbers import with_short_exponents
 from stationlake.functions.wall_time import parse_wall_time
 from stationlake.functions.weather import daylight_hours, temperature_range
 from stationlake.schemas import BLOCKS, COORDINATE_TYPE, ELEVATION_TYPE, PLACE_COLUMNS, PLACE_KEY, PLACE_TEXT_LIMITS
@@ -34,9 +35,9 @@ def check_envelopes(records: DataFrame, dimension: DataFrame, arrival: str = "re
     located = _split_envelopes(records, arrival).join(known_places, list(PLACE_KEY), "left")
     typed = reduce(with_series, BLOCKS, located).withColumns(
         {
-            "lat": F.col("lat_text").try_cast(COORDINATE_TYPE),
-            "lon": F.col("lon_text").try_cast(COORDINATE_TYPE),
-            "elevation_m": F.col("elevation_m_text").try_cast(ELEVATION_TYPE),
+            "lat": with_short_exponents("lat_text").try_cast(COORDINATE_TYPE),
+            "lon": with_short_exponents("lon_text").try_cast(COORDINATE_TYPE),
+            "elevation_m": with_short_exponents("elevation_m_text").try_cast(ELEVATION_TYPE),
             "fetched_at": parse_wall_time("fetched_at_text"),
         }
     )

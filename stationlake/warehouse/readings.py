@@ -11,7 +11,7 @@ from stationlake.schemas import DAY_KEY, HOUR_KEY
 from stationlake.sources.tables import read_table
 from stationlake.warehouse.catalog import Warehouse
 from stationlake.warehouse.silver import with_derived_day_columns, with_derived_hour_columns
-from stationlake.warehouse.tables import WEATHER_DAILY, WEATHER_HOURLY, Table
+from stationlake.warehouse.tables import DERIVED_DAY_TYPE, WEATHER_HOURLY, Table
 
 
 def kept_hours(readings: DataFrame) -> DataFrame:
@@ -48,8 +48,12 @@ def split_at_load_time(readings: DataFrame, moment: datetime) -> tuple[DataFrame
 def import_readings(warehouse: Warehouse, table: Table, readings: DataFrame) -> None:
     """Add the kept rows of a readings log to a silver table, as when moving over from another system.
 
-    They keep their load times. They came from no landed file, and hours have no daytime flag.
+    They keep their load times. They came from no landed file, hours have no daytime flag, and a derived
+    value that does not fit its column is null.
     """
-    kept = {WEATHER_HOURLY: kept_hours, WEATHER_DAILY: kept_days}[table](readings)
-    unknown = {"file_name": F.lit(None).cast("string"), "is_daytime": F.lit(None).cast("boolean")}
-    warehouse.append_new(table, kept.withColumns(unknown))
+    if table is WEATHER_HOURLY:
+        kept = kept_hours(readings).withColumn("is_daytime", F.lit(None).cast("boolean"))
+    else:
+        derived = ("temperature_range_c", "daylight_duration_h")
+        kept = kept_days(readings).withColumns({name: F.col(name).try_cast(DERIVED_DAY_TYPE) for name in derived})
+    warehouse.append_new(table, kept.withColumn("file_name", F.lit(None).cast("string")))

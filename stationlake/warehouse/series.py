@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.functions.numbers import with_short_exponents
 from stationlake.functions.wall_time import parse_wall_time_sql
 from stationlake.schemas import Block, Series
 
@@ -21,7 +22,7 @@ def with_series(rows: DataFrame, block: Block) -> DataFrame:
     element voids its whole array that way, even a surplus one. Only such blocks are parsed again, as
     text, and converted element by element.
     """
-    json_text = f"{block.name}_json"
+    json_text = with_short_exponents(f"{block.name}_json")
     typed_schema = ", ".join(f"{series.field} array<{_parsed_type(series)}>" for series in block.series)
     text_schema = ", ".join(f"{field} array<string>" for field in block.measure_fields)
     any_void = F.expr(" OR ".join(f"_parsed.{field} IS NULL" for field in block.measure_fields))

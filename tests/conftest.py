@@ -1,7 +1,7 @@
 """The Spark session and the data folders that all tests share."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import pytest
 from pyspark.sql import SparkSession
@@ -36,3 +36,23 @@ def data_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> C
         "empty": write_folder(tmp_path_factory.mktemp("empty")),
     }
     return lambda name: built.get(name) or os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+@pytest.fixture
+def session_settings(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None]]:
+    """Changes session settings for one test."""
+    before = {}
+
+    def change(settings: Mapping[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(dict(before))
+
+
+@pytest.fixture
+def many_partitions(session_settings: Callable[[Mapping[str, str]], None]) -> None:
+    """Keeps small data spread over all shuffle partitions, as large data would be."""
+    session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
