@@ -1,10 +1,10 @@
 """How good and how steady forecasts are. These read every offered row, not only the kept ones."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.numbers import hundredths
-from stationlake.functions.weather import plausible_temperature
+from stationlake.functions.weather import is_rainy, plausible_temperature
 from stationlake.operators.dedupe import first_per_key
 from stationlake.operators.segments import with_segments
 from stationlake.schemas import DAY_KEY, HOUR_KEY
@@ -41,6 +41,38 @@ def error_by_lead(hourly_readings: DataFrame) -> DataFrame:
     )
 
 
+def rain_skill(daily_readings: DataFrame) -> DataFrame:
+    """Per province, how well the first forecast of a day told whether the archive would show rain.
+
+    ``detection_rate`` is the share of rainy days that were forecast, and ``false_alarm_ratio`` the share of
+    forecast rain that did not come. Days with an unknown or negative amount on either side are left out.
+    """
+    wet = F.when(F.col("precipitation_sum_mm") >= 0, is_rainy("precipitation_sum_mm"))
+
+    def first_of(feed: str, value: Column) -> Column:
+        return F.min_by(value, F.when(F.col("feed") == feed, F.col("fetch_id")))
+
+    days = daily_readings.groupBy(*DAY_KEY).agg(
+        first_of("forecast", F.col("province")).alias("province"),
+        first_of("forecast", wet).alias("said"),
+        first_of("archive", wet).alias("fell"),
+    )
+    said, fell = F.col("said"), F.col("fell")
+    hits, misses, false_alarms = F.count_if(said & fell), F.count_if(~said & fell), F.count_if(said & ~fell)
+    return (
+        days.dropna()
+        .groupBy("province")
+        .agg(
+            hits.alias("hits"),
+            misses.alias("misses"),
+            false_alarms.alias("false_alarms"),
+            F.count_if(~said & ~fell).alias("correct_dry_days"),
+            F.try_divide(hits, hits + misses).alias("detection_rate"),
+            F.try_divide(false_alarms, hits + false_alarms).alias("false_alarm_ratio"),
+        )
+    )
+
+
 def revision_history(daily_readings: DataFrame) -> DataFrame:
     """Per place and date with several forecasts: how its maximum moved from one fetch to the next.
 

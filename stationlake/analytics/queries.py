@@ -70,6 +70,11 @@ def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.error_by_lead(read_table(spark, data_dir, "hourly_readings"))
 
 
+def rain_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits, misses and false alarms of daily rain forecasts, by province."""
+    return forecasts.rain_skill(read_table(spark, data_dir, "daily_readings"))
+
+
 def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the forecast maximum for a place and date moved from fetch to fetch."""
     return decimals_as_doubles(forecasts.revision_history(read_table(spark, data_dir, "daily_readings")))

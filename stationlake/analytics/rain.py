@@ -129,9 +129,8 @@ def wetness_index(days: DataFrame, decay: float = 0.9) -> DataFrame:
     def blocks_ago(count: int) -> Column:
         return F.coalesce(scaled_rain.over(place.orderBy("block").rangeBetween(-count, -count)), F.lit(0.0))
 
-    earlier_in_block = (
-        Window.partitionBy("municipality_id", "block").orderBy("weather_date").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    block = Window.partitionBy("municipality_id", "block")
+    earlier_in_block = block.orderBy("weather_date").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rain = F.col("carried") + F.coalesce(scaled_rain.over(earlier_in_block), F.lit(0.0))
     return weighed.withColumn("carried", (blocks_ago(2) * block_decay + blocks_ago(1)) * block_decay).select(
         *DAY_KEY, "rain_mm", (F.col("rain_mm") + earlier_rain * F.col("faded")).alias("rain_index_mm")

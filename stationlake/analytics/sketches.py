@@ -53,8 +53,9 @@ def most_fetched(hourly_readings: DataFrame, min_percent: int = 2) -> DataFrame:
     shortlist = hourly_readings.freqItems(["municipality_id"], min_percent / 200).first()[0]
     shortlisted = F.when(F.col("municipality_id").isin(shortlist), F.col("municipality_id"))
     counts = hourly_readings.groupBy(shortlisted.alias("municipality_id")).agg(F.count("*").alias("estimated_rows"))
+    all_counts = F.collect_list(F.struct(*counts.columns)).alias("counts")
     return (
-        counts.agg(F.collect_list(F.struct(*counts.columns)).alias("counts"), F.sum("estimated_rows").alias("total_rows"))
+        counts.agg(all_counts, F.sum("estimated_rows").alias("total_rows"))
         .select(F.inline("counts"), "total_rows")
         .where(F.isnotnull("municipality_id") & (100 * F.col("estimated_rows") >= min_percent * F.col("total_rows")))
     )

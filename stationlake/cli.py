@@ -25,6 +25,7 @@ from stationlake.sources.storage import materialize
 from stationlake.sources.tables import read_input
 from stationlake.streaming.incremental_load import start_incremental_load
 from stationlake.warehouse.catalog import LAYERS, Warehouse
+from stationlake.warehouse.loader import replay_quarantine
 from stationlake.warehouse.readings import newest_date
 from stationlake.warehouse.rebuild import rebuild_silver
 from stationlake.warehouse.tables import WEATHER_DAILY, WEATHER_HOURLY
@@ -113,6 +114,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start_incremental_load(_warehouse(spark, args), args.landing, args.every).awaitTermination()
 
 
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the quarantined records whose place has since joined the dimension."""
+    replay_quarantine(_warehouse(spark, args)).report().show(_SHOWN_ROWS, truncate=False)
+
+
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild both silver tables from bronze."""
     rebuild_silver(_warehouse(spark, args))
@@ -145,6 +151,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], t
     "backfill": (_backfill, (*_WAREHOUSE, *_FETCH, "--landing", "--sample", "--days")),
     "dashboard": (_dashboard, (*_WAREHOUSE, *_FETCH, "--output")),
     "stream": (_stream, (*_WAREHOUSE, "--landing", "--every")),
+    "replay": (_replay, _WAREHOUSE),
     "rebuild": (_rebuild, _WAREHOUSE),
     "check": (_check, (*_WAREHOUSE, "--expected-places")),
     "verify": (_verify, _WAREHOUSE),

@@ -1,10 +1,22 @@
-"""Extract reports over the input tables in a data folder."""
+"""Fetches and extract reports for the list of places in a data folder."""
+
+import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stationlake.extract.fetch import fetch
+from stationlake.extract.runs import forecast_run
+from stationlake.extract.summary import failure_causes, summarize_recorded_runs
+from stationlake.extract.transports import HttpTransport, RecordedTransport
+from stationlake.schemas import PLACE_KEY
+from stationlake.sources.storage import materialize
+from stationlake.sources.tables import empty_table, read_table
 
-from stationlake.extract.summary import summarize_recorded_runs
-from stationlake.extract.transports import RecordedTransport
-from stationlake.sources.tables import read_table
+log = logging.getLogger(__name__)
+
+SERVICE_URL_SETTING = "spark.stationlake.forecastUrl"
 
 
 def recorded_service(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RecordedTransport]:
@@ -17,3 +29,28 @@ def extraction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many fetches of each recorded run succeeded: overall, by place type and by province."""
     catalog, transport = recorded_service(spark, data_dir)
     return summarize_recorded_runs(catalog, transport.recording)
+
+
+def fetch_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the attempts of each recorded run failed, and how often retrying helped."""
+    return failure_causes(read_table(spark, data_dir, "api_responses"))
+
+
+def live_service_fetch(spark: SparkSession, data_dir: str, transport: HttpTransport | None = None) -> DataFrame:
+    """Each listed place's request for today's forecast, and what the live service answered.
+
+    The endpoint comes from ``transport`` or from the session setting ``spark.stationlake.forecastUrl``.
+    Without either this is a dry run: nothing is sent, and every place has 0 attempts.
+    """
+    catalog, run = read_table(spark, data_dir, "location_catalog"), forecast_run(date.today())
+    if transport is None and (url := spark.conf.get(SERVICE_URL_SETTING, None)):
+        transport = HttpTransport({run.feed: url})
+    if transport:
+        outcomes = materialize(fetch(catalog, run, transport), "replies")
+    else:
+        log.warning("%s is not set, so the requests are listed but not sent", SERVICE_URL_SETTING)
+        unanswered = fetch(catalog, run, RecordedTransport(empty_table(spark, "api_responses")))
+        outcomes = unanswered.withColumns({"attempts": F.lit(0), "wait_seconds": F.lit(0)})
+    return outcomes.join(run.requests(catalog), "ordinal").select(
+        "ordinal", *PLACE_KEY, "query", "attempts", "succeeded", "wait_seconds", "fetched_at", "reply"
+    )

@@ -1,4 +1,4 @@
-"""Success rates of extract runs: overall, by place type and by province."""
+"""How extract runs went: their success rates, and why attempts failed."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationlake.extract.fetch import with_success
 from stationlake.extract.runs import RetryPolicy
+from stationlake.extract.transports import HTTP_OK
 from stationlake.functions.numbers import round_float
 
 _RUN_KEY = ("feed", "run_date")
@@ -37,6 +38,36 @@ def summarize_recorded_runs(catalog: DataFrame, recording: DataFrame) -> DataFra
     return _rates(tallies.unionByName(even_without_places, allowMissingColumns=True), _RUN_KEY)
 
 
+def failure_causes(recording: DataFrame) -> DataFrame:
+    """Per recorded run and cause: the failed attempts, their places, and how many of those a retry rescued.
+
+    Attempts after a place's first success were not needed and do not count.
+    """
+    fetch_key = [*_RUN_KEY, "ordinal"]
+    cause = (
+        F.when(F.col("timed_out"), "timeout")
+        .when(F.isnull("http_status"), "no_answer")
+        .when(F.col("http_status") != HTTP_OK, F.format_string("http_%d", "http_status"))
+        .otherwise("bad_body")
+    )
+    fetches = (
+        with_success(recording, RetryPolicy())
+        .groupBy(*fetch_key)
+        .agg(
+            F.min(F.when(F.col("succeeded"), F.col("attempt"))).alias("success"),
+            F.collect_set(F.when(~F.col("succeeded"), F.struct("attempt", cause.alias("cause")))).alias("failures"),
+        )
+    )
+    return (
+        fetches.select(*fetch_key, "success", F.inline("failures"))
+        .where(F.isnull("success") | (F.col("attempt") < F.col("success")))
+        .groupBy(*fetch_key, "cause", "success")
+        .count()
+        .groupBy(*_RUN_KEY, "cause")
+        .agg(F.sum("count").alias("attempts"), F.count("*").alias("places"), F.count("success").alias("rescued"))
+    )
+
+
 def _by_breakdown(tallies: DataFrame) -> DataFrame:
     groups = F.expr("stack(3, 'all', NULL, 'type', municipality_type, 'province', province)")
     return tallies.select("*", groups.alias("breakdown", "group_value"))

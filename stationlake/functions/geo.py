@@ -10,10 +10,10 @@ _BITS_PER_AXIS = 20
 
 
 def great_circle_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
-    """The haversine distance between two points that are given in degrees."""
+    """The haversine distance between two points that are given in degrees; null if any is null."""
     lat_a, lon_a, lat_b, lon_b = map(F.radians, (lat_a, lon_a, lat_b, lon_b))
     haversine = F.sin((lat_b - lat_a) / 2) ** 2 + F.cos(lat_a) * F.cos(lat_b) * F.sin((lon_b - lon_a) / 2) ** 2
-    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(F.abs(haversine), F.lit(1.0))))
+    return 2 * EARTH_RADIUS_M * F.atan2(F.sqrt(F.abs(haversine)), F.sqrt(F.abs(1 - haversine)))
 
 
 def earth_position(lat: Column, lon: Column) -> Column:

@@ -19,7 +19,10 @@ def with_document(rows: DataFrame, text_column: str) -> DataFrame:
     Spark's parsers stop after the first value and ignore what follows. So the text is parsed as the
     first element of an array, and is complete only if a known mark comes next. A variant keeps decimal
     numbers as they were written.
+
+    An object that repeats a field keeps its last value. Only a session setting allows that, so this sets it.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(text_column)
     document = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     ends_cleanly = F.try_variant_get(_DOCUMENT, "$[1]", "string").eqNullSafe(_END_MARK)

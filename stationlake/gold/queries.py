@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationlake.functions.numbers import decimals_as_doubles
 from stationlake.gold import views
@@ -48,8 +49,18 @@ def city_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def province_summary_for_date(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The provinces on one date, warmest first. By default that is the newest date of the daily readings."""
-    day = day or newest_date(read_table(spark, data_dir, "daily_readings")).first().latest_date
-    return decimals_as_doubles(provinces_on(read_kept_hours(spark, data_dir), day))
+    return decimals_as_doubles(provinces_on(read_kept_hours(spark, data_dir), day or _newest_day(spark, data_dir)))
+
+
+def city_comparison_for_date(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """The place comparison of one date, by default the newest, without ranking any other date."""
+    on_day = F.col("weather_date") == F.lit(day or _newest_day(spark, data_dir))
+    hours, days = read_kept_hours(spark, data_dir), read_kept_days(spark, data_dir)
+    return decimals_as_doubles(views.CITY_COMPARISON.over(hours=hours.where(on_day), days=days.where(on_day)))
+
+
+def _newest_day(spark: SparkSession, data_dir: str) -> date | None:
+    return newest_date(read_table(spark, data_dir, "daily_readings")).first().latest_date
 
 
 def top_hottest_per_province(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # An object that repeats a field keeps its last value instead of counting as broken JSON.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # One load compiles more classes than the default cache holds, and builds too many columns to trace each.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

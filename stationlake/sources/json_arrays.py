@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.evaluation import computed_once
 from stationlake.functions.json_text import array_elements
-from stationlake.operators.segments import with_preceding_total
+from stationlake.operators.segments import with_segments
 from stationlake.sources import storage
 
 PART_BYTES = 8 * 1024 * 1024
@@ -24,17 +24,22 @@ def write_array_files(records: DataFrame, folder: str, part_bytes: int = PART_BY
 
     Every envelope must be valid JSON. A part holds ``part_bytes`` and at most one envelope more.
     """
-    positioned = with_preceding_total(
-        records.select("record_id", "file_name", "envelope"),
-        "bytes_before",
-        F.octet_length("envelope"),
-        order=["record_id"],
-        within=["file_name"],
-    )
-    part = F.format_string("%012d", F.expr(f"bytes_before div {part_bytes}"))
+    # Each segment is cut into parts by itself; the part names then sort in record order.
+    segment = ["file_name", "segment"]
+    size = F.octet_length("envelope")
+    bytes_before = F.sum(size).over(Window.partitionBy(*segment).orderBy("record_id")) - size
     in_order = F.sort_array(F.collect_list(F.struct("record_id", "envelope")))["envelope"]
-    array_text = F.concat(F.lit("[\n"), F.array_join(in_order, ",\n"), F.lit("\n]"))
-    parts = positioned.groupBy(F.url_encode("file_name").alias("file_name"), part.alias("part")).agg(array_text)
+    parts = (
+        with_segments(records.select("record_id", "file_name", "envelope"), ["file_name", "record_id"])
+        .withColumn("number", F.floor(bytes_before / part_bytes))
+        .groupBy(*segment, "number")
+        .agg(F.concat(F.lit("[\n"), F.array_join(in_order, ",\n"), F.lit("\n]")).alias("text"))
+        .select(
+            F.url_encode("file_name").alias("file_name"),
+            F.format_string("%09d%09d", "segment", "number").alias("part"),
+            "text",
+        )
+    )
     parts.write.partitionBy("file_name", "part").text(folder)
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_MAX_FAN_OUT = 16
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -85,8 +87,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share the rows of a few files among all cores before costly parsing; many files need no shuffle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores or rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores)
+    """Share a small scan among more cores before costly work on it. A large one is left without a shuffle."""
+    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    return rows.repartition(min(cores, _MAX_FAN_OUT * splits)) if 0 < splits <= cores else rows

@@ -14,6 +14,8 @@ from stationlake.warehouse.tables import ALL_TABLES, DIMENSION, WEATHER_DAILY, W
 LAYERS = ("bronze", "silver", "gold")
 LAYER_OF = {table.name: table.layer for table in ALL_TABLES} | {view.name: "gold" for view in GOLD_VIEWS}
 
+_SMALL_WRITE_TASKS = 8
+
 
 class Warehouse:
     """The databases ``bronze``, ``silver`` and ``gold``, with an optional prefix to tell warehouses apart.
@@ -75,20 +77,19 @@ class Warehouse:
         """Add rows without looking at what is stored. ``is_small`` promises that they fit into one file."""
         self._write(table, rows, overwrite=False, is_small=is_small)
 
-    def append_new(self, table: Table, rows: DataFrame, dates: DataFrame | None = None, is_small: bool = False) -> None:
+    def append_new(self, table: Table, rows: DataFrame, dates: set[str] | None = None, is_small: bool = False) -> None:
         """Add the rows, given once per key, whose key the table lacks. Stored rows never change.
 
-        Only the key columns of the partitions that the rows fall into are read. ``dates`` may give those
-        partitions, as a single column, where that is cheaper than computing the rows for it.
+        Only the key columns of the partitions that the rows fall into are read. A caller that knows their
+        ISO ``dates`` saves a pass over the rows.
         """
         self.spark.catalog.refreshTable(self.name_of(table.name))
-        stored_dates = self._register_stored_dates(table)
+        shared_dates = self._register_stored_dates(table)
+        if shared_dates:
+            shared_dates &= distinct_dates(rows.select(table.partition)) if dates is None else dates
         stored = self.read(table.name)
-        if stored_dates:
-            touched = distinct_dates(rows.select(table.partition) if dates is None else dates)
-            stored = stored.where(on_dates(table.partition, touched & stored_dates))
-        elif table.partition:
-            stored = stored.limit(0)
+        if table.partition:
+            stored = stored.where(on_dates(table.partition, shared_dates))
         self.append(table, rows.join(stored.select(*table.key), list(table.key), "left_anti"), is_small)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
@@ -121,7 +122,7 @@ class Warehouse:
         columns = rows.withColumn("id", F.xxhash64(*table.key)).select(*StructType.fromDDL(table.columns).names)
         if is_small and partition:
             # Rebalancing by size would leave a single task to write every date's file in turn.
-            gathered = columns.repartition(self.spark.sparkContext.defaultParallelism, *partition)
+            gathered = columns.repartition(_SMALL_WRITE_TASKS, *partition)
         else:
             gathered = columns.hint("rebalance", *partition)
         gathered.sortWithinPartitions(*partition, *table.key).write.insertInto(name, overwrite=overwrite)

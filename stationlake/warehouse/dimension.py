@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.functions.geo import great_circle_m
 from stationlake.functions.json_text import text_at, with_document
 from stationlake.functions.wall_time import wall_time_literal
 from stationlake.operators.combine import union_all
@@ -17,17 +18,17 @@ from stationlake.warehouse.catalog import Warehouse
 from stationlake.warehouse.tables import DIMENSION
 
 
-def new_places(catalog: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Dimension rows for the listed places that ``dimension`` lacks.
-
-    A place takes the values of its first entry that fits the table. Ids follow the greatest existing one
-    without gaps, in list order.
-    """
+def usable_places(catalog: DataFrame) -> DataFrame:
+    """Each listed place's first entry that fits the dimension table, with its coordinates as they are stored."""
     coordinates = [F.col(name).try_cast(COORDINATE_TYPE).alias(name) for name in ("lat", "lon")]
     texts_fit = reduce(and_, (F.length(name) <= limit for name, limit in PLACE_TEXT_LIMITS.items()))
     usable = catalog.select("ordinal", *PLACE_COLUMNS, *coordinates).where(texts_fit).dropna()
-    unknown = first_per_key(usable, PLACE_KEY, ["ordinal"]).join(dimension, list(PLACE_KEY), "left_anti")
+    return first_per_key(usable, PLACE_KEY, ["ordinal"])
 
+
+def new_places(catalog: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Rows for the usable places that ``dimension`` lacks. Ids follow its greatest without gaps, in list order."""
+    unknown = usable_places(catalog).join(dimension, list(PLACE_KEY), "left_anti")
     last_id = dimension.agg(F.coalesce(F.max("municipality_id"), F.lit(0))).scalar()
     return with_preceding_total(unknown, "listed_before", F.lit(1), order=["ordinal"]).select(
         (last_id + F.col("listed_before") + 1).alias("municipality_id"),
@@ -43,6 +44,22 @@ def add_listed_places(warehouse: Warehouse, catalog: DataFrame) -> None:
     warehouse.append(DIMENSION, new_places(catalog, warehouse.read(DIMENSION.name)))
 
 
+def drifted_places(catalog: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The dimension rows that the list contradicts. Seeding never updates a row, so these need a decision.
+
+    ``listed_type`` and ``moved_m`` are null for a place without a usable entry.
+    """
+    listed = usable_places(catalog).withColumnsRenamed(
+        {"municipality_type": "listed_type", "lat": "listed_lat", "lon": "listed_lon"}
+    )
+    moved = F.round(great_circle_m(*map(F.col, ("lat", "lon", "listed_lat", "listed_lon")))).cast("bigint")
+    return (
+        dimension.join(listed, list(PLACE_KEY), "left")
+        .select("municipality_id", *PLACE_COLUMNS, "listed_type", moved.alias("moved_m"))
+        .where(~F.col("listed_type").eqNullSafe(F.col("municipality_type")) | (F.col("moved_m") > 0))
+    )
+
+
 def unmatched_places(
     dimension: DataFrame, catalog: DataFrame, records: DataFrame, hourly: DataFrame, daily: DataFrame
 ) -> DataFrame:

@@ -23,7 +23,7 @@ _PAYLOAD_COLUMNS = ("hourly_json", "daily_json", "hourly", "daily")
 
 
 def check_envelopes(records: DataFrame, dimension: DataFrame, arrival: str = "record_id") -> DataFrame:
-    """Parse and judge ``records`` of (record_id, file_name, envelope), keeping one row for each.
+    """Parse and check ``records`` of (record_id, file_name, envelope), keeping one row for each.
 
     ``reason`` is null for an accepted record, which carries its typed header, both blocks as JSON and
     both as typed arrays. A rejected record carries its ``envelope`` text instead, and the first that

@@ -1,16 +1,17 @@
 """Loading landed records into bronze, silver and the quarantine."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from stationlake.functions.dates import on_dates
 from stationlake.functions.wall_time import wall_time_literal
 from stationlake.operators.combine import run_together, union_all
-from stationlake.schemas import DAILY, HOURLY
+from stationlake.schemas import DAILY, HOURLY, PLACE_KEY
 from stationlake.sources.storage import cached, materialize
 from stationlake.warehouse import bronze, silver
 from stationlake.warehouse.catalog import Warehouse
@@ -25,26 +26,15 @@ from stationlake.warehouse.tables import (
     Table,
 )
 
-
-@dataclass(frozen=True)
-class _Target:
-    """How checked records become a table's rows, and SQL for the partition dates that one record touches."""
-
-    rows: Callable[[DataFrame], DataFrame]
-    dates: str | None = None
-
-
-_TARGETS = {
-    RAW_HOURLY: _Target(partial(bronze.bronze_rows, block=HOURLY), "array(date(fetched_at))"),
-    RAW_DAILY: _Target(partial(bronze.bronze_rows, block=DAILY), "array(date(fetched_at))"),
-    WEATHER_HOURLY: _Target(
-        lambda checked: silver.hourly_rows(checked.where(is_accepted())),
-        "array_distinct(CAST(hourly.recorded_at AS array<date>))",
-    ),
-    WEATHER_DAILY: _Target(lambda checked: silver.daily_rows(checked.where(is_accepted())), "daily.weather_date"),
-    QUARANTINE: _Target(bronze.quarantine_rows),
+# How checked records become the rows of each table.
+_ROWS_OF: dict[Table, Callable[[DataFrame], DataFrame]] = {
+    RAW_HOURLY: partial(bronze.bronze_rows, block=HOURLY),
+    RAW_DAILY: partial(bronze.bronze_rows, block=DAILY),
+    WEATHER_HOURLY: lambda checked: silver.hourly_rows(checked.where(is_accepted())),
+    WEATHER_DAILY: lambda checked: silver.daily_rows(checked.where(is_accepted())),
+    QUARANTINE: bronze.quarantine_rows,
 }
-LOADED_TABLES = tuple(_TARGETS)
+LOADED_TABLES = tuple(_ROWS_OF)
 
 # A load with at most this many hours and days fits into one file, even if they all have the same date.
 _SMALL_LOAD_ELEMENTS = 1_000_000
@@ -54,7 +44,8 @@ _SMALL_LOAD_ELEMENTS = 1_000_000
 class Load:
     """A finished load. A record that added nothing new still counts as ``loaded``.
 
-    ``files`` has one row per file: file_name, records, loaded and rejected.
+    ``files`` has one row per file: file_name, records, loaded and rejected. ``dates`` has the values that
+    the load touched of each partition column.
     """
 
     warehouse: Warehouse
@@ -62,20 +53,21 @@ class Load:
     loaded: int
     rejected: int
     files: DataFrame
+    dates: Mapping[str, set[str]]
+
+    def added_to(self, table: Table) -> DataFrame:
+        """The stored rows of a table that came from this load."""
+        rows = self.warehouse.read(table.name).where(F.col("loaded_at") == wall_time_literal(self.loaded_at))
+        return rows.where(on_dates(table.partition, self.dates[table.partition])) if table.partition else rows
 
     def report(self) -> DataFrame:
         """``files``, with the numbers of rows that each file added to one bronze and both silver tables."""
-        added_to = {"bronze_added": RAW_HOURLY, "hourly_added": WEATHER_HOURLY, "daily_added": WEATHER_DAILY}
-        added_rows = union_all(
-            self.warehouse.read(table.name)
-            .where(F.col("loaded_at") == wall_time_literal(self.loaded_at))
-            .select("file_name", F.lit(name).alias("counter"))
-            for name, table in added_to.items()
+        counted = {"bronze_added": RAW_HOURLY, "hourly_added": WEATHER_HOURLY, "daily_added": WEATHER_DAILY}
+        rows = union_all(
+            self.added_to(table).select("file_name", F.lit(name).alias("counter")) for name, table in counted.items()
         )
-        added = added_rows.groupBy("file_name").agg(
-            *(F.count_if(F.col("counter") == name).alias(name) for name in added_to)
-        )
-        return self.files.join(added, "file_name", "left").fillna(0, list(added_to))
+        added = rows.groupBy("file_name").agg(*(F.count_if(F.col("counter") == name).alias(name) for name in counted))
+        return self.files.join(added, "file_name", "left").fillna(0, list(counted))
 
 
 def load_records(
@@ -90,6 +82,18 @@ def load_records(
         return store_checked(warehouse, checked, tables)
 
 
+def replay_quarantine(warehouse: Warehouse) -> Load:
+    """Offer the records that were rejected for an unknown place again, now that the dimension knows it.
+
+    They are taken in the order in which they first arrived. The quarantine is a log, so it keeps them.
+    """
+    quarantine, dimension = warehouse.read(QUARANTINE.name), warehouse.read(DIMENSION.name)
+    known_now = quarantine.where(F.col("reason") == "unknown_location").join(dimension, list(PLACE_KEY), "left_semi")
+    records = known_now.withColumn("first_arrival", F.struct("loaded_at", "record_id", "file_name"))
+    tables = [table for table in LOADED_TABLES if table is not QUARANTINE]
+    return load_records(warehouse, records, tables, arrival="first_arrival")
+
+
 def store_checked(
     warehouse: Warehouse, checked: DataFrame, tables: Sequence[Table] = LOADED_TABLES, last: Table | None = None
 ) -> Load:
@@ -98,20 +102,36 @@ def store_checked(
     The one named as ``last`` is written only once all others are complete.
     """
     loaded_at = datetime.now()
-    verdicts = [F.count_if(is_accepted()).alias("loaded"), F.count_if(~is_accepted()).alias("rejected")]
-    elements = F.sum(F.array_size("hourly.recorded_at") + F.array_size("daily.weather_date"))
-    loaded, rejected, element_count = checked.agg(*verdicts, elements).first()
-    is_small = (element_count or 0) <= _SMALL_LOAD_ELEMENTS
+    extent = _extent_of(checked)
+    dates = {name: set(extent[name]) for name in ("fetch_date", "weather_date")}
 
     def store(table: Table) -> None:
-        target = _TARGETS[table]
-        rows = target.rows(checked).withColumn("loaded_at", wall_time_literal(loaded_at))
-        dates = checked.select(F.explode(F.expr(target.dates))) if target.dates else None
-        warehouse.append_new(table, rows, dates, is_small)
+        rows = _ROWS_OF[table](checked).withColumn("loaded_at", wall_time_literal(loaded_at))
+        warehouse.append_new(table, rows, dates.get(table.partition), extent.elements <= _SMALL_LOAD_ELEMENTS)
 
-    per_file = checked.groupBy("file_name").agg(F.count("*").alias("records"), *verdicts)
+    per_file = checked.groupBy("file_name").agg(
+        F.count("*").alias("records"), F.count_if(is_accepted()).alias("loaded"), F.count("reason").alias("rejected")
+    )
     writes = (partial(store, table) for table in tables if table is not last)
     files, *_ = run_together(warehouse.spark, [partial(materialize, per_file, "load-counts"), *writes])
     if last:
         store(last)
-    return Load(warehouse, loaded_at, loaded, rejected, files)
+    return Load(warehouse, loaded_at, extent.loaded, extent.rejected, files, dates)
+
+
+def _extent_of(checked: DataFrame) -> Row:
+    """The size of a load and the dates that it touches, as ISO text. The calendar bounds their number."""
+    touched = F.array_union(F.col("hourly.recorded_at").cast("array<date>"), "daily.weather_date")
+    elements = (F.array_size("hourly.recorded_at") + F.array_size("daily.weather_date")).alias("elements")
+    once_per_accepted = F.col("position") == 0
+    return (
+        checked.select("reason", "fetched_at", elements, F.posexplode_outer(touched).alias("position", "day"))
+        .agg(
+            F.count_if(once_per_accepted).alias("loaded"),
+            F.count("reason").alias("rejected"),
+            F.coalesce(F.sum(F.when(once_per_accepted, F.col("elements"))), F.lit(0)).alias("elements"),
+            F.collect_set(F.col("fetched_at").cast("date")).cast("array<string>").alias("fetch_date"),
+            F.collect_set("day").cast("array<string>").alias("weather_date"),
+        )
+        .first()
+    )

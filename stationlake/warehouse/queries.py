@@ -13,9 +13,9 @@ from stationlake.sources.storage import cached, materialize, scratch_folder, spr
 from stationlake.sources.tables import read_table
 from stationlake.warehouse.best_known import best_known_table, upsert_best_known
 from stationlake.warehouse.catalog import Warehouse
-from stationlake.warehouse.dimension import add_listed_places, unmatched_places
+from stationlake.warehouse.dimension import add_listed_places, drifted_places, unmatched_places
 from stationlake.warehouse.envelopes import check_envelopes, is_accepted
-from stationlake.warehouse.loader import LOADED_TABLES, Load, load_records, store_checked
+from stationlake.warehouse.loader import LOADED_TABLES, Load, load_records, replay_quarantine, store_checked
 from stationlake.warehouse.readings import import_readings, newest_date, split_at_load_time
 from stationlake.warehouse.rebuild import rebuild_silver
 from stationlake.warehouse.silver import day_inventory
@@ -68,6 +68,12 @@ def unmatched_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored places that the list no longer has, or has with another type or position."""
+    catalog = read_table(spark, data_dir, "location_catalog")
+    return drifted_places(catalog, read_table(spark, data_dir, "dim_municipalities"))
+
+
 def envelope_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every landed record. The rejected ones are written to the quarantine."""
     warehouse = empty_warehouse(spark, data_dir)
@@ -88,6 +94,13 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.groupBy("file_name", "reason", *PLACE_KEY).agg(F.count("*").alias("records"))
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each file's quarantined records add once the newly listed places have joined the dimension."""
+    warehouse = load_landed(spark, data_dir).warehouse
+    add_listed_places(warehouse, read_table(spark, data_dir, "location_catalog"))
+    return replay_quarantine(warehouse).report()
+
+
 def verify_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count of every table and view after loading all landed records, with totals by layer."""
     sizes = verify(load_landed(spark, data_dir).warehouse.create_views())

@@ -1,5 +1,5 @@
 -- Every record with its place and the first reason, if any, to reject it.
--- uses: records=landed_objects, payload_fields
+-- uses: records=landed_objects, places=known_places, payload_fields
 WITH arrays AS (
     SELECT record_id, block, field, kind, too_large,
            coalesce(json_extract(doc, '$.data.' || block || '.' || field) ->> '$[*]', []) AS elements,
@@ -46,4 +46,4 @@ SELECT h.*, d.municipality_id,
        END AS reason
 FROM headers h
 JOIN flaws USING (record_id)
-LEFT JOIN dim_municipalities d USING (municipality, province)
+LEFT JOIN places d USING (municipality, province)

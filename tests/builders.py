@@ -23,8 +23,11 @@ def arrow_table(ddl: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows as a typed table. Unknown keys are dropped, missing ones are null, and numbers become decimals."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))
     decimals = [field.name for field in schema if pa.types.is_decimal(field.type)]
-    typed = [{**row, **{name: Decimal(str(row[name])) for name in decimals if row.get(name) is not None}} for row in rows]
-    return pa.Table.from_pylist(typed, schema)
+
+    def typed(row: Mapping) -> dict:
+        return {**row, **{name: Decimal(str(row[name])) for name in decimals if row.get(name) is not None}}
+
+    return pa.Table.from_pylist([typed(row) for row in rows], schema)
 
 
 def frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:

@@ -10,10 +10,11 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 
 from stationlake.extract.fetch import fetch, first_listed
+from stationlake.extract.queries import live_service_fetch
 from stationlake.extract.runs import archive_run, dashboard_run, forecast_run
 from stationlake.extract.transports import HttpTransport, RecordedTransport, http_get
 from stationlake.plans.extract import extract_forecast, extract_history
-from tests.builders import DAY, payload, place, response, table, values
+from tests.builders import DAY, payload, place, response, table, values, write_folder
 
 ENDPOINTS = dict.fromkeys(("forecast", "archive", "dashboard"), "https://weather.invalid/v1")
 
@@ -55,7 +56,8 @@ def test_a_fetch_ends_at_its_first_success_within_three_attempts(spark):
 
 
 @pytest.mark.parametrize(
-    "run, expected_sleeps", [(forecast_run(DAY), [2, 4, 8, 0.5, 2, 2, 0.5]), (dashboard_run(DAY), [2, 4, 0, 0.5, 2, 4, 0.5])]
+    "run, expected_sleeps",
+    [(forecast_run(DAY), [2, 4, 8, 0.5, 2, 2, 0.5]), (dashboard_run(DAY), [2, 4, 0, 0.5, 2, 4, 0.5])],
 )
 def test_a_connection_backs_off_and_keeps_its_pace(run, expected_sleeps):
     script = iter([*[TimeoutError()] * 3, ConnectionError(), (200, '{"a": NaN}'), (200, "{}"), (200, "{}")])
@@ -139,3 +141,10 @@ def test_an_archive_envelope_carries_its_range(spark, tmp_path):
 @pytest.mark.parametrize("size, expected", [(None, [1, 2, 3]), (0, [1, 2, 3]), (2, [1, 2]), (9, [1, 2, 3])])
 def test_a_sample_is_the_top_of_the_list(spark, size, expected):
     assert sorted(values(first_listed(catalog(spark, 3, 1, 2), size), "ordinal")) == expected
+
+
+def test_the_live_query_only_sends_when_it_has_an_endpoint(spark, tmp_path):
+    folder = write_folder(tmp_path, location_catalog=[place(1), place(2)])
+    transport = HttpTransport(ENDPOINTS, get=lambda url, timeout_s: (200, "{}"), pace_s=0)
+    assert values(live_service_fetch(spark, folder), "attempts", "reply") == [(0, None)] * 2
+    assert values(live_service_fetch(spark, folder, transport), "attempts", "reply") == [(1, "{}")] * 2

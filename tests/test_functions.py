@@ -86,7 +86,8 @@ def test_plausible_ranges_include_their_bounds(spark):
 
 
 def test_daytime_includes_both_ends_and_needs_both(spark):
-    assert applied(spark, "int", [5, 6, 18, 19], is_daytime(F.col("x"), F.lit(6), F.lit(18))) == [False, True, True, False]
+    six_to_six = is_daytime(F.col("x"), F.lit(6), F.lit(18))
+    assert applied(spark, "int", [5, 6, 18, 19], six_to_six) == [False, True, True, False]
     assert applied(spark, "int", [19], is_daytime(F.col("x"), F.lit(None), F.lit(18))) == [None]
 
 
@@ -96,7 +97,7 @@ def test_daylight_is_given_in_rounded_hours(spark):
 
 def test_only_one_complete_object_counts_as_an_object(spark):
     # The broken texts are made up for the test.
-    objects = ["{}", ' \n{"a": [1, {"b": null}]}\n']
+    objects = ["{}", '{"a": 1, "a": 2}', ' \n{"a": [1, {"b": null}]}\n']
     others = [None, "", "[{}]", "null", '{"a": 1', '{"a": 1} x', "{},{}", "{}]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
     texts = frame(spark, "text string", [(text,) for text in objects + others])
     assert values(with_document(texts, "text"), "is_object") == [True] * len(objects) + [False] * len(others)

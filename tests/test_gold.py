@@ -36,7 +36,8 @@ def test_a_week_is_seven_rows_of_one_place(spark):
     with_gap = series(1, [0, 1, 2, 3, 20, 21, 22, 23], precipitation_sum_mm=1, municipality="Twin")
     namesake = series(2, [23], precipitation_sum_mm=100, municipality="Twin", province="Elsewhere")
     trends = WEEKLY_TRENDS.over(days=days_of(spark, with_gap + namesake))
-    assert values(trends, "municipality_id", "rolling_7d_total_rain_mm", "days_in_window")[:2] == [(1, 7, 7), (2, 100, 1)]
+    newest = values(trends, "municipality_id", "rolling_7d_total_rain_mm", "days_in_window")[:2]
+    assert newest == [(1, 7, 7), (2, 100, 1)]
 
 
 def test_a_late_day_rewrites_only_the_rows_that_it_shifts(spark, tmp_path):

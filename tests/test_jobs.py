@@ -37,6 +37,7 @@ def test_the_command_line_runs_a_whole_day(spark, tmp_path, capsys):
         load,
         ["backfill", *warehouse, *service, *landed, "--days", "2"],
         ["stream", *warehouse, *landed],
+        ["replay", *warehouse],
         ["rebuild", *warehouse],
         ["dashboard", *warehouse, *service, "--output", f"{folder}/site"],
         ["provinces", *warehouse],

@@ -43,8 +43,8 @@ def test_every_case_gets_an_estimate(spark, data_dir, folder, query, statement,
 
 def test_predicted_maxima_beat_yesterdays(spark, data_dir):
     rows = queries.next_day_max_temperature(spark, data_dir("sf0.01")).toPandas()
-    model, yesterday = (((rows[c] - rows.actual_max_c) ** 2).mean() ** 0.5 for c in ("predicted_max_c", "previous_max_c"))
-    assert model <= 0.95 * yesterday
+    rmse = rows[["predicted_max_c", "previous_max_c"]].sub(rows.actual_max_c, axis=0).pow(2).mean() ** 0.5
+    assert rmse.predicted_max_c <= 0.95 * rmse.previous_max_c
 
 
 def test_rain_probabilities_beat_the_best_constant(spark, data_dir):
@@ -77,7 +77,8 @@ def test_a_prediction_does_not_see_what_it_predicts(spark, data_dir, predict, me
     altered = days.withColumn(measure, F.when(is_altered, 45).otherwise(F.col(measure)))
 
     def estimates(source):
-        return dict(values(predict(source, queries.DEFAULT_SPLIT).where(F.col("weather_date") == day), "municipality_id", estimate))
+        on_day = predict(source, queries.DEFAULT_SPLIT).where(F.col("weather_date") == day)
+        return dict(values(on_day, "municipality_id", estimate))
 
     assert estimates(altered) == pytest.approx(estimates(days), abs=1e-6) != {}
 
@@ -92,8 +93,9 @@ def test_models_fall_back_when_there_is_nothing_to_learn_from(spark, data_dir):
 
 
 def test_models_learn_from_a_single_case(spark):
+    overcast = {"precipitation_sum_mm": 0, "weathercode": 3}
     rows = [
-        reading(1, fetch, feed=feed, weather_date=DAY + timedelta(days=n), temperature_max_c=t, precipitation_sum_mm=0, weathercode=3)
+        reading(1, fetch, feed=feed, weather_date=DAY + timedelta(days=n), temperature_max_c=t, **overcast)
         for n in range(3)
         for fetch, feed, t in ((1, "forecast", 21), (2, "archive", 20))
     ]

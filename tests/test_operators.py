@@ -73,7 +73,7 @@ def uneven_points():
     ]
 
 
-@pytest.mark.parametrize("coordinates", [uneven_points(), [(0.0, 0.0), (0.0, 180.0), (1.0, 1.0)], [(5.0, 5.0)]], ids=len)
+@pytest.mark.parametrize("coordinates", [uneven_points(), [(0, 0), (0, 180), (1, 1)], [(5, 5)]], ids=len)
 def test_nearest_neighbours_equal_those_from_all_pairs(spark, coordinates):
     ids = random.Random(4).sample(range(-1000, 1000), len(coordinates))
     points = dict(zip(ids, coordinates))

@@ -4,16 +4,19 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from stationlake.analytics import queries as analytics
 from stationlake.gold import queries as gold
+from stationlake.operators.combine import largest_group
 from stationlake.quality import queries as quality
+from stationlake.sources.storage import cached
 from stationlake.sources.tables import read_table
 from stationlake.spatial import queries as spatial
 from stationlake.warehouse.envelopes import check_envelopes, is_accepted
 from stationlake.warehouse.loader import load_records
 from stationlake.warehouse.tables import WEATHER_HOURLY
-from tests.builders import envelope, records, warehouse_of
+from tests.builders import envelope, place, records, table, warehouse_of
 
 QUERIES = [
     query
@@ -54,7 +57,8 @@ def test_repeats_are_dropped_before_the_shuffle_and_only_needed_columns_are_read
 
 
 @pytest.mark.parametrize(
-    "query", [gold.hottest_municipalities, gold.rainiest_municipalities, gold.city_comparison, gold.top_hottest_per_province]
+    "query",
+    [gold.hottest_municipalities, gold.rainiest_municipalities, gold.city_comparison, gold.top_hottest_per_province],
 )
 def test_rankings_do_not_sort_a_date_in_one_task(spark, data_dir, plan_of, query):
     assert " rank(" not in plan_of(query(spark, data_dir("sf0.001"))).replace("[", " ")
@@ -79,6 +83,20 @@ def test_loads_and_gold_views_read_only_the_dates_that_they_need(spark, plan_of,
     assert scans and all("2026-06-24" in filters for filters in scans)
 
     plans = []
-    monkeypatch.setattr(warehouse, "append", lambda table, rows, is_small: plans.append(plan_of(rows)))
+    monkeypatch.setattr(warehouse, "append", lambda target, rows, is_small: plans.append(plan_of(rows)))
     load_records(warehouse, records(spark, [envelope()]), [WEATHER_HOURLY])
-    assert re.search(r"PartitionFilters: .*= 2026-06-23.*ReadSchema: struct<municipality_id:bigint,recorded_at:\w+>", plans[0])
+    assert re.search(r"PartitionFilters: \[[^]]*= 2026-06-23", plans[0])
+    assert "ReadSchema: struct<municipality_id:bigint,recorded_at:timestamp_ntz>" in plans[0]
+
+
+def test_a_hot_place_is_split_when_the_dimension_is_too_large_to_broadcast(spark, plan_of, session_settings):
+    session_settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        }
+    )
+    places = [place(number) for number in range(8)]
+    texts = [envelope(of=entry) for entry in places] + [envelope({"data.elevation": n}) for n in range(800)]
+    with cached(check_envelopes(records(spark, texts), table(spark, "dim_municipalities", places))) as checked:
+        assert largest_group(checked.select(F.spark_partition_id().alias("task")), "task") < len(texts) / 3
