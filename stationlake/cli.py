@@ -116,7 +116,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the quarantined records whose place has since joined the dimension."""
-    replay_quarantine(_warehouse(spark, args)).report().show(_SHOWN_ROWS, truncate=False)
+    replay_quarantine(_warehouse(spark, args)).show(_SHOWN_ROWS, truncate=False)
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -11,7 +11,7 @@ def distinct_dates(dates: DataFrame) -> set[str]:
     return {row[0] for row in dates.toDF("day").dropna().distinct().selectExpr("string(day)").collect()}
 
 
-def on_dates(column: str, dates: Collection[str]) -> Column:
-    """Whether a date column has one of these ISO dates."""
-    literals = ", ".join(f"DATE'{day}'" for day in sorted(dates))
-    return F.expr(f"{column} IN ({literals})") if dates else F.lit(False)
+def on_dates(column: str, dates: Collection[str], offsets: Collection[int] = (0,)) -> Column:
+    """Whether a date column has one of these ISO dates, each moved by any of the ``offsets`` in days."""
+    constants = ", ".join(f"date_add(DATE'{day}', {offset})" for day in sorted(dates) for offset in offsets)
+    return F.expr(f"{column} IN ({constants})") if dates else F.lit(False)

@@ -27,7 +27,7 @@ _COLUMNS = (
 
 def trends_table(spark: SparkSession, location: str) -> RevisedTable:
     """The stored trends at ``location``."""
-    return RevisedTable(spark, location, StructType.fromDDL(_COLUMNS), DAY_KEY, date_column="weather_date")
+    return RevisedTable(spark, location, StructType.fromDDL(_COLUMNS), key=("weather_date", "municipality_id"))
 
 
 def refresh_trends(table: RevisedTable, days: DataFrame, arrived: DataFrame | None = None) -> int:

@@ -6,33 +6,32 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from stationlake.functions.dates import distinct_dates, on_dates
 from stationlake.operators.dedupe import first_per_key
 from stationlake.sources import storage
 
-_FULL = "full"
-_CHANGES = "changes"
+_CHANGES, _FULL = "changes", "full"
 
 
 @dataclass(frozen=True)
 class RevisedTable:
-    """A table with one row per key, stored as numbered folders of changed rows.
+    """A table with one row per key, stored as numbered folders of upserted rows.
 
     An upsert writes a new folder and then an empty marker that publishes it. Nothing is rewritten or
     deleted, so an upsert that stops loses no rows, and its cost follows the size of the change. Readers
-    take each key from the latest revision that has it. After ``compact_after`` folders the current rows
-    are written out in full, and readers start from there.
+    take each key's first row by ``precedence``, and of equals the latest. After ``compact_after`` folders
+    the current rows are written out in full, and readers start from there.
 
-    ``inserts_only`` promises that no key is written twice, which spares readers the merge.
+    Files are sorted by ``key``, so a filter on its first column skips most of them. ``inserts_only``
+    promises that no key is written twice, which spares readers the merge.
     """
 
     spark: SparkSession
     location: str
     schema: StructType
     key: Sequence[str]
-    date_column: str | None = None
+    precedence: Sequence[str | Column] = ()
     inserts_only: bool = False
     compact_after: int = 64
 
@@ -43,24 +42,23 @@ class RevisedTable:
     def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those after an earlier revision.
 
-        ``matching`` has some of the key columns and narrows the result to their values. The files of other
-        dates are skipped, and other keys are dropped before revisions are merged.
+        ``matching`` has some of the key columns, and narrows the rows to their values before the merge.
         """
         folders = self._live_folders(as_of)
         rows = self._scan(folders)
         if folders and matching is not None:
-            rows = rows.where(self._on_dates_of(matching)).join(matching.distinct(), matching.columns, "left_semi")
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         if len(folders) > 1 and not self.inserts_only:
-            rows = first_per_key(rows, self.key, [F.desc("_revision")])
+            rows = first_per_key(rows, self.key, [*self.precedence, F.desc("_revision")])
         return rows.select(*self.schema.names)
 
     def changes(self, revision: int) -> DataFrame:
-        """The rows that one revision inserted or replaced."""
+        """The rows that one upsert wrote."""
         folders = [name for name in self._published() if name.startswith(_prefix(revision, _CHANGES))]
         return self._scan(folders).drop("_revision")
 
     def upsert(self, rows: DataFrame, revision: int | None = None) -> int:
-        """Insert or replace the rows, given once per key, and return the revision's number.
+        """Write the rows as a new revision and return its number. Without a precedence, give each key once.
 
         A stream passes its batch id as ``revision``. One that is already published is left as it is, so a
         replayed batch changes nothing.
@@ -68,27 +66,12 @@ class RevisedTable:
         latest = self.latest_revision()
         revision = latest + 1 if revision is None else revision
         if revision > latest:
-            self._publish(rows, revision, _CHANGES)
+            best = first_per_key(rows, self.key, self.precedence) if self.precedence else rows
+            self._publish(best, revision, _CHANGES)
             if len(self._live_folders()) > self.compact_after:
                 self._publish(self.read(), revision, _FULL)
         return revision
 
-    def upsert_better(
-        self, offered: DataFrame, order: Sequence[str | Column], lookup: Sequence[str], revision: int | None = None
-    ) -> int:
-        """Upsert each key's first offered row in ``order``, unless the stored row comes as early.
-
-        ``lookup`` names the key columns by which the stored rivals are found.
-        """
-        stored = self.read(matching=offered.select(*lookup)).withColumn("_offered", F.lit(False))
-        rivals = stored.unionByName(offered.select(*self.schema.names, F.lit(True).alias("_offered")))
-        return self.upsert(first_per_key(rivals, self.key, [*order, "_offered"]).where("_offered"), revision)
-
-    def _on_dates_of(self, rows: DataFrame) -> Column:
-        if self.date_column not in rows.columns:
-            return F.lit(True)
-        return on_dates(self.date_column, distinct_dates(rows.select(self.date_column)))
-
     def _published(self) -> list[str]:
         return storage.list_names(self.spark, f"{self.location}/published")
 
@@ -98,14 +81,16 @@ class RevisedTable:
         return names[last_full:]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType(self.schema.fields[:]).add("_revision", "long"))
-        return reader.parquet(*(f"{self.location}/rows/{name}" for name in folders))
+        reader = self.spark.read.schema(StructType([*self.schema, StructField("_revision", LongType())]))
+        rows = reader.parquet(*(f"{self.location}/rows/{name}" for name in folders))
+        return rows if folders else rows.limit(0)
 
     def _publish(self, rows: DataFrame, revision: int, kind: str) -> None:
         name = _prefix(revision, kind) + uuid.uuid4().hex
-        dates = [self.date_column] if self.date_column else []
         stamped = rows.to(self.schema.toNullable()).withColumn("_revision", F.lit(revision).cast("long"))
-        stamped.sortWithinPartitions(*dates, *self.key).write.parquet(f"{self.location}/rows/{name}")
+        # A full copy spans all of history, so only a global sort lets readers skip its files.
+        in_order = stamped.orderBy(*self.key) if kind == _FULL else stamped.sortWithinPartitions(*self.key)
+        in_order.write.parquet(f"{self.location}/rows/{name}")
         storage.create_marker(self.spark, f"{self.location}/published/{name}")
 
 

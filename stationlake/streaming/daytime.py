@@ -1,83 +1,75 @@
 """Flagging arriving hours as day or night by the sun times of their own fetch."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stationlake.functions.dates import distinct_dates, on_dates
 from stationlake.functions.weather import is_daytime
-from stationlake.operators.combine import run_together
 from stationlake.sources.revised_table import RevisedTable
-from stationlake.sources.storage import cached
 from stationlake.sources.tables import empty_table
 from stationlake.streaming.runner import start_batches
 
-_FETCHED_DAY = ("fetch_id", "weather_date")
-_FETCHED_HOUR = (*_FETCHED_DAY, "recorded_at")
-_HOUR_COLUMNS = (*_FETCHED_HOUR, "municipality_id", "temperature_c")
-_DAY_COLUMNS = (*_FETCHED_DAY, "municipality_id", "sunrise_at", "sunset_at", "weathercode")
+_FETCHED_DAY = ["weather_date", "fetch_id"]
+_FETCHED_HOUR = [*_FETCHED_DAY, "recorded_at"]
+_HOUR_COLUMNS = [*_FETCHED_DAY, "municipality_id", "recorded_at", "temperature_c"]
+_DAY_COLUMNS = [*_FETCHED_DAY, "municipality_id", "sunrise_at", "sunset_at", "weathercode"]
 
 
 class DaytimeJoin:
-    """Joins a stream of hours to a stream of days, whichever arrives first, and stores each hour once.
+    """Joins a stream of hours to a stream of days, whichever arrives first, and stores each joined hour once.
 
     A partner may come however late, so a stream-to-stream join would keep every row of both sides in
-    state for ever. Here the days, and the hours that had to wait for theirs, are Parquet tables at
-    ``location``, and a batch looks up only its own fetches.
+    state for ever. Here both sides are Parquet tables at ``location``, and a batch looks up only its own
+    dates. An hour that comes before its day is stored as waiting, and once more when they have met.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         no_hours = _hour_side(empty_table(spark, "hourly_readings"))
-        no_days = empty_table(spark, "daily_readings").select(*_DAY_COLUMNS)
-
-        def table(name: str, like: DataFrame, key: tuple[str, ...]) -> RevisedTable:
-            return RevisedTable(spark, f"{location}/{name}", like.schema, key, "weather_date", inserts_only=True)
-
+        no_days = empty_table(spark, "daily_readings").select(_DAY_COLUMNS)
+        hour_schema = _flagged(no_hours, no_days).schema
         self._checkpoint = f"{location}/checkpoint"
-        self._days = table("days", no_days, _FETCHED_DAY)
-        self._waiting = table("waiting_hours", no_hours, _FETCHED_HOUR)
-        self._joined = table("joined_hours", _flagged(no_hours, no_days), _FETCHED_HOUR)
+        self._days = RevisedTable(spark, f"{location}/days", no_days.schema, _FETCHED_DAY, inserts_only=True)
+        self._hours = RevisedTable(spark, f"{location}/hours", hour_schema, ["met", *_FETCHED_HOUR], inserts_only=True)
 
     def start(self, hourly: DataFrame, daily: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume following a stream of hourly and a stream of daily readings."""
-        both = _hour_side(hourly).unionByName(daily.select(*_DAY_COLUMNS), allowMissingColumns=True)
+        both = _hour_side(hourly).unionByName(daily.select(_DAY_COLUMNS), allowMissingColumns=True)
         return start_batches(both, self._absorb, self._checkpoint, every)
 
     def read(self) -> DataFrame:
         """The hours that have met their day, as of the last finished batch."""
-        return self._joined.read().drop("weather_date")
+        return self._hours.read().where("met").drop("weather_date", "met")
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
-        new_hours = batch.where(F.isnotnull("recorded_at")).select(*_HOUR_COLUMNS)
-        new_days = batch.where(F.isnull("recorded_at")).select(*_DAY_COLUMNS)
-        with cached(batch.select(*_FETCHED_DAY).distinct()) as touched:
-            # Reading as of the batch before makes a replay see exactly what the first try saw.
-            old_days, waiting, joined = (
-                table.read(as_of=batch_id - 1, matching=touched) for table in (self._days, self._waiting, self._joined)
-            )
-            first_seen_days = _lacking(new_days.distinct(), old_days, _FETCHED_DAY)
-            days = old_days.union(first_seen_days)
-            met = _flagged(new_hours, days).union(_flagged(waiting, first_seen_days))
-            must_wait = _lacking(new_hours, days, _FETCHED_DAY)
-            changes = [
-                (self._days, first_seen_days),
-                (self._waiting, _lacking(must_wait, waiting, _FETCHED_HOUR).distinct()),
-                (self._joined, _lacking(met, joined, _FETCHED_HOUR).distinct()),
-            ]
-            run_together(batch.sparkSession, [partial(table.upsert, rows, batch_id) for table, rows in changes])
+        days = batch.where(F.isnull("recorded_at")).select(_DAY_COLUMNS)
+        on_day_dates = on_dates("weather_date", distinct_dates(days.select("weather_date")))
+        known_days = self._days.read(matching=days.select("fetch_id")).where(on_day_dates)
+        new_days = self._days.changes(self._days.upsert(_unseen(days, known_days, _FETCHED_DAY), batch_id))
+        waiting = self._hours.read().where(~F.col("met") & on_day_dates).select(_HOUR_COLUMNS)
+        released = _flagged(waiting, new_days).where("met")
+
+        hours = batch.where(F.isnotnull("recorded_at")).select(_HOUR_COLUMNS)
+        on_hour_dates = on_dates("weather_date", distinct_dates(hours.select("weather_date")))
+        known_hours = self._hours.read(matching=hours.select("fetch_id")).where(on_hour_dates)
+        arrived = _flagged(_unseen(hours, known_hours, _FETCHED_HOUR), self._days.read().where(on_hour_dates))
+        self._hours.upsert(arrived.union(released), batch_id)
 
 
 def _hour_side(hourly: DataFrame) -> DataFrame:
-    return hourly.withColumn("weather_date", F.col("recorded_at").cast("date")).select(*_HOUR_COLUMNS)
+    return hourly.withColumn("weather_date", F.col("recorded_at").cast("date")).select(_HOUR_COLUMNS)
 
 
-def _lacking(rows: DataFrame, stored: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    return rows.join(stored, list(key), "left_anti")
+def _unseen(rows: DataFrame, known: DataFrame, key: list[str]) -> DataFrame:
+    """Rows with the same key are exact copies, so it does not matter which of them stays."""
+    return rows.dropDuplicates(key).join(known, key, "left_anti")
 
 
 def _flagged(hours: DataFrame, days: DataFrame) -> DataFrame:
-    daytime = is_daytime(F.col("recorded_at"), F.col("sunrise_at"), F.col("sunset_at"))
-    return hours.join(days, [*_FETCHED_DAY, "municipality_id"]).select(
-        *_FETCHED_DAY, "municipality_id", "recorded_at", "temperature_c", "weathercode", daytime.alias("is_daytime")
+    """Every hour, with its day's code and its daytime flag if it has ``met`` that day."""
+    return hours.join(days.withColumn("met", F.lit(True)), [*_FETCHED_DAY, "municipality_id"], "left").select(
+        *_HOUR_COLUMNS,
+        "weathercode",
+        is_daytime(F.col("recorded_at"), F.col("sunrise_at"), F.col("sunset_at")).alias("is_daytime"),
+        F.isnotnull("met").alias("met"),
     )

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stationlake.functions.dates import distinct_dates, on_dates
 from stationlake.functions.numbers import exact_mean, exact_sum
 from stationlake.functions.weather import is_rainy
 from stationlake.operators.dedupe import first_per_key
-from stationlake.schemas import DAY_KEY
+from stationlake.schemas import DAY_KEY, HOUR_KEY
 from stationlake.sources.revised_table import RevisedTable
 from stationlake.sources.tables import empty_table
 from stationlake.streaming.runner import start_batches
@@ -31,34 +32,31 @@ class KeptHoursFollower(ABC):
         no_hours = _narrowed(empty_table(spark, "hourly_readings"))
         self._checkpoint = f"{location}/checkpoint"
         self._hours = RevisedTable(
-            spark, f"{location}/kept_hours", no_hours.schema, (*DAY_KEY, "recorded_at"), "weather_date"
-        )
-        self._result = RevisedTable(
-            spark, f"{location}/result", self._derive(no_hours).schema, self.key, "weather_date"
+            spark, f"{location}/kept_hours", no_hours.schema, ("weather_date", *HOUR_KEY), precedence=["fetch_id"]
         )
+        self._result = RevisedTable(spark, f"{location}/result", self._derive(no_hours).schema, self.key)
 
     def start(self, readings: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume following a stream of hourly readings."""
         return start_batches(_narrowed(readings), self._absorb, self._checkpoint, every)
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self._hours.upsert_better(batch, ["fetch_id"], lookup=DAY_KEY, revision=batch_id)
-        changed_days = self._hours.changes(batch_id).select(*DAY_KEY)
-        self._result.upsert(self._updates(changed_days), batch_id)
+        arrived = self._hours.changes(self._hours.upsert(batch, batch_id))
+        self._result.upsert(self._updates(arrived, distinct_dates(arrived.select("weather_date"))), batch_id)
 
     @abstractmethod
     def _derive(self, hours: DataFrame) -> DataFrame:
         """The result rows that these kept hours give."""
 
     @abstractmethod
-    def _updates(self, changed_days: DataFrame) -> DataFrame:
-        """The result rows to store after the hours of these places and dates have changed."""
+    def _updates(self, arrived: DataFrame, dates: set[str]) -> DataFrame:
+        """The result rows to store once these hours, which have these dates, are in the table."""
 
 
 class LiveDailySummary(KeptHoursFollower):
     """Each place's temperature and rain per day."""
 
-    key = DAY_KEY
+    key = ("weather_date", "municipality_id")
 
     def read(self) -> DataFrame:
         """The summary as of the last finished batch."""
@@ -74,8 +72,8 @@ class LiveDailySummary(KeptHoursFollower):
             F.count("*").alias("total_readings"),
         )
 
-    def _updates(self, changed_days: DataFrame) -> DataFrame:
-        return self._derive(self._hours.read(matching=changed_days))
+    def _updates(self, arrived: DataFrame, dates: set[str]) -> DataFrame:
+        return self._derive(self._hours.read(matching=arrived.select(*DAY_KEY)).where(on_dates("weather_date", dates)))
 
 
 class HeavyRainAlerts(KeptHoursFollower):
@@ -84,7 +82,7 @@ class HeavyRainAlerts(KeptHoursFollower):
     An alert is withdrawn if an earlier fetch turns up that reported less rain.
     """
 
-    key = (*DAY_KEY, "window_start")
+    key = ("start_date", "municipality_id", "window_start")
 
     def __init__(self, spark: SparkSession, location: str, threshold_mm: int = HEAVY_WINDOW_MM):
         self._threshold_mm = threshold_mm
@@ -92,7 +90,7 @@ class HeavyRainAlerts(KeptHoursFollower):
 
     def read(self) -> DataFrame:
         """The alerts that stand as of the last finished batch."""
-        return self._result.read().where("stands").drop("weather_date", "stands")
+        return self._result.read().where("stands").drop("start_date", "stands")
 
     def _derive(self, hours: DataFrame) -> DataFrame:
         windows = (
@@ -106,7 +104,7 @@ class HeavyRainAlerts(KeptHoursFollower):
         )
         return windows.where(F.col("rain_mm") >= self._threshold_mm).select(
             "municipality_id",
-            F.col("window.start").cast("date").alias("weather_date"),
+            F.col("window.start").cast("date").alias("start_date"),
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
             "rain_mm",
@@ -115,22 +113,16 @@ class HeavyRainAlerts(KeptHoursFollower):
             F.lit(True).alias("stands"),
         )
 
-    def _updates(self, changed_days: DataFrame) -> DataFrame:
-        # A window belongs to the date on which it starts, and the last one of a date runs past midnight.
-        start_days = _shifted(changed_days, -1, 0)
-        hours = self._hours.read(matching=_shifted(changed_days, -1, 0, 1))
-        raised = self._derive(hours).join(start_days, list(DAY_KEY), "left_semi")
-        withdrawn = self._result.read(matching=start_days).where("stands").withColumn("stands", F.lit(False))
-        return first_per_key(raised.unionByName(withdrawn), self.key, [F.desc("stands")])
+    def _updates(self, arrived: DataFrame, dates: set[str]) -> DataFrame:
+        # A date's last window runs past midnight, so an hour also affects, and needs, the dates next to it.
+        places = arrived.select("municipality_id")
+        is_affected = on_dates("start_date", dates, offsets=(-1, 0))
+        hours = self._hours.read(matching=places).where(on_dates("weather_date", dates, offsets=(-1, 0, 1)))
+        raised = self._derive(hours).where(is_affected)
+        withdrawn = self._result.read(matching=places).where(is_affected & F.col("stands"))
+        return first_per_key(raised.union(withdrawn.withColumn("stands", F.lit(False))), self.key, [F.desc("stands")])
 
 
 def _narrowed(readings: DataFrame) -> DataFrame:
     weather_date = F.col("recorded_at").cast("date").alias("weather_date")
-    return readings.select(
-        "municipality_id", weather_date, "recorded_at", "fetch_id", "temperature_c", "precipitation_mm"
-    )
-
-
-def _shifted(days: DataFrame, *offsets: int) -> DataFrame:
-    dates = F.array(*(F.date_add("weather_date", offset) for offset in offsets))
-    return days.distinct().select("municipality_id", F.explode(dates).alias("weather_date"))
+    return readings.select(weather_date, *HOUR_KEY, "fetch_id", "temperature_c", "precipitation_mm")

@@ -1,25 +1,23 @@
 """A best-known daily table. Unlike silver, where the first write wins, it takes corrections."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationlake.schemas import DAY_KEY
 from stationlake.sources.revised_table import RevisedTable
 from stationlake.sources.tables import INPUT_SCHEMAS
 
 
 def best_known_table(spark: SparkSession, location: str) -> RevisedTable:
-    """The table at ``location``, with one daily reading per place and date."""
-    schema = StructType.fromDDL(INPUT_SCHEMAS["daily_readings"])
-    return RevisedTable(spark, location, schema, DAY_KEY, date_column="weather_date")
+    """The table at ``location``, into which daily readings are upserted.
 
-
-def upsert_best_known(table: RevisedTable, readings: DataFrame) -> int:
-    """Offer daily readings to the table and return the new revision.
-
-    An archive row beats any forecast, and otherwise the newer fetch wins. So the result is the same in
+    An archive row beats any forecast, and otherwise the newer fetch wins. So the table is the same in
     whatever order and however often the readings are offered.
     """
-    best_first = [F.col("feed") != "archive", F.desc("fetched_at"), F.desc("fetch_id")]
-    return table.upsert_better(readings, best_first, lookup=DAY_KEY)
+    return RevisedTable(
+        spark,
+        location,
+        StructType.fromDDL(INPUT_SCHEMAS["daily_readings"]),
+        key=("weather_date", "municipality_id"),
+        precedence=(F.col("feed") != "archive", F.desc("fetched_at"), F.desc("fetch_id")),
+    )

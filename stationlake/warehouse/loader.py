@@ -44,15 +44,13 @@ _SMALL_LOAD_ELEMENTS = 1_000_000
 class Load:
     """A finished load. A record that added nothing new still counts as ``loaded``.
 
-    ``files`` has one row per file: file_name, records, loaded and rejected. ``dates`` has the values that
-    the load touched of each partition column.
+    ``dates`` has the values that the load touched of each partition column.
     """
 
     warehouse: Warehouse
     loaded_at: datetime
     loaded: int
     rejected: int
-    files: DataFrame
     dates: Mapping[str, set[str]]
 
     def added_to(self, table: Table) -> DataFrame:
@@ -60,15 +58,6 @@ class Load:
         rows = self.warehouse.read(table.name).where(F.col("loaded_at") == wall_time_literal(self.loaded_at))
         return rows.where(on_dates(table.partition, self.dates[table.partition])) if table.partition else rows
 
-    def report(self) -> DataFrame:
-        """``files``, with the numbers of rows that each file added to one bronze and both silver tables."""
-        counted = {"bronze_added": RAW_HOURLY, "hourly_added": WEATHER_HOURLY, "daily_added": WEATHER_DAILY}
-        rows = union_all(
-            self.added_to(table).select("file_name", F.lit(name).alias("counter")) for name, table in counted.items()
-        )
-        added = rows.groupBy("file_name").agg(*(F.count_if(F.col("counter") == name).alias(name) for name in counted))
-        return self.files.join(added, "file_name", "left").fillna(0, list(counted))
-
 
 def load_records(
     warehouse: Warehouse, records: DataFrame, tables: Sequence[Table] = LOADED_TABLES, arrival: str = "record_id"
@@ -82,16 +71,38 @@ def load_records(
         return store_checked(warehouse, checked, tables)
 
 
-def replay_quarantine(warehouse: Warehouse) -> Load:
+def load_and_report(
+    warehouse: Warehouse, records: DataFrame, tables: Sequence[Table] = LOADED_TABLES, arrival: str = "record_id"
+) -> DataFrame:
+    """Load as ``load_records`` does, and return one row per file.
+
+    It counts the file's ``records``, the ``loaded`` and ``rejected`` among them, and the rows that it added to
+    one bronze and to both silver tables.
+    """
+    with cached(check_envelopes(records, warehouse.read(DIMENSION.name), arrival)) as checked:
+        load = store_checked(warehouse, checked, tables)
+        verdicts = F.count_if(is_accepted()).alias("loaded"), F.count("reason").alias("rejected")
+        files = materialize(checked.groupBy("file_name").agg(F.count("*").alias("records"), *verdicts), "load-counts")
+
+    counted = {"bronze_added": RAW_HOURLY, "hourly_added": WEATHER_HOURLY, "daily_added": WEATHER_DAILY}
+    rows = union_all(
+        load.added_to(table).select("file_name", F.lit(name).alias("counter")) for name, table in counted.items()
+    )
+    added = rows.groupBy("file_name").agg(*(F.count_if(F.col("counter") == name).alias(name) for name in counted))
+    return files.join(added, "file_name", "left").fillna(0, list(counted))
+
+
+def replay_quarantine(warehouse: Warehouse) -> DataFrame:
     """Offer the records that were rejected for an unknown place again, now that the dimension knows it.
 
     They are taken in the order in which they first arrived. The quarantine is a log, so it keeps them.
+    Returns the report of ``load_and_report``.
     """
     quarantine, dimension = warehouse.read(QUARANTINE.name), warehouse.read(DIMENSION.name)
     known_now = quarantine.where(F.col("reason") == "unknown_location").join(dimension, list(PLACE_KEY), "left_semi")
     records = known_now.withColumn("first_arrival", F.struct("loaded_at", "record_id", "file_name"))
     tables = [table for table in LOADED_TABLES if table is not QUARANTINE]
-    return load_records(warehouse, records, tables, arrival="first_arrival")
+    return load_and_report(warehouse, records, tables, arrival="first_arrival")
 
 
 def store_checked(
@@ -109,14 +120,10 @@ def store_checked(
         rows = _ROWS_OF[table](checked).withColumn("loaded_at", wall_time_literal(loaded_at))
         warehouse.append_new(table, rows, dates.get(table.partition), extent.elements <= _SMALL_LOAD_ELEMENTS)
 
-    per_file = checked.groupBy("file_name").agg(
-        F.count("*").alias("records"), F.count_if(is_accepted()).alias("loaded"), F.count("reason").alias("rejected")
-    )
-    writes = (partial(store, table) for table in tables if table is not last)
-    files, *_ = run_together(warehouse.spark, [partial(materialize, per_file, "load-counts"), *writes])
+    run_together(warehouse.spark, [partial(store, table) for table in tables if table is not last])
     if last:
         store(last)
-    return Load(warehouse, loaded_at, extent.loaded, extent.rejected, files, dates)
+    return Load(warehouse, loaded_at, extent.loaded, extent.rejected, dates)
 
 
 def _extent_of(checked: DataFrame) -> Row:

@@ -11,11 +11,18 @@ from stationlake.operators.combine import label_changes
 from stationlake.schemas import DAY_KEY, HOURLY, PLACE_COLUMNS, PLACE_KEY
 from stationlake.sources.storage import cached, materialize, scratch_folder, spread
 from stationlake.sources.tables import read_table
-from stationlake.warehouse.best_known import best_known_table, upsert_best_known
+from stationlake.warehouse.best_known import best_known_table
 from stationlake.warehouse.catalog import Warehouse
 from stationlake.warehouse.dimension import add_listed_places, drifted_places, unmatched_places
 from stationlake.warehouse.envelopes import check_envelopes, is_accepted
-from stationlake.warehouse.loader import LOADED_TABLES, Load, load_records, replay_quarantine, store_checked
+from stationlake.warehouse.loader import (
+    LOADED_TABLES,
+    Load,
+    load_and_report,
+    load_records,
+    replay_quarantine,
+    store_checked,
+)
 from stationlake.warehouse.readings import import_readings, newest_date, split_at_load_time
 from stationlake.warehouse.rebuild import rebuild_silver
 from stationlake.warehouse.silver import day_inventory
@@ -85,7 +92,7 @@ def envelope_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landed records, and report what each file held and added."""
-    return load_landed(spark, data_dir).report()
+    return load_and_report(empty_warehouse(spark, data_dir), landed_records(spark, data_dir))
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +105,7 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each file's quarantined records add once the newly listed places have joined the dimension."""
     warehouse = load_landed(spark, data_dir).warehouse
     add_listed_places(warehouse, read_table(spark, data_dir, "location_catalog"))
-    return replay_quarantine(warehouse).report()
+    return replay_quarantine(warehouse)
 
 
 def verify_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,8 +220,8 @@ def archive_upsert_daily(spark: SparkSession, data_dir: str, since: datetime = d
     """The best-known daily table, and how the readings loaded ``since`` a time changed each of its rows."""
     earlier, later = split_at_load_time(read_table(spark, data_dir, "daily_readings"), since)
     table = best_known_table(spark, scratch_folder(spark, "best-known"))
-    first_revision = upsert_best_known(table, earlier)
-    upsert_best_known(table, later)
+    first_revision = table.upsert(earlier)
+    table.upsert(later)
     labelled = label_changes(table.read(), table.read(as_of=first_revision), DAY_KEY, ["fetch_id"])
     return decimals_as_doubles(labelled).select(
         *DAY_KEY, "fetch_id", "feed", "temperature_max_c", "temperature_min_c", "precipitation_sum_mm", "outcome"

@@ -132,8 +132,8 @@ def test_a_stopped_upsert_changes_nothing_and_a_replayed_one_is_ignored(spark, t
     assert values(table.read()) == [("a", 3)]
 
 
-def test_only_better_rows_are_written(spark, tmp_path):
-    table = RevisedTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS), ["name"])
+def test_a_late_row_of_lower_precedence_replaces_nothing(spark, tmp_path):
+    table = RevisedTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS), ["name"], precedence=[F.desc("value")])
     for rows in ([("a", 5), ("b", 5), ("c", 5)], [("a", 4), ("b", 5), ("c", 6), ("c", 7)]):
-        revision = table.upsert_better(frame(spark, COLUMNS, rows), [F.desc("value")], lookup=["name"])
-    assert values(table.changes(revision)) == [("c", 7)]
+        table.upsert(frame(spark, COLUMNS, rows))
+    assert sorted(values(table.read())) == [("a", 5), ("b", 5), ("c", 7)]

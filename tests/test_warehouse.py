@@ -8,7 +8,7 @@ import pytest
 
 from stationlake.warehouse.catalog import Warehouse
 from stationlake.warehouse.dimension import add_listed_places
-from stationlake.warehouse.loader import LOADED_TABLES, load_records
+from stationlake.warehouse.loader import LOADED_TABLES, load_and_report, load_records
 from stationlake.warehouse.rebuild import rebuild_silver
 from stationlake.warehouse.tables import QUARANTINE, RAW_DAILY, RAW_HOURLY, WEATHER_DAILY, WEATHER_HOURLY
 from stationlake.warehouse.verify import key_counts, verify
@@ -32,7 +32,7 @@ def first_load(spark):
 
 def test_an_envelope_reaches_all_tables_or_only_the_quarantine(first_load):
     assert sizes(first_load.warehouse) == STORED
-    assert values(first_load.report()) == [("batch.json", 4, 2, 2, 1, 24, 1)]
+    assert (first_load.loaded, first_load.rejected, first_load.added_to(WEATHER_HOURLY).count()) == (2, 2, 24)
     rejected = values(first_load.warehouse.read("quarantine"), "record_id", "reason", "envelope")
     assert sorted(rejected) == [(2, "unknown_location", BATCH[2]), (3, "bad_json", BATCH[3])]
 
@@ -65,8 +65,8 @@ def test_a_replay_adds_nothing_and_a_later_fetch_only_adds_new_keys(spark):
     assert warehouse.read("daily_summary").count() == 1
 
     later = envelope({"fetched_at": "2026-06-23T09:00", "data.daily.temperature_2m_max": [40, 41]}, days=2)
-    load = load_records(warehouse, records(spark, [*BATCH, later]))
-    assert values(load.report()) == [("batch.json", 5, 3, 2, 1, 24, 1)]
+    report = load_and_report(warehouse, records(spark, [*BATCH, later]))
+    assert values(report) == [("batch.json", 5, 3, 2, 1, 24, 1)]
     assert sorted(values(warehouse.read("weather_daily"), "temperature_max_c")) == [26.5, 41]
     assert warehouse.read("daily_summary").count() == 2
 
