@@ -4,15 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.extract.runs import FetchRun
-from stationlake.functions.json_text import length_at, text_at, with_document
+from stationlake.functions.json_text import array_length, document_as, with_document
 from stationlake.functions.numbers import to_number
 from stationlake.functions.wall_time import iso_text
+from stationlake.schemas import ENVELOPE_SCHEMA
 
 _RANGE_FIELDS = ("start_date", "end_date")
 
 
 def wrap_replies(outcomes: DataFrame, run: FetchRun) -> DataFrame:
-    """One row (record_id, envelope) per successful fetch, in list order. The reply goes in verbatim."""
+    """One row (record_id, envelope) per successful fetch, numbered by list order. The reply goes in verbatim."""
     header = F.struct(
         "municipality",
         "province",
@@ -32,16 +33,17 @@ def describe_envelopes(records: DataFrame) -> DataFrame:
 
     Nothing is validated. A value that is absent or of another type is null and affects no other.
     """
-    return with_document(records, "envelope").select(
+    parsed = with_document(records, "envelope").withColumn("parsed", document_as(ENVELOPE_SCHEMA))
+    return parsed.select(
         *records.drop("envelope").columns,
-        text_at("municipality").alias("municipality"),
-        text_at("province").alias("province"),
-        text_at("type").alias("municipality_type"),
-        *(text_at(name).alias(name) for name in ("fetched_at", *_RANGE_FIELDS)),
-        *(_coordinate(text_at(name)).alias(name) for name in ("lat", "lon")),
-        to_number(text_at("data.elevation")).alias("elevation"),
-        length_at("data.hourly.time").alias("hourly_count"),
-        length_at("data.daily.time").alias("daily_count"),
+        "parsed.municipality",
+        "parsed.province",
+        F.col("parsed.type").alias("municipality_type"),
+        *(f"parsed.{name}" for name in ("fetched_at", *_RANGE_FIELDS)),
+        *(_coordinate(F.col(f"parsed.{name}")).alias(name) for name in ("lat", "lon")),
+        to_number(F.col("parsed.data.elevation")).alias("elevation"),
+        array_length("parsed.data.hourly", "time").alias("hourly_count"),
+        array_length("parsed.data.daily", "time").alias("daily_count"),
     )
 
 

@@ -33,7 +33,8 @@ def fetch(places: DataFrame, run: FetchRun, transport: Transport) -> DataFrame:
         F.min_by(F.struct("attempt", "responded_at", "reply"), successful_attempt).alias("success"),
         F.collect_set(F.when(F.col("timed_out"), F.col("attempt"))).alias("timeouts"),
     )
-    return places.join(outcomes, "ordinal", "left").select(
+    # Replies compress so well that their size would often pass for small enough to broadcast.
+    return places.join(outcomes.hint("merge"), "ordinal", "left").select(
         *places.columns,
         F.isnotnull("success").alias("succeeded"),
         F.coalesce("success.attempt", F.lit(run.retry.attempts[-1])).alias("attempts"),

@@ -56,9 +56,15 @@ class RecordedTransport:
     recording: DataFrame
 
     def attempts(self, requests: DataFrame, run: FetchRun) -> DataFrame:
-        """The recorded attempts of this run for the requested places."""
-        of_run = self.recording.where((F.col("feed") == run.feed) & (F.col("run_date") == run.run_date))
-        return of_run.join(requests, "ordinal", "left_semi").select(*Attempt._fields)
+        """The recorded attempts of this run for the requested places. Copies are dropped before the shuffle."""
+        of_run = (F.col("feed") == run.feed) & (F.col("run_date") == run.run_date)
+        return (
+            self.recording.where(of_run & F.col("attempt").isin(*run.retry.attempts))
+            .groupBy("ordinal")
+            .agg(F.collect_set(F.struct(*Attempt._fields[1:])).alias("attempts"))
+            .join(requests, "ordinal", "left_semi")
+            .select("ordinal", F.inline("attempts"))
+        )
 
 
 def http_get(url: str, timeout_s: float) -> tuple[int, str]:

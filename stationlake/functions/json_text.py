@@ -1,7 +1,7 @@
 """Strict, single-pass reading of JSON text whose shape cannot be trusted.
 
-``with_document`` parses a text column once. The other functions read from that parse by path, such as
-``data.hourly.time``, and give null for whatever is absent or of another type.
+``with_document`` parses a text column once. The other functions read from that parse, by schema or by a
+path such as ``daily.time[0]``, and give null for whatever is absent or of another type.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +30,11 @@ def with_document(rows: DataFrame, text_column: str) -> DataFrame:
     return parsed.withColumn("is_object", ends_cleanly & text.rlike(r"^\s*\{"))
 
 
+def document_as(schema: str) -> Column:
+    """The object as a declared struct. A string field takes any value as text; a variant keeps it exactly."""
+    return F.when(F.col("is_object"), F.try_variant_get(_DOCUMENT, "$[0]", schema))
+
+
 def value_at(path: str, sql_type: str) -> Column:
     """The value at ``path`` as ``sql_type``."""
     return F.try_variant_get(_DOCUMENT, f"$[0].{path}", sql_type)
@@ -40,14 +45,9 @@ def text_at(path: str) -> Column:
     return value_at(path, "string")
 
 
-def json_at(path: str) -> Column:
-    """The value at ``path`` as compact JSON, with every field and the exact value of every decimal."""
-    return F.to_json(value_at(path, "variant"))
-
-
-def length_at(path: str) -> Column:
-    """The length of the array at ``path``."""
-    return F.array_size(value_at(path, "array<variant>"))
+def array_length(value: str, field: str) -> Column:
+    """The length of the array in one field of a variant column; null if there is no such array."""
+    return F.array_size(F.try_variant_get(value, f"$.{field}", "array<variant>"))
 
 
 def array_elements(text: Column) -> Column:

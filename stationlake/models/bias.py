@@ -10,6 +10,7 @@ from stationlake.analytics.temperature import plausible_maxima
 from stationlake.models.training import train_and_predict
 from stationlake.operators.dedupe import first_per_key
 from stationlake.schemas import DAY_KEY
+from stationlake.sources.storage import materialize
 
 # No inhabited place lies outside these elevations; other values count as unknown.
 _ELEVATION_BOUNDS_M = (-500, 6_000)
@@ -36,12 +37,13 @@ def correct_forecasts(daily_readings: DataFrame, learn_before: date) -> DataFram
         "elevation_unknown": F.isnull("elevation"),
     }
     error = F.col("archive_max_c") - F.col("forecast_max_c")
+    forecasts = paired.where(F.isnotnull("forecast_max_c"))
+    cases = materialize(forecasts.withColumns({**features, "label": error}), "cases")
     corrected = train_and_predict(
-        paired.where(F.isnotnull("forecast_max_c")).withColumns({**features, "label": error}),
-        list(features),
         LinearRegression(regParam=1e-3),
-        train_on=(F.col("weather_date") < learn_before) & F.isnotnull("label"),
-        predict_for=F.col("weather_date") >= learn_before,
+        list(features),
+        training=cases.where((F.col("weather_date") < learn_before) & F.isnotnull("label")),
+        wanted=cases.where(F.col("weather_date") >= learn_before),
         untrained=F.lit(0.0),
     )
     return corrected.select(

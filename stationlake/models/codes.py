@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.weather import WEATHER_LABELS
-from stationlake.models.training import train_and_predict
+from stationlake.models.training import in_repeatable_layout, train_and_predict
 from stationlake.schemas import DAY_KEY
+from stationlake.sources.storage import materialize
 
 _MEASURES = (
     "precipitation_sum_mm",
@@ -28,19 +29,19 @@ def impute_codes(days: DataFrame, learn_before: date) -> DataFrame:
     """
     codes = F.lit(list(WEATHER_LABELS))
     known_code = F.when(F.array_contains(codes, F.col("weathercode")), F.col("weathercode"))
-    cases = days.select(
+    measures = days.select(
         *DAY_KEY,
         known_code.alias("known_code"),
         (F.array_position(codes, known_code) - 1).cast("double").alias("label"),
         *(F.coalesce(F.col(name).cast("double"), F.lit(_MISSING)).alias(name) for name in _MEASURES),
     )
     is_example = (F.col("weather_date") < learn_before) & F.isnotnull("known_code")
+    cases = materialize(measures, "cases")
     predicted = train_and_predict(
-        cases,
-        _MEASURES,
         DecisionTreeClassifier(maxDepth=7, maxBins=64, seed=0),
-        train_on=is_example,
-        predict_for=~is_example,
+        _MEASURES,
+        training=in_repeatable_layout(cases.where(is_example), DAY_KEY),
+        wanted=cases.where(~is_example),
         untrained=F.lit(0.0),
     )
     return predicted.select(*DAY_KEY, "known_code", F.get(codes, F.col("estimate").cast("int")).alias("predicted_code"))

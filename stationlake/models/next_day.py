@@ -16,6 +16,7 @@ from stationlake.analytics.temperature import plausible_maxima
 from stationlake.functions.weather import is_rainy
 from stationlake.models.training import train_and_predict
 from stationlake.schemas import DAY_KEY
+from stationlake.sources.storage import materialize
 
 _HISTORY_FEATURES = ("trend", "off_week", "off_month", "province_off_month")
 # Just enough to keep a fit stable when features are constant or repeat each other.
@@ -29,11 +30,9 @@ def predict_maxima(days: DataFrame, learn_before: date) -> DataFrame:
     """
     cases = _cases(plausible_maxima(days), F.col("temperature_max_c"))
     predicted = train_and_predict(
-        cases.withColumn("label", F.col("actual") - F.col("previous")),
-        _HISTORY_FEATURES,
         LinearRegression(regParam=_REGULARISATION),
-        train_on=F.col("weather_date") < learn_before,
-        predict_for=F.col("weather_date") >= learn_before,
+        _HISTORY_FEATURES,
+        *_split(cases.withColumn("label", F.col("actual") - F.col("previous")), learn_before),
         untrained=F.lit(0.0),
     )
     return predicted.select(
@@ -49,11 +48,9 @@ def predict_rain(days: DataFrame, learn_before: date) -> DataFrame:
     measured = days.where(F.col("precipitation_sum_mm") >= 0)
     cases = _cases(measured, is_rainy("precipitation_sum_mm"), F.log1p("precipitation_sum_mm").alias("log_amount"))
     predicted = train_and_predict(
-        cases.withColumn("label", F.col("actual")),
-        ["previous", "log_amount", *_HISTORY_FEATURES],
         LogisticRegression(family="binomial", regParam=_REGULARISATION, tol=1e-4),
-        train_on=F.col("weather_date") < learn_before,
-        predict_for=F.col("weather_date") >= learn_before,
+        ["previous", "log_amount", *_HISTORY_FEATURES],
+        *_split(cases.withColumn("label", F.col("actual")), learn_before),
         untrained=F.lit(0.5),
         output=vector_to_array(F.col("probability"))[1],
     )
@@ -62,11 +59,15 @@ def predict_rain(days: DataFrame, learn_before: date) -> DataFrame:
     )
 
 
+def _split(cases: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
+    return cases.where(F.col("weather_date") < day), cases.where(F.col("weather_date") >= day)
+
+
 def _cases(days: DataFrame, value: Column, *extra_features: Column) -> DataFrame:
     """One row per case, with its ``actual`` value, the ``previous`` one and the history features."""
     in_order = Window.partitionBy("municipality_id").orderBy("eve")
     previous = F.col("previous")
-    eves = days.select(
+    histories = days.select(
         "municipality_id",
         "province",
         F.col("weather_date").alias("eve"),
@@ -81,5 +82,7 @@ def _cases(days: DataFrame, value: Column, *extra_features: Column) -> DataFrame
             "actual": F.lead(previous).over(in_order),
         }
     )
-    provinces = eves.groupBy("province", "eve").agg(F.avg("off_month").alias("province_off_month"))
+    eves = materialize(histories, "cases")
+    province_wide = F.avg("off_month").alias("province_off_month")
+    provinces = materialize(eves.groupBy("province", "eve").agg(province_wide), "province-days")
     return eves.where(F.datediff("weather_date", "eve") == 1).join(provinces, ["province", "eve"])

@@ -1,5 +1,6 @@
-"""The steps that all supervised models share."""
+"""The steps that the models share."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator
@@ -7,28 +8,37 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.sources.storage import materialize
+# Small inputs get a task for every few thousand rows, and large ones a task for every half a million.
+_SMALL_TASK_ROWS, _SMALL_TASKS, _TASK_ROWS = 10_000, 8, 500_000
 
 
 def train_and_predict(
-    cases: DataFrame,
-    features: Sequence[str],
     estimator: Estimator,
-    train_on: Column,
-    predict_for: Column,
+    features: Sequence[str],
+    training: DataFrame,
+    wanted: DataFrame,
     untrained: Column,
     output: Column | None = None,
 ) -> DataFrame:
-    """Fit ``label`` on the cases where ``train_on`` holds; return those in ``predict_for`` with ``estimate``.
+    """Fit the ``label`` of the training cases, and return the wanted ones with an ``estimate``.
 
     ``output`` picks the estimate from the model's columns, by default its prediction. Without any
-    training case the estimate is ``untrained``. The cases are computed once for both steps.
+    training case the estimate is ``untrained``. Fitting reads its cases several times, so materialize them.
     """
-    stored = materialize(cases, "cases")
-    training, wanted = stored.where(train_on), stored.where(predict_for)
     if training.isEmpty():
         return wanted.withColumn("estimate", untrained)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     model = estimator.fit(assembler.transform(training))
     estimate = F.col("prediction") if output is None else output
     return model.transform(assembler.transform(wanted)).select(*wanted.columns, estimate.alias("estimate"))
+
+
+def in_repeatable_layout(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows in partitions and an order that follow from their unique ``key`` alone.
+
+    An estimator that samples picks rows by position. With this layout and a fixed seed, the same rows give
+    the same model, however they were stored and on whatever cluster.
+    """
+    count = rows.count()
+    tasks = max(min(math.ceil(count / _SMALL_TASK_ROWS), _SMALL_TASKS), math.ceil(count / _TASK_ROWS), 1)
+    return rows.repartition(tasks, *key).sortWithinPartitions(*key)

@@ -1,7 +1,5 @@
 """Climate zones: places grouped by their usual temperatures and rainfall."""
 
-import math
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -9,10 +7,10 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.numbers import exact_sum
 from stationlake.functions.weather import plausible_temperature
+from stationlake.models.training import in_repeatable_layout
 from stationlake.sources.storage import cached, materialize
 
 _MEANS = {"avg_max_c": "temperature_max_c", "avg_min_c": "temperature_min_c", "avg_rain_mm": "precipitation_sum_mm"}
-_PLACES_PER_TASK = 250_000
 _SEEDS = range(8)
 
 
@@ -30,25 +28,15 @@ def climate_profiles(days: DataFrame, min_days: int = 28) -> DataFrame:
 
 
 def assign_zones(profiles: DataFrame, zones: int = 5) -> DataFrame:
-    """Add ``zone`` by k-means on the standardised profiles. Zone 0 has the coolest days.
-
-    The points are laid out by their values alone before fitting, so the zones do not depend on how the
-    input was partitioned.
-    """
+    """Add ``zone`` by k-means on the standardised profiles. Zone 0 has the coolest days."""
     stored = materialize(profiles, "climate-profiles")
     places, features = _standardised(stored)
     if features is None:
         return stored.withColumn("zone", F.lit(0))
 
-    points = (
-        stored.groupBy(*_MEANS)
-        .count()
-        .repartition(math.ceil(places / _PLACES_PER_TASK), *_MEANS)
-        .sortWithinPartitions(*_MEANS)
-        .select(features.alias("features"), "count")
-    )
-    with cached(points):
-        model = _fit(points, zones, places)
+    points = in_repeatable_layout(stored.groupBy(*_MEANS).count(), list(_MEANS))
+    with cached(points.select(features.alias("features"), "count")) as weighted_points:
+        model = _fit(weighted_points, zones, places)
     centres = model.clusterCenters()
     coolest_first = sorted(range(len(centres)), key=lambda index: tuple(centres[index]))
     zone = (F.array_position(F.lit(coolest_first), F.col("prediction")) - 1).cast("int")
@@ -68,12 +56,14 @@ def _standardised(profiles: DataFrame) -> tuple[int, Column | None]:
 
 
 def _fit(points: DataFrame, zones: int, places: int) -> KMeansModel:
-    """The first fit that explains half the variance, or else the closest of several."""
-    fits = []
+    """The first fit that fills all zones and explains half the variance, or else the best of several."""
+    fillable = min(zones, points.count())
+    fits = {}
     for seed in _SEEDS:
         model = KMeans(k=zones, weightCol="count", seed=seed, initSteps=zones, maxIter=100, tol=1e-3).fit(points)
-        total_variance = places * len(model.clusterCenters()[0])
-        if 2 * model.summary.trainingCost <= total_variance:
+        empty_zones = fillable - sum(size > 0 for size in model.summary.clusterSizes)
+        unexplained = model.summary.trainingCost / (places * len(model.clusterCenters()[0]))
+        if not empty_zones and unexplained <= 0.5:
             return model
-        fits.append(model)
-    return min(fits, key=lambda fit: fit.summary.trainingCost)
+        fits[empty_zones, unexplained] = model
+    return fits[min(fits)]

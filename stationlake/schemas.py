@@ -1,4 +1,4 @@
-"""The shape of a weather payload, and the column that each of its arrays is stored in."""
+"""The shape of an envelope and its payload, and the column that each of the payload's arrays is stored in."""
 
 from dataclasses import dataclass
 
@@ -14,6 +14,13 @@ ELEVATION_TYPE = "decimal(8,2)"
 # The most characters that the warehouse accepts in each place text.
 PLACE_TEXT_LIMITS = {"municipality": 100, "province": 100, "municipality_type": 50}
 
+# Header values are read as text and blocks as they are, so that no bad value can spoil another.
+ENVELOPE_SCHEMA = """struct<
+    municipality: string, province: string, type: string, lat: string, lon: string,
+    fetched_at: string, start_date: string, end_date: string,
+    data: struct<elevation: string, hourly: variant, daily: variant>
+>"""
+
 
 @dataclass(frozen=True)
 class Series:

@@ -56,6 +56,8 @@ def _is_historical(name: str) -> bool:
 
 def write_batch(envelopes: DataFrame, landing_dir: str, batch_name: str) -> None:
     """Land rows of (record_id, envelope), replacing this batch and no other. Each envelope is valid JSON."""
+    if not re.fullmatch(r"[\w-]+", batch_name):
+        raise ValueError(f"{batch_name!r} is not the name of a batch")
     # Valid JSON has line breaks only between its tokens, where a space means the same.
     one_line = F.replace(F.replace("envelope", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     line = F.concat(
@@ -69,8 +71,10 @@ def write_batch(envelopes: DataFrame, landing_dir: str, batch_name: str) -> None
 
 
 def read_batch(spark: SparkSession, landing_dir: str, batch_name: str) -> DataFrame:
-    """The records (record_id, file_name, envelope) of one batch. A missing batch is an error."""
+    """The records (record_id, file_name, envelope) of one batch. A missing or unfinished one is an error."""
     path = f"{landing_dir}/{batch_name}"
+    if storage.exists(spark, f"{path}/_temporary"):
+        raise FileNotFoundError(f"The batch {batch_name} is still being written, or its extract was interrupted")
     if storage.exists(spark, path):
         return _as_records(spark.read.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS).json(path)).drop("landed_at")
     if storage.exists(spark, f"{path}.json"):

@@ -10,11 +10,19 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.json_text import json_at, text_at, with_document
+from stationlake.functions.json_text import document_as, with_document
 from stationlake.functions.numbers import with_short_exponents
 from stationlake.functions.wall_time import parse_wall_time
 from stationlake.functions.weather import daylight_hours, temperature_range
-from stationlake.schemas import BLOCKS, COORDINATE_TYPE, ELEVATION_TYPE, PLACE_COLUMNS, PLACE_KEY, PLACE_TEXT_LIMITS
+from stationlake.schemas import (
+    BLOCKS,
+    COORDINATE_TYPE,
+    ELEVATION_TYPE,
+    ENVELOPE_SCHEMA,
+    PLACE_COLUMNS,
+    PLACE_KEY,
+    PLACE_TEXT_LIMITS,
+)
 from stationlake.warehouse.series import with_series
 from stationlake.warehouse.tables import DERIVED_DAY_TYPE
 
@@ -60,19 +68,24 @@ def is_accepted() -> Column:
 
 
 def _split_envelopes(records: DataFrame, arrival: str) -> DataFrame:
-    return with_document(records, "envelope").select(
-        "record_id",
-        "file_name",
-        F.col(arrival).alias("arrival"),
-        "envelope",
-        "is_object",
-        *(F.when(F.col("is_object"), text_at(name)).alias(name) for name in PLACE_KEY),
-        text_at("type").alias("municipality_type"),
-        text_at("lat").alias("lat_text"),
-        text_at("lon").alias("lon_text"),
-        text_at("data.elevation").alias("elevation_m_text"),
-        text_at("fetched_at").alias("fetched_at_text"),
-        *(json_at(f"data.{block.name}").alias(f"{block.name}_json") for block in BLOCKS),
+    return (
+        with_document(records, "envelope")
+        .withColumn("parsed", document_as(ENVELOPE_SCHEMA))
+        .selectExpr(
+            "record_id",
+            "file_name",
+            f"{arrival} AS arrival",
+            "envelope",
+            "is_object",
+            "parsed.municipality",
+            "parsed.province",
+            "parsed.type AS municipality_type",
+            "parsed.lat AS lat_text",
+            "parsed.lon AS lon_text",
+            "parsed.data.elevation AS elevation_m_text",
+            "parsed.fetched_at AS fetched_at_text",
+            *(f"to_json(parsed.data.{block.name}) AS {block.name}_json" for block in BLOCKS),
+        )
     )
 
 

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from stationlake.functions.json_text import json_at, length_at, text_at, with_document
+from stationlake.functions.json_text import array_length, document_as, text_at, with_document
 from stationlake.functions.numbers import array_mean, exact_mean, round_float, to_number
 from stationlake.functions.wall_time import hour_start, iso_text, parse_wall_time
 from stationlake.functions.weather import (
@@ -105,7 +105,7 @@ def test_only_one_complete_object_counts_as_an_object(spark):
 
 def test_values_are_read_by_path_without_losing_digits(spark):
     text = frame(spark, "text string", [('{"a": {"b": [1.00499999999999999999, null], "c": "[1]"}}',)])
-    read = with_document(text, "text").select(
-        text_at("a.b[0]"), json_at("a.b"), length_at("a.b"), length_at("a.c"), text_at("a.d.e")
-    )
-    assert tuple(read.first()) == ("1.00499999999999999999", "[1.00499999999999999999,null]", 2, None, None)
+    parsed = with_document(text, "text").withColumn("a", document_as("struct<a: variant>")["a"])
+    read = parsed.select(text_at("a.b[0]"), text_at("a.d.e"), array_length("a", "b"), array_length("a", "c"))
+    assert tuple(read.first()) == ("1.00499999999999999999", None, 2, None)
+    assert parsed.select(F.to_json("a")).first()[0] == '{"b":[1.00499999999999999999,null],"c":"[1]"}'

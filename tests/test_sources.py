@@ -52,9 +52,17 @@ def test_a_batch_may_be_a_single_array_file(spark, tmp_path):
     ]
 
 
-def test_a_missing_batch_is_an_error(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        landing.read_batch(spark, str(tmp_path), "batch")
+@pytest.mark.parametrize("name", ["", "..", "a/b"])
+def test_only_a_batch_can_be_replaced(spark, tmp_path, name):
+    with pytest.raises(ValueError):
+        landing.write_batch(records(spark, []), f"{tmp_path}/landing", name)
+
+
+def test_a_missing_or_unfinished_batch_is_an_error(spark, tmp_path):
+    (tmp_path / "unfinished" / "_temporary").mkdir(parents=True)
+    for name in ("missing", "unfinished"):
+        with pytest.raises(FileNotFoundError):
+            landing.read_batch(spark, str(tmp_path), name)
     with pytest.raises(FileNotFoundError):
         landing.latest_historical_batch(spark, str(tmp_path))
 
