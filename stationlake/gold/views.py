@@ -119,9 +119,9 @@ WEEKLY_TRENDS = GoldView(
     f"""
     SELECT municipality_id, municipality, province, municipality_type, weather_date,
            temperature_max_c, temperature_min_c, precipitation_sum_mm,
-           {exact_mean_sql("temperature_max_c", over="OVER week")} AS rolling_7d_avg_max_temp_c,
-           {exact_mean_sql("temperature_min_c", over="OVER week")} AS rolling_7d_avg_min_temp_c,
-           {exact_sum_sql("precipitation_sum_mm", over="OVER week")} AS rolling_7d_total_rain_mm,
+           {exact_mean_sql("temperature_max_c", "decimal(5,2)", over="OVER week")} AS rolling_7d_avg_max_temp_c,
+           {exact_mean_sql("temperature_min_c", "decimal(5,2)", over="OVER week")} AS rolling_7d_avg_min_temp_c,
+           sum(precipitation_sum_mm) OVER week AS rolling_7d_total_rain_mm,
            count_if(precipitation_sum_mm > 0) OVER week AS rolling_7d_rainy_days,
            count(*) OVER week AS days_in_window
     FROM {{days}}

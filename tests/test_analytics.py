@@ -17,11 +17,7 @@ FOLDERS = ["sf0.01", "awkward", "empty"]
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_percentiles_are_measured_values_within_one_percent_of_their_rank(spark, data_dir, folder):
-    groups = run_sql(
-        f"SELECT province, weather_date, list(temperature_c::DOUBLE) AS measured FROM ({crosscheck_sql('kept_hours')}) "
-        "WHERE temperature_c IS NOT NULL GROUP BY ALL",
-        data_dir(folder),
-    )
+    groups = run_sql(crosscheck_sql("measured_temperatures"), data_dir(folder))
     exact = {(group["province"], group["weather_date"]): group["measured"] for group in groups.to_pylist()}
     estimates = queries.approx_temperature_percentiles(spark, data_dir(folder)).collect()
 
@@ -36,17 +32,7 @@ def test_percentiles_are_measured_values_within_one_percent_of_their_rank(spark,
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_reporting_places_are_within_five_percent(spark, data_dir, folder):
-    counts = run_sql(
-        """
-        SELECT d.*, count(DISTINCT municipality_id) FILTER (r.weather_date = d.weather_date) AS today,
-               count(DISTINCT municipality_id) AS week,
-               count(DISTINCT municipality_id) FILTER (precipitation_sum_mm > 0) AS rainy
-        FROM (SELECT DISTINCT province, weather_date FROM daily_readings) d JOIN daily_readings r
-          ON r.province = d.province AND r.weather_date BETWEEN d.weather_date - 6 AND d.weather_date
-        GROUP BY ALL
-        """,
-        data_dir(folder),
-    )
+    counts = run_sql(crosscheck_sql("exact_reporting_locations"), data_dir(folder))
     exact = {(province, day): rest for province, day, *rest in zip(*counts.to_pydict().values())}
     estimates = {row[:2]: row[2:] for row in queries.approx_reporting_locations(spark, data_dir(folder)).collect()}
 
