@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from stationlake.operators.combine import no_rows
 from stationlake.operators.dedupe import first_per_key
 from stationlake.sources import storage
 
@@ -81,9 +82,10 @@ class RevisedTable:
         return names[last_full:]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*self.schema, StructField("_revision", LongType())]))
-        rows = reader.parquet(*(f"{self.location}/rows/{name}" for name in folders))
-        return rows if folders else rows.limit(0)
+        schema = StructType([*self.schema.toNullable(), StructField("_revision", LongType())])
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.location}/rows/{name}" for name in folders))
 
     def _publish(self, rows: DataFrame, revision: int, kind: str) -> None:
         name = _prefix(revision, kind) + uuid.uuid4().hex

@@ -3,7 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from stationlake.operators.combine import no_rows
 from stationlake.schemas import COORDINATE_TYPE, DAILY, ELEVATION_TYPE, HOURLY, PLACE_DDL
 
 # The run date that queries over a data folder replay, unless they are given another.
@@ -61,4 +63,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """An input table's columns without any rows."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet()
+    return no_rows(spark, StructType.fromDDL(INPUT_SCHEMAS[name]))

@@ -55,6 +55,7 @@ class Warehouse:
             location = _quoted(f"{self.location}/{layer}")
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
         for table in ALL_TABLES:
+            storage.make_folder(self.spark, self._folder(table))
             partitioning = f"PARTITIONED BY ({table.partition})" if table.partition else ""
             self.spark.sql(
                 f"""
@@ -113,23 +114,27 @@ class Warehouse:
         return {folder.removeprefix(f"{table.partition}=") for folder in folders}
 
     def _write(self, table: Table, rows: DataFrame, overwrite: bool, is_small: bool = False) -> None:
-        """Write the declared columns, gathered into well-sized files and sorted so that readers can skip by key.
-
-        A row's ``id`` is a hash of its key, so a retry or a rebuild gives it the same one.
-        """
+        """Write the declared columns. A row's ``id`` is a hash of its key, so a retry gives it the same one."""
         name = self.name_of(table.name)
-        partition = [table.partition] if table.partition else []
         columns = rows.withColumn("id", F.xxhash64(*table.key)).select(*StructType.fromDDL(table.columns).names)
-        if is_small and partition:
-            # Rebalancing by size would leave a single task to write every date's file in turn.
-            gathered = columns.repartition(_SMALL_WRITE_TASKS, *partition)
-        else:
-            gathered = columns.hint("rebalance", *partition)
-        gathered.sortWithinPartitions(*partition, *table.key).write.insertInto(name, overwrite=overwrite)
+        _in_file_order(table, columns, is_small).write.insertInto(name, overwrite=overwrite)
         # The rows may belong to another session, as those of a stream do, which refreshes only itself.
         self.spark.catalog.refreshTable(name)
 
 
+def _in_file_order(table: Table, rows: DataFrame, is_small: bool) -> DataFrame:
+    """Gather the rows into few, well-sized and sorted files per date, however uneven the dates are."""
+    partition = [table.partition] if table.partition else []
+    if is_small and partition:
+        # Going by size would leave a single task to write every date's file in turn.
+        gathered = rows.repartition(_SMALL_WRITE_TASKS, *partition)
+    elif table.cluster_by:
+        gathered = rows.repartitionByRange(*partition, table.cluster_by)
+    else:
+        gathered = rows.hint("rebalance", *partition)
+    return gathered.sortWithinPartitions(*partition, *table.key)
+
+
 def _quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

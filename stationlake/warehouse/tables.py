@@ -29,6 +29,8 @@ class Table:
     """A Parquet table with one row per ``key``.
 
     The ``partition`` date follows from the key, so a load finds repeats by reading only the dates it touches.
+    Each file covers a narrow range of ``cluster_by``. A place's hours then lie together, so that readers can
+    skip other places, and sum up a day before any shuffle.
     """
 
     layer: str
@@ -36,6 +38,7 @@ class Table:
     columns: str
     key: tuple[str, ...]
     partition: str | None = None
+    cluster_by: str | None = None
 
 
 RAW_HOURLY = Table("bronze", "raw_weather_hourly", _BRONZE_COLUMNS, FETCH_KEY, partition="fetch_date")
@@ -50,6 +53,7 @@ WEATHER_HOURLY = Table(
     f"is_rainy boolean, is_daytime boolean, {_LINEAGE}, weather_date date",
     HOUR_KEY,
     partition="weather_date",
+    cluster_by="municipality_id",
 )
 
 WEATHER_DAILY = Table(
@@ -60,6 +64,7 @@ WEATHER_DAILY = Table(
     f"weather_description string, {_LINEAGE}, weather_date date",
     DAY_KEY,
     partition="weather_date",
+    cluster_by="municipality_id",
 )
 
 # A batch that is extracted again reuses its record ids, so the text's hash is part of the key.
