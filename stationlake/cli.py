@@ -24,10 +24,10 @@ from stationlake.session import build_session
 from stationlake.sources.storage import materialize
 from stationlake.sources.tables import read_input
 from stationlake.streaming.incremental_load import start_incremental_load
-from stationlake.warehouse.catalog import LAYERS, Warehouse
 from stationlake.warehouse.loader import replay_quarantine
 from stationlake.warehouse.readings import newest_date
 from stationlake.warehouse.rebuild import rebuild_silver
+from stationlake.warehouse.store import LAYERS, Warehouse
 from stationlake.warehouse.tables import WEATHER_DAILY, WEATHER_HOURLY
 from stationlake.warehouse.verify import verify
 

@@ -17,7 +17,7 @@ from stationlake.operators.combine import count_each
 from stationlake.operators.ordered_sum import ordered_sums
 from stationlake.schemas import DAY_KEY, HOUR_KEY
 from stationlake.sources.storage import materialize
-from stationlake.warehouse.catalog import Warehouse
+from stationlake.warehouse.store import Warehouse
 from stationlake.warehouse.tables import DIMENSION, RAW_DAILY, RAW_HOURLY, WEATHER_DAILY, WEATHER_HOURLY
 
 _EMPTY_OBJECT = r"^\s*\{\s*\}\s*$"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 MICROS_PER_HOUR = 3_600_000_000
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-_ISO_TIME = r"^(?!0000)(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)(?:Z|[+-]\d\d(?::?\d\d)?)?$"
+_ISO_TIME = r"^(?!0000)(\d{4}-\d\d-\d\d(?:$|[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?))(?:Z|[+-]\d\d(?::?\d\d)?)?$"
 
 
 def parse_wall_time_sql(text: str) -> str:

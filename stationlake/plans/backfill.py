@@ -11,11 +11,11 @@ from stationlake.extract.transports import Transport
 from stationlake.plans.extract import extract_history
 from stationlake.schemas import DAY_KEY
 from stationlake.sources import landing
-from stationlake.sources.storage import cached, spread
-from stationlake.warehouse.catalog import Warehouse
+from stationlake.sources.storage import spread
 from stationlake.warehouse.envelopes import check_envelopes, is_accepted
-from stationlake.warehouse.loader import Load, store_checked
-from stationlake.warehouse.tables import DIMENSION, WEATHER_DAILY
+from stationlake.warehouse.loader import Load, checked_for, store_checked
+from stationlake.warehouse.store import Warehouse
+from stationlake.warehouse.tables import WEATHER_DAILY
 from stationlake.warehouse.verify import verify
 
 log = logging.getLogger(__name__)
@@ -33,7 +33,7 @@ def run_backfill(
 ) -> DataFrame:
     """Extract ``days`` days of history, load the latest historical batch, and return the verification.
 
-    No quality rule gates a backfill, since the archive lacks some of the measures that the rules expect.
+    No quality rule gates a backfill. The next daily load checks the whole warehouse.
     """
     extract_history(catalog, transport, landing_dir, run_date, sample_size, days, time_zone)
     load_history(warehouse, landing_dir)
@@ -48,9 +48,9 @@ def load_history(warehouse: Warehouse, landing_dir: str) -> Load | None:
     """
     batch_name = landing.latest_historical_batch(warehouse.spark, landing_dir)
     records = spread(landing.read_batch(warehouse.spark, landing_dir, batch_name))
-    with cached(check_envelopes(records, warehouse.read(DIMENSION.name))) as checked:
+    with checked_for(warehouse, records) as checked:
         place_days, uncovered = (
-            _coverage(checked, warehouse.read(WEATHER_DAILY.name))
+            _coverage(checked, warehouse.read_fresh(WEATHER_DAILY))
             .agg(F.sum("place_days"), F.sum("uncovered_days"))
             .first()
         )

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from stationlake.warehouse.catalog import Warehouse
 from stationlake.warehouse.dimension import add_listed_places
+from stationlake.warehouse.store import Warehouse
 
 
 def bootstrap(warehouse: Warehouse, catalog: DataFrame) -> None:

@@ -8,8 +8,8 @@ from stationlake.quality.rules import QualityGateError, enforce
 from stationlake.quality.suites import check_layer
 from stationlake.sources import landing
 from stationlake.sources.storage import spread
-from stationlake.warehouse.catalog import LAYERS, Warehouse
 from stationlake.warehouse.loader import load_records
+from stationlake.warehouse.store import LAYERS, Warehouse
 from stationlake.warehouse.verify import verify
 
 log = logging.getLogger(__name__)

@@ -21,9 +21,9 @@ from stationlake.schemas import PLACE_COLUMNS, PLACE_KEY
 from stationlake.sources import landing
 from stationlake.sources.storage import scratch_folder, spread
 from stationlake.sources.tables import DEFAULT_RUN_DATE, read_table
-from stationlake.warehouse.catalog import Warehouse
 from stationlake.warehouse.loader import load_records
 from stationlake.warehouse.queries import empty_warehouse
+from stationlake.warehouse.store import Warehouse
 from stationlake.warehouse.verify import relation_sizes, verify
 
 

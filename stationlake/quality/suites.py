@@ -14,7 +14,7 @@ from stationlake.quality.rules import (
     missing_count,
     row_count,
 )
-from stationlake.warehouse.catalog import Warehouse
+from stationlake.warehouse.store import Warehouse
 
 PROVINCE_COUNT = 9
 HOURS_PER_DAY = 24

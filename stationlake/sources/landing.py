@@ -83,8 +83,11 @@ def read_batch(spark: SparkSession, landing_dir: str, batch_name: str) -> DataFr
 
 
 def read_batch_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """A stream of the records of all batch folders. ``landing_order`` orders them across batches."""
-    reader = spark.readStream.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS)
+    """A stream of the records of all batch folders. ``landing_order`` orders them across batches.
+
+    When an extract replaces a batch, the files that vanish are passed over and the new ones are read.
+    """
+    reader = spark.readStream.schema(_LINE_SCHEMA).options(ignoreMissingFiles=True, **_LINE_OPTIONS)
     lines = reader.json(landing_dir, recursiveFileLookup=True, pathGlobFilter="part-*")
     return _as_records(lines).withColumn("landing_order", F.struct("landed_at", "record_id"))
 

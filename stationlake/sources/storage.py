@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Spark reads thousands of a row group's rows into memory at once, and one JSON payload can be hundreds of kB.
+PAYLOAD_ROW_GROUP_BYTES = 16 * 1024 * 1024
+
 _MAX_FAN_OUT = 16
 
 
@@ -78,7 +81,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").option("parquet.block.size", PAYLOAD_ROW_GROUP_BYTES).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from stationlake.sources.landing import read_batch_stream
 from stationlake.sources.storage import spread
 from stationlake.streaming.runner import start_batches
-from stationlake.warehouse.catalog import Warehouse
 from stationlake.warehouse.loader import load_records
+from stationlake.warehouse.store import Warehouse
 
 
 def start_incremental_load(warehouse: Warehouse, landing_dir: str, every: str | None = None) -> StreamingQuery:

@@ -14,7 +14,7 @@ from stationlake.operators.combine import union_all
 from stationlake.operators.dedupe import first_per_key
 from stationlake.operators.segments import with_preceding_total
 from stationlake.schemas import COORDINATE_TYPE, PLACE_COLUMNS, PLACE_KEY, PLACE_TEXT_LIMITS
-from stationlake.warehouse.catalog import Warehouse
+from stationlake.warehouse.store import Warehouse
 from stationlake.warehouse.tables import DIMENSION
 
 

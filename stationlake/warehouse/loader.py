@@ -1,6 +1,7 @@
 """Loading landed records into bronze, silver and the quarantine."""
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -14,8 +15,8 @@ from stationlake.operators.combine import run_together, union_all
 from stationlake.schemas import DAILY, HOURLY, PLACE_KEY
 from stationlake.sources.storage import cached, materialize
 from stationlake.warehouse import bronze, silver
-from stationlake.warehouse.catalog import Warehouse
 from stationlake.warehouse.envelopes import check_envelopes, is_accepted
+from stationlake.warehouse.store import Warehouse
 from stationlake.warehouse.tables import (
     DIMENSION,
     QUARANTINE,
@@ -67,7 +68,7 @@ def load_records(
     A bad record goes to the quarantine and never stops the load. The first write of a key wins, within a
     load by ``arrival`` and across loads by what is stored, so loading the same records again adds nothing.
     """
-    with cached(check_envelopes(records, warehouse.read(DIMENSION.name), arrival)) as checked:
+    with checked_for(warehouse, records, arrival) as checked:
         return store_checked(warehouse, checked, tables)
 
 
@@ -79,7 +80,7 @@ def load_and_report(
     It counts the file's ``records``, the ``loaded`` and ``rejected`` among them, and the rows that it added to
     one bronze and to both silver tables.
     """
-    with cached(check_envelopes(records, warehouse.read(DIMENSION.name), arrival)) as checked:
+    with checked_for(warehouse, records, arrival) as checked:
         load = store_checked(warehouse, checked, tables)
         verdicts = F.count_if(is_accepted()).alias("loaded"), F.count("reason").alias("rejected")
         files = materialize(checked.groupBy("file_name").agg(F.count("*").alias("records"), *verdicts), "load-counts")
@@ -105,10 +106,17 @@ def replay_quarantine(warehouse: Warehouse) -> DataFrame:
     return load_and_report(warehouse, records, tables, arrival="first_arrival")
 
 
+def checked_for(
+    warehouse: Warehouse, records: DataFrame, arrival: str = "record_id"
+) -> AbstractContextManager[DataFrame]:
+    """The records checked against the warehouse's dimension, and cached for one block of code."""
+    return cached(check_envelopes(records, warehouse.read_fresh(DIMENSION), arrival))
+
+
 def store_checked(
     warehouse: Warehouse, checked: DataFrame, tables: Sequence[Table] = LOADED_TABLES, last: Table | None = None
 ) -> Load:
-    """Write the output of ``check_envelopes``, which the caller has cached, to all ``tables`` side by side.
+    """Write the records of ``checked_for`` to all ``tables`` side by side.
 
     The one named as ``last`` is written only once all others are complete.
     """

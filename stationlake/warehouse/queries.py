@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from stationlake.functions.numbers import decimals_as_doubles, exact_sum
 from stationlake.operators.combine import label_changes
 from stationlake.schemas import DAY_KEY, HOURLY, PLACE_COLUMNS, PLACE_KEY
-from stationlake.sources.storage import cached, materialize, scratch_folder, spread
+from stationlake.sources.storage import materialize, scratch_folder, spread
 from stationlake.sources.tables import read_table
 from stationlake.warehouse.best_known import best_known_table
-from stationlake.warehouse.catalog import Warehouse
 from stationlake.warehouse.dimension import add_listed_places, drifted_places, unmatched_places
-from stationlake.warehouse.envelopes import check_envelopes, is_accepted
+from stationlake.warehouse.envelopes import is_accepted
 from stationlake.warehouse.loader import (
     LOADED_TABLES,
     Load,
+    checked_for,
     load_and_report,
     load_records,
     replay_quarantine,
@@ -26,6 +26,7 @@ from stationlake.warehouse.loader import (
 from stationlake.warehouse.readings import import_readings, newest_date, split_at_load_time
 from stationlake.warehouse.rebuild import rebuild_silver
 from stationlake.warehouse.silver import day_inventory
+from stationlake.warehouse.store import Warehouse
 from stationlake.warehouse.tables import (
     DIMENSION,
     QUARANTINE,
@@ -84,7 +85,7 @@ def dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def envelope_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every landed record. The rejected ones are written to the quarantine."""
     warehouse = empty_warehouse(spark, data_dir)
-    with cached(check_envelopes(landed_records(spark, data_dir), warehouse.read(DIMENSION.name))) as checked:
+    with checked_for(warehouse, landed_records(spark, data_dir)) as checked:
         store_checked(warehouse, checked, [QUARANTINE])
         accepted = is_accepted().alias("accepted")
         return materialize(checked.select("record_id", "file_name", "municipality_id", accepted, "reason"), "verdicts")
@@ -193,7 +194,7 @@ def append_new_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def _merged_twice(spark: SparkSession, data_dir: str, table: Table, readings: str) -> DataFrame:
     warehouse = empty_warehouse(spark, data_dir)
     import_readings(warehouse, table, read_table(spark, data_dir, readings))
-    with cached(check_envelopes(landed_records(spark, data_dir), warehouse.read(DIMENSION.name))) as checked:
+    with checked_for(warehouse, landed_records(spark, data_dir)) as checked:
         for _ in range(2):
             store_checked(warehouse, checked, [table])
     return warehouse.read(table.name)

@@ -9,8 +9,8 @@ from stationlake.functions.wall_time import wall_time_literal
 from stationlake.operators.dedupe import first_per_key
 from stationlake.schemas import DAY_KEY, HOUR_KEY
 from stationlake.sources.tables import read_table
-from stationlake.warehouse.catalog import Warehouse
 from stationlake.warehouse.silver import with_derived_day_columns, with_derived_hour_columns
+from stationlake.warehouse.store import Warehouse
 from stationlake.warehouse.tables import DERIVED_DAY_TYPE, WEATHER_HOURLY, Table
 
 

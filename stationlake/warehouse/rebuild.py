@@ -10,8 +10,8 @@ from stationlake.functions.wall_time import wall_time_literal
 from stationlake.operators.combine import run_together
 from stationlake.schemas import DAILY, HOURLY, PLACE_KEY
 from stationlake.warehouse import silver
-from stationlake.warehouse.catalog import Warehouse
 from stationlake.warehouse.series import with_series
+from stationlake.warehouse.store import Warehouse
 from stationlake.warehouse.tables import DIMENSION, FETCH_KEY, RAW_DAILY, RAW_HOURLY, WEATHER_DAILY, WEATHER_HOURLY
 
 

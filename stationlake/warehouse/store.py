@@ -49,19 +49,23 @@ class Warehouse:
         """A table or view by its plain name."""
         return self.spark.table(self.name_of(relation))
 
+    def read_fresh(self, table: Table) -> DataFrame:
+        """A table as it is stored now, including what other sessions wrote since this one last listed it."""
+        self.spark.catalog.refreshTable(self.name_of(table.name))
+        return self.read(table.name)
+
     def create_tables(self) -> "Warehouse":
         """Declare the layers and tables that the catalog lacks. Files that are already stored are kept."""
         for layer in LAYERS:
-            location = _quoted(f"{self.location}/{layer}")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
+            self._create_database(layer)
         for table in ALL_TABLES:
             storage.make_folder(self.spark, self._folder(table))
             partitioning = f"PARTITIONED BY ({table.partition})" if table.partition else ""
             self.spark.sql(
                 f"""
                 CREATE TABLE IF NOT EXISTS {self.name_of(table.name)} ({table.columns})
-                USING parquet OPTIONS (partitionOverwriteMode 'static') {partitioning}
-                LOCATION {_quoted(self._folder(table))}
+                USING parquet OPTIONS (partitionOverwriteMode 'static', parquet.block.size {table.row_group_bytes})
+                {partitioning} LOCATION {_quoted(self._folder(table))}
                 """
             )
             self._register_stored_dates(table)
@@ -84,11 +88,10 @@ class Warehouse:
         Only the key columns of the partitions that the rows fall into are read. A caller that knows their
         ISO ``dates`` saves a pass over the rows.
         """
-        self.spark.catalog.refreshTable(self.name_of(table.name))
         shared_dates = self._register_stored_dates(table)
         if shared_dates:
             shared_dates &= distinct_dates(rows.select(table.partition)) if dates is None else dates
-        stored = self.read(table.name)
+        stored = self.read_fresh(table)
         if table.partition:
             stored = stored.where(on_dates(table.partition, shared_dates))
         self.append(table, rows.join(stored.select(*table.key), list(table.key), "left_anti"), is_small)
@@ -97,6 +100,14 @@ class Warehouse:
         """Make the rows the table's whole content."""
         self._write(table, rows, overwrite=True)
 
+    def _create_database(self, layer: str) -> None:
+        """Refuse a database of the same name elsewhere, whose tables would be written to in place of ours."""
+        name, location = f"{self.prefix}{layer}", f"{self.location}/{layer}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(location)}")
+        found = self.spark.catalog.getDatabase(name).locationUri
+        if storage.absolute(self.spark, found) != location:
+            raise ValueError(f"The database {name} already exists at {found}; give this warehouse its own prefix")
+
     def _folder(self, table: Table) -> str:
         return f"{self.location}/{table.layer}/{table.name}"
 

@@ -2,21 +2,14 @@
 
 from dataclasses import dataclass
 
-from stationlake.schemas import (
-    COORDINATE_TYPE,
-    DAILY,
-    DAY_KEY,
-    ELEVATION_TYPE,
-    HOUR_KEY,
-    HOURLY,
-    PLACE_DDL,
-    PLACE_KEY,
-)
+from stationlake.schemas import COORDINATE_TYPE, DAILY, DAY_KEY, ELEVATION_TYPE, HOUR_KEY, HOURLY, PLACE_DDL, PLACE_KEY
+from stationlake.sources.storage import PAYLOAD_ROW_GROUP_BYTES
 from stationlake.sources.tables import INPUT_SCHEMAS
 
 DERIVED_DAY_TYPE = "decimal(5,2)"
 FETCH_KEY = (*PLACE_KEY, "fetched_at")
 
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
 _LINEAGE = "file_name string, loaded_at timestamp_ntz"
 _BRONZE_COLUMNS = (
     f"id bigint, {PLACE_DDL}, lat {COORDINATE_TYPE}, lon {COORDINATE_TYPE}, elevation_m {ELEVATION_TYPE}, "
@@ -40,6 +33,10 @@ class Table:
     partition: str | None = None
     cluster_by: str | None = None
 
+    @property
+    def row_group_bytes(self) -> int:
+        return PAYLOAD_ROW_GROUP_BYTES if self.layer == "bronze" else _ROW_GROUP_BYTES
+
 
 RAW_HOURLY = Table("bronze", "raw_weather_hourly", _BRONZE_COLUMNS, FETCH_KEY, partition="fetch_date")
 RAW_DAILY = Table("bronze", "raw_weather_daily", _BRONZE_COLUMNS, FETCH_KEY, partition="fetch_date")

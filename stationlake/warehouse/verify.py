@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stationlake.gold.views import GOLD_VIEWS
 from stationlake.operators.combine import union_all
 from stationlake.sources.storage import materialize
-from stationlake.warehouse.catalog import LAYER_OF, Warehouse
+from stationlake.warehouse.store import LAYER_OF, Warehouse
 from stationlake.warehouse.tables import ALL_TABLES, LAYER_TABLES, Table
 
 log = logging.getLogger(__name__)

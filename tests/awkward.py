@@ -80,9 +80,9 @@ FILE_NAMES = [
 ]
 
 
-def awkward_tables() -> dict[str, list[dict]]:
+def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """The rows of every input table."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     catalog = _catalog()
     return {
         "dim_municipalities": PLACES,

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stationlake.sources.tables import INPUT_SCHEMAS
-from stationlake.warehouse.catalog import Warehouse
+from stationlake.warehouse.store import Warehouse
 
 DAY = date(2026, 6, 23)
 UV_CURVE = [0] * 6 + [0.5, 1, 2, 3, 4, 5, 4, 3, 2, 1, 0.5] + [0] * 7

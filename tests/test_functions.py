@@ -60,6 +60,7 @@ def test_iso_text_is_read_as_a_wall_time(spark):
         "2025-03-09T02:30+05:00": datetime(2025, 3, 9, 2, 30),
         "2025-03-09": datetime(2025, 3, 9),
         "2025": None,
+        "2025-03-09-02:30": None,
         "2025-02-30T00:00": None,
         "2025-03-09T02:30 or so": None,
     }

@@ -6,10 +6,10 @@ from datetime import date
 
 import pytest
 
-from stationlake.warehouse.catalog import Warehouse
 from stationlake.warehouse.dimension import add_listed_places
 from stationlake.warehouse.loader import LOADED_TABLES, load_and_report, load_records
 from stationlake.warehouse.rebuild import rebuild_silver
+from stationlake.warehouse.store import Warehouse
 from stationlake.warehouse.tables import QUARANTINE, RAW_DAILY, RAW_HOURLY, WEATHER_DAILY, WEATHER_HOURLY
 from stationlake.warehouse.verify import key_counts, verify
 from tests.builders import DAY, envelope, payload, place, records, table, values, warehouse_of
@@ -116,6 +116,11 @@ def test_new_places_get_the_next_ids_in_list_order(spark):
     ]
 
 
+def test_the_databases_of_another_warehouse_are_left_alone(spark, tmp_path):
+    with pytest.raises(ValueError, match="its own prefix"):
+        Warehouse(spark, str(tmp_path), warehouse_of(spark).prefix).create_tables()
+
+
 def test_empty_relations_only_warn(spark, caplog):
     with caplog.at_level(logging.WARNING):
         report = verify(warehouse_of(spark).create_views())
