@@ -32,6 +32,16 @@ def largest_group(rows: DataFrame, key: str) -> int:
     return rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a ``table`` with one row per key to rows of which many may share one key. No key is null.
+
+    Adaptive execution splits a hot key only if both sides were shuffled for the join itself, and not if the
+    table is still partitioned from an aggregation. Joining on a struct of the keys makes sure of that.
+    """
+    packed = {"_key": F.struct(*keys)}
+    return rows.withColumns(packed).join(table.withColumns(packed).drop(*keys), "_key", "left").drop("_key")
+
+
 def label_changes(
     current: DataFrame, earlier: DataFrame, keys: Sequence[str], compared: Sequence[str]
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.geo import AXES, EARTH_RADIUS_M, chord_m, earth_position, great_circle_m, z_order
+from stationlake.operators.combine import look_up
 from stationlake.operators.dedupe import leading_per_key
 from stationlake.operators.segments import with_segments
 from stationlake.sources.storage import materialize, spread
@@ -40,7 +41,7 @@ def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
     )
     others = F.slice(F.filter("shortlist", lambda near: near["neighbour_id"] != F.col("id")), 1, k)
     return (
-        points.join(shortlists, _SITE)
+        look_up(points, shortlists, _SITE)
         .select("id", F.posexplode(others).alias("index", "near"))
         .select("id", (F.col("index") + 1).alias("neighbour_rank"), "near.neighbour_id", "near.distance_m")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stationlake.functions.evaluation import computed_once
 from stationlake.functions.numbers import hundredths
 from stationlake.functions.weather import plausible_temperature
+from stationlake.operators.combine import look_up
 from stationlake.operators.nearest import nearest_neighbours
 from stationlake.operators.spreading import spread_means
 from stationlake.schemas import DAY_KEY
@@ -74,11 +75,9 @@ def estimate_missing_maxima(days: DataFrame, dimension: DataFrame, neighbours: D
     )
 
     values = known.select("weather_date", "municipality_id", hundredths(F.col("temperature_max_c")))
-    links = (
-        empty.join(neighbours, "municipality_id")
-        .select("weather_date", "municipality_id", "neighbour_id")
-        .toDF("graph", "node", "source")
-        .join(values.toDF("graph", "source", "value"), ["graph", "source"], "left")
+    sources = empty.join(neighbours, "municipality_id").select("weather_date", "municipality_id", "neighbour_id")
+    links = look_up(
+        sources.toDF("graph", "node", "source"), values.toDF("graph", "source", "value"), ["graph", "source"]
     )
     estimates = spread_means(links).select(
         F.col("node").alias("municipality_id"),

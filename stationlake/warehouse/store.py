@@ -1,6 +1,7 @@
 """A warehouse: Parquet tables under one location, and their names in the Spark catalog."""
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,8 +105,8 @@ class Warehouse:
         """Refuse a database of the same name elsewhere, whose tables would be written to in place of ours."""
         name, location = f"{self.prefix}{layer}", f"{self.location}/{layer}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(location)}")
-        found = self.spark.catalog.getDatabase(name).locationUri
-        if storage.absolute(self.spark, found) != location:
+        found = unquote(self.spark.catalog.getDatabase(name).locationUri)
+        if storage.absolute(self.spark, found) != storage.absolute(self.spark, location):
             raise ValueError(f"The database {name} already exists at {found}; give this warehouse its own prefix")
 
     def _folder(self, table: Table) -> str:

@@ -2,14 +2,20 @@
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from stationlake.operators.combine import run_together
 from stationlake.sources.tables import INPUT_SCHEMAS
 
+Query = Callable[[SparkSession, str], DataFrame]
+
+FOLDERS = ("sf0.01", "awkward", "empty")
+
 # Results that are not rounded depend on the order of floating-point operations. All others must be equal.
 UNROUNDED = {
     "bias_c",
@@ -30,6 +36,19 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def assert_query_matches(spark: SparkSession, query: Query, sql: str, data_dirs: Sequence[str]) -> None:
+    """The query gives the rows of the SQL on each folder. A clock reading is not compared."""
+
+    def compare(data_dir: str) -> None:
+        try:
+            assert_same_rows(query(spark, data_dir).drop("generated_at"), run_sql(sql, data_dir))
+        except Exception as error:
+            error.add_note(f"on the data in {data_dir}")
+            raise
+
+    run_together(spark, [partial(compare, data_dir) for data_dir in data_dirs])
+
+
 def assert_same_rows(actual: DataFrame, expected: pa.Table, unrounded: Sequence[str] = ()) -> None:
     """Both have the same columns, types and rows, in any order."""
     found = actual.toArrow()

@@ -16,6 +16,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A local session. Its zone has daylight saving, so that any dependence on the zone shows."""
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "3g",
         "spark.log.level": "OFF",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",

@@ -10,9 +10,7 @@ from stationlake.analytics import queries, rain, sketches
 from stationlake.crosscheck import crosscheck_sql
 from stationlake.warehouse.readings import kept_days
 from tests.builders import frame, reading, table, values, write_folder
-from tests.compare import assert_same_rows, run_sql
-
-FOLDERS = ["sf0.01", "awkward", "empty"]
+from tests.compare import FOLDERS, assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

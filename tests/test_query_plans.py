@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stationlake.analytics import queries as analytics
 from stationlake.gold import queries as gold
-from stationlake.operators.combine import largest_group
+from stationlake.operators.combine import largest_group, look_up
 from stationlake.quality import queries as quality
 from stationlake.sources.storage import cached
 from stationlake.sources.tables import read_table
@@ -21,8 +21,8 @@ from tests.builders import envelope, place, records, table, warehouse_of
 QUERIES = [
     query
     for module in (gold, analytics, quality)
-    for query in vars(module).values()
-    if getattr(query, "__module__", None) == module.__name__
+    for name, query in vars(module).items()
+    if not name.startswith("_") and getattr(query, "__module__", None) == module.__name__
 ] + [spatial.nearest_municipalities, spatial.neighbour_temperature_check]
 
 
@@ -89,14 +89,30 @@ def test_loads_and_gold_views_read_only_the_dates_that_they_need(spark, plan_of,
     assert "ReadSchema: struct<municipality_id:bigint,recorded_at:timestamp_ntz>" in plans[0]
 
 
-def test_a_hot_place_is_split_when_the_dimension_is_too_large_to_broadcast(spark, plan_of, session_settings):
+@pytest.fixture
+def small_is_large(session_settings):
+    """Makes a few kilobytes count as too large to broadcast, and as a skewed partition."""
     session_settings(
         {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
         }
     )
+
+
+def rows_in_busiest_task(rows):
+    return largest_group(rows.select(F.spark_partition_id().alias("task")), "task")
+
+
+def test_a_hot_key_is_split_when_it_looks_up_an_aggregate(spark, small_is_large):
+    rows = spark.range(0, 40_000, numPartitions=8).selectExpr("if(id % 10 = 0, id, 0) AS key", "id")
+    joined = look_up(rows, rows.groupBy("key").count(), ["key"]).where("count <> id")
+    assert rows_in_busiest_task(joined) < 10_000
+
+
+def test_a_hot_place_is_split_when_the_dimension_is_too_large_to_broadcast(spark, small_is_large):
     places = [place(number) for number in range(8)]
     texts = [envelope(of=entry) for entry in places] + [envelope({"data.elevation": n}) for n in range(800)]
     with cached(check_envelopes(records(spark, texts), table(spark, "dim_municipalities", places))) as checked:
-        assert largest_group(checked.select(F.spark_partition_id().alias("task")), "task") < len(texts) / 3
+        assert rows_in_busiest_task(checked) < len(texts) / 3
