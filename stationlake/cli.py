@@ -4,9 +4,10 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from importlib import import_module
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.dashboard.datasets import counted_in_warehouse
 from stationlake.extract.runs import DEFAULT_BACKFILL_DAYS, DEFAULT_TIME_ZONE
@@ -26,21 +27,32 @@ from stationlake.sources.tables import read_input
 from stationlake.streaming.incremental_load import start_incremental_load
 from stationlake.warehouse.loader import replay_quarantine
 from stationlake.warehouse.readings import newest_date
-from stationlake.warehouse.rebuild import rebuild_silver
+from stationlake.warehouse.rebuild import readings_log, rebuild_silver
 from stationlake.warehouse.store import LAYERS, Warehouse
-from stationlake.warehouse.tables import WEATHER_DAILY, WEATHER_HOURLY
+from stationlake.warehouse.tables import DIMENSION, WEATHER_DAILY, WEATHER_HOURLY
 from stationlake.warehouse.verify import verify
 
 log = logging.getLogger(__name__)
 
 _SHOWN_ROWS = 100
 
+
+def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    package, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"stationlake.{package}.queries"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from error
+
+
 _OPTIONS = {
+    "name": {"type": _find_query, "help": "package and name of the query, such as analytics.heat_waves"},
+    "--data": {"required": True, "help": "folder of input tables"},
     "--warehouse": {"required": True, "help": "folder of the warehouse's tables"},
     "--prefix": {"default": "", "help": "prefix of the bronze, silver and gold database names"},
     "--places": {"required": True, "help": "the list of places, as Parquet or as CSV with a header"},
     "--landing": {"required": True, "help": "folder of the landed batches"},
-    "--output": {"required": True, "help": "folder for the exported datasets"},
+    "--output": {"required": True, "help": "folder to write to"},
     "--run-date": {"type": date.fromisoformat, "help": "by default, today in the time zone"},
     "--time-zone": {"default": DEFAULT_TIME_ZONE, "help": "zone of all local times"},
     "--service-url": {"help": "endpoint of the weather service for this job's feed"},
@@ -124,6 +136,18 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     rebuild_silver(_warehouse(spark, args))
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the dimension and the readings of all fetches to a new data folder, for the queries."""
+    warehouse = _warehouse(spark, args)
+    for name, rows in {DIMENSION.name: warehouse.read(DIMENSION.name), **readings_log(warehouse)}.items():
+        rows.write.parquet(f"{args.output}/{name}.parquet")
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one query on a data folder and write its result to a new Parquet table."""
+    args.name(spark, args.data).write.parquet(args.output)
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the results of all quality rules, and fail if any rule did."""
     warehouse = _warehouse(spark, args)
@@ -153,6 +177,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], t
     "stream": (_stream, (*_WAREHOUSE, "--landing", "--every")),
     "replay": (_replay, _WAREHOUSE),
     "rebuild": (_rebuild, _WAREHOUSE),
+    "export": (_export, (*_WAREHOUSE, "--output")),
+    "query": (_query, ("name", "--data", "--output")),
     "check": (_check, (*_WAREHOUSE, "--expected-places")),
     "verify": (_verify, _WAREHOUSE),
     "provinces": (_provinces, (*_WAREHOUSE, "--date")),

@@ -15,9 +15,12 @@ from stationlake.functions.weather import (
 from stationlake.quality.suites import HOURS_PER_DAY
 from stationlake.schemas import DAY_KEY
 
+# For each rule, the column that it tests and the condition that breaks it.
+_RowRules = Mapping[str, tuple[str, Column]]
 
-def broken_rows(hours: DataFrame, days: DataFrame) -> DataFrame:
-    """One row per silver row and rule that it breaks, with the tested value and the fetch that brought it."""
+
+def broken_rows(hours: DataFrame, days: DataFrame, origin: str = "file_name") -> DataFrame:
+    """One row per silver row and rule that it breaks, with the tested value and the row's ``origin`` column."""
     hour_rules = {
         "temperature_missing": ("temperature_c", F.isnull("temperature_c")),
         "temperature_range": ("temperature_c", ~plausible_temperature("temperature_c")),
@@ -36,12 +39,12 @@ def broken_rows(hours: DataFrame, days: DataFrame) -> DataFrame:
         "negative_rain": ("precipitation_sum_mm", F.col("precipitation_sum_mm") < 0),
         "no_daylight": ("daylight_duration_s", F.col("daylight_duration_s") <= 0),
     }
-    return _breaches(hours, "hourly", "recorded_at", hour_rules).union(
-        _breaches(days, "daily", "weather_date", day_rules)
+    return _breaches(hours, "hourly", "recorded_at", hour_rules, origin).union(
+        _breaches(days, "daily", "weather_date", day_rules, origin)
     )
 
 
-def _breaches(rows: DataFrame, grain: str, time: str, rules: Mapping[str, tuple[str, Column]]) -> DataFrame:
+def _breaches(rows: DataFrame, grain: str, time: str, rules: _RowRules, origin: str) -> DataFrame:
     verdicts = (
         F.struct(F.lit(name).alias("rule"), F.col(column).cast("double").alias("bad_value"), test.alias("broken"))
         for name, (column, test) in rules.items()
@@ -55,7 +58,7 @@ def _breaches(rows: DataFrame, grain: str, time: str, rules: Mapping[str, tuple[
             "municipality_id",
             F.col(time).cast("timestamp_ntz").alias("reading_time"),
             "rule",
-            "fetch_id",
+            origin,
             "bad_value",
         )
     )

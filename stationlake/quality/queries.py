@@ -59,7 +59,7 @@ def warehouse_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept rows that break a rule, so that they can be fetched again or repaired."""
-    return diagnostics.broken_rows(read_kept_hours(spark, data_dir), read_kept_days(spark, data_dir))
+    return diagnostics.broken_rows(read_kept_hours(spark, data_dir), read_kept_days(spark, data_dir), "fetch_id")
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from stationlake.operators.combine import union_all
+from stationlake.operators.combine import no_rows, union_all
 from stationlake.quality import rules
 from stationlake.quality.rules import Metric
 
+_MEASUREMENT_SCHEMA = "measurement string, observed double, is_valid boolean"
+
 
 def evaluate_rule_table(rule_table: DataFrame, datasets: Mapping[str, DataFrame]) -> DataFrame:
     """One row (rule_id, observed, status) per rule, where status is pass, fail or invalid.
@@ -20,9 +22,10 @@ def evaluate_rule_table(rule_table: DataFrame, datasets: Mapping[str, DataFrame]
     comparable = F.col("comparator").isin(*rules.COMPARATORS) & F.isnotnull("threshold") & ~F.isnan("threshold")
     subject = ["dataset", "metric", "column_names"]
     keyed = rule_table.withColumn("measurement", F.when(comparable, F.to_json(F.struct(*subject))))
+    # The rules are configuration, and the plan is built from them.
     wanted = keyed.where(comparable).select("measurement", *subject).distinct().collect()
 
-    parts = [rule_table.sparkSession.sql("SELECT '' AS measurement, 0D AS observed, true AS is_valid LIMIT 0")]
+    parts = [no_rows(rule_table.sparkSession, StructType.fromDDL(_MEASUREMENT_SCHEMA))]
     for name, rows in datasets.items():
         schema = rows.schema
         understood = ((asked.measurement, _metric(asked, schema)) for asked in wanted if asked.dataset == name)
@@ -39,7 +42,8 @@ def evaluate_rule_table(rule_table: DataFrame, datasets: Mapping[str, DataFrame]
 
 def enforce_rule_table(results: DataFrame) -> None:
     """Raise ``QualityGateError`` if any rule of ``evaluate_rule_table`` failed. Invalid rules do not."""
-    rules.enforce(results, failed=F.col("status") == "fail")
+    if failures := results.where(F.col("status") == "fail").collect():
+        raise rules.QualityGateError(failures, "rule {rule_id} observed {observed}")
 
 
 def _metric(asked: Row, schema: StructType) -> Metric | None:

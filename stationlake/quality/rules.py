@@ -24,15 +24,19 @@ class Metric:
     per: tuple[str, ...] = ()
 
     def equals(self, threshold: float) -> "Rule":
+        """The rule that this metric is exactly the threshold."""
         return Rule(self, "=", threshold)
 
     def above(self, threshold: float) -> "Rule":
+        """The rule that this metric exceeds the threshold."""
         return Rule(self, ">", threshold)
 
     def at_least(self, threshold: float) -> "Rule":
+        """The rule that this metric is not below the threshold."""
         return Rule(self, ">=", threshold)
 
     def at_most(self, threshold: float) -> "Rule":
+        """The rule that this metric is not above the threshold."""
         return Rule(self, "<=", threshold)
 
 
@@ -49,11 +53,11 @@ Suite = Mapping[str, Sequence[Rule]]
 
 
 class QualityGateError(ValueError):
-    """Some rules failed. ``failures`` holds their result rows."""
+    """Some rules failed. ``failures`` holds their result rows, and ``template`` words one of them."""
 
-    def __init__(self, failures: Sequence[Row]):
-        details = "\n".join(", ".join(f"{k}={v}" for k, v in failure.asDict().items()) for failure in failures)
-        super().__init__(f"{len(failures)} quality rules failed:\n{details}")
+    def __init__(self, failures: Sequence[Row], template: str):
+        details = "".join(f"\n  {template.format(**failure.asDict())}" for failure in failures)
+        super().__init__(f"{len(failures)} quality rules failed:{details}")
         self.failures = failures
 
 
@@ -126,8 +130,7 @@ def evaluate(suite: Suite, relations: Mapping[str, DataFrame]) -> DataFrame:
     return results.withColumn("passed", meets("observed", "comparator", "threshold"))
 
 
-def enforce(results: DataFrame, failed: Column | None = None) -> None:
-    """Evaluate all rules, then raise ``QualityGateError`` if any ``failed``: by default, has not ``passed``."""
-    failures = results.where(~F.col("passed") if failed is None else failed).collect()
-    if failures:
-        raise QualityGateError(failures)
+def enforce(results: DataFrame) -> None:
+    """Compute all results of ``evaluate``, then raise ``QualityGateError`` if any rule failed."""
+    if failures := results.where(~F.col("passed")).collect():
+        raise QualityGateError(failures, "{relation_name}: {check_name} is {observed}, not {comparator} {threshold}")

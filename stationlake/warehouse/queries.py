@@ -24,7 +24,7 @@ from stationlake.warehouse.loader import (
     store_checked,
 )
 from stationlake.warehouse.readings import import_readings, newest_date, split_at_load_time
-from stationlake.warehouse.rebuild import rebuild_silver
+from stationlake.warehouse.rebuild import readings_log, rebuild_silver
 from stationlake.warehouse.silver import day_inventory
 from stationlake.warehouse.store import Warehouse
 from stationlake.warehouse.tables import (
@@ -217,6 +217,12 @@ def silver_rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_readings_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily rows of every fetch in bronze, also those that silver discards, in the form of a readings log."""
+    warehouse = load_landed(spark, data_dir, [RAW_DAILY]).warehouse
+    return decimals_as_doubles(readings_log(warehouse)["daily_readings"].drop("loaded_at"))
+
+
 def archive_upsert_daily(spark: SparkSession, data_dir: str, since: datetime = datetime(2025, 4, 15)) -> DataFrame:
     """The best-known daily table, and how the readings loaded ``since`` a time changed each of its rows."""
     earlier, later = split_at_load_time(read_table(spark, data_dir, "daily_readings"), since)

@@ -1,14 +1,19 @@
-"""Rebuilding silver from the raw JSON in bronze, when the landed files are gone or a rule has changed."""
+"""What the raw JSON in bronze gives without the landed files: silver anew, or a log of all readings."""
 
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stationlake.functions.wall_time import wall_time_literal
 from stationlake.operators.combine import run_together
-from stationlake.schemas import DAILY, HOURLY, PLACE_KEY
+from stationlake.operators.dedupe import first_per_key
+from stationlake.operators.segments import with_preceding_total
+from stationlake.schemas import BLOCKS, DAILY, HOURLY, PLACE_KEY, Block
+from stationlake.sources.landing import HISTORICAL_BATCH
+from stationlake.sources.tables import INPUT_SCHEMAS
 from stationlake.warehouse import silver
 from stationlake.warehouse.series import with_series
 from stationlake.warehouse.store import Warehouse
@@ -42,3 +47,24 @@ def rebuild_silver(warehouse: Warehouse) -> None:
         warehouse.spark,
         [partial(warehouse.replace, table, rows.withColumn("loaded_at", now)) for table, rows in rebuilt],
     )
+
+
+def readings_log(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The tables hourly_readings and daily_readings: every fetch's rows, also those that silver discarded.
+
+    The analyses of forecasts and repeats read these. Fetches are numbered from 0, by load and then by time.
+    """
+    in_load_order = ["loaded_at", "fetched_at", *PLACE_KEY]
+    fetches = warehouse.read(RAW_DAILY.name).select(in_load_order)
+    numbered = with_preceding_total(fetches, "fetch_id", F.lit(1), in_load_order).drop("loaded_at")
+    identified = numbered.join(warehouse.read(DIMENSION.name).select(*PLACE_KEY, "municipality_id"), list(PLACE_KEY))
+    feed = F.when(F.col("file_name").rlike(HISTORICAL_BATCH), "archive").otherwise("forecast")
+
+    def readings_of(block: Block) -> DataFrame:
+        blocks = warehouse.read(f"raw_weather_{block.name}").withColumnRenamed("raw_json", f"{block.name}_json")
+        parsed = with_series(blocks.drop("weather_date").join(identified, list(FETCH_KEY)), block)
+        rows = silver.with_elements(parsed, block).select("*", "element.*", feed.alias("feed"))
+        columns = StructType.fromDDL(INPUT_SCHEMAS[f"{block.name}_readings"]).names
+        return first_per_key(rows, ["fetch_id", block.time.column], ["position"]).select(columns)
+
+    return {f"{block.name}_readings": readings_of(block) for block in BLOCKS}

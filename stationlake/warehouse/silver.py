@@ -21,7 +21,7 @@ def hourly_rows(fetches: DataFrame) -> DataFrame:
     own_day = (F.array_position("daily.weather_date", moment.cast("date")) - 1).cast("int")
     daytime = is_daytime(moment, F.get("daily.sunrise_at", "own_day"), F.get("daily.sunset_at", "own_day"))
     offered = (
-        _elements(fetches, HOURLY)
+        with_elements(fetches, HOURLY)
         .withColumn("own_day", own_day)
         .select(*_FROM_FETCH, "position", "element.*", daytime.alias("is_daytime"))
     )
@@ -33,7 +33,7 @@ def daily_rows(fetches: DataFrame) -> DataFrame:
 
     The measures are the service's own daily values. Nothing is derived from the hours.
     """
-    offered = _elements(fetches, DAILY).select(*_FROM_FETCH, "position", "elevation_m", "element.*")
+    offered = with_elements(fetches, DAILY).select(*_FROM_FETCH, "position", "elevation_m", "element.*")
     return with_derived_day_columns(first_per_key(offered, DAY_KEY, _FIRST_WRITE))
 
 
@@ -77,6 +77,7 @@ def day_inventory(hours: DataFrame, days: DataFrame) -> DataFrame:
     return from_hours.join(from_days, list(DAY_KEY), "full").fillna(0, counts).fillna(False, ["has_day"])
 
 
-def _elements(fetches: DataFrame, block: Block) -> DataFrame:
+def with_elements(fetches: DataFrame, block: Block) -> DataFrame:
+    """Each fetch once per time of a block, with that ``position`` and all its values in the struct ``element``."""
     arrays = (F.col(f"{block.name}.{series.column}").alias(series.column) for series in block.series)
     return fetches.select("*", F.posexplode(F.arrays_zip(*arrays)).alias("position", "element"))

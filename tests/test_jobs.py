@@ -10,7 +10,7 @@ from stationlake.plans.backfill import load_history
 from stationlake.plans.daily_load import LoadStopped, run_daily_load
 from stationlake.sources import landing
 from stationlake.warehouse.tables import WEATHER_HOURLY
-from tests.builders import DAY, envelope, payload, place, records, response, warehouse_of, write_folder
+from tests.builders import DAY, envelope, payload, place, records, response, values, warehouse_of, write_folder
 
 PLACES = [place(number, province=f"Province {number}") for number in range(1, 10)]
 
@@ -41,11 +41,15 @@ def test_the_command_line_runs_a_whole_day(spark, tmp_path, capsys):
         ["rebuild", *warehouse],
         ["dashboard", *warehouse, *service, "--output", f"{folder}/site"],
         ["provinces", *warehouse],
+        ["export", *warehouse, "--output", f"{folder}/log"],
+        ["query", "analytics.rain_forecast_skill", "--data", f"{folder}/log", "--output", f"{folder}/skill"],
     ):
         assert main(command, spark) == 0
     assert main(["check", *warehouse, "--expected-places", "10"], spark) == 1
 
     assert spark.table(f"{prefix}gold.city_comparison").count() == 27
+    assert values(spark.read.parquet(f"{folder}/skill"), "hits") == [1] * 9
+    assert spark.read.parquet(f"{folder}/log/hourly_readings.parquet").count() == 9 * (1 + 3) * 24
     assert "|2026-06-23  |Province 9|1 " in capsys.readouterr().out
     [statistics] = [json.loads(part.read_text()) for part in tmp_path.glob("site/pipeline_stats/part-*")]
     del statistics["generated_at"]

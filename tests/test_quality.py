@@ -71,5 +71,5 @@ def test_an_invalid_rule_neither_stops_nor_fails_a_rule_table(spark):
 
     assert sorted(values(results(3.0))) == [(0, 3.0, "pass"), (1, None, "invalid")]
     enforce_rule_table(results(3.0))
-    with pytest.raises(QualityGateError, match="rule_id=0"):
+    with pytest.raises(QualityGateError, match="rule 0 observed 3.0"):
         enforce_rule_table(results(2.99))

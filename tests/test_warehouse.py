@@ -6,6 +6,9 @@ from datetime import date
 
 import pytest
 
+from stationlake.analytics.climate import day_and_night
+from stationlake.analytics.rain import find_rain_events
+from stationlake.quality.diagnostics import broken_rows, reconcile
 from stationlake.warehouse.dimension import add_listed_places
 from stationlake.warehouse.loader import LOADED_TABLES, load_and_report, load_records
 from stationlake.warehouse.rebuild import rebuild_silver
@@ -59,6 +62,14 @@ def test_gold_views_answer_sql_by_name(spark, first_load):
     assert row_of("city_comparison", "temperature_min_c, temp_rank_in_province, temp_rank_national") == [(12.0, 1, 1)]
 
 
+def test_the_analyses_run_on_the_stored_silver_tables(first_load):
+    hours, days = (first_load.warehouse.read(name) for name in ("weather_hourly", "weather_daily"))
+    assert values(find_rain_events(hours), "rainy_hours", "total_rain_mm", "peak_mm") == [(3, 0.4, 0.2)]
+    assert sorted(values(day_and_night(hours), "day_period", "hour_count")) == [("day", 11), ("night", 13)]
+    assert values(reconcile(hours, days), "min_diff_c", "status") == [(-3, "mismatch")]
+    assert broken_rows(hours, days).isEmpty()
+
+
 def test_a_replay_adds_nothing_and_a_later_fetch_only_adds_new_keys(spark):
     warehouse = warehouse_of(spark).create_views()
     load_records(warehouse, records(spark, BATCH))
