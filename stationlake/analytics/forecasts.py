@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.numbers import hundredths
 from stationlake.functions.weather import is_rainy, plausible_temperature
+from stationlake.operators.combine import never_broadcast
 from stationlake.operators.dedupe import first_per_key
 from stationlake.operators.segments import with_segments
 from stationlake.schemas import DAY_KEY, HOUR_KEY
@@ -30,7 +31,7 @@ def error_by_lead(hourly_readings: DataFrame) -> DataFrame:
     error, fetches = (F.col("forecast") - F.col("truth")).cast("double"), F.col("fetches")
     pairs = F.sum(fetches)
     return (
-        forecasts.join(truths, list(HOUR_KEY))
+        forecasts.join(never_broadcast(truths), list(HOUR_KEY))
         .groupBy("province", "lead_days")
         .agg(
             pairs.alias("pairs"),

@@ -36,7 +36,7 @@ _STATISTICS = (
 def fetch_latest_weather(
     catalog: DataFrame, transport: Transport, run_date: date, time_zone: str = DEFAULT_TIME_ZONE
 ) -> DataFrame:
-    """Today's weather for the listed places that are ``on_dashboard``. The service is asked only once."""
+    """Today's weather for the listed places that are ``on_dashboard``. It is stored, to be read often."""
     outcomes = fetch(catalog.where("on_dashboard"), dashboard_run(run_date, time_zone), transport)
     return materialize(latest_weather(outcomes), "latest-weather")
 

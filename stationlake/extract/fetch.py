@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stationlake.extract.runs import FetchRun, RetryPolicy
 from stationlake.extract.transports import HTTP_OK, Transport
 from stationlake.functions.json_text import with_document
+from stationlake.operators.combine import never_broadcast
 
 
 def first_listed(catalog: DataFrame, sample_size: int | None) -> DataFrame:
@@ -33,8 +34,7 @@ def fetch(places: DataFrame, run: FetchRun, transport: Transport) -> DataFrame:
         F.min_by(F.struct("attempt", "responded_at", "reply"), successful_attempt).alias("success"),
         F.collect_set(F.when(F.col("timed_out"), F.col("attempt"))).alias("timeouts"),
     )
-    # Replies compress so well that their size would often pass for small enough to broadcast.
-    return places.join(outcomes.hint("merge"), "ordinal", "left").select(
+    return places.join(never_broadcast(outcomes), "ordinal", "left").select(
         *places.columns,
         F.isnotnull("success").alias("succeeded"),
         F.coalesce("success.attempt", F.lit(run.retry.attempts[-1])).alias("attempts"),

@@ -11,7 +11,6 @@ from stationlake.extract.runs import forecast_run
 from stationlake.extract.summary import failure_causes, summarize_recorded_runs
 from stationlake.extract.transports import HttpTransport, RecordedTransport
 from stationlake.schemas import PLACE_KEY
-from stationlake.sources.storage import materialize
 from stationlake.sources.tables import empty_table, read_table
 
 log = logging.getLogger(__name__)
@@ -46,7 +45,7 @@ def live_service_fetch(spark: SparkSession, data_dir: str, transport: HttpTransp
     if transport is None and (url := spark.conf.get(SERVICE_URL_SETTING, None)):
         transport = HttpTransport({run.feed: url})
     if transport:
-        outcomes = materialize(fetch(catalog, run, transport), "replies")
+        outcomes = fetch(catalog, run, transport)
     else:
         log.warning("%s is not set, so the requests are listed but not sent", SERVICE_URL_SETTING)
         unanswered = fetch(catalog, run, RecordedTransport(empty_table(spark, "api_responses")))

@@ -6,6 +6,7 @@ from choosing the successful attempt to landing it, is the same for all transpor
 
 import http.client
 import json
+import math
 import time
 import urllib.error
 import urllib.request
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.extract.runs import FetchRun
+from stationlake.sources.storage import materialize, scratch_folder
 
 ATTEMPT_SCHEMA = (
     "ordinal bigint, attempt int, timed_out boolean, http_status int, responded_at timestamp_ntz, reply string"
@@ -88,16 +90,20 @@ class HttpTransport:
 
     ``endpoints`` maps each feed to its URL. A task pauses ``pace_s`` seconds between two places, so the
     service sees at most ``connections / pace_s`` requests a second however large the cluster is.
+
+    A long list is sent in waves of about ``wave_size`` requests, and each wave's answers are stored before
+    the next begins. A lost executor therefore costs its share of one wave, not hours of paced requests.
     """
 
     endpoints: Mapping[str, str]
     connections: int = 4
     pace_s: float = 0.5
+    wave_size: int = 4_000
     get: Callable[[str, float], tuple[int, str]] = http_get
     sleep: Callable[[float], None] = time.sleep
 
     def attempts(self, requests: DataFrame, run: FetchRun) -> DataFrame:
-        """Send the requests. Every evaluation of the result sends them again, so materialize it."""
+        """Send the requests now, and return their stored log."""
         if run.feed not in self.endpoints:
             raise ValueError(f"No endpoint is configured for the {run.feed} feed")
 
@@ -106,7 +112,15 @@ class HttpTransport:
             for attempts in batched(self.send_in_turn(pending, run), _ATTEMPTS_PER_BATCH):
                 yield pd.DataFrame(attempts, columns=Attempt._fields).astype({"http_status": "Int32"})
 
-        return requests.repartition(self.connections).mapInPandas(send, ATTEMPT_SCHEMA)
+        spark = requests.sparkSession
+        waves = math.ceil(requests.count() / self.wave_size)
+        wave_of = F.pmod(F.xxhash64("ordinal"), F.lit(max(waves, 1)))
+        queue = materialize(requests.withColumn("wave", wave_of).orderBy("wave"), "requests")
+        log_dir = scratch_folder(spark, "attempts")
+        for wave in range(waves):
+            sent = queue.where(F.col("wave") == wave).repartition(self.connections).mapInPandas(send, ATTEMPT_SCHEMA)
+            sent.write.mode("append").parquet(log_dir)
+        return spark.read.schema(ATTEMPT_SCHEMA).parquet(log_dir)
 
     def send_in_turn(self, requests: Iterable[tuple[int, str]], run: FetchRun) -> Iterator[Attempt]:
         """One connection's work: try each request until it succeeds or its attempts are used up."""

@@ -146,7 +146,7 @@ CITY_COMPARISON = GoldView(
              SELECT municipality_id, weather_date, temperature_max_c, temperature_min_c, temperature_range_c,
                     precipitation_sum_mm, sunrise_at, sunset_at, daylight_duration_h, weathercode, weather_description
              FROM {{days}})
-    SELECT *, from_days.weather_date AS daily_date
+    SELECT /*+ MERGE(from_days) */ *, from_days.weather_date AS daily_date
     FROM from_hours JOIN from_days USING (municipality_id, weather_date)
     """,
     sql=f"""

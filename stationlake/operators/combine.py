@@ -32,6 +32,15 @@ def largest_group(rows: DataFrame, key: str) -> int:
     return rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join in which both sides grow with the readings.
+
+    Spark judges a side by its compressed size. Readings compress so well that millions of rows would pass
+    for a few megabytes, and then take hundreds on every executor.
+    """
+    return rows.hint("merge")
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a ``table`` with one row per key to rows of which many may share one key. No key is null.
 
@@ -39,7 +48,8 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     table is still partitioned from an aggregation. Joining on a struct of the keys makes sure of that.
     """
     packed = {"_key": F.struct(*keys)}
-    return rows.withColumns(packed).join(table.withColumns(packed).drop(*keys), "_key", "left").drop("_key")
+    keyed_table = never_broadcast(table.withColumns(packed).drop(*keys))
+    return rows.withColumns(packed).join(keyed_table, "_key", "left").drop("_key")
 
 
 def label_changes(
@@ -52,7 +62,7 @@ def label_changes(
         .when(F.col("_before").eqNullSafe(F.struct(*compared)), "unchanged")
         .otherwise("updated")
     )
-    return current.join(before, list(keys), "left").withColumn("outcome", outcome).drop("_before")
+    return current.join(never_broadcast(before), list(keys), "left").withColumn("outcome", outcome).drop("_before")
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.geo import AXES, EARTH_RADIUS_M, chord_m, earth_position, great_circle_m, z_order
-from stationlake.operators.combine import look_up
+from stationlake.operators.combine import look_up, never_broadcast
 from stationlake.operators.dedupe import leading_per_key
 from stationlake.operators.segments import with_segments
-from stationlake.sources.storage import materialize, spread
+from stationlake.sources.storage import materialize
 
 _SITE = ["lat", "lon"]
 # Distances tie when they round to the same metre, so a search reaches that much farther.
@@ -72,7 +72,7 @@ def _within_radius(located: DataFrame) -> DataFrame:
         return F.floor(coordinate / F.expr("shiftleft(1, level)"))
 
     # A cube is at least as wide as the search ball, which therefore touches at most two along each axis.
-    searches = spread(located.where(F.col("turn") == 1))
+    searches = located.where(F.col("turn") == 1)
     for axis in AXES:
         touched = F.sequence(cube(position[axis] - radius), cube(position[axis] + radius))
         searches = searches.withColumn(axis, F.explode(touched))
@@ -85,7 +85,7 @@ def _within_radius(located: DataFrame) -> DataFrame:
     )
     distance = great_circle_m(F.col("lat"), F.col("lon"), F.col("neighbour_lat"), F.col("neighbour_lon"))
     return (
-        searches.join(residents, ["level", *AXES])
+        searches.join(never_broadcast(residents), ["level", *AXES])
         .where(chord_m(position, F.col("neighbour_position")) <= radius)
         .select(*_SITE, "neighbour_id", F.round(distance).cast("bigint").alias("distance_m"))
     )

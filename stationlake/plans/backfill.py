@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from stationlake.extract.runs import DEFAULT_BACKFILL_DAYS, DEFAULT_TIME_ZONE
 from stationlake.extract.transports import Transport
+from stationlake.functions.dates import distinct_dates, on_dates
+from stationlake.operators.combine import never_broadcast
 from stationlake.plans.extract import extract_history
 from stationlake.schemas import DAY_KEY
 from stationlake.sources import landing
@@ -49,11 +51,9 @@ def load_history(warehouse: Warehouse, landing_dir: str) -> Load | None:
     batch_name = landing.latest_historical_batch(warehouse.spark, landing_dir)
     records = spread(landing.read_batch(warehouse.spark, landing_dir, batch_name))
     with checked_for(warehouse, records) as checked:
-        place_days, uncovered = (
-            _coverage(checked, warehouse.read_fresh(WEATHER_DAILY))
-            .agg(F.sum("place_days"), F.sum("uncovered_days"))
-            .first()
-        )
+        in_batch = on_dates("weather_date", distinct_dates(checked.select(F.explode("daily.weather_date"))))
+        coverage = _coverage(checked, warehouse.read_fresh(WEATHER_DAILY).where(in_batch))
+        place_days, uncovered = coverage.agg(F.sum("place_days"), F.sum("uncovered_days")).first()
         if place_days and not uncovered:
             log.info("%s is already loaded", batch_name)
             return None
@@ -88,7 +88,7 @@ def _coverage(checked: DataFrame, stored_days: DataFrame) -> DataFrame:
     offered = checked.select("file_name", "municipality_id", dates).distinct()
     stored = stored_days.select(*DAY_KEY, F.lit(True).alias("is_stored")).distinct()
     return (
-        offered.join(stored, list(DAY_KEY), "left")
+        offered.join(never_broadcast(stored), list(DAY_KEY), "left")
         .groupBy("file_name")
         .agg(F.count("*").alias("place_days"), F.count_if(F.isnull("is_stored")).alias("uncovered_days"))
     )

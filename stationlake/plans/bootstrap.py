@@ -1,9 +1,14 @@
 """The setup job."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from stationlake.warehouse.dimension import add_listed_places
 from stationlake.warehouse.store import Warehouse
+from stationlake.warehouse.tables import DIMENSION
+
+log = logging.getLogger(__name__)
 
 
 def bootstrap(warehouse: Warehouse, catalog: DataFrame) -> None:
@@ -12,3 +17,4 @@ def bootstrap(warehouse: Warehouse, catalog: DataFrame) -> None:
     Running it again keeps every table and row, and only adds places that were listed since.
     """
     add_listed_places(warehouse.create_tables().create_views(), catalog)
+    log.info("The dimension of %s holds %d places", warehouse.location, warehouse.read(DIMENSION.name).count())

@@ -12,7 +12,7 @@ from stationlake.extract.queries import recorded_service
 from stationlake.functions.numbers import decimals_as_doubles
 from stationlake.functions.wall_time import parse_wall_time
 from stationlake.gold.views import CITY_COMPARISON
-from stationlake.operators.combine import run_together, union_all
+from stationlake.operators.combine import never_broadcast, run_together, union_all
 from stationlake.plans.backfill import load_history, plan_backfill
 from stationlake.plans.bootstrap import bootstrap
 from stationlake.plans.dashboard_export import export_dashboard
@@ -41,7 +41,7 @@ def daily_extract_job(spark: SparkSession, data_dir: str, run_date: date = DEFAU
     landed = _landed_headers(extract).select("ordinal", F.lit(True).alias("landed"), "fetched_at", "hourly_count")
     return (
         extract.outcomes.drop("fetched_at")
-        .join(landed, "ordinal", "left")
+        .join(never_broadcast(landed), "ordinal", "left")
         .fillna(False, ["landed"])
         .select("ordinal", *PLACE_KEY, "landed", "attempts", "wait_seconds", "fetched_at", "hourly_count")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stationlake.functions.evaluation import computed_once
 from stationlake.functions.numbers import hundredths
 from stationlake.functions.weather import plausible_temperature
-from stationlake.operators.combine import look_up
+from stationlake.operators.combine import look_up, never_broadcast
 from stationlake.operators.nearest import nearest_neighbours
 from stationlake.operators.spreading import spread_means
 from stationlake.schemas import DAY_KEY
@@ -36,14 +36,14 @@ def outlying_maxima(
     )
     around = (
         months.withColumnRenamed("municipality_id", "neighbour_id")
-        .join(neighbours, "neighbour_id")
+        .join(never_broadcast(neighbours), "neighbour_id")
         .groupBy(*month)
         .agg(F.collect_list("maxima").alias("their_months"))
     )
     that_day = F.transform("their_months", lambda maxima: F.try_element_at(maxima, F.col("weather_date")))
     median = F.expr("(get(theirs, int((size(theirs) - 1) / 2)) + get(theirs, int(size(theirs) / 2))) / 2")
     return (
-        months.join(around, month)
+        months.join(never_broadcast(around), month)
         .select("municipality_id", "their_months", F.explode("maxima").alias("weather_date", "temperature_max_c"))
         .withColumn("theirs", computed_once(F.sort_array(F.array_compact(that_day))))
         .select(
@@ -75,10 +75,12 @@ def estimate_missing_maxima(days: DataFrame, dimension: DataFrame, neighbours: D
     )
 
     values = known.select("weather_date", "municipality_id", hundredths(F.col("temperature_max_c")))
-    sources = empty.join(neighbours, "municipality_id").select("weather_date", "municipality_id", "neighbour_id")
-    links = look_up(
-        sources.toDF("graph", "node", "source"), values.toDF("graph", "source", "value"), ["graph", "source"]
+    sources = empty.join(never_broadcast(neighbours), "municipality_id").select(
+        F.col("weather_date").alias("graph"),
+        F.col("municipality_id").alias("node"),
+        F.col("neighbour_id").alias("source"),
     )
+    links = look_up(sources, values.toDF("graph", "source", "value"), ["graph", "source"])
     estimates = spread_means(links).select(
         F.col("node").alias("municipality_id"),
         F.col("graph").alias("weather_date"),
@@ -86,4 +88,4 @@ def estimate_missing_maxima(days: DataFrame, dimension: DataFrame, neighbours: D
         F.col("step").alias("fill_round"),
         F.col("sources").alias("neighbours_used"),
     )
-    return empty.join(estimates, list(DAY_KEY), "left").fillna(0, ["neighbours_used"])
+    return empty.join(never_broadcast(estimates), list(DAY_KEY), "left").fillna(0, ["neighbours_used"])

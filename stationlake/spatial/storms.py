@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.numbers import exact_sum
+from stationlake.operators.combine import never_broadcast
 from stationlake.operators.components import connected_components
 from stationlake.schemas import DAY_KEY
 from stationlake.sources.storage import materialize
@@ -23,13 +24,13 @@ def find_storm_regions(
     wet = materialize(heavy.join(dimension.select("municipality_id", "province"), "municipality_id"), "wet-days")
     wet_neighbours = wet.select(F.col("municipality_id").alias("neighbour_id"), "weather_date")
     links = (
-        wet.join(neighbours, "municipality_id")
-        .join(wet_neighbours, ["neighbour_id", "weather_date"], "left_semi")
+        wet.join(never_broadcast(neighbours), "municipality_id")
+        .join(never_broadcast(wet_neighbours), ["neighbour_id", "weather_date"], "left_semi")
         .select("weather_date", "municipality_id", "neighbour_id")
     )
     regions = connected_components(links.toDF("graph", "a", "b")).toDF("weather_date", "municipality_id", "region")
     return (
-        wet.join(regions, list(DAY_KEY), "left")
+        wet.join(never_broadcast(regions), list(DAY_KEY), "left")
         .groupBy("weather_date", F.coalesce("region", "municipality_id").alias("region"))
         .agg(
             F.min("municipality_id").alias("region_id"),

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationlake.functions.dates import distinct_dates, on_dates
 from stationlake.functions.weather import is_daytime
+from stationlake.operators.combine import never_broadcast
 from stationlake.sources.revised_table import RevisedTable
 from stationlake.sources.tables import empty_table
 from stationlake.streaming.runner import start_batches
@@ -62,12 +63,13 @@ def _hour_side(hourly: DataFrame) -> DataFrame:
 
 def _unseen(rows: DataFrame, known: DataFrame, key: list[str]) -> DataFrame:
     """Rows with the same key are exact copies, so it does not matter which of them stays."""
-    return rows.dropDuplicates(key).join(known, key, "left_anti")
+    return rows.dropDuplicates(key).join(never_broadcast(known), key, "left_anti")
 
 
 def _flagged(hours: DataFrame, days: DataFrame) -> DataFrame:
     """Every hour, with its day's code and its daytime flag if it has ``met`` that day."""
-    return hours.join(days.withColumn("met", F.lit(True)), [*_FETCHED_DAY, "municipality_id"], "left").select(
+    partners = never_broadcast(days.withColumn("met", F.lit(True)))
+    return hours.join(partners, [*_FETCHED_DAY, "municipality_id"], "left").select(
         *_HOUR_COLUMNS,
         "weathercode",
         is_daytime(F.col("recorded_at"), F.col("sunrise_at"), F.col("sunset_at")).alias("is_daytime"),

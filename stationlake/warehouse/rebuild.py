@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationlake.functions.wall_time import wall_time_literal
-from stationlake.operators.combine import run_together
+from stationlake.operators.combine import never_broadcast, run_together
 from stationlake.operators.dedupe import first_per_key
 from stationlake.operators.segments import with_preceding_total
 from stationlake.schemas import BLOCKS, DAILY, HOURLY, PLACE_KEY, Block
@@ -31,7 +31,7 @@ def silver_from_bronze(
 
     daily_blocks = raw_daily.withColumnRenamed("raw_json", "daily_json")
     both_blocks = raw_hourly.withColumnRenamed("raw_json", "hourly_json").join(
-        daily_blocks.select(*FETCH_KEY, "daily_json"), list(FETCH_KEY), "left"
+        never_broadcast(daily_blocks.select(*FETCH_KEY, "daily_json")), list(FETCH_KEY), "left"
     )
     hours = silver.hourly_rows(with_series(with_series(as_fetches(both_blocks), DAILY), HOURLY))
     days = silver.daily_rows(with_series(as_fetches(daily_blocks), DAILY))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.numbers import exact_sum
 from stationlake.functions.weather import daylight_hours, is_daytime, is_rainy, temperature_range, weather_description
+from stationlake.operators.combine import never_broadcast
 from stationlake.operators.dedupe import first_per_key
 from stationlake.schemas import DAILY, DAY_KEY, HOUR_KEY, HOURLY, PLACE_COLUMNS, Block
 
@@ -57,7 +58,7 @@ def with_derived_day_columns(days: DataFrame) -> DataFrame:
 
 def with_daytime(hours: DataFrame, days: DataFrame) -> DataFrame:
     """Add ``is_daytime`` to hours from the day of the same place and date; null without that day."""
-    sun = days.select(*DAY_KEY, "sunrise_at", "sunset_at")
+    sun = never_broadcast(days.select(*DAY_KEY, "sunrise_at", "sunset_at"))
     flag = is_daytime(F.col("recorded_at"), F.col("sunrise_at"), F.col("sunset_at"))
     return hours.join(sun, list(DAY_KEY), "left").withColumn("is_daytime", flag).drop("sunrise_at", "sunset_at")
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from stationlake.functions.dates import distinct_dates, on_dates
 from stationlake.gold.views import GOLD_VIEWS
+from stationlake.operators.combine import never_broadcast
 from stationlake.sources import storage
 from stationlake.warehouse.tables import ALL_TABLES, DIMENSION, WEATHER_DAILY, WEATHER_HOURLY, Table
 
@@ -95,7 +96,7 @@ class Warehouse:
         stored = self.read_fresh(table)
         if table.partition:
             stored = stored.where(on_dates(table.partition, shared_dates))
-        self.append(table, rows.join(stored.select(*table.key), list(table.key), "left_anti"), is_small)
+        self.append(table, rows.join(never_broadcast(stored), list(table.key), "left_anti"), is_small)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""

@@ -101,7 +101,7 @@ def test_a_refusal_is_an_answer(monkeypatch):
     assert http_get(ENDPOINTS["forecast"], 1) == (429, "Too Many Requests")
 
 
-def test_a_live_extract_asks_once_per_place_from_several_tasks(spark, tmp_path):
+def test_a_live_extract_asks_once_per_place_in_several_tasks_and_waves(spark, tmp_path):
     request_log, body = tmp_path / "requests.log", json.dumps(payload())
 
     def get(url, timeout_s):
@@ -112,7 +112,7 @@ def test_a_live_extract_asks_once_per_place_from_several_tasks(spark, tmp_path):
             raise TimeoutError
         return 200, body
 
-    transport = HttpTransport(ENDPOINTS, connections=3, get=get, sleep=lambda seconds: None)
+    transport = HttpTransport(ENDPOINTS, connections=3, wave_size=2, get=get, sleep=lambda seconds: None)
     extract = extract_forecast(catalog(spark, 9, 1, 2, 3, 4), transport, f"{tmp_path}/landing", DAY, sample_size=4)
 
     assert sorted(values(extract.records(), "record_id")) == [1, 3, 4]
