@@ -24,53 +24,80 @@ _REGULARISATION = 1e-4
 
 
 def predict_maxima(days: DataFrame, learn_before: date) -> DataFrame:
-    """Learn from the cases before a date, and predict the maximum of every case from that date on.
+    """Learn from the cases before a date, and predict the maximum of every case from that date on."""
+    return _with_maximum(*_split(_temperature_eves(days), learn_before)).select(
+        *DAY_KEY, F.col("actual").alias("actual_max_c"), F.col("previous").alias("previous_max_c"), "predicted_max_c"
+    )
+
+
+def predict_rain(days: DataFrame, learn_before: date) -> DataFrame:
+    """Learn from the cases before a date, and give every case from that date on a probability of rain."""
+    predicted = _with_rain_probability(*_split(_rain_eves(days), learn_before))
+    return predicted.select(*DAY_KEY, (F.col("actual") > 0).alias("rained"), "rain_probability")
 
-    The model is linear in how far yesterday stood from the place's recent usual, here and province-wide.
+
+def fill_next_days(days: DataFrame) -> DataFrame:
+    """Learn from all cases, and predict each missing day that follows a reported one, tomorrow included.
+
+    An estimate is null if the day does have that measure, or the day before lacks it too.
     """
-    cases = _cases(plausible_maxima(days), F.col("temperature_max_c"))
+    maxima, rain = (
+        predict(eves.where(F.isnotnull("actual")), eves.where(F.isnull("actual"))).select(*DAY_KEY, estimate)
+        for predict, eves, estimate in (
+            (_with_maximum, _temperature_eves(days), "predicted_max_c"),
+            (_with_rain_probability, _rain_eves(days), "rain_probability"),
+        )
+    )
+    return maxima.join(rain, list(DAY_KEY), "full")
+
+
+def _with_maximum(training: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The change since yesterday is linear in how far yesterday stood from the usual, here and province-wide."""
     predicted = train_and_predict(
         LinearRegression(regParam=_REGULARISATION),
         _HISTORY_FEATURES,
-        *_split(cases.withColumn("label", F.col("actual") - F.col("previous")), learn_before),
+        training.withColumn("label", F.col("actual") - F.col("previous")),
+        wanted,
         untrained=F.lit(0.0),
     )
-    return predicted.select(
-        *DAY_KEY,
-        F.col("actual").alias("actual_max_c"),
-        F.col("previous").alias("previous_max_c"),
-        (F.col("previous") + F.col("estimate")).alias("predicted_max_c"),
-    )
+    return predicted.withColumn("predicted_max_c", F.col("previous") + F.col("estimate"))
 
 
-def predict_rain(days: DataFrame, learn_before: date) -> DataFrame:
-    """Learn from the cases before a date, and give every case from that date on a probability of rain."""
-    measured = days.where(F.col("precipitation_sum_mm") >= 0)
-    cases = _cases(measured, is_rainy("precipitation_sum_mm"), F.log1p("precipitation_sum_mm").alias("log_amount"))
+def _with_rain_probability(training: DataFrame, wanted: DataFrame) -> DataFrame:
     predicted = train_and_predict(
         LogisticRegression(family="binomial", regParam=_REGULARISATION, tol=1e-4),
         ["previous", "log_amount", *_HISTORY_FEATURES],
-        *_split(cases.withColumn("label", F.col("actual")), learn_before),
+        training.withColumn("label", F.col("actual")),
+        wanted,
         untrained=F.lit(0.5),
         output=vector_to_array(F.col("probability"))[1],
     )
-    return predicted.select(
-        *DAY_KEY, (F.col("actual") > 0).alias("rained"), F.col("estimate").alias("rain_probability")
-    )
+    return predicted.withColumnRenamed("estimate", "rain_probability")
 
 
-def _split(cases: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
+def _split(eves: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
+    cases = eves.where(F.isnotnull("actual"))
     return cases.where(F.col("weather_date") < day), cases.where(F.col("weather_date") >= day)
 
 
-def _cases(days: DataFrame, value: Column, *extra_features: Column) -> DataFrame:
-    """One row per case, with its ``actual`` value, the ``previous`` one and the history features."""
-    in_order = Window.partitionBy("municipality_id").orderBy("eve")
+def _temperature_eves(days: DataFrame) -> DataFrame:
+    return _eves(plausible_maxima(days), F.col("temperature_max_c"))
+
+
+def _rain_eves(days: DataFrame) -> DataFrame:
+    measured = days.where(F.col("precipitation_sum_mm") >= 0)
+    return _eves(measured, is_rainy("precipitation_sum_mm"), F.log1p("precipitation_sum_mm").alias("log_amount"))
+
+
+def _eves(days: DataFrame, value: Column, *extra_features: Column) -> DataFrame:
+    """For the date after each day: the ``previous`` value, the history features, and any ``actual`` value."""
+    in_order = Window.partitionBy("municipality_id").orderBy("weather_date")
     previous = F.col("previous")
+    is_followed = F.datediff(F.lead("weather_date").over(in_order), "weather_date") == 1
     histories = days.select(
         "municipality_id",
         "province",
-        F.col("weather_date").alias("eve"),
+        F.date_add("weather_date", 1).alias("weather_date"),
         value.cast("double").alias("previous"),
         *extra_features,
     ).withColumns(
@@ -78,11 +105,10 @@ def _cases(days: DataFrame, value: Column, *extra_features: Column) -> DataFrame
             "trend": previous - F.coalesce(F.lag(previous).over(in_order), previous),
             "off_week": previous - F.avg(previous).over(in_order.rowsBetween(-6, 0)),
             "off_month": previous - F.avg(previous).over(in_order.rowsBetween(-29, 0)),
-            "weather_date": F.lead("eve").over(in_order),
-            "actual": F.lead(previous).over(in_order),
+            "actual": F.when(is_followed, F.lead(previous).over(in_order)),
         }
     )
     eves = materialize(histories, "cases")
+    province_day = ["province", "weather_date"]
     province_wide = F.avg("off_month").alias("province_off_month")
-    provinces = materialize(eves.groupBy("province", "eve").agg(province_wide), "province-days")
-    return eves.where(F.datediff("weather_date", "eve") == 1).join(provinces, ["province", "eve"])
+    return eves.join(materialize(eves.groupBy(province_day).agg(province_wide), "province-days"), province_day)

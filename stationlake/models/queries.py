@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stationlake.models.bias import correct_forecasts
 from stationlake.models.codes import impute_codes
 from stationlake.models.lapse_rate import fit_lapse_rates
-from stationlake.models.next_day import predict_maxima, predict_rain
+from stationlake.models.next_day import fill_next_days, predict_maxima, predict_rain
 from stationlake.models.zones import assign_zones, climate_profiles
 from stationlake.sources.tables import read_table
 from stationlake.warehouse.readings import read_kept_days
@@ -33,6 +33,11 @@ def next_day_rain_probability(spark: SparkSession, data_dir: str, split: date =
     return predict_rain(read_kept_days(spark, data_dir), split)
 
 
+def next_day_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A predicted maximum and chance of rain for tomorrow, and for the first day of every gap."""
+    return fill_next_days(read_kept_days(spark, data_dir))
+
+
 def forecast_bias_correction(spark: SparkSession, data_dir: str, split: date = DEFAULT_CORRECTION_SPLIT) -> DataFrame:
     """Forecast maxima corrected by their learned error, beside the archive's value where there is one."""
     return correct_forecasts(read_table(spark, data_dir, "daily_readings"), split)

@@ -32,6 +32,7 @@ class Series:
 
     @property
     def is_temporal(self) -> bool:
+        """Whether the elements are ISO text rather than numbers."""
         return self.sql_type in ("date", "timestamp_ntz")
 
 
@@ -45,14 +46,17 @@ class Block:
 
     @property
     def series(self) -> tuple[Series, ...]:
+        """The times and all measures."""
         return (self.time, *self.measures)
 
     @property
     def measure_fields(self) -> tuple[str, ...]:
+        """The measures' names in the payload."""
         return tuple(measure.field for measure in self.measures)
 
     @property
     def measure_ddl(self) -> str:
+        """The measures' stored columns and types."""
         return ", ".join(f"{measure.column} {measure.sql_type}" for measure in self.measures)
 
 

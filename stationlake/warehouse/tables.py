@@ -35,6 +35,7 @@ class Table:
 
     @property
     def row_group_bytes(self) -> int:
+        """The size of a Parquet row group, which is smaller where rows hold JSON."""
         return PAYLOAD_ROW_GROUP_BYTES if self.layer == "bronze" else _ROW_GROUP_BYTES
 
 

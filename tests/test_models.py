@@ -8,14 +8,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stationlake.analytics.temperature import plausible_maxima
 from stationlake.crosscheck import crosscheck_sql
 from stationlake.functions.weather import WEATHER_LABELS
 from stationlake.models import queries
 from stationlake.models.bias import correct_forecasts
 from stationlake.models.codes import impute_codes
 from stationlake.models.lapse_rate import fit_lapse_rates
-from stationlake.models.next_day import predict_maxima, predict_rain
+from stationlake.models.next_day import fill_next_days, predict_maxima, predict_rain
 from stationlake.models.zones import assign_zones
+from stationlake.schemas import DAY_KEY
 from stationlake.sources.tables import read_table
 from stationlake.warehouse.readings import kept_days, read_kept_days
 from tests.builders import DAY, frame, place, reading, table, values
@@ -52,6 +54,31 @@ def test_rain_probabilities_beat_the_best_constant(spark, data_dir):
     assert ((rows.rain_probability - rows.rained) ** 2).mean() <= 0.9 * rows.rained.var(ddof=0)
 
 
+def test_the_fallback_fills_hidden_days_better_than_the_day_before_would(spark, data_dir):
+    days = plausible_maxima(read_kept_days(spark, data_dir("sf0.01")))
+    is_hidden = F.dayofweek("weather_date") == 3
+    shown, hidden = (
+        {(number, day): t for number, day, t in values(days.where(rows), *DAY_KEY, "temperature_max_c")}
+        for rows in (~is_hidden, is_hidden)
+    )
+    filled = fill_next_days(days.where(~is_hidden)).where(F.isnotnull("predicted_max_c"))
+    predicted = {(number, day): t for number, day, t in values(filled, *DAY_KEY, "predicted_max_c")}
+
+    carried_over = {(number, day + timedelta(days=1)): t for (number, day), t in shown.items()}
+    assert predicted.keys() == carried_over.keys() - shown.keys()
+    model_error, carry_error = (
+        sum((guess[key] - hidden[key]) ** 2 for key in predicted.keys() & hidden) for guess in (predicted, carried_over)
+    )
+    assert model_error <= 0.9 * carry_error
+
+
+@pytest.mark.parametrize("folder", ["awkward", "empty"])
+def test_every_fallback_row_has_an_estimate(spark, data_dir, folder):
+    estimates = values(queries.next_day_fallback(spark, data_dir(folder)), "predicted_max_c", "rain_probability")
+    assert bool(estimates) == (folder != "empty")
+    assert (None, None) not in estimates
+
+
 def test_corrected_forecasts_are_closer_to_the_archive(spark, data_dir):
     rows = queries.forecast_bias_correction(spark, data_dir("sf0.01")).toPandas().dropna()
     corrected, raw = ((rows[c] - rows.archive_max_c).abs().mean() for c in ("corrected_max_c", "forecast_max_c"))
