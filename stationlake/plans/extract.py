@@ -72,7 +72,7 @@ def extract_history(
 def _fetch_and_land(
     places: DataFrame, run: FetchRun, transport: Transport, landing_dir: str, batch_name: str
 ) -> Extract:
-    """The outcomes are stored first, so that a fetch that fails leaves the earlier batch in place."""
+    """The outcomes are stored first, so that a job that breaks while fetching leaves the earlier batch alone."""
     outcomes = materialize(fetch(places, run, transport), "replies")
     landing.write_batch(wrap_replies(outcomes, run), landing_dir, batch_name)
 

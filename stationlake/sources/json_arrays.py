@@ -1,6 +1,6 @@
 """Envelopes as multi-line JSON arrays, the form in which single-machine tools exchange them.
 
-An array cannot be split between tasks. So a large file is written as a folder of the same name whose
+An array cannot be split between tasks. So a large file is written as a folder ``file_name=<name>`` whose
 parts are each a small, complete array, and reading accepts both plain files and such folders.
 """
 

@@ -56,6 +56,7 @@ class LatestConditions(Board):
 
     @staticmethod
     def aggregate(readings: DataFrame) -> DataFrame:
+        """One row per place."""
         shown = F.struct(
             "municipality",
             "province",
@@ -81,6 +82,7 @@ class QualityMonitor(Board):
 
     @staticmethod
     def aggregate(readings: DataFrame) -> DataFrame:
+        """One row per feed and hour. Every reading counts, repeats included."""
         return readings.groupBy("feed", hour_start(F.col("fetched_at")).alias("window_start")).agg(
             F.count("*").alias("readings"),
             F.count_if(F.isnull("temperature_c")).alias("missing_temperature"),

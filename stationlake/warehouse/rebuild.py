@@ -39,7 +39,10 @@ def silver_from_bronze(
 
 
 def rebuild_silver(warehouse: Warehouse) -> None:
-    """Replace both silver fact tables. Bronze is only read, so a rebuild that stops can simply run again."""
+    """Replace both silver fact tables. Rows that never passed through bronze, such as imported ones, are lost.
+
+    Bronze is only read, so a rebuild that stops can simply run again. Until then, silver is incomplete.
+    """
     sources = (warehouse.read(table.name) for table in (RAW_HOURLY, RAW_DAILY, DIMENSION))
     rebuilt = zip((WEATHER_HOURLY, WEATHER_DAILY), silver_from_bronze(*sources))
     now = wall_time_literal(datetime.now())

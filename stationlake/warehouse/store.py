@@ -1,5 +1,6 @@
 """A warehouse: Parquet tables under one location, and their names in the Spark catalog."""
 
+import secrets
 import uuid
 from urllib.parse import unquote
 
@@ -130,7 +131,13 @@ class Warehouse:
         """Write the declared columns. A row's ``id`` is a hash of its key, so a retry gives it the same one."""
         name = self.name_of(table.name)
         columns = rows.withColumn("id", F.xxhash64(*table.key)).select(*StructType.fromDDL(table.columns).names)
-        _in_file_order(table, columns, is_small).write.insertInto(name, overwrite=overwrite)
+        # A commit publishes all task output under its attempt number. With the usual 0, that would include
+        # whatever a killed job left there, and repeat its rows.
+        attempt = f"'mapreduce.job.application.attempt.id' = {1 + secrets.randbelow(2**30)}"
+        rows.sparkSession.sql(
+            f"INSERT {'OVERWRITE' if overwrite else 'INTO'} {name} WITH ({attempt}) SELECT * FROM {{rows}}",
+            rows=_in_file_order(table, columns, is_small),
+        )
         # The rows may belong to another session, as those of a stream do, which refreshes only itself.
         self.spark.catalog.refreshTable(name)
 

@@ -2,7 +2,10 @@
 
 import json
 import logging
+import shutil
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -96,6 +99,17 @@ def test_a_new_session_completes_a_load_that_stopped(spark, monkeypatch, failing
     assert sizes(reopened) == STORED
 
 
+def test_task_output_that_a_killed_job_left_behind_is_not_published(spark, first_load):
+    def folder_of(warehouse):
+        return Path(urlsplit(warehouse.location).path) / "silver" / "weather_hourly"
+
+    # A job that is killed, rather than failing, leaves its finished tasks' files in this form.
+    killed = warehouse_of(spark)
+    shutil.copytree(folder_of(first_load.warehouse), folder_of(killed) / "_temporary/0/task_20260623_0001_m_000000")
+    load_records(killed, records(spark, BATCH))
+    assert sizes(killed) == STORED
+
+
 def test_a_rebuild_replaces_silver_and_prefers_the_earliest_fetch(spark):
     warehouse = warehouse_of(spark)
     earlier = envelope({"fetched_at": "2026-06-22T23:00", "data.daily.temperature_2m_max.0": 30})
