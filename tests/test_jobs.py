@@ -85,6 +85,18 @@ def test_the_daily_load_stops_at_the_first_failing_layer(spark, tmp_path, edits,
     assert warehouse.read("weather_hourly").count() == stored_hours
 
 
+def test_the_daily_load_takes_a_plain_array_file(spark, tmp_path):
+    # The last envelope has a made-up NaN, which Python writes although it is no JSON.
+    texts = [*(envelope(of=entry) for entry in PLACES), envelope({"data.elevation": float("nan")}, of=PLACES[0])]
+    array_file = tmp_path / f"{landing.forecast_batch_name(DAY)}.json"
+    array_file.write_text(json.dumps([json.loads(text) for text in texts], indent=2))
+
+    warehouse = warehouse_of(spark, PLACES).create_views()
+    run = run_daily_load(warehouse, str(tmp_path), DAY, expected_places=9)
+    assert (run.loaded, run.rejected, run.status) == (9, 1, "verified")
+    assert values(warehouse.read("quarantine"), "record_id", "reason") == [(10, "bad_value")]
+
+
 def test_a_backfill_is_skipped_only_once_it_is_complete(spark, tmp_path, monkeypatch):
     warehouse = warehouse_of(spark)
     landing.write_batch(records(spark, [envelope(days=2)]), str(tmp_path), landing.historical_batch_name(DAY, DAY))

@@ -98,6 +98,19 @@ def test_an_alert_spans_midnight_and_is_withdrawn_by_an_earlier_fetch(spark, tmp
     assert alerts_after(4, datetime(2026, 6, 24, 2), 0) == []
 
 
+def test_a_running_stream_takes_files_one_by_one_as_they_arrive(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, "hourly_readings"), LiveDailySummary(spark, f"{tmp_path}/job")
+    query = job.start(read_table_stream(spark, str(inbox.folder), inbox.name, max_files=1), every="100 milliseconds")
+    try:
+        for hour in range(3):
+            inbox.deliver([reading(recorded_at=datetime(2026, 6, 23, hour), temperature_c=10 * hour)])
+        query.processAllAvailable()
+        assert query.isActive
+        assert values(job.read(), "avg_temp_c", "total_readings") == [(10, 3)]
+    finally:
+        query.stop()
+
+
 def test_batches_load_in_landing_order_however_old_their_dates(spark, tmp_path):
     warehouse = warehouse_of(spark)
 
