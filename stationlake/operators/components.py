@@ -1,49 +1,53 @@
 """Connected components of many graphs at once."""
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.operators.combine import largest_group
-from stationlake.sources.storage import materialize
+from stationlake.sources.storage import Scratch, materialize
 
-# The most links of one graph that a task is given: about 20 MB.
-TASK_LINKS = 1_000_000
+# The links that a task merges at a time: about 100 MB of working memory.
+_LINKS_AT_ONCE = 500_000
 
 
-def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
-    """For undirected links (graph, a, b), one row (graph, node, component) per linked node.
+def connected_components(links: DataFrame) -> DataFrame:
+    """For undirected links (graph, a, b) between whole numbers, one row (graph, node, component) per linked node.
 
-    ``component`` is one of the component's nodes. While some graph has more than ``task_links`` links, all
-    are shrunk by randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the
-    neighbour with the lowest hash, which removes a constant share of the nodes per pass, even from a long
-    chain. What remains of each graph is then labelled inside one task.
+    ``component`` is one of the component's nodes. In each pass, every task merges what its own links connect,
+    and each node joins the node of lowest hash that some task found for it. The links are then contracted,
+    until none remains. A new hash per pass removes a constant share of the nodes even from a long chain
+    that is scattered over all tasks (Bögeholz, Brand and Todor, 2020).
     """
-    remaining = _distinct_links(links)
-    merges = []
-    while largest_group(remaining, "graph") > task_links:
-        merges.append(_choose_leaders(remaining, seed=len(merges)))
-        remaining = _distinct_links(_renamed(_renamed(remaining, "a", merges[-1]), "b", merges[-1]))
+    with Scratch(links.sparkSession) as scratch:
+        remaining = scratch.materialize(_distinct_links(links), "links")
+        merges: list[DataFrame] = []
+        while not merges or not remaining.isEmpty():
+            leaders = scratch.materialize(_choose_leaders(remaining, seed=len(merges)), "leaders")
+            merges.append(leaders)
+            contracted = _distinct_links(_renamed(_renamed(remaining, "a", leaders), "b", leaders))
+            spent, remaining = remaining, scratch.materialize(contracted, "links")
+            scratch.release(spent)
 
-    schema = remaining.toDF("graph", "node", "component").schema
-    labels = remaining.groupBy("graph").applyInPandas(_label_graph, schema)
-    for leaders in reversed(merges):
-        labels = leaders.join(labels.withColumnRenamed("node", "leader"), ["graph", "leader"], "left").select(
-            "graph", "node", F.coalesce("component", "leader").alias("component")
-        )
-    return labels
+        labels = merges.pop().withColumnRenamed("leader", "component")
+        for leaders in reversed(merges):
+            labels = leaders.join(labels.withColumnRenamed("node", "leader"), ["graph", "leader"], "left").select(
+                "graph", "node", F.coalesce("component", "leader").alias("component")
+            )
+        return materialize(labels, "components")
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
     ordered = links.select("graph", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "links")
+    return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    choices = links.select("graph", F.expr("stack(4, a, a, a, b, b, a, b, b)").alias("node", "choice"))
-    leader = F.min_by("choice", F.xxhash64("choice", F.lit(seed))).alias("leader")
-    return materialize(choices.groupBy("graph", "node").agg(leader), "leaders")
+    hashed = links.withColumns({f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in "ab"})
+    choices = hashed.mapInArrow(_merge_partition, links.toDF("graph", "node", "choice").schema)
+    return choices.groupBy("graph", "node").agg(F.min_by("choice", F.xxhash64("choice", F.lit(seed))).alias("leader"))
 
 
 def _renamed(links: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
@@ -51,15 +55,28 @@ def _renamed(links: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
     return joined.drop(end).withColumnRenamed("leader", end)
 
 
-def _label_graph(links: pd.DataFrame) -> pd.DataFrame:
+def _merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= _LINKS_AT_ONCE:
+            yield _merge(pa.concat_batches(held))
+            held = []
+    if held:
+        yield _merge(pa.concat_batches(held))
+
+
+def _merge(links: pa.RecordBatch) -> pa.RecordBatch:
     """Hook each tree onto the lowest tree that it touches and flatten it, until no link joins two trees."""
-    nodes, ends = np.unique(links[["a", "b"]].to_numpy().ravel(), return_inverse=True)
-    ends = ends.reshape(-1, 2)
-    root = np.arange(len(nodes))
-    while len(ends):
-        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+    graphs = links["graph"].dictionary_encode()
+    columns = [np.stack([graphs.indices, links[f"{end}_hash"], links[end]]) for end in "ab"]
+    (graph, _, node), ends = np.unique(np.concatenate(columns, axis=1), axis=1, return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(node))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(root, root[root]):
             root = root[root]
         ends = root[ends]
-        ends = ends[ends[:, 0] != ends[:, 1]]
-    return pd.DataFrame({"graph": links["graph"].iloc[0], "node": nodes, "component": nodes[root]})
+        ends = ends[:, ends[0] != ends[1]]
+    nodes = pa.array(node, links["a"].type)
+    return pa.record_batch({"graph": graphs.dictionary.take(graph), "node": nodes, "choice": nodes.take(root)})

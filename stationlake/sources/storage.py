@@ -79,10 +79,40 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts lineage in a way that survives lost executors. Unlike ``checkpoint()``, it also lets later
     steps prune columns and plan their joins from a known size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
+    return _store(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").option("parquet.block.size", PAYLOAD_ROW_GROUP_BYTES).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+class Scratch:
+    """Intermediate tables that last for one ``with`` block. It removes only the folders that it made itself."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        for table in list(self._folders):
+            self.release(table)
+
+    def materialize(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """As the function ``materialize``."""
+        folder = scratch_folder(self._spark, purpose)
+        table = _store(rows, folder)
+        self._folders[table] = folder
+        return table
+
+    def release(self, table: DataFrame) -> None:
+        """Remove one of these tables early, once nothing that is still to run reads it."""
+        file_system, hadoop_path = _resolve(self._spark, self._folders.pop(table))
+        file_system.cancelDeleteOnExit(hadoop_path)
+        file_system.delete(hadoop_path, True)
 
 
 @contextmanager

@@ -86,8 +86,7 @@ def test_nearest_neighbours_equal_those_from_all_pairs(spark, coordinates):
     assert sorted(values(nearest_neighbours(rows, 5))) == sorted(expected)
 
 
-@pytest.mark.parametrize("task_links", [0, 40, 10_000])
-def test_components_are_found_in_chains_stars_and_separate_graphs(spark, task_links):
+def test_components_are_found_in_chains_stars_and_separate_graphs(spark):
     chain = list(range(200))
     star = list(range(1000, 1100))
     ring = random.Random(5).sample(range(2**60, 2**60 + 500), 50)
@@ -98,9 +97,7 @@ def test_components_are_found_in_chains_stars_and_separate_graphs(spark, task_li
         *[("two", 0, 1), ("two", 1, 0), ("two", 2, 1000)],
     ]
     members = defaultdict(list)
-    for graph, node, component in values(
-        connected_components(frame(spark, "graph string, a bigint, b bigint", links), task_links)
-    ):
+    for graph, node, component in values(connected_components(frame(spark, "graph string, a bigint, b bigint", links))):
         members[graph, component].append(node)
 
     assert all(component in nodes for (_, component), nodes in members.items())
