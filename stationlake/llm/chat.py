@@ -59,12 +59,12 @@ def rotate_perspectives(
 def _in_parts(turns: DataFrame, speaker: str, part_turns: int) -> DataFrame:
     """The turns with ``place``, which names their part and sorts in the order of the parts.
 
-    A part is a block of turn numbers. A block that tied numbers overfill is split by number and then by a hash,
-    which there also decides the order of the ties.
+    A part is a block of turn numbers, the first of which also takes null and negative ones. A block that is
+    overfull is split by number and then by a hash, which there also decides the order of ties.
     """
     rows = turns.select(
         F.struct("conv_id").alias("dialogue"),
-        F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(-(2**63))).alias("block"),
+        F.greatest(F.floor(F.col("turn") / part_turns), F.lit(0)).alias("block"),
         F.col("turn").cast("long").alias("turn"),
         F.col(speaker).cast("string").alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"),
