@@ -31,7 +31,7 @@ def masked_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that each document loses to 50-word passages of earlier ones, and a digest of the words it keeps."""
-    kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     cleaned = remove_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
