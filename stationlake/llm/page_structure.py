@@ -30,6 +30,7 @@ _ENDS |= {"tr": {"td", "th", "tr"}, "p": _HEADINGS} | dict.fromkeys(_HEADINGS, _
 # Text that is nested more deeply still counts, as part of the element at this depth.
 _MAX_DEPTH = 40
 
+_SENTENCE_CHARS = 40
 _ARTICLE_SHARE, _LANDMARK_SHARE, _MENU_LINK_SHARE = 0.6, 0.1, 0.8
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _TOPIC_CLASS = re.compile(r"(?<!\S)(?:category|tag|has|with|no)-\S*")
@@ -143,15 +144,27 @@ def read_page(html: str | None) -> Page:
     """The structure of any text as HTML; null counts as empty."""
     reader = _Reader()
     root, blocks = reader.read(html or ""), reader.blocks
-    witness = (crc32(max(blocks, key=len, default="").encode(errors="replace")),)
+
+    def is_left_out(element: _Element) -> bool:
+        """An element around the title and most of the text is the page's frame, whatever it calls itself."""
+        is_frame = element.has_title and 2 * element.chars > root.chars and element.tag in _LAYOUT_TAGS
+        return element.is_furniture and not is_frame
+
+    def sentences(element: _Element) -> Iterator[str]:
+        for child in () if is_left_out(element) else element.children:
+            if not isinstance(child, int):
+                yield from sentences(child)
+            elif len(blocks[child]) >= _SENTENCE_CHARS:
+                yield blocks[child]
+
+    # Pages that differ only in dates, counters or adverts carry the same article.
+    witness = (_hash("".join(sentences(root))),)
 
     def node(item: _Element | int) -> Node:
         if isinstance(item, int):
-            constant = crc32(blocks[item].encode(errors="replace"))
-            return Node(TEXT_KEY, (), False, len(blocks[item]), reader.link_chars[item], constant, witness, (item,))
-        # An element around the title and most of the text is the page's frame, whatever it calls itself.
-        is_frame = item.has_title and 2 * item.chars > root.chars and item.tag in _LAYOUT_TAGS
-        if item.is_furniture and not is_frame:
+            text = blocks[item]
+            return Node(TEXT_KEY, (), False, len(text), reader.link_chars[item], _hash(text), witness, (item,))
+        if is_left_out(item):
             return Node(_FURNITURE_MARK + item.key, blocks=())
         children = (node(child) for child in item.children if isinstance(child, int) or child.chars)
         return Node(item.key, tuple(children), blocks=())
@@ -188,16 +201,27 @@ class _Region(NamedTuple):
             yield from part.tagged(*tags)
 
 
-def _slots_under(node: Node, parent_tag: str) -> _Region:
+def _slots_under(node: Node, parent_tag: str, with_constants: bool = False) -> _Region:
     if node.key == TEXT_KEY:
         is_menu = parent_tag not in _PROSE_TAGS and node.link_chars > _MENU_LINK_SHARE * node.chars
-        return _Region(TEXT_KEY, 0 if is_menu or node.is_template_text else node.chars, blocks=node.blocks)
+        is_template = node.is_template_text and not with_constants
+        return _Region(TEXT_KEY, 0 if is_menu or is_template else node.chars, blocks=node.blocks)
     tag = parent_tag if node.is_group else node.key.partition(".")[0]
     parts: list[_Region] = []
     for child in node.children:
-        if child.blocks is not None and (part := _slots_under(child, tag)).chars:
+        is_title = tag == "article" and child.key.startswith("h1")
+        if child.blocks is not None and (part := _slots_under(child, tag, with_constants or is_title)).chars:
             parts += part.parts if child.is_group else [part]
-    return _Region(tag, sum(part.chars for part in parts), tuple(parts))
+    region = _Region(tag, sum(part.chars for part in parts), tuple(parts))
+    if tag != "article" or node.is_group or with_constants:
+        return region
+    # An article that is mostly constant was seen in near copies only, and its constants are no template.
+    whole = _slots_under(node, parent_tag, with_constants=True)
+    return region if region.chars >= _ARTICLE_SHARE * whole.chars else whole
+
+
+def _hash(text: str) -> int:
+    return crc32(text.encode(errors="replace"))
 
 
 def _narrower(region: _Region) -> _Region | None:
