@@ -29,6 +29,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return build_session("stationlake tests", settings)
 
 
+def sample_folder(scale: str) -> str:
+    """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def data_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[[str], str]:
     """Finds a data folder by name: a scale under TEST_DATA_DIR, or the built ``awkward`` or ``empty`` one."""
@@ -36,7 +43,7 @@ def data_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> C
         "awkward": write_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
         "empty": write_folder(tmp_path_factory.mktemp("empty")),
     }
-    return lambda name: built.get(name) or os.path.join(os.environ["TEST_DATA_DIR"], name)
+    return lambda name: built.get(name) or sample_folder(name)
 
 
 @pytest.fixture
