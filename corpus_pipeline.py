@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from stationlake.llm.cascade import drop_low_quality
 from stationlake.llm.decontamination import drop_contaminated
-from stationlake.llm.queries import packing_manifest, read_corpus_table
+from stationlake.llm.packing import cut_into_pieces, pack_pieces
+from stationlake.llm.queries import read_corpus_table
 from stationlake.llm.simhash import drop_near_duplicates
 from stationlake.llm.substring_dedup import drop_repeated_passages
 from stationlake.sources.storage import Scratch, materialize
@@ -43,8 +44,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence of 1,024 tokens."""
-    return packing_manifest(docs)
+    """Give every piece of every row its place in a sequence of 1,024 tokens.
+
+    The pieces carry their ids, from which ``assemble_sequences`` makes the training sequences.
+    """
+    return pack_pieces(cut_into_pieces(docs)).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids"
+    )
 
 
 STAGES = [
