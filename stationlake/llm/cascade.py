@@ -79,7 +79,9 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, sample
     return docs.withColumn("rejected_by", on_text(F.col("text"), partial(first_rejection, order)))
 
 
-def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, sample_rows: int = SAMPLE_ROWS
+) -> DataFrame:
     """The documents, with all their columns, that no rule rejects."""
     order = plan_cascade(docs, rules, sample_rows)
     return docs.where(on_text(F.col("text"), partial(first_rejection, order)).isNull())

@@ -106,5 +106,6 @@ def _located(rendered: Column) -> Column:
         )
         return F.concat(messages, F.array(located))
 
-    none = F.array().cast("array<struct<turn: long, role: string, name: string, loss: boolean, start: long, end: long>>")
+    fields = "turn: long, role: string, name: string, loss: boolean, start: long, end: long"
+    none = F.array().cast(f"array<struct<{fields}>>")
     return F.aggregate(rendered, none, append)

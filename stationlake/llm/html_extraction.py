@@ -44,7 +44,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     has none is judged by its own structure.
     """
     hosted = pages.select("page_id", "url", _host().alias("host"), "html")
-    matched = hosted.join(infer_wrappers(pages) if wrappers is None else wrappers.select("host", "wrapper"), "host", "left")
+    wrappers = infer_wrappers(pages) if wrappers is None else wrappers
+    matched = hosted.join(wrappers.select("host", "wrapper"), "host", "left")
     return matched.mapInArrow(_extract, hosted.select("page_id", "url", F.col("html").alias("text")).schema)
 
 

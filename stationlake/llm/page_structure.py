@@ -231,7 +231,8 @@ def _narrower(region: _Region) -> _Region | None:
     landmarks = [
         part
         for part in region.parts
-        if any(part.tagged("article", "main")) and (part.chars >= _LANDMARK_SHARE * region.chars or any(part.tagged("h1")))
+        if any(part.tagged("article", "main"))
+        and (part.chars >= _LANDMARK_SHARE * region.chars or any(part.tagged("h1")))
     ]
     if len(landmarks) == 1:
         return landmarks[0]
@@ -258,7 +259,7 @@ def _describe(tag: str, attribute_text: str, in_article: bool = False) -> tuple[
     is_furniture = (
         is_furniture
         or not _FURNITURE_WORDS.isdisjoint(words)
-        or ("header" in words and tag in _LAYOUT_TAGS and not in_article and words.isdisjoint(("entry", "post", "article")))
+        or ("header" in words and tag in _LAYOUT_TAGS and not (in_article or words & {"entry", "post", "article"}))
         or values.get("role") in _FURNITURE_ROLES
         or "hidden" in values
         or bool(_INVISIBLE.search(values.get("style", "")))

@@ -96,7 +96,8 @@ def _untrained_model(corpus: DataFrame, seed: int) -> MaskedModel:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, limit=6 << 20):
         distinct, codes = split_words(batch["text"], LOWERED_AT_WHITESPACE).vocabulary()
-        yield pa.record_batch({"word": distinct.cast(pa.binary()), "shape": _shapes(distinct), "uses": np.bincount(codes)})
+        columns = {"word": distinct.cast(pa.binary()), "shape": _shapes(distinct), "uses": np.bincount(codes)}
+        yield pa.record_batch(columns)
 
 
 def _shapes(words: pa.Array) -> np.ndarray:

@@ -104,7 +104,7 @@ def is_too_repetitive(n_repeated: Column, n_words: Column) -> Column:
 
 def _with_equal_neighbour(values: Column, key: Callable[[Column], Column]) -> Column:
     def among(ordered: Column) -> Column:
-        return F.filter(ordered, lambda own, at: key(own).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))))
+        return F.filter(ordered, lambda own, at: key(own).isin(*(key(F.get(ordered, at + way)) for way in (-1, 1))))
 
     return let(F.sort_array(values), among)
 

@@ -75,14 +75,10 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The place of every piece of the documents in sequences of 1,024 tokens, with a checksum of its ids."""
-    return pack_pieces(cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-
-
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The packing manifest of all documents."""
-    return packing_manifest(read_corpus_table(spark, data_dir, "documents"))
+    """The place of every piece of the documents in sequences of 1,024 tokens, with a checksum for its ids."""
+    pieces = cut_into_pieces(read_corpus_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

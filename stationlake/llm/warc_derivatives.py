@@ -22,7 +22,7 @@ from stationlake.llm.http_payload import Content, UnreadablePayload, read_conten
 from stationlake.llm.warc import RECORD_END, Message, build_record, digest, digest_matches, parse_message, write_warc
 from stationlake.sources.storage import Scratch
 
-_TEXT_COLUMNS = ("warc_type", "record_id", "refers_to", "target_uri", "block_digest", "source_payload_digest", "problem")
+_TEXT_COLUMNS = "warc_type record_id refers_to target_uri block_digest source_payload_digest problem".split()
 _SCHEMA = pa.schema([*((name, pa.string()) for name in _TEXT_COLUMNS), ("record", pa.binary())])
 _CONTENT_TYPES = {"metadata": "application/json", "conversion": "text/plain; charset=utf-8"}
 
@@ -65,7 +65,8 @@ class _Response:
         self.block_digest = block_digest or digest(block)
         self.payload_digest = payload_digest or digest(unchunked(self.http))
         # Crawlers disagree on whether a payload digest covers the transfer coding.
-        payload_ok = digest_matches(payload_digest, self.http.body) or digest_matches(payload_digest, unchunked(self.http))
+        payload_ok = digest_matches(payload_digest, self.http.body)
+        payload_ok = payload_ok or digest_matches(payload_digest, unchunked(self.http))
         self.verified = {"Block": digest_matches(block_digest, block), "Payload": payload_ok}
         self.is_truncated = len(block) < (length or 0) or "warc-truncated" in warc.values
 

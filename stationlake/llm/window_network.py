@@ -72,7 +72,8 @@ def log_probabilities(weights: np.ndarray, tokens: np.ndarray, bounds: np.ndarra
     for strips in _batches(_strips(tokens, bounds)):
         seen = _forward(layers, strips)
         rows, in_order = np.arange(len(seen.places)), np.empty(len(strips) * _STRIP_TOKENS, np.float32)
-        in_order[seen.places] = np.log(seen.class_odds[rows, seen.classes]) + np.log(seen.member_odds[rows, seen.members])
+        in_order[seen.places] = np.log(seen.class_odds[rows, seen.classes])
+        in_order[seen.places] += np.log(seen.member_odds[rows, seen.members])
         scores.append(in_order[strips[:, RADIUS:-RADIUS].ravel() != BOUNDARY])
     return np.concatenate(scores)
 

@@ -1,15 +1,16 @@
 """A data folder for the training-data queries: the smallest sample, with odd rows added."""
 
-import os
-from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import arrow_table
+from tests.conftest import sample_folder
 from tests.llm.corpora import ODD_DOCUMENTS, Document, prose
 
+ODD_ITEMS = [(1000, None), (1001, "?!"), (1002, "two words"), (1003, "echo " * 12), (99, "TWO"), (99, prose(9013, 20))]
+
 
 class Corpus(NamedTuple):
     folder: str
@@ -23,11 +24,11 @@ def corpus(tmp_path_factory: pytest.TempPathFactory) -> Corpus:
     folder = tmp_path_factory.mktemp("corpus")
 
     def extended(name: str, id_column: str, more: list[Document]) -> list[Document]:
-        sample = pq.read_table(Path(os.environ["TEST_DATA_DIR"], "sf0.001", f"{name}.parquet"))
+        sample = pq.read_table(f"{sample_folder('sf0.001')}/{name}.parquet")
         rows = [*zip(sample[id_column].to_pylist(), sample["text"].to_pylist()), *more]
         named = ({id_column: number, "text": text} for number, text in rows)
         pq.write_table(arrow_table(f"{id_column} long, text string", named), folder / f"{name}.parquet")
         return rows
 
-    odd_items = [(1000, None), (1001, "?!"), (1002, "two words"), (99, "TWO"), (1003, "echo " * 12), (99, prose(9013, 20))]
-    return Corpus(str(folder), extended("documents", "doc_id", ODD_DOCUMENTS), extended("benchmark", "item_id", odd_items))
+    benchmark = extended("benchmark", "item_id", ODD_ITEMS)
+    return Corpus(str(folder), extended("documents", "doc_id", ODD_DOCUMENTS), benchmark)

@@ -21,7 +21,8 @@ def trained_on(row):
 
 
 def test_each_speaker_becomes_the_assistant_among_named_users(spark):
-    turns = [(1, 3, "cy", "Yes 😀"), (1, 0, "system", "Be brief"), (1, 1, "ana", "Tea?"), (1, 2, "bo", "No"), (1, 4, "bo", "Oh")]
+    said = [("system", "Be brief"), ("ana", "Tea?"), ("bo", "No"), ("cy", "Yes 😀"), ("bo", "Oh")]
+    turns = [(1, number, *turn) for number, turn in enumerate(said)][::-1]
     ana, bo, cy = rotated(spark, turns)
     assert bo.text == (
         "<|im_start|>system\nBe brief<|im_end|>\n<|im_start|>user name=ana\nTea?<|im_end|>\n"
@@ -29,7 +30,8 @@ def test_each_speaker_becomes_the_assistant_among_named_users(spark):
         "<|im_start|>assistant\nOh<|im_end|>\n"
     )
     assert [message.loss for message in bo.messages] == [False, False, True, False, True]
-    assert [*map(trained_on, (ana, bo, cy))] == [["Tea?<|im_end|>"], ["No<|im_end|>", "Oh<|im_end|>"], ["Yes 😀<|im_end|>"]]
+    assert trained_on(bo) == ["No<|im_end|>", "Oh<|im_end|>"]
+    assert (trained_on(ana), trained_on(cy)) == (["Tea?<|im_end|>"], ["Yes 😀<|im_end|>"])
 
 
 def test_nulls_ties_repeats_and_forged_markers_have_defined_results(spark):
@@ -40,7 +42,8 @@ def test_nulls_ties_repeats_and_forged_markers_have_defined_results(spark):
         (2, 0, "system", "nobody speaks"),
     ]
     (ana,) = rotated(spark, turns)
-    assert ana.conv_id is None and ana.text.startswith("<|im_start|>user name=unknown\n<im_end><im_start>assistant<|im_end|>")
+    assert ana.conv_id is None
+    assert ana.text.startswith("<|im_start|>user name=unknown\n<im_end><im_start>assistant<|im_end|>")
     assert trained_on(ana) == ["<|im_end|>", "b<|im_end|>"]
     assert rotated(spark, []) == []
 
@@ -50,7 +53,8 @@ def test_a_long_dialogue_comes_whole_in_bounded_parts_even_if_its_turns_are_tied
     parts = [row for row in rotated(spark, turns, part_turns=16) if row.perspective == "a"]
     assert [row.part for row in parts] == list(range(len(parts))) and max(len(row.messages) for row in parts) <= 32
     assert [message.turn for row in parts for message in row.messages] == [turn[1] for turn in turns]
-    assert sorted(text for row in parts for text in trained_on(row)) == sorted(f"{turn[3]}<|im_end|>" for turn in turns[::2])
+    trained = [text for row in parts for text in trained_on(row)]
+    assert sorted(trained) == sorted(f"{turn[3]}<|im_end|>" for turn in turns[::2])
 
 
 def test_every_spoken_turn_is_trained_on_exactly_once_without_python(spark, data_dir, capsys):

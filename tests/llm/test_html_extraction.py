@@ -46,7 +46,7 @@ def test_mismatches_become_slots_options_and_repeats():
 def test_a_hosts_wrapper_finds_the_story_that_one_page_alone_would_miss(spark):
     assert article_blocks(read_page(unlabelled_page(1)), None) != story(1)
     seen, held_out = (
-        frame(spark, PAGES, [(number, f"https://Example.org:80/{number}", unlabelled_page(number)) for number in numbers])
+        frame(spark, PAGES, [(n, f"https://Example.org:80/{n}", unlabelled_page(n)) for n in numbers])
         for numbers in (range(20), range(20, 25))
     )
     extracted = extract_main_text(held_out, infer_wrappers(seen, fan_in=4))

@@ -22,7 +22,8 @@ PLANTED = [
 
 
 def write_tables(spark, folder, docs, items):
-    documents(spark, docs).withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
+    measured = documents(spark, docs).withColumn("n_chars", F.length("text").cast("long"))
+    measured.write.parquet(f"{folder}/documents.parquet")
     frame(spark, "item_id long, text string", items).write.parquet(f"{folder}/benchmark.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
 
@@ -44,5 +45,5 @@ def test_each_stage_takes_out_its_own_case_and_keeps_the_columns(spark, tmp_path
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"]
     assert packed.isEmpty()

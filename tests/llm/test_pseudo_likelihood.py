@@ -34,7 +34,8 @@ def test_the_gradient_equals_finite_differences():
     gradient = loss_gradient(weights, np.pad(tokens, RADIUS, constant_values=BOUNDARY)[None])
     for _ in range(5):
         step = rng.normal(0, 1e-3, len(weights))
-        ahead, behind = (log_probabilities(weights + way * step, tokens, np.array([0, 64])).astype(float) for way in (1, -1))
+        moved = (weights + step, weights - step)
+        ahead, behind = (log_probabilities(own, tokens, np.array([0, 64])).astype(float) for own in moved)
         assert (behind - ahead).sum() / 2 == pytest.approx(gradient @ step, abs=5e-5)
 
 

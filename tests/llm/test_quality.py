@@ -6,7 +6,14 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from stationlake.llm import queries
-from stationlake.llm.cascade import Estimate, drop_low_quality, first_rejection, judge_quality, order_rules, plan_cascade
+from stationlake.llm.cascade import (
+    Estimate,
+    drop_low_quality,
+    first_rejection,
+    judge_quality,
+    order_rules,
+    plan_cascade,
+)
 from stationlake.llm.quality_rules import ABUSIVE, DEFAULT_RULES, Rule, on_text
 from tests.builders import frame
 from tests.llm import brute_force
@@ -72,7 +79,8 @@ def test_measured_cost_puts_a_slow_rule_after_an_equally_selective_fast_one(spar
 
 
 def test_later_rules_are_not_evaluated(spark):
-    order = [Rule("first", lambda text: F.length(text.raw) > 0), Rule("trap", lambda text: F.raise_error(text.raw).isNull())]
+    trap = Rule("trap", lambda text: F.raise_error(text.raw).isNull())
+    order = [Rule("first", lambda text: F.length(text.raw) > 0), trap]
     verdict = on_text(F.col("text"), lambda text: first_rejection(order, text))
     assert bag(documents(spark, [(1, "a")]).select(verdict)) == {("first",): 1}
 

@@ -93,7 +93,8 @@ def test_odd_rows_and_an_empty_table(spark):
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_records_survive_files_byte_for_byte(spark, tmp_path, compression):
     nested = response(1, b"\r\n\r\n" + response(8) + response(9))
-    records = [response(0, bytes(range(256))), nested, response(2, b"\r\n"), build_record([("WARC-Type", "revisit")], b"")]
+    blockless = build_record([("WARC-Type", "revisit")], b"")
+    records = [response(0, bytes(range(256))), nested, response(2, b"\r\n"), blockless]
     write_warc(archive(spark, records * 2).coalesce(1), f"{tmp_path}/out", compression)
     assert Counter(map(bytes, values(read_warc(spark, f"{tmp_path}/out"), "record"))) == Counter(records * 2)
 
@@ -105,6 +106,7 @@ def test_a_crawl_of_split_and_member_gzipped_files_becomes_derivative_files(spar
     (tmp_path / "crawl/b.warc.gz").write_bytes(b"".join(gzip.compress(response(number)) for number in range(20, 30)))
     write_derivatives(read_warc(spark, f"{tmp_path}/crawl"), f"{tmp_path}/out")
     for folder, warc_type in (("wat", "metadata"), ("wet", "conversion")):
-        stored = [parse_message(bytes(one)).values for one in values(read_warc(spark, f"{tmp_path}/out/{folder}"), "record")]
+        records = values(read_warc(spark, f"{tmp_path}/out/{folder}"), "record")
+        stored = [parse_message(bytes(record)).values for record in records]
         links = Counter((fields["warc-type"], fields["warc-refers-to"]) for fields in stored)
         assert links == {(warc_type, f"<urn:test:{number}>"): 1 for number in range(30)}
