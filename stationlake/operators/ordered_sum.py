@@ -4,13 +4,12 @@ A floating-point sum depends on its order, and Spark's ``sum`` has none. That de
 whenever a result lies next to a rounding tie, so a published figure could change from run to run.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.numbers import array_sum
-from stationlake.operators.combine import largest_group
-from stationlake.operators.segments import with_preceding_total
-from stationlake.sources.storage import materialize
+from stationlake.operators.segments import with_segments
+from stationlake.sources.storage import Scratch, materialize
 
 BLOCK_SIZE = 100_000
 
@@ -21,32 +20,33 @@ def ordered_sums(terms: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     No group may be null, but it may be a struct of nulls. No task holds more than ``block_size`` terms of
     a group at once.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("position", "term")))["term"]
-    if largest_group(terms, "group") <= block_size:
-        return terms.groupBy("group").agg(array_sum(in_order).alias("total"))
+    number = F.row_number().over(Window.partitionBy("group", "segment").orderBy("position")) - 1
+    block = F.struct("segment", F.floor(number / block_size).alias("number"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "term")))["term"].alias("terms")
+    placed = with_segments(terms, ["group", "position"]).withColumn("block", block)
+    blocks = placed.groupBy("group", "block").agg(in_order)
+    with Scratch(terms.sparkSession) as scratch:
+        return materialize(_chain_blocks(scratch.materialize(blocks, "sum-blocks"), scratch), "sums")
 
-    numbered = with_preceding_total(terms, "terms_before", F.lit(1), order=["position"], within=["group"])
-    block = F.expr(f"terms_before div {block_size}").alias("block")
-    return _chain_blocks(materialize(numbered.groupBy("group", block).agg(in_order.alias("terms")), "sum-blocks"))
 
-
-def _chain_blocks(blocks: DataFrame) -> DataFrame:
+def _chain_blocks(blocks: DataFrame, scratch: Scratch) -> DataFrame:
     """Add up all blocks in parallel from guessed starting totals, until each starts where the last ended.
 
     A pass settles at least one more block for good. In practice a few passes settle all, because what a
     block adds barely depends on where it starts.
     """
-    guesses = blocks.select("group", "block", F.lit(0.0).alias("start"))
+    guessed, spent = blocks.withColumn("start", F.lit(0.0)), None
     while True:
         step = F.struct("block", "start", array_sum(F.col("terms"), F.col("start")).alias("end"))
-        steps = blocks.join(guesses, ["group", "block"]).groupBy("group").agg(
-            F.sort_array(F.collect_list(step)).alias("steps")
-        )
-        chains = materialize(steps.withColumn("totals", _running_totals(F.col("steps"))), "sum-chains")
+        steps = guessed.groupBy("group").agg(F.sort_array(F.collect_list(step)).alias("steps"))
+        chains = scratch.materialize(steps.withColumn("totals", _running_totals(F.col("steps"))), "sum-chains")
+        if spent:
+            scratch.release(spent)
         new_starts = F.slice("totals", 1, F.array_size("steps"))
         if chains.where(new_starts != F.col("steps.start")).isEmpty():
             return chains.select("group", F.element_at("totals", -1).alias("total"))
-        guesses = chains.select("group", F.posexplode(new_starts).alias("block", "start"))
+        guesses = chains.select("group", F.inline(F.arrays_zip("steps.block", new_starts)).alias("block", "start"))
+        guessed, spent = blocks.join(guesses, ["group", "block"]), chains
 
 
 def _running_totals(steps: Column) -> Column:

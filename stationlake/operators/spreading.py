@@ -1,67 +1,40 @@
 """Spreading values through many graphs at once, one step per pass."""
 
-import numpy as np
-import pandas as pd
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.operators.combine import largest_group, union_all
-from stationlake.sources.storage import materialize
-
-TASK_LINKS = 1_000_000
+from stationlake.sources.storage import Scratch, scratch_folder
 
 
-def spread_means(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+def spread_means(links: DataFrame) -> DataFrame:
     """Give each empty node the mean of those of its sources that have a value, pass after pass.
 
     ``links`` has (graph, node, source, value) for every source of every empty node, where ``value`` is the
     source's whole-number value or null. Means round half away from zero, and values never change once
     set. Returns (graph, node, value, step, sources) for the nodes that were reached.
 
-    Passes are joins while some graph has more than ``task_links`` open links. After that, each graph's
-    remaining passes run inside one task, which saves a Spark job for each of them.
+    A node that is still empty can only gain from the nodes of the last pass. So the links are stored once,
+    and each pass joins only those nodes to them and appends only the nodes that it fills.
     """
-    open_links = materialize(links, "open-links")
-    filled: list[DataFrame] = []
-    while largest_group(open_links, "graph") > task_links:
-        filled.append(materialize(_one_pass(open_links, step=len(filled) + 1), "filled"))
-        if filled[-1].isEmpty():
-            return union_all(filled)
-        new_values = filled[-1].select("graph", F.col("node").alias("source"), "value")
-        still_open = open_links.drop("value").join(filled[-1], ["graph", "node"], "left_anti")
-        open_links = materialize(still_open.join(new_values, ["graph", "source"], "left"), "open-links")
-
-    first_step = len(filled) + 1
-    rest = open_links.groupBy("graph").applyInPandas(
-        lambda graph: _all_passes(graph, first_step), _one_pass(open_links, first_step).schema
-    )
-    return union_all([*filled, rest])
-
-
-def _one_pass(open_links: DataFrame, step: int) -> DataFrame:
+    spark = links.sparkSession
+    folder = scratch_folder(spark, "filled")
+    with Scratch(spark) as scratch:
+        stored = scratch.materialize(links, "links")
+        offers, waiting = stored.where(F.isnotnull("value")), stored.where(F.isnull("value")).drop("value")
+        for step in count(1):
+            means = _means(offers, step)
+            means.write.mode("append").parquet(folder)
+            filled = spark.read.schema(means.schema).parquet(folder)
+            newest = filled.where(F.col("step") == step).select("graph", F.col("node").alias("source"), "value")
+            if not newest.count():
+                return filled
+            offers = waiting.join(newest, ["graph", "source"]).join(filled, ["graph", "node"], "left_anti")
+
+
+def _means(offers: DataFrame, step: int) -> DataFrame:
     mean = F.round(F.sum("value").cast("decimal(20,0)") / F.count("*")).cast("bigint")
-    return (
-        open_links.where(F.isnotnull("value"))
-        .groupBy("graph", "node")
-        .agg(mean.alias("value"), F.lit(step).alias("step"), F.count("*").alias("sources"))
+    return offers.groupBy("graph", "node").agg(
+        mean.alias("value"), F.lit(step).alias("step"), F.count("*").alias("sources")
     )
-
-
-def _all_passes(links: pd.DataFrame, step: int) -> pd.DataFrame:
-    ids, ends = np.unique(links[["node", "source"]].to_numpy().ravel(), return_inverse=True)
-    node, source = ends.reshape(-1, 2).T
-    offered = links["value"].to_numpy(dtype=float, na_value=np.nan)
-    values = np.full(len(ids), np.nan)
-    steps, sources = np.zeros((2, len(ids)), dtype=np.int64)
-
-    while (known := ~np.isnan(offered)).any():
-        reached, slot, count = np.unique(node[known], return_inverse=True, return_counts=True)
-        total = np.bincount(slot, weights=offered[known])
-        values[reached] = np.sign(total) * ((2 * np.abs(total) + count) // (2 * count))
-        steps[reached], sources[reached] = step, count
-        still_open = sources[node] == 0
-        node, source = node[still_open], source[still_open]
-        offered, step = values[source], step + 1
-
-    columns = {"graph": links["graph"].iloc[0], "node": ids, "value": values, "step": steps, "sources": sources}
-    return pd.DataFrame(columns)[sources > 0].astype({"value": np.int64})

@@ -1,4 +1,4 @@
-"""The general operators against brute-force versions, on skewed inputs and on both sides of their size checks."""
+"""The general operators against brute-force versions, on skewed inputs that are spread over many tasks."""
 
 import math
 import random
@@ -105,8 +105,7 @@ def test_components_are_found_in_chains_stars_and_separate_graphs(spark):
     assert found == [("one", chain), ("one", star), ("one", sorted(ring)), ("two", [0, 1]), ("two", [2, 1000])]
 
 
-@pytest.mark.parametrize("task_links", [0, 100, 10_000])
-def test_means_spread_one_step_per_pass(spark, task_links):
+def test_means_spread_one_step_per_pass(spark):
     rng = random.Random(6)
     known = {node: rng.randrange(-9, 9) for node in range(15)}
     sources = {node: rng.sample(range(80), 2) for node in range(15, 80)} | {100: [101], 101: [100]}
@@ -120,7 +119,7 @@ def test_means_spread_one_step_per_pass(spark, task_links):
             known[node] = int(mean + Fraction(1 if mean > 0 else -1, 2))
             expected.append(("day", node, known[node], step, len(offered)))
 
-    filled = spread_means(frame(spark, "graph string, node bigint, source bigint, value bigint", links), task_links)
+    filled = spread_means(frame(spark, "graph string, node bigint, source bigint, value bigint", links))
     assert sorted(values(filled)) == sorted(expected)
     assert max(row[3] for row in expected) > 2
 
