@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from stationlake.functions.numbers import mean_of
 from stationlake.functions.weather import plausible_temperature
 from stationlake.gold.views import PROVINCE_SUMMARY
+from stationlake.operators.combine import shared
+from stationlake.schemas import DAY_KEY, PLACE_KEY
 
 
 def provinces_on(hours: DataFrame, day: date | None) -> DataFrame:
@@ -33,7 +35,8 @@ def provincial_leaders(days: DataFrame, top: int = 3) -> DataFrame:
     Implausible maxima are ignored. Ranks and means come from a count of days per maximum, so no task
     holds a province's days.
     """
-    plausible = days.where(plausible_temperature("temperature_max_c"))
+    columns = [*PLACE_KEY, "temperature_max_c"]
+    plausible = shared(days.where(plausible_temperature("temperature_max_c")), DAY_KEY, columns)
     level = ["province", "weather_date", "temperature_max_c"]
     province_day = Window.partitionBy("province", "weather_date")
     at_least_as_hot = F.sum("count").over(province_day.orderBy(F.desc("temperature_max_c")))

@@ -3,8 +3,8 @@
 Each is one Spark SQL statement over ``{hours}`` and ``{days}``, the silver rows with one row per key.
 The same text defines the view in the catalog and runs on any DataFrames of that shape.
 
-Ranks are joined on, and rows are ordered by the ranked measure itself. Spark therefore drops all the
-ranking work from a query that does not ask for a rank.
+Ranks come from a count of rows per value, which is joined back on. The count and the rows read one shuffle, so each
+table is scanned once, and Spark drops the ranking from a query that does not ask for a rank.
 """
 
 from dataclasses import dataclass
@@ -12,32 +12,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from stationlake.functions.numbers import exact_mean_sql, exact_sum_sql
+from stationlake.operators.combine import shared_sql
 from stationlake.operators.ranking import score_ranks_sql
-from stationlake.sources.storage import materialize
+from stationlake.schemas import DAY_KEY, PLACE_COLUMNS
 
 
 @dataclass(frozen=True)
 class GoldView:
-    """A named statement. Spark drops its ``ORDER BY`` wherever the consumer has no use for the order.
-
-    ``base`` is an optional statement that ``sql`` reads as ``{base}``, more than once.
-    """
+    """A named statement. Spark drops its ``ORDER BY`` wherever the consumer has no use for the order."""
 
     name: str
     sql: str
-    base: str | None = None
 
     def definition(self, hours: str, days: str) -> str:
-        """The whole statement over the two silver tables with these names."""
-        base = f"({self.base.format(hours=hours, days=days)})" if self.base else None
-        return self.sql.format(hours=hours, days=days, base=base)
+        """The statement over the two silver tables with these names."""
+        return self.sql.format(hours=hours, days=days)
 
     def over(self, **silver: DataFrame) -> DataFrame:
-        """The view's rows, given ``hours``, ``days`` or both. These may be costly, so a base is computed once."""
-        spark = next(iter(silver.values())).sparkSession
-        if self.base:
-            return spark.sql(self.sql, base=materialize(spark.sql(self.base, **silver), self.name))
-        return spark.sql(self.sql, **silver)
+        """The view's rows, given ``hours``, ``days`` or both."""
+        return next(iter(silver.values())).sparkSession.sql(self.sql, **silver)
 
 
 _HOURLY_AGGREGATES = {
@@ -56,6 +49,8 @@ _HOURLY_AGGREGATES = {
 # A missing maximum ranks first, where it gets noticed. No stored temperature reaches 1000.
 _HEAT = "coalesce(temperature_max_c, 1000.00)"
 
+_DAY_COLUMNS = (*PLACE_COLUMNS, "temperature_max_c", "temperature_min_c", "weathercode", "weather_description")
+
 
 def _aggregates(*names: str) -> str:
     return ", ".join(f"{_HOURLY_AGGREGATES[name]} AS {name}" for name in names)
@@ -89,7 +84,7 @@ PROVINCE_SUMMARY = GoldView(
 HOTTEST_MUNICIPALITIES = GoldView(
     "hottest_municipalities",
     f"""
-    WITH scored AS (SELECT *, {_HEAT} AS heat FROM {{days}}),
+    WITH scored AS ({shared_sql("{days}", DAY_KEY, [*_DAY_COLUMNS, "temperature_range_c", f"{_HEAT} AS heat"])}),
          ranks AS ({score_ranks_sql("scored", ["weather_date"], "heat")})
     SELECT weather_date, municipality_id, municipality, province, municipality_type,
            temperature_max_c, temperature_min_c, temperature_range_c, weathercode, weather_description,
@@ -102,7 +97,8 @@ HOTTEST_MUNICIPALITIES = GoldView(
 RAINIEST_MUNICIPALITIES = GoldView(
     "rainiest_municipalities",
     f"""
-    WITH wet AS (SELECT * FROM {{days}} WHERE precipitation_sum_mm > 0),
+    WITH rainy AS (SELECT * FROM {{days}} WHERE precipitation_sum_mm > 0),
+         wet AS ({shared_sql("rainy", DAY_KEY, [*_DAY_COLUMNS, "precipitation_sum_mm", "windspeed_max_kmh"])}),
          ranks AS ({score_ranks_sql("wet", ["weather_date"], "precipitation_sum_mm")})
     SELECT weather_date, municipality_id, municipality, province, municipality_type,
            precipitation_sum_mm, temperature_max_c, temperature_min_c, windspeed_max_kmh,
@@ -133,24 +129,26 @@ WEEKLY_TRENDS = GoldView(
 # Hours are reduced to days before the join, and both ranks come from one count of rows per maximum. Ranks
 # are keyed by the date of either table, which is the same, so that a filter on it prunes both tables there too.
 _BOTH_DATES = ["weather_date", "daily_date"]
+_HOURLY_MEANS = ("avg_temp_c", "avg_humidity_pct", "avg_windspeed_kmh", "avg_cloudcover_pct")
+_FROM_HOURS = (*_HOURLY_MEANS, "rainy_hours", "max_uv_index")
+_FROM_DAYS = ("temperature_range_c", "precipitation_sum_mm", "sunrise_at", "sunset_at", "daylight_duration_h")
+_COMPARED = (*_DAY_COLUMNS, *_FROM_HOURS, *_FROM_DAYS, f"{_HEAT} AS heat")
 CITY_COMPARISON = GoldView(
     "city_comparison",
-    base=f"""
+    f"""
     WITH from_hours AS (
              SELECT municipality_id, municipality, province, municipality_type, weather_date,
-                    {_aggregates("avg_temp_c", "avg_humidity_pct", "avg_windspeed_kmh", "avg_cloudcover_pct")},
-                    {_aggregates("rainy_hours", "max_uv_index")}
+                    {_aggregates(*_FROM_HOURS)}
              FROM {{hours}}
              GROUP BY municipality_id, municipality, province, municipality_type, weather_date),
          from_days AS (
              SELECT municipality_id, weather_date, temperature_max_c, temperature_min_c, temperature_range_c,
                     precipitation_sum_mm, sunrise_at, sunset_at, daylight_duration_h, weathercode, weather_description
-             FROM {{days}})
-    SELECT /*+ MERGE(from_days) */ *, from_days.weather_date AS daily_date
-    FROM from_hours JOIN from_days USING (municipality_id, weather_date)
-    """,
-    sql=f"""
-    WITH compared AS (SELECT *, {_HEAT} AS heat FROM {{base}}),
+             FROM {{days}}),
+         joined AS (
+             SELECT /*+ MERGE(from_days) */ *, from_days.weather_date AS daily_date
+             FROM from_hours JOIN from_days USING (municipality_id, weather_date)),
+         compared AS ({shared_sql("joined", ["municipality_id", *_BOTH_DATES], _COMPARED)}),
          tallies AS (
              SELECT weather_date, daily_date, province, heat, count(*) AS places
              FROM compared GROUP BY weather_date, daily_date, province, heat),

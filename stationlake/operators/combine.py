@@ -4,9 +4,11 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -15,6 +17,31 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
+def local_rows(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A few tuples as a DataFrame that is part of the plan, so that reading it starts no Python worker."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
+def shared_sql(rows: str, keys: Sequence[str], values: Sequence[str]) -> str:
+    """SQL for rows that a plan reads several times but computes once, in a shuffle by ``keys``, which are never null.
+
+    Spark reuses a shuffle only for readers that push the same columns and filters into it. Packing the ``values``
+    stops both; a filter on a key still reaches the scan.
+    """
+    names, present = ", ".join(keys), " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    return f"""
+        SELECT {names}, inline(packed)
+        FROM (SELECT /*+ REPARTITION({names}) */ {names}, array(struct({", ".join(values)})) AS packed
+              FROM {rows} WHERE {present})
+    """
+
+
+def shared(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The rows of ``shared_sql``."""
+    return rows.sparkSession.sql(shared_sql("{rows}", keys, values), rows=rows)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name."""
     return reduce(DataFrame.unionByName, parts)
@@ -27,11 +54,6 @@ def count_each(relations: Mapping[str, DataFrame], label: str) -> DataFrame:
     )
 
 
-def largest_group(rows: DataFrame, key: str) -> int:
-    """The most rows that one value of ``key`` has: the check to make before giving a group to one task."""
-    return rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-
-
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark one side of a join in which both sides grow with the readings.
 

@@ -29,17 +29,13 @@ def outlying_maxima(
     A place's maxima travel to its neighbours a month to a row, so the join does not multiply the days.
     """
     month = ["municipality_id", "month"]
-    months = (
+    months = materialize(
         days.where(F.isnotnull("temperature_max_c"))
         .groupBy("municipality_id", F.trunc("weather_date", "month").alias("month"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("weather_date", "temperature_max_c"))).alias("maxima"))
-    )
-    around = (
-        months.withColumnRenamed("municipality_id", "neighbour_id")
-        .join(never_broadcast(neighbours), "neighbour_id")
-        .groupBy(*month)
-        .agg(F.collect_list("maxima").alias("their_months"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("weather_date", "temperature_max_c"))).alias("maxima")),
+        "months",
     )
+    around = neighbours_months(months, neighbours).groupBy(*month).agg(F.collect_list("maxima").alias("their_months"))
     that_day = F.transform("their_months", lambda maxima: F.try_element_at(maxima, F.col("weather_date")))
     median = F.expr("(get(theirs, int((size(theirs) - 1) / 2)) + get(theirs, int(size(theirs) / 2))) / 2")
     return (
@@ -57,6 +53,16 @@ def outlying_maxima(
     )
 
 
+def neighbours_months(months: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """For each row (municipality_id, month, ...) and each neighbour, the neighbour's row of that month, if any.
+
+    Places on one spot all have the same neighbours. The rows that are wanted are therefore listed first, so that
+    the look-up multiplies nothing, and a hot neighbour shows in the size of its input and is split.
+    """
+    wanted = months.select("municipality_id", "month").join(never_broadcast(neighbours), "municipality_id")
+    return look_up(wanted, months.withColumnRenamed("municipality_id", "neighbour_id"), ["neighbour_id", "month"])
+
+
 def estimate_missing_maxima(days: DataFrame, dimension: DataFrame, neighbours: DataFrame) -> DataFrame:
     """For every known place and reported date without a plausible maximum, an estimate from its neighbours.
 
