@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_dates(dates: DataFrame) -> set[str]:
-    """The values of a single date column as ISO text. The calendar bounds their number, not the data."""
-    return {row[0] for row in dates.toDF("day").dropna().distinct().selectExpr("string(day)").collect()}
+def distinct_dates(dates: DataFrame, offsets: Collection[int] = (0,)) -> set[str]:
+    """The values of a single date column as ISO text, each moved by each of the ``offsets`` in days.
 
+    The calendar bounds their number, not the data.
+    """
+    moved = ", ".join(f"string(date_add(day, {offset}))" for offset in offsets)
+    return {row[0] for row in dates.toDF("day").dropna().distinct().selectExpr(f"explode(array({moved}))").collect()}
 
-def on_dates(column: str, dates: Collection[str], offsets: Collection[int] = (0,)) -> Column:
-    """Whether a date column has one of these ISO dates, each moved by any of the ``offsets`` in days."""
-    constants = ", ".join(f"date_add(DATE'{day}', {offset})" for day in sorted(dates) for offset in offsets)
+
+def on_dates(column: str, dates: Collection[str]) -> Column:
+    """Whether a date column has one of these ISO dates."""
+    constants = ", ".join(f"DATE'{day}'" for day in sorted(dates))
     return F.expr(f"{column} IN ({constants})") if dates else F.lit(False)

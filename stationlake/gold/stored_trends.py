@@ -27,7 +27,8 @@ _COLUMNS = (
 
 def trends_table(spark: SparkSession, location: str) -> RevisedTable:
     """The stored trends at ``location``."""
-    return RevisedTable(spark, location, StructType.fromDDL(_COLUMNS), key=("weather_date", "municipality_id"))
+    key = ("weather_date", "municipality_id")
+    return RevisedTable(spark, location, StructType.fromDDL(_COLUMNS), key, dated_by="weather_date")
 
 
 def refresh_trends(table: RevisedTable, days: DataFrame, arrived: DataFrame | None = None) -> int:
@@ -45,6 +46,7 @@ def refresh_trends(table: RevisedTable, days: DataFrame, arrived: DataFrame | No
     trends = WEEKLY_TRENDS.over(days=histories).join(affected, "municipality_id")
     recomputed = trends.where(F.col("weather_date") >= F.col("affected_from")).to(table.schema)
 
-    stored = table.read().where(F.col("weather_date") >= F.lit(arrived.agg(F.min("weather_date")).first()[0]))
+    earliest = arrived.agg(F.min("weather_date").cast("string")).first()[0]
+    stored = table.read(dates=[day for day in table.dates() if earliest and day >= earliest])
     values = [name for name in table.schema.names if name not in DAY_KEY]
     return table.upsert(label_changes(recomputed, stored, DAY_KEY, values).where(F.col("outcome") != "unchanged"))

@@ -1,8 +1,9 @@
 """Upserts on plain Parquet."""
 
+import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,51 +13,56 @@ from stationlake.operators.combine import no_rows
 from stationlake.operators.dedupe import first_per_key
 from stationlake.sources import storage
 
-_CHANGES, _FULL = "changes", "full"
+_DATE_FOLDER, _UNDATED = "folder_date", "undated"
+_MARKERS_PER_FOLDER = 1000
 
 
 @dataclass(frozen=True)
 class RevisedTable:
-    """A table with one row per key, stored as numbered folders of upserted rows.
+    """A table with one row per key, stored as a folder per date and a folder per recent upsert.
 
-    An upsert writes a new folder and then an empty marker that publishes it. Nothing is rewritten or
-    deleted, so an upsert that stops loses no rows, and its cost follows the size of the change. Readers
-    take each key's first row by ``precedence``, and of equals the latest. After ``compact_after`` folders
-    the current rows are written out in full, and readers start from there.
+    An upsert writes a new folder and then a marker that publishes it, so one that stops loses no rows, and its
+    cost follows the size of the change. Readers take each key's first row by ``precedence``, and of equals the
+    latest. After ``compact_after`` upserts, the dates that they touched are written anew; no other date is read.
 
-    Files are sorted by ``key``, so a filter on its first column skips most of them. ``inserts_only``
-    promises that no key is written twice, which spares readers the merge.
+    ``dated_by`` is a date or time in the key; without one, all rows count as one date. ``inserts_only`` promises
+    that no key is written twice, which spares readers the merge.
     """
 
     spark: SparkSession
     location: str
     schema: StructType
     key: Sequence[str]
+    dated_by: str | None = None
     precedence: Sequence[str | Column] = ()
     inserts_only: bool = False
     compact_after: int = 64
+    _written: set[str] = field(default_factory=set, init=False, repr=False)
 
     def latest_revision(self) -> int:
         """The number of the last published revision, or -1."""
-        return max(map(_revision_of, self._published()), default=-1)
-
-    def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those after an earlier revision.
-
-        ``matching`` has some of the key columns, and narrows the rows to their values before the merge.
+        for group in reversed(storage.list_names(self.spark, f"{self.location}/published")):
+            if names := storage.list_names(self.spark, f"{self.location}/published/{group}"):
+                return int(names[-1])
+        return -1
+
+    def read(
+        self, as_of: int | None = None, dates: Collection[str] | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows, or those after an earlier published revision.
+
+        With ISO ``dates``, only their folders are listed and read. ``matching`` has some of the key columns,
+        and narrows the rows to their values before the merge.
         """
-        folders = self._live_folders(as_of)
-        rows = self._scan(folders)
-        if folders and matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        if len(folders) > 1 and not self.inserts_only:
-            rows = first_per_key(rows, self.key, [*self.precedence, F.desc("_revision")])
-        return rows.select(*self.schema.names)
+        return self._merged(self._state(self.latest_revision() if as_of is None else as_of), dates, matching)
+
+    def dates(self) -> set[str]:
+        """The ISO dates that the table has rows for."""
+        return set().union(*self._live_folders(self._state(self.latest_revision())).values()) - {_UNDATED}
 
     def changes(self, revision: int) -> DataFrame:
         """The rows that one upsert wrote."""
-        folders = [name for name in self._published() if name.startswith(_prefix(revision, _CHANGES))]
-        return self._scan(folders).drop("_revision")
+        return self._scan([self._state(revision)["upserted"]]).drop("_revision")
 
     def upsert(self, rows: DataFrame, revision: int | None = None) -> int:
         """Write the rows as a new revision and return its number. Without a precedence, give each key once.
@@ -66,40 +72,91 @@ class RevisedTable:
         """
         latest = self.latest_revision()
         revision = latest + 1 if revision is None else revision
-        if revision > latest:
-            best = first_per_key(rows, self.key, self.precedence) if self.precedence else rows
-            self._publish(best, revision, _CHANGES)
-            if len(self._live_folders()) > self.compact_after:
-                self._publish(self.read(), revision, _FULL)
+        if revision <= latest:
+            return revision
+        folder = f"{revision:012d}-changes-{uuid.uuid4().hex}"
+        best = first_per_key(rows, self.key, self.precedence) if self.precedence else rows
+        self._stamped(best, revision).sortWithinPartitions(*self.key).write.parquet(self._path(folder))
+        self._written.add(folder)
+
+        state = self._state(latest) | {"upserted": folder}
+        state["recent"][folder] = [day for (day,) in self._scan([folder]).select(self._date()).distinct().collect()]
+        if len(state["recent"]) > self.compact_after:
+            state |= {"recent": {}, "compacted_at": revision, "by_date": self._compact(state, revision)}
+        storage.create_marker(self.spark, self._marker(revision), json.dumps(state))
         return revision
 
-    def _published(self) -> list[str]:
-        return storage.list_names(self.spark, f"{self.location}/published")
+    def superseded_folders(self) -> list[str]:
+        """The folders that only readers of earlier revisions need, and those of upserts that stopped."""
+        stored = []
+        for name in storage.list_names(self.spark, self._path("")):
+            inner = storage.list_names(self.spark, self._path(name)) if "-dates-" in name else None
+            stored += [name] if inner is None else (f"{name}/{day}" for day in inner)
+        return [self._path(folder) for folder in sorted(set(stored) - self._needed_folders())]
+
+    def clean_up(self) -> None:
+        """Remove the superseded folders that this object wrote itself. Earlier revisions become unreadable."""
+        for folder in self._written - self._needed_folders():
+            storage.remove_own_folder(self.spark, self._path(folder))
+            self._written.remove(folder)
+
+    def _compact(self, state: dict, revision: int) -> dict[str, str]:
+        """Write the recently changed dates anew, and return the folder of every date."""
+        changed, name = set().union(*state["recent"].values()), f"{revision:012d}-dates-{uuid.uuid4().hex}"
+        rows = self._stamped(self._merged(state, changed), revision).withColumn(_DATE_FOLDER, self._date())
+        in_order = rows.repartitionByRange(_DATE_FOLDER, *self.key).sortWithinPartitions(_DATE_FOLDER, *self.key)
+        in_order.write.partitionBy(_DATE_FOLDER).parquet(self._path(name))
+        folders = {day: f"{name}/{_DATE_FOLDER}={day}" for day in changed}
+        self._written.update(folders.values())
+        return self._folder_by_date(state) | folders
+
+    def _merged(self, state: dict, dates: Collection[str] | None, matching: DataFrame | None = None) -> DataFrame:
+        live = self._live_folders(state)
+        folders = [name for name, held in live.items() if dates is None or not set(held).isdisjoint(dates)]
+        rows = self._scan(folders)
+        if folders and dates is not None:
+            rows = rows.where(self._date().isin(*dates))
+        if folders and matching is not None:
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+        if len(folders) > 1 and not self.inserts_only and not state["recent"].keys().isdisjoint(folders):
+            rows = first_per_key(rows, self.key, [*self.precedence, F.desc("_revision")])
+        return rows.select(*self.schema.names)
 
-    def _live_folders(self, as_of: int | None = None) -> list[str]:
-        names = [name for name in self._published() if as_of is None or _revision_of(name) <= as_of]
-        last_full = max((index for index, name in enumerate(names) if _FULL in name), default=0)
-        return names[last_full:]
+    def _state(self, revision: int) -> dict:
+        """The folder ``upserted`` last, the ``recent`` ones with their dates, and the revision ``compacted_at``."""
+        if revision < 0:
+            return {"upserted": None, "recent": {}, "compacted_at": None}
+        state = json.loads(storage.read_text(self.spark, self._marker(revision)))
+        return {name: value for name, value in state.items() if name != "by_date"}
+
+    def _folder_by_date(self, state: dict) -> dict[str, str]:
+        if state["compacted_at"] is None:
+            return {}
+        return json.loads(storage.read_text(self.spark, self._marker(state["compacted_at"])))["by_date"]
+
+    def _live_folders(self, state: dict) -> dict[str, list[str]]:
+        return {folder: [day] for day, folder in self._folder_by_date(state).items()} | state["recent"]
+
+    def _needed_folders(self) -> set[str]:
+        """A stream that replays its last batch reads the last upsert again, even if it has been compacted."""
+        state = self._state(self.latest_revision())
+        return {*self._live_folders(state), state["upserted"]}
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema.toNullable(), StructField("_revision", LongType())])
         if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.location}/rows/{name}" for name in folders))
-
-    def _publish(self, rows: DataFrame, revision: int, kind: str) -> None:
-        name = _prefix(revision, kind) + uuid.uuid4().hex
-        stamped = rows.to(self.schema.toNullable()).withColumn("_revision", F.lit(revision).cast("long"))
-        # A full copy spans all of history, so only a global sort lets readers skip its files.
-        in_order = stamped.orderBy(*self.key) if kind == _FULL else stamped.sortWithinPartitions(*self.key)
-        in_order.write.parquet(f"{self.location}/rows/{name}")
-        storage.create_marker(self.spark, f"{self.location}/published/{name}")
+        return self.spark.read.schema(schema).parquet(*map(self._path, folders))
 
+    def _stamped(self, rows: DataFrame, revision: int) -> DataFrame:
+        return rows.to(self.schema.toNullable()).withColumn("_revision", F.lit(revision).cast("long"))
 
-def _prefix(revision: int, kind: str) -> str:
-    """Names sort by revision, and a revision's changes sort before the full copy that includes them."""
-    return f"{revision:012d}-{kind}-"
+    def _date(self) -> Column:
+        day = F.col(self.dated_by).cast("date").cast("string") if self.dated_by else F.lit(None)
+        return F.coalesce(day, F.lit(_UNDATED))
 
+    def _path(self, folder: str) -> str:
+        return f"{self.location}/rows/{folder}"
 
-def _revision_of(name: str) -> int:
-    return int(name.partition("-")[0])
+    def _marker(self, revision: int) -> str:
+        return f"{self.location}/published/{revision // _MARKERS_PER_FOLDER:09d}/{revision:012d}"

@@ -1,9 +1,12 @@
 """File-system access and working storage, on whatever file system the cluster shares."""
 
+import secrets
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from datetime import datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,11 +37,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without the hidden ones that Spark skips; none if it is missing."""
+    return sorted(name for name, _ in _visible(spark, folder))
+
+
+def _visible(spark: SparkSession, folder: str) -> list[tuple]:
     file_system, hadoop_path = _resolve(spark, folder)
-    if not file_system.exists(hadoop_path):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(hadoop_path))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    statuses = file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else []
+    named = ((status.getPath().getName(), status) for status in statuses)
+    return [(name, status) for name, status in named if not name.startswith(("_", "."))]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -47,10 +53,55 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fails if it exists."""
+def modified_at(spark: SparkSession, path: str, time_zone: str) -> datetime:
+    """The wall time in a zone at which a file was last modified."""
+    file_system, hadoop_path = _resolve(spark, path)
+    seconds = file_system.getFileStatus(hadoop_path).getModificationTime() / 1000
+    return datetime.fromtimestamp(seconds, ZoneInfo(time_zone)).replace(tzinfo=None)
+
+
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each file in a folder, without the hidden ones that Spark skips; none if it is missing."""
+    return {name: status.getLen() for name, status in _visible(spark, folder)}
+
+
+def create_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file, which appears whole or not at all; fails if it exists."""
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    file_system, hadoop_path = _resolve(spark, path)
+    if file_system.exists(hadoop_path) or not file_system.rename(_resolve(spark, draft)[1], hadoop_path):
+        raise FileExistsError(path)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file in place. One that is interrupted may be left incomplete."""
     file_system, hadoop_path = _resolve(spark, path)
-    file_system.create(hadoop_path, False).close()
+    with closing(file_system.create(hadoop_path, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller made itself in this run, under a new name of its own choosing."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    file_system.cancelDeleteOnExit(hadoop_path)
+    file_system.delete(hadoop_path, True)
+
+
+def own_attempt() -> dict[str, str]:
+    """The write option that makes a commit publish this write's files only.
+
+    A commit publishes all task output under its attempt number. With the usual 0, that would include whatever
+    a killed job left there, and repeat its rows.
+    """
+    return {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**30))}
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -110,9 +161,7 @@ class Scratch:
 
     def release(self, table: DataFrame) -> None:
         """Remove one of these tables early, once nothing that is still to run reads it."""
-        file_system, hadoop_path = _resolve(self._spark, self._folders.pop(table))
-        file_system.cancelDeleteOnExit(hadoop_path)
-        file_system.delete(hadoop_path, True)
+        remove_own_folder(self._spark, self._folders.pop(table))
 
 
 @contextmanager

@@ -22,11 +22,12 @@ class Board(ABC):
     """
 
     key: tuple[str, ...]
+    dated_by: str | None = None
 
     def __init__(self, spark: SparkSession, location: str):
         self._checkpoint = f"{location}/checkpoint"
         schema = self.aggregate(empty_table(spark, "hourly_readings")).schema
-        self._table = RevisedTable(spark, f"{location}/board", schema, self.key)
+        self._table = RevisedTable(spark, f"{location}/board", schema, self.key, self.dated_by)
 
     @staticmethod
     @abstractmethod
@@ -79,6 +80,7 @@ class QualityMonitor(Board):
     """Counts of missing, impossible and delayed readings per feed and hour of fetching."""
 
     key = ("feed", "window_start")
+    dated_by = "window_start"
 
     @staticmethod
     def aggregate(readings: DataFrame) -> DataFrame:

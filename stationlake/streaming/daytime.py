@@ -1,10 +1,12 @@
 """Flagging arriving hours as day or night by the sun times of their own fetch."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationlake.functions.dates import distinct_dates, on_dates
+from stationlake.functions.dates import distinct_dates
 from stationlake.functions.weather import is_daytime
 from stationlake.operators.combine import never_broadcast
 from stationlake.sources.revised_table import RevisedTable
@@ -30,8 +32,9 @@ class DaytimeJoin:
         no_days = empty_table(spark, "daily_readings").select(_DAY_COLUMNS)
         hour_schema = _flagged(no_hours, no_days).schema
         self._checkpoint = f"{location}/checkpoint"
-        self._days = RevisedTable(spark, f"{location}/days", no_days.schema, _FETCHED_DAY, inserts_only=True)
-        self._hours = RevisedTable(spark, f"{location}/hours", hour_schema, ["met", *_FETCHED_HOUR], inserts_only=True)
+        table = partial(RevisedTable, spark, dated_by="weather_date", inserts_only=True)
+        self._days = table(f"{location}/days", no_days.schema, _FETCHED_DAY)
+        self._hours = table(f"{location}/hours", hour_schema, ["met", *_FETCHED_HOUR])
 
     def start(self, hourly: DataFrame, daily: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume following a stream of hourly and a stream of daily readings."""
@@ -44,16 +47,16 @@ class DaytimeJoin:
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
         days = batch.where(F.isnull("recorded_at")).select(_DAY_COLUMNS)
-        on_day_dates = on_dates("weather_date", distinct_dates(days.select("weather_date")))
-        known_days = self._days.read(matching=days.select("fetch_id")).where(on_day_dates)
+        day_dates = distinct_dates(days.select("weather_date"))
+        known_days = self._days.read(dates=day_dates, matching=days.select("fetch_id"))
         new_days = self._days.changes(self._days.upsert(_unseen(days, known_days, _FETCHED_DAY), batch_id))
-        waiting = self._hours.read().where(~F.col("met") & on_day_dates).select(_HOUR_COLUMNS)
+        waiting = self._hours.read(dates=day_dates).where(~F.col("met")).select(_HOUR_COLUMNS)
         released = _flagged(waiting, new_days).where("met")
 
         hours = batch.where(F.isnotnull("recorded_at")).select(_HOUR_COLUMNS)
-        on_hour_dates = on_dates("weather_date", distinct_dates(hours.select("weather_date")))
-        known_hours = self._hours.read(matching=hours.select("fetch_id")).where(on_hour_dates)
-        arrived = _flagged(_unseen(hours, known_hours, _FETCHED_HOUR), self._days.read().where(on_hour_dates))
+        hour_dates = distinct_dates(hours.select("weather_date"))
+        known_hours = self._hours.read(dates=hour_dates, matching=hours.select("fetch_id"))
+        arrived = _flagged(_unseen(hours, known_hours, _FETCHED_HOUR), self._days.read(dates=hour_dates))
         self._hours.upsert(arrived.union(released), batch_id)
 
 

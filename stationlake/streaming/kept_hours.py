@@ -27,14 +27,15 @@ class KeptHoursFollower(ABC):
     """Keeps the kept hours, and a result table derived from them, at ``location``."""
 
     key: tuple[str, ...]
+    """The result's key, which begins with its date."""
 
     def __init__(self, spark: SparkSession, location: str):
         no_hours = _narrowed(empty_table(spark, "hourly_readings"))
         self._checkpoint = f"{location}/checkpoint"
         self._hours = RevisedTable(
-            spark, f"{location}/kept_hours", no_hours.schema, ("weather_date", *HOUR_KEY), precedence=["fetch_id"]
+            spark, f"{location}/kept_hours", no_hours.schema, ("weather_date", *HOUR_KEY), "weather_date", ["fetch_id"]
         )
-        self._result = RevisedTable(spark, f"{location}/result", self._derive(no_hours).schema, self.key)
+        self._result = RevisedTable(spark, f"{location}/result", self._derive(no_hours).schema, self.key, self.key[0])
 
     def start(self, readings: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume following a stream of hourly readings."""
@@ -42,15 +43,15 @@ class KeptHoursFollower(ABC):
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._hours.changes(self._hours.upsert(batch, batch_id))
-        self._result.upsert(self._updates(arrived, distinct_dates(arrived.select("weather_date"))), batch_id)
+        self._result.upsert(self._updates(arrived), batch_id)
 
     @abstractmethod
     def _derive(self, hours: DataFrame) -> DataFrame:
         """The result rows that these kept hours give."""
 
     @abstractmethod
-    def _updates(self, arrived: DataFrame, dates: set[str]) -> DataFrame:
-        """The result rows to store once these hours, which have these dates, are in the table."""
+    def _updates(self, arrived: DataFrame) -> DataFrame:
+        """The result rows to store once these hours are in the table."""
 
 
 class LiveDailySummary(KeptHoursFollower):
@@ -72,8 +73,9 @@ class LiveDailySummary(KeptHoursFollower):
             F.count("*").alias("total_readings"),
         )
 
-    def _updates(self, arrived: DataFrame, dates: set[str]) -> DataFrame:
-        return self._derive(self._hours.read(matching=arrived.select(*DAY_KEY)).where(on_dates("weather_date", dates)))
+    def _updates(self, arrived: DataFrame) -> DataFrame:
+        dates = distinct_dates(arrived.select("weather_date"))
+        return self._derive(self._hours.read(dates=dates, matching=arrived.select(*DAY_KEY)))
 
 
 class HeavyRainAlerts(KeptHoursFollower):
@@ -113,13 +115,13 @@ class HeavyRainAlerts(KeptHoursFollower):
             F.lit(True).alias("stands"),
         )
 
-    def _updates(self, arrived: DataFrame, dates: set[str]) -> DataFrame:
+    def _updates(self, arrived: DataFrame) -> DataFrame:
         # A date's last window runs past midnight, so an hour also affects, and needs, the dates next to it.
         places = arrived.select("municipality_id")
-        is_affected = on_dates("start_date", dates, offsets=(-1, 0))
-        hours = self._hours.read(matching=places).where(on_dates("weather_date", dates, offsets=(-1, 0, 1)))
-        raised = self._derive(hours).where(is_affected)
-        withdrawn = self._result.read(matching=places).where(is_affected & F.col("stands"))
+        affected = distinct_dates(arrived.select("weather_date"), offsets=(-1, 0))
+        needed = distinct_dates(arrived.select("weather_date"), offsets=(-1, 0, 1))
+        raised = self._derive(self._hours.read(dates=needed, matching=places)).where(on_dates("start_date", affected))
+        withdrawn = self._result.read(dates=affected, matching=places).where("stands")
         return first_per_key(raised.union(withdrawn.withColumn("stands", F.lit(False))), self.key, [F.desc("stands")])
 
 

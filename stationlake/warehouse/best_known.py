@@ -19,5 +19,6 @@ def best_known_table(spark: SparkSession, location: str) -> RevisedTable:
         location,
         StructType.fromDDL(INPUT_SCHEMAS["daily_readings"]),
         key=("weather_date", "municipality_id"),
+        dated_by="weather_date",
         precedence=(F.col("feed") != "archive", F.desc("fetched_at"), F.desc("fetch_id")),
     )
