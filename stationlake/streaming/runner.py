@@ -7,10 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationlake.sources.tables import INPUT_SCHEMAS
 
+# By default, Spark never reads a file that was modified over a week before the newest one that it has seen.
+EVERY_FILE = {"maxFileAge": "365000d"}
+
 
 def read_table_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
     """The Parquet files that arrive in ``folder``, with the declared schema of the input table ``table``."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[table])
+    reader = spark.readStream.schema(INPUT_SCHEMAS[table]).options(**EVERY_FILE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
