@@ -1,14 +1,15 @@
 """The dashboard's datasets. They come straight from the service's replies and use doubles throughout."""
 
 from collections.abc import Mapping
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.extract.fetch import fetch
-from stationlake.extract.runs import DEFAULT_TIME_ZONE, dashboard_run
+from stationlake.extract.runs import DEFAULT_ATTEMPTS, dashboard_run
 from stationlake.extract.transports import Transport
+from stationlake.functions.clock import DEFAULT_TIME_ZONE, Clock, zone_clock
 from stationlake.functions.json_text import text_at, value_at, with_document
 from stationlake.functions.numbers import array_mean, round_float, to_number
 from stationlake.functions.wall_time import wall_time_literal
@@ -34,10 +35,15 @@ _STATISTICS = (
 
 
 def fetch_latest_weather(
-    catalog: DataFrame, transport: Transport, run_date: date, time_zone: str = DEFAULT_TIME_ZONE
+    catalog: DataFrame,
+    transport: Transport,
+    run_date: date,
+    time_zone: str = DEFAULT_TIME_ZONE,
+    attempts: int = DEFAULT_ATTEMPTS,
 ) -> DataFrame:
     """Today's weather for the listed places that are ``on_dashboard``. It is stored, to be read often."""
-    outcomes = fetch(catalog.where("on_dashboard"), dashboard_run(run_date, time_zone), transport)
+    run = dashboard_run(run_date, time_zone).with_attempts(attempts)
+    outcomes = fetch(catalog.where("on_dashboard"), run, transport)
     return materialize(latest_weather(outcomes), "latest-weather")
 
 
@@ -123,14 +129,16 @@ def province_overview(latest: DataFrame) -> DataFrame:
     )
 
 
-def run_statistics(latest: DataFrame, counted: Mapping[str, DataFrame], run_date: date) -> DataFrame:
+def run_statistics(
+    latest: DataFrame, counted: Mapping[str, DataFrame], run_date: date, clock: Clock = zone_clock()
+) -> DataFrame:
     """One row on the size and reach of the warehouse, and the number of places fetched today.
 
     ``counted`` comes from ``counted_in_warehouse`` or ``counted_in_readings``.
     """
     counts = count_each({**counted, "municipalities_today": latest}, "statistic")
     return counts.agg(
-        wall_time_literal(datetime.now()).alias("generated_at"),
+        wall_time_literal(clock()).alias("generated_at"),
         F.lit(run_date.isoformat()).alias("date"),
         *(F.max(F.when(F.col("statistic") == name, F.col("row_count"))).alias(name) for name in _STATISTICS),
     )

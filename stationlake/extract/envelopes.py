@@ -28,11 +28,14 @@ def wrap_replies(outcomes: DataFrame, run: FetchRun) -> DataFrame:
     return outcomes.where("succeeded").select(F.col("ordinal").alias("record_id"), envelope.alias("envelope"))
 
 
-def describe_envelopes(records: DataFrame) -> DataFrame:
+def describe_envelopes(records: DataFrame, own_extract: bool = False) -> DataFrame:
     """Replace ``envelope`` by its header fields and the lengths of its two time arrays.
 
-    Nothing is validated. A value that is absent or of another type is null and affects no other.
+    Nothing is validated. A value that is absent or of another type is null and affects no other. JSON has
+    no number for the non-finite coordinates that a flawed list may hold, so an extract lands them as words; only
+    from such an ``own_extract`` are they read back.
     """
+    coordinate = _listed_coordinate if own_extract else to_number
     parsed = with_document(records, "envelope").withColumn("parsed", document_as(ENVELOPE_SCHEMA))
     return parsed.select(
         *records.drop("envelope").columns,
@@ -40,13 +43,12 @@ def describe_envelopes(records: DataFrame) -> DataFrame:
         "parsed.province",
         F.col("parsed.type").alias("municipality_type"),
         *(f"parsed.{name}" for name in ("fetched_at", *_RANGE_FIELDS)),
-        *(_coordinate(F.col(f"parsed.{name}")).alias(name) for name in ("lat", "lon")),
+        *(coordinate(F.col(f"parsed.{name}")).alias(name) for name in ("lat", "lon")),
         to_number(F.col("parsed.data.elevation")).alias("elevation"),
         array_length("parsed.data.hourly", "time").alias("hourly_count"),
         array_length("parsed.data.daily", "time").alias("daily_count"),
     )
 
 
-def _coordinate(text: Column) -> Column:
-    """JSON has no number for the non-finite doubles that a flawed list may hold, so they land as words."""
+def _listed_coordinate(text: Column) -> Column:
     return F.when(text.isin("NaN", "Infinity", "-Infinity"), text.try_cast("double")).otherwise(to_number(text))

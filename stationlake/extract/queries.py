@@ -1,7 +1,6 @@
 """Fetches and extract reports for the list of places in a data folder."""
 
 import logging
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from stationlake.extract.fetch import fetch
 from stationlake.extract.runs import forecast_run
 from stationlake.extract.summary import failure_causes, summarize_recorded_runs
 from stationlake.extract.transports import HttpTransport, RecordedTransport
+from stationlake.functions.clock import zone_clock
 from stationlake.schemas import PLACE_KEY
 from stationlake.sources.tables import empty_table, read_table
 
@@ -32,7 +32,8 @@ def extraction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the attempts of each recorded run failed, and how often retrying helped."""
-    return failure_causes(read_table(spark, data_dir, "api_responses"))
+    catalog, transport = recorded_service(spark, data_dir)
+    return failure_causes(catalog, transport.recording)
 
 
 def live_service_fetch(spark: SparkSession, data_dir: str, transport: HttpTransport | None = None) -> DataFrame:
@@ -41,7 +42,7 @@ def live_service_fetch(spark: SparkSession, data_dir: str, transport: HttpTransp
     The endpoint comes from ``transport`` or from the session setting ``spark.stationlake.forecastUrl``.
     Without either this is a dry run: nothing is sent, and every place has 0 attempts.
     """
-    catalog, run = read_table(spark, data_dir, "location_catalog"), forecast_run(date.today())
+    catalog, run = read_table(spark, data_dir, "location_catalog"), forecast_run(zone_clock()().date())
     if transport is None and (url := spark.conf.get(SERVICE_URL_SETTING, None)):
         transport = HttpTransport({run.feed: url})
     if transport:

@@ -1,16 +1,17 @@
 """What each extract asks the weather service for."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 from urllib.parse import urlencode
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.functions.clock import DEFAULT_TIME_ZONE
 from stationlake.schemas import DAILY, HOURLY
 
-DEFAULT_TIME_ZONE = "Africa/Johannesburg"
+DEFAULT_ATTEMPTS = 3
 DEFAULT_BACKFILL_DAYS = 90
 
 # The fields that the dashboard shows.
@@ -20,19 +21,29 @@ DASHBOARD_DAILY_FIELDS = tuple(name for name in DAILY.measure_fields if name !=
 
 @dataclass(frozen=True)
 class RetryPolicy:
-    """The seconds to wait after the first, second and further failures, by kind of failure."""
+    """How often a place is asked. Each timeout doubles the wait, from 2 seconds; another failure waits 2 seconds.
 
-    after_timeout: tuple[int, ...] = (2, 4, 8)
-    after_error: tuple[int, ...] = (2, 2, 2)
+    An ``impatient`` policy doubles the wait after any failure, but does not wait after the last.
+    """
+
+    count: int = DEFAULT_ATTEMPTS
+    first: int = 1
+    impatient: bool = False
+
+    def __post_init__(self) -> None:
+        if self.count < 1:
+            raise ValueError("A fetch needs at least one attempt")
 
     @property
     def attempts(self) -> range:
-        """The attempt numbers, from 1."""
-        return range(1, len(self.after_timeout) + 1)
+        """The attempt numbers."""
+        return range(self.first, self.first + self.count)
 
     def wait_seconds(self, attempt: int, timed_out: bool) -> int:
         """The wait that a failed attempt owes."""
-        return (self.after_timeout if timed_out else self.after_error)[attempt - 1]
+        if self.impatient and attempt == self.attempts[-1]:
+            return 0
+        return 2 ** (attempt - self.first + 1) if timed_out or self.impatient else 2
 
 
 @dataclass(frozen=True)
@@ -48,6 +59,10 @@ class FetchRun:
     daily_fields: tuple[str, ...] = DAILY.measure_fields
     retry: RetryPolicy = field(default_factory=RetryPolicy)
 
+    def with_attempts(self, count: int, first: int = 1) -> "FetchRun":
+        """This run with ``count`` attempts per place, numbered from ``first``."""
+        return replace(self, retry=replace(self.retry, count=count, first=first))
+
     def requests(self, places: DataFrame) -> DataFrame:
         """One row (ordinal, query) per place, where ``query`` is the request's URL query string."""
         shared = {
@@ -81,5 +96,5 @@ def dashboard_run(run_date: date, time_zone: str = DEFAULT_TIME_ZONE) -> FetchRu
         time_zone=time_zone,
         hourly_fields=DASHBOARD_HOURLY_FIELDS,
         daily_fields=DASHBOARD_DAILY_FIELDS,
-        retry=RetryPolicy(after_timeout=(2, 4, 0), after_error=(2, 4, 0)),
+        retry=RetryPolicy(impatient=True),
     )

@@ -9,6 +9,7 @@ from stationlake.extract.fetch import with_success
 from stationlake.extract.runs import RetryPolicy
 from stationlake.extract.transports import HTTP_OK
 from stationlake.functions.numbers import round_float
+from stationlake.operators.combine import never_broadcast
 
 _RUN_KEY = ("feed", "run_date")
 _GROUPS = ("municipality_type", "province")
@@ -38,10 +39,11 @@ def summarize_recorded_runs(catalog: DataFrame, recording: DataFrame) -> DataFra
     return _rates(tallies.unionByName(even_without_places, allowMissingColumns=True), _RUN_KEY)
 
 
-def failure_causes(recording: DataFrame) -> DataFrame:
+def failure_causes(catalog: DataFrame, recording: DataFrame, retry: RetryPolicy = RetryPolicy()) -> DataFrame:
     """Per recorded run and cause: the failed attempts, their places, and how many of those a retry rescued.
 
-    Attempts after a place's first success were not needed and do not count.
+    A run asks for every listed place, or for the dashboard's. Attempts after a place's first success were not
+    needed and do not count; one that was needed but is not in the recording fails as ``unrecorded``.
     """
     fetch_key = [*_RUN_KEY, "ordinal"]
     cause = (
@@ -51,16 +53,21 @@ def failure_causes(recording: DataFrame) -> DataFrame:
         .otherwise("bad_body")
     )
     fetches = (
-        with_success(recording, RetryPolicy())
+        with_success(recording, retry)
         .groupBy(*fetch_key)
         .agg(
             F.min(F.when(F.col("succeeded"), F.col("attempt"))).alias("success"),
             F.collect_set(F.when(~F.col("succeeded"), F.struct("attempt", cause.alias("cause")))).alias("failures"),
         )
     )
+    each_run = F.inline(recording.agg(F.collect_set(F.struct(*_RUN_KEY))).scalar())
+    asked = catalog.select("ordinal", "on_dashboard", each_run).where("feed != 'dashboard' OR on_dashboard")
+    recorded = F.get(F.filter("failures", lambda failure: failure["attempt"] == F.col("attempt")), 0)
     return (
-        fetches.select(*fetch_key, "success", F.inline("failures"))
+        asked.join(never_broadcast(fetches), fetch_key, "left")
+        .withColumn("attempt", F.explode(F.lit(list(retry.attempts))))
         .where(F.isnull("success") | (F.col("attempt") < F.col("success")))
+        .withColumn("cause", F.coalesce(recorded["cause"], F.lit("unrecorded")))
         .groupBy(*fetch_key, "cause", "success")
         .count()
         .groupBy(*_RUN_KEY, "cause")

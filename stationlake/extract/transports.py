@@ -15,13 +15,14 @@ from dataclasses import dataclass
 from datetime import datetime
 from itertools import batched
 from typing import NamedTuple, Protocol
-from zoneinfo import ZoneInfo
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.extract.runs import FetchRun
+from stationlake.functions.clock import Clock, zone_clock
 from stationlake.sources.storage import materialize, scratch_folder
 
 ATTEMPT_SCHEMA = (
@@ -88,8 +89,9 @@ def http_get(url: str, timeout_s: float) -> tuple[int, str]:
 class HttpTransport:
     """Calls the live service from ``connections`` tasks at once.
 
-    ``endpoints`` maps each feed to its URL. A task pauses ``pace_s`` seconds between two places, so the
-    service sees at most ``connections / pace_s`` requests a second however large the cluster is.
+    ``endpoints`` maps each feed to its URL. The connections take turns, also from one wave to the next, so the
+    service is asked for at most ``rate`` places a second however large the cluster is. Replies are timed by
+    ``clock``, by default in the run's time zone.
 
     A long list is sent in waves of about ``wave_size`` requests, and each wave's answers are stored before
     the next begins. A lost executor therefore costs its share of one wave, not hours of paced requests.
@@ -97,10 +99,11 @@ class HttpTransport:
 
     endpoints: Mapping[str, str]
     connections: int = 4
-    pace_s: float = 0.5
+    rate: float = 2.0
     wave_size: int = 4_000
     get: Callable[[str, float], tuple[int, str]] = http_get
     sleep: Callable[[float], None] = time.sleep
+    clock: Clock | None = None
 
     def attempts(self, requests: DataFrame, run: FetchRun) -> DataFrame:
         """Send the requests now, and return their stored log."""
@@ -109,7 +112,8 @@ class HttpTransport:
 
         def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             pending = (request for batch in batches for request in zip(batch["ordinal"], batch["query"]))
-            for attempts in batched(self.send_in_turn(pending, run), _ATTEMPTS_PER_BATCH):
+            turn = TaskContext.get().partitionId()
+            for attempts in batched(self.send_in_turn(pending, run, turn), _ATTEMPTS_PER_BATCH):
                 yield pd.DataFrame(attempts, columns=Attempt._fields).astype({"http_status": "Int32"})
 
         spark = requests.sparkSession
@@ -122,11 +126,10 @@ class HttpTransport:
             sent.write.mode("append").parquet(log_dir)
         return spark.read.schema(ATTEMPT_SCHEMA).parquet(log_dir)
 
-    def send_in_turn(self, requests: Iterable[tuple[int, str]], run: FetchRun) -> Iterator[Attempt]:
+    def send_in_turn(self, requests: Iterable[tuple[int, str]], run: FetchRun, turn: int = 0) -> Iterator[Attempt]:
         """One connection's work: try each request until it succeeds or its attempts are used up."""
         for index, (ordinal, query) in enumerate(requests):
-            if index:
-                self.sleep(self.pace_s)
+            self.sleep((self.connections if index else turn + 1) / self.rate)
             for number in run.retry.attempts:
                 attempt = self._try_once(ordinal, number, query, run)
                 yield attempt
@@ -140,8 +143,8 @@ class HttpTransport:
             status, reply = self.get(f"{self.endpoints[run.feed]}?{query}", run.timeout_s)
         except OSError as error:
             timed_out = isinstance(error, TimeoutError)
-        now = datetime.now(ZoneInfo(run.time_zone)).replace(tzinfo=None)
-        return Attempt(ordinal, number, timed_out, status, now, reply)
+        clock = self.clock or zone_clock(run.time_zone)
+        return Attempt(ordinal, number, timed_out, status, clock(), reply)
 
 
 def _is_json_object(text: str) -> bool:

@@ -4,6 +4,8 @@
 path such as ``daily.time[0]``, and give null for whatever is absent or of another type.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,13 @@ from stationlake.functions.evaluation import computed_once
 _DOCUMENT = "_document"
 _END_MARK = "stationlake:end-of-text"
 
+# Spark's parsers write numbers anew, through doubles. These patterns cut a part out of JSON that is known to be
+# valid, as it was written. Whatever is nested more deeply than this is taken from the parser instead.
+_DEPTH = 24
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_FLAT = rf'[^"\[\]{{}}]++|{_STRING}'
+_NESTED = reduce(lambda inner, _: rf"[\[{{](?:{_FLAT}|{inner})*+[\]}}]", range(_DEPTH), "(?!)")
+
 
 def with_document(rows: DataFrame, text_column: str) -> DataFrame:
     """Parse ``text_column`` and add ``is_object``: whether it is exactly one complete JSON object.
@@ -45,16 +54,34 @@ def text_at(path: str) -> Column:
     return value_at(path, "string")
 
 
+def object_as_written(text: Column, *path: str) -> Column:
+    """The original text of the object that valid JSON is known to have at a path of field names."""
+    pattern = f"({_NESTED})"
+    for name in reversed(path):
+        spellings = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+        pattern = rf'\{{(?:"{spellings}"\s*+:\s*+{pattern}|{_FLAT}|{_NESTED})*+\}}'
+    reparsed = F.to_json(F.try_variant_get(F.try_parse_json(text), ".".join(["$", *path]), "variant"))
+    return F.coalesce(F.get(F.regexp_extract_all(text, F.lit(rf"\A\s*+{pattern}"), 1), 0), reparsed)
+
+
 def array_length(value: str, field: str) -> Column:
     """The length of the array in one field of a variant column; null if there is no such array."""
     return F.array_size(F.try_variant_get(value, f"$.{field}", "array<variant>"))
 
 
 def array_elements(text: Column) -> Column:
-    """The elements of a JSON array, each as text; null unless the text is exactly one complete array.
+    """The elements of a JSON array as text, objects as written; null unless the text is exactly one complete array.
 
     This needs no ``with_document``, and puts up with a NaN or a repeated field inside an element.
     """
     marked = F.concat(F.lit("["), text, F.lit(f',["{_END_MARK}"]]'))
     parsed = F.array(F.from_json(marked, "array<array<string>>", {"allowSingleQuotes": "false"}))
-    return F.transform(parsed, lambda pair: F.when(F.get(F.get(pair, 1), 0) == _END_MARK, F.get(pair, 0)))[0]
+    objects = F.regexp_extract_all(text, F.lit(rf"\G\s*+[\[,]\s*+(?:({_NESTED})|{_STRING}|[^,\[\]{{]++)"), 1)
+
+    def as_written(elements: Column) -> Column:
+        return F.zip_with(objects, elements, lambda written, element: F.when(written != "", written).otherwise(element))
+
+    def if_complete(pair: Column) -> Column:
+        return F.when(F.get(F.get(pair, 1), 0) == _END_MARK, as_written(F.get(pair, 0)))
+
+    return F.transform(parsed, if_complete)[0]

@@ -60,12 +60,17 @@ def to_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
-def with_short_exponents(text: Column | str) -> Column:
-    """Text whose exponents of four or more digits are 999 instead, which overflows or vanishes just the same.
+def with_short_exponents(column: str) -> Column:
+    """Text in which each exponent that is far beyond its number's digits is a smaller one with the same effect.
 
-    Rounding 1e-99999999 as a decimal would keep a task busy for hours.
+    Rounding 1e-99999999 as a decimal would keep a task busy for hours. A number of up to 900 digits overflows or
+    vanishes just the same with the exponent 999, one of up to 9,000 digits with 9999, and so on.
     """
-    return F.regexp_replace(text, r"(?<lead>[eE][+-]?)0*[1-9]\d{3,}", "${lead}999")
+    shortened = column
+    for nines in range(3, 10):
+        pattern = rf"(?<![\d.])(?<lead>[\d.]{{1,{9 * 10 ** (nines - 1)}}}+[eE][+-]?)0*+[1-9]\d{{{nines},}}"
+        shortened = f"regexp_replace({shortened}, r'{pattern}', '$' || '{{lead}}{'9' * nines}')"
+    return F.expr(rf"if({column} RLIKE r'[eE][+-]?\d{{4}}', {shortened}, {column})")
 
 
 def array_sum(values: Column, start: Column | None = None) -> Column:

@@ -6,8 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.extract.runs import DEFAULT_BACKFILL_DAYS, DEFAULT_TIME_ZONE
+from stationlake.extract.runs import DEFAULT_ATTEMPTS, DEFAULT_BACKFILL_DAYS
 from stationlake.extract.transports import Transport
+from stationlake.functions.clock import DEFAULT_TIME_ZONE
 from stationlake.functions.dates import distinct_dates, on_dates
 from stationlake.operators.combine import never_broadcast
 from stationlake.plans.extract import extract_history
@@ -32,12 +33,13 @@ def run_backfill(
     days: int = DEFAULT_BACKFILL_DAYS,
     sample_size: int | None = None,
     time_zone: str = DEFAULT_TIME_ZONE,
+    attempts: int = DEFAULT_ATTEMPTS,
 ) -> DataFrame:
     """Extract ``days`` days of history, load the latest historical batch, and return the verification.
 
     No quality rule gates a backfill. The next daily load checks the whole warehouse.
     """
-    extract_history(catalog, transport, landing_dir, run_date, sample_size, days, time_zone)
+    extract_history(catalog, transport, landing_dir, run_date, sample_size, days, time_zone, attempts, warehouse.clock)
     load_history(warehouse, landing_dir)
     return verify(warehouse)
 

@@ -8,12 +8,17 @@ from stationlake.quality.rules import QualityGateError, enforce
 from stationlake.quality.suites import check_layer
 from stationlake.sources import landing
 from stationlake.sources.storage import spread
+from stationlake.warehouse.bronze import failed_places
 from stationlake.warehouse.loader import load_records
 from stationlake.warehouse.store import LAYERS, Warehouse
+from stationlake.warehouse.tables import QUARANTINE
 from stationlake.warehouse.verify import verify
 
 log = logging.getLogger(__name__)
 
+# The log names this many failed places. The quarantine has them all.
+_NAMED_FAILURES = 20
+
 
 @dataclass
 class DailyLoad:
@@ -39,7 +44,7 @@ class LoadStopped(RuntimeError):
 
 
 def run_daily_load(warehouse: Warehouse, landing_dir: str, run_date: date, expected_places: int) -> DailyLoad:
-    """Load the run date's batch and check the whole warehouse, layer by layer.
+    """Load the run date's batch and check the whole warehouse, layer by layer, reading only changed dates.
 
     Raises ``FileNotFoundError`` without that batch, and ``LoadStopped`` at the first layer with a failed
     rule. ``expected_places`` is the size that the dimension should have. A retried run adds no rows.
@@ -48,6 +53,9 @@ def run_daily_load(warehouse: Warehouse, landing_dir: str, run_date: date, expec
     load = load_records(warehouse, spread(records))
     run = DailyLoad(run_date, load.loaded, load.rejected)
     log.info("%s: loaded %d records, quarantined %d", run_date, run.loaded, run.rejected)
+    if run.rejected and log.isEnabledFor(logging.INFO):
+        for failure in failed_places(load.added_to(QUARANTINE)).take(_NAMED_FAILURES):
+            log.info("Not loaded: %s, %s (%s)", failure.municipality, failure.province, failure.reason)
 
     for layer in LAYERS:
         try:

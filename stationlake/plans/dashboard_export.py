@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from stationlake.dashboard.datasets import fetch_latest_weather, province_overview, run_statistics
-from stationlake.extract.runs import DEFAULT_TIME_ZONE
+from stationlake.extract.runs import DEFAULT_ATTEMPTS
 from stationlake.extract.transports import Transport
+from stationlake.functions.clock import DEFAULT_TIME_ZONE, Clock, zone_clock
 from stationlake.operators.combine import run_together
 
 
@@ -19,6 +20,8 @@ def export_dashboard(
     output_dir: str,
     run_date: date,
     time_zone: str = DEFAULT_TIME_ZONE,
+    attempts: int = DEFAULT_ATTEMPTS,
+    clock: Clock | None = None,
 ) -> dict[str, DataFrame]:
     """Write latest_weather, province_summary and pipeline_stats under ``output_dir``, replacing them.
 
@@ -26,11 +29,11 @@ def export_dashboard(
     name, read back from their files.
     """
     spark = catalog.sparkSession
-    latest = fetch_latest_weather(catalog, transport, run_date, time_zone)
+    latest = fetch_latest_weather(catalog, transport, run_date, time_zone, attempts)
     datasets = {
         "latest_weather": latest.orderBy("ordinal"),
         "province_summary": province_overview(latest),
-        "pipeline_stats": run_statistics(latest, counted, run_date),
+        "pipeline_stats": run_statistics(latest, counted, run_date, clock or zone_clock(time_zone)),
     }
 
     def export(name: str) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from stationlake.extract.envelopes import wrap_replies
 from stationlake.extract.fetch import fetch, first_listed
-from stationlake.extract.runs import DEFAULT_BACKFILL_DAYS, DEFAULT_TIME_ZONE, FetchRun, archive_run, forecast_run
+from stationlake.extract.runs import DEFAULT_ATTEMPTS, DEFAULT_BACKFILL_DAYS, FetchRun, archive_run, forecast_run
 from stationlake.extract.summary import summarize_outcomes
 from stationlake.extract.transports import Transport
+from stationlake.functions.clock import DEFAULT_TIME_ZONE, Clock, zone_clock
 from stationlake.sources import landing
 from stationlake.sources.storage import materialize
 
@@ -47,11 +48,13 @@ def extract_forecast(
     sample_size: int | None = None,
     forecast_days: int = 1,
     time_zone: str = DEFAULT_TIME_ZONE,
+    attempts: int = DEFAULT_ATTEMPTS,
+    clock: Clock | None = None,
 ) -> Extract:
     """Fetch each listed place's forecast and land the run date's batch, replacing an earlier one."""
-    run = forecast_run(run_date, forecast_days, time_zone)
+    run = forecast_run(run_date, forecast_days, time_zone).with_attempts(attempts)
     batch_name = landing.forecast_batch_name(run_date)
-    return _fetch_and_land(first_listed(catalog, sample_size), run, transport, landing_dir, batch_name)
+    return fetch_and_land(first_listed(catalog, sample_size), run, transport, landing_dir, batch_name, clock)
 
 
 def extract_history(
@@ -62,19 +65,31 @@ def extract_history(
     sample_size: int | None = None,
     days: int = DEFAULT_BACKFILL_DAYS,
     time_zone: str = DEFAULT_TIME_ZONE,
+    attempts: int = DEFAULT_ATTEMPTS,
+    clock: Clock | None = None,
 ) -> Extract:
     """Fetch each listed place's last ``days`` days from the archive and land them as the range's batch."""
-    run = archive_run(run_date, days, time_zone)
+    run = archive_run(run_date, days, time_zone).with_attempts(attempts)
     batch_name = landing.historical_batch_name(run_date - timedelta(days=days), run_date)
-    return _fetch_and_land(first_listed(catalog, sample_size), run, transport, landing_dir, batch_name)
+    return fetch_and_land(first_listed(catalog, sample_size), run, transport, landing_dir, batch_name, clock)
 
 
-def _fetch_and_land(
-    places: DataFrame, run: FetchRun, transport: Transport, landing_dir: str, batch_name: str
+def fetch_and_land(
+    places: DataFrame,
+    run: FetchRun,
+    transport: Transport,
+    landing_dir: str,
+    batch_name: str,
+    clock: Clock | None = None,
+    extend: bool = False,
 ) -> Extract:
-    """The outcomes are stored first, so that a job that breaks while fetching leaves the earlier batch alone."""
+    """Fetch the places and land their envelopes, which replace the batch unless they ``extend`` it.
+
+    The outcomes are stored first, so that a job that breaks while fetching leaves the earlier batch alone.
+    """
     outcomes = materialize(fetch(places, run, transport), "replies")
-    landing.write_batch(wrap_replies(outcomes, run), landing_dir, batch_name)
+    clock = clock or zone_clock(run.time_zone)
+    landing.write_batch(wrap_replies(outcomes, run), landing_dir, batch_name, clock, extend)
 
     total, landed = outcomes.agg(F.count("*"), F.count_if("succeeded")).first()
     level = logging.INFO if landed == total else logging.WARNING

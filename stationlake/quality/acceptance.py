@@ -1,11 +1,13 @@
 """Acceptance tests for the two ends of the pipeline: the list of places, and a loaded warehouse."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.weather import plausible_temperature
-from stationlake.gold.views import DAILY_SUMMARY, PROVINCE_SUMMARY
+from stationlake.functions.weather import MAX_TEMPERATURE_C, MIN_TEMPERATURE_C
 from stationlake.operators.combine import union_all
+from stationlake.quality.rules import Suite, distinct_count, evaluate, failed_rows
 from stationlake.quality.suites import HOURS_PER_DAY, PROVINCE_COUNT
 from stationlake.schemas import PLACE_COLUMNS, PLACE_KEY
 
@@ -46,32 +48,28 @@ def validate_catalog(
     return results.withColumn("passed", F.col("violations") == 0)
 
 
-def check_invariants(hours: DataFrame, days: DataFrame, province_count: int = PROVINCE_COUNT) -> DataFrame:
-    """One row (invariant, observed, expected, passed) for each thing that must hold of silver and gold."""
-    provinces = F.count_distinct("province")
-    impossible_rows = [
-        _counts(
-            hours,
-            null_municipality=F.count_if(F.isnull("municipality")),
-            null_temperature=F.count_if(F.isnull("temperature_c")),
-            temperature_range=F.count_if(~plausible_temperature("temperature_c")),
-            negative_precipitation=F.count_if(F.col("precipitation_mm") < 0),
-        ),
-        _counts(days, max_below_min=F.count_if(F.col("temperature_max_c") < F.col("temperature_min_c"))),
-        _counts(
-            DAILY_SUMMARY.over(hours=hours),
-            rainy_hours_range=F.count_if(~F.col("rainy_hours").between(0, HOURS_PER_DAY)),
-        ),
-    ]
-    reach = [
-        _counts(hours, silver_provinces=provinces),
-        _counts(PROVINCE_SUMMARY.over(hours=hours), gold_provinces=provinces),
-    ]
-    results = union_all(
-        union_all(parts).withColumn("expected", F.lit(expected).cast("bigint"))
-        for parts, expected in ((impossible_rows, 0), (reach, province_count))
-    ).toDF("invariant", "observed", "expected")
-    return results.withColumn("passed", F.col("observed") == F.col("expected"))
+def invariant_suite(province_count: int = PROVINCE_COUNT) -> Suite:
+    """What must hold of silver and gold: no row is impossible, and every province reaches both."""
+    out_of_range = f"temperature_c NOT BETWEEN {MIN_TEMPERATURE_C} AND {MAX_TEMPERATURE_C}"
+    return {
+        "weather_hourly": [
+            failed_rows("municipality IS NULL", "null_municipality").equals(0),
+            failed_rows("temperature_c IS NULL", "null_temperature").equals(0),
+            failed_rows(out_of_range, "temperature_range").equals(0),
+            failed_rows("precipitation_mm < 0", "negative_precipitation").equals(0),
+            distinct_count("province", "silver_provinces").equals(province_count),
+        ],
+        "weather_daily": [failed_rows("temperature_max_c < temperature_min_c", "max_below_min").equals(0)],
+        "daily_summary": [failed_rows(f"rainy_hours NOT BETWEEN 0 AND {HOURS_PER_DAY}", "rainy_hours_range").equals(0)],
+        "province_summary": [distinct_count("province", "gold_provinces").equals(province_count)],
+    }
+
+
+def check_invariants(relations: Mapping[str, DataFrame], province_count: int = PROVINCE_COUNT) -> DataFrame:
+    """One row (invariant, observed, expected, passed) per rule of ``invariant_suite``."""
+    return evaluate(invariant_suite(province_count), relations).selectExpr(
+        "check_name AS invariant", "bigint(observed) AS observed", "bigint(threshold) AS expected", "passed"
+    )
 
 
 def _counts(rows: DataFrame, **counts: Column) -> DataFrame:

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.functions.numbers import decimals_as_doubles
 from stationlake.gold.views import DAILY_SUMMARY, PROVINCE_SUMMARY
+from stationlake.operators.combine import shared
 from stationlake.quality import acceptance, coverage, diagnostics, drift
 from stationlake.quality.rule_table import evaluate_rule_table
 from stationlake.quality.rules import evaluate
 from stationlake.quality.suites import GOLD_SUITE, check_layer, silver_suite
+from stationlake.schemas import DAY_KEY, PLACE_COLUMNS
 from stationlake.sources.tables import read_table
 from stationlake.warehouse.queries import landed_records, load_landed
 from stationlake.warehouse.readings import read_kept_days, read_kept_hours
@@ -36,8 +38,15 @@ def silver_checks(spark: SparkSession, data_dir: str, expected_places: int | Non
 
 def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold rules, on the daily and province summaries of the kept hours."""
-    hours = read_kept_hours(spark, data_dir)
-    return evaluate(GOLD_SUITE, {view.name: view.over(hours=hours) for view in (DAILY_SUMMARY, PROVINCE_SUMMARY)})
+    return evaluate(GOLD_SUITE, _hours_and_summaries(spark, data_dir))
+
+
+def _hours_and_summaries(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The kept hours and both summaries from one pass over the readings. Measures that no rule reads are null."""
+    checked = (*PLACE_COLUMNS, "temperature_c", "precipitation_mm", "is_rainy")
+    hours = shared(read_kept_hours(spark, data_dir), DAY_KEY, checked).to(WEATHER_HOURLY.schema)
+    summaries = {view.name: view.over(hours=hours) for view in (DAILY_SUMMARY, PROVINCE_SUMMARY)}
+    return {WEATHER_HOURLY.name: hours, **summaries}
 
 
 def rule_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +63,8 @@ def validate_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of impossible rows, and of the provinces that reach silver and gold."""
-    return acceptance.check_invariants(read_kept_hours(spark, data_dir), read_kept_days(spark, data_dir))
+    days = {WEATHER_DAILY.name: read_kept_days(spark, data_dir)}
+    return acceptance.check_invariants(_hours_and_summaries(spark, data_dir) | days)
 
 
 def failed_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ A rule reads like ``minimum("temperature_c").at_least(-20)``. Evaluating rules r
 rows and never raises; ``enforce`` is the separate gate that does.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,14 +15,20 @@ from stationlake.operators.combine import union_all
 
 COMPARATORS = ("=", "<", "<=", ">", ">=")
 
+_LEAST, _GREATEST = partial(min, default=None), partial(max, default=None)
+
 
 @dataclass(frozen=True)
 class Metric:
-    """A named SQL aggregate over a relation's rows, or over its row counts ``per`` some columns."""
+    """A named SQL aggregate over a relation's rows, or over its row counts ``per`` some columns.
+
+    ``merge`` gives its value from those that it has for the parts of a relation, if that can be done.
+    """
 
     name: str
     sql: str
     per: tuple[str, ...] = ()
+    merge: Callable[[list[float]], float | None] | None = None
 
     def equals(self, threshold: float) -> "Rule":
         """The rule that this metric is exactly the threshold."""
@@ -63,27 +70,42 @@ class QualityGateError(ValueError):
 
 def row_count() -> Metric:
     """The number of rows."""
-    return Metric("row_count", "count(*)")
+    return Metric("row_count", "count(*)", merge=sum)
 
 
 def missing_count(column: str) -> Metric:
     """The number of nulls. Empty text is not missing."""
-    return Metric(f"missing_count({column})", f"count_if(`{column}` IS NULL)")
+    return Metric(f"missing_count({column})", f"count_if(`{column}` IS NULL)", merge=sum)
 
 
 def minimum(column: str) -> Metric:
     """The least value, skipping nulls."""
-    return Metric(f"min({column})", f"min(`{column}`)")
+    return Metric(f"min({column})", f"min(`{column}`)", merge=_LEAST)
 
 
 def maximum(column: str) -> Metric:
     """The greatest value, skipping nulls."""
-    return Metric(f"max({column})", f"max(`{column}`)")
+    return Metric(f"max({column})", f"max(`{column}`)", merge=_GREATEST)
+
+
+def first_date(column: str) -> Metric:
+    """The earliest date, as days since 1970."""
+    return Metric(f"first_date({column})", f"min(unix_date(`{column}`))", merge=_LEAST)
+
+
+def last_date(column: str) -> Metric:
+    """The latest date, as days since 1970."""
+    return Metric(f"last_date({column})", f"max(unix_date(`{column}`))", merge=_GREATEST)
+
+
+def distinct_count(column: str, name: str) -> Metric:
+    """The number of different values, without null."""
+    return Metric(name, f"count(DISTINCT `{column}`)")
 
 
 def failed_rows(condition: str, name: str = "failed_rows") -> Metric:
     """The number of rows for which a SQL condition is true."""
-    return Metric(name, f"count_if({condition})")
+    return Metric(name, f"count_if({condition})", merge=sum)
 
 
 def duplicate_count(*columns: str, name: str = "duplicate_count") -> Metric:

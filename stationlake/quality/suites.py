@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame
 
 from stationlake.functions.weather import MAX_HUMIDITY_PCT, MAX_TEMPERATURE_C, MIN_HUMIDITY_PCT, MIN_TEMPERATURE_C
+from stationlake.operators.combine import local_rows
 from stationlake.quality.rules import (
     Rule,
     Suite,
     duplicate_count,
-    evaluate,
     failed_rows,
     maximum,
+    meets,
     minimum,
     missing_count,
     row_count,
 )
+from stationlake.warehouse.measurements import measure_stored
 from stationlake.warehouse.store import Warehouse
 
 PROVINCE_COUNT = 9
@@ -77,8 +79,21 @@ GOLD_SUITE: Suite = {
 
 
 def check_layer(warehouse: Warehouse, layer: str, expected_places: int | None = None) -> DataFrame:
-    """The results of one layer's rules. The silver layer needs ``expected_places``."""
+    """The results of one layer's rules on the whole warehouse, of which only the changed dates are read.
+
+    The silver layer needs ``expected_places``.
+    """
     if layer == "silver" and expected_places is None:
         raise ValueError("The silver rules need the expected number of places")
     suite = {"bronze": BRONZE_SUITE, "silver": silver_suite(expected_places), "gold": GOLD_SUITE}[layer]
-    return evaluate(suite, {name: warehouse.read(name) for name in suite})
+    observed = measure_stored(warehouse, {name: [rule.metric for rule in rules] for name, rules in suite.items()})
+    results = local_rows(
+        warehouse.spark,
+        "relation_name string, check_name string, comparator string, threshold double, observed double",
+        [
+            (name, rule.metric.name, rule.comparator, rule.threshold, value)
+            for name, rules in suite.items()
+            for rule, value in zip(rules, observed[name])
+        ],
+    )
+    return results.withColumn("passed", meets("observed", "comparator", "threshold"))

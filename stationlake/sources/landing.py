@@ -5,19 +5,29 @@ A batch is a folder of JSON Lines, which any number of tasks can write and read.
 also be a single ``<name>.json`` file with a JSON array of envelopes.
 """
 
+import logging
 import re
-from datetime import date, datetime
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from stationlake.functions.clock import DEFAULT_TIME_ZONE, Clock, zone_clock
+from stationlake.functions.wall_time import wall_time_literal
+from stationlake.operators.combine import no_rows, union_all
 from stationlake.sources import storage
 from stationlake.sources.json_arrays import read_array_files
 
+log = logging.getLogger(__name__)
+
 _DATE = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
 FORECAST_BATCH = rf"weather_municipalities_{_DATE}"
 HISTORICAL_BATCH = rf"weather_historical_{_DATE}_to_{_DATE}"
+ARCHIVE_BATCH = rf"weather_(?:historical|repair)_{_DATE}_to_{_DATE}"
 
+_RECORD_SCHEMA = "record_id bigint, file_name string, landed_at timestamp_ntz, envelope string"
 _LINE_SCHEMA = "record_id bigint, landed_at timestamp_ntz, envelope string, damaged_line string"
 _LINE_OPTIONS = {"columnNameOfCorruptRecord": "damaged_line"}
 
@@ -32,6 +42,11 @@ def historical_batch_name(start_date: date, end_date: date) -> str:
     return f"weather_historical_{start_date.isoformat()}_to_{end_date.isoformat()}"
 
 
+def repair_batch_name(start_date: date, end_date: date) -> str:
+    """The name of the batch that repairs a range of dates. It has only some places, so no backfill takes it."""
+    return f"weather_repair_{start_date.isoformat()}_to_{end_date.isoformat()}"
+
+
 def date_in_file_name(file_name: Column, batch_pattern: str, position: int = 1) -> Column:
     """A date in a ``<batch>.json`` file name; null if the name has another form or the date does not exist."""
     return F.regexp_extract(file_name, rf"\A{batch_pattern}\.json\z", position).try_cast("date")
@@ -54,8 +69,13 @@ def _is_historical(name: str) -> bool:
         return False
 
 
-def write_batch(envelopes: DataFrame, landing_dir: str, batch_name: str) -> None:
-    """Land rows of (record_id, envelope), replacing this batch and no other. Each envelope is valid JSON."""
+def write_batch(
+    envelopes: DataFrame, landing_dir: str, batch_name: str, clock: Clock | None = None, extend: bool = False
+) -> None:
+    """Land rows of (record_id, envelope) as this batch and no other. Each envelope is valid JSON.
+
+    They replace what the batch held, unless they ``extend`` it.
+    """
     if not re.fullmatch(r"[\w-]+", batch_name):
         raise ValueError(f"{batch_name!r} is not the name of a batch")
     # Valid JSON has line breaks only between its tokens, where a space means the same.
@@ -63,11 +83,19 @@ def write_batch(envelopes: DataFrame, landing_dir: str, batch_name: str) -> None
     line = F.concat(
         F.lit('{"record_id":'),
         F.col("record_id").cast("string"),
-        F.lit(f',"landed_at":"{datetime.now().isoformat()}","envelope":'),
+        F.lit(f',"landed_at":"{(clock or zone_clock())().isoformat()}","envelope":'),
         one_line,
         F.lit("}"),
     )
-    envelopes.select(line).write.mode("overwrite").text(f"{landing_dir}/{batch_name}")
+    writer = envelopes.select(line).write.options(**storage.own_attempt())
+    writer.mode("append" if extend else "overwrite").text(f"{landing_dir}/{batch_name}")
+
+
+def landed_record_ids(spark: SparkSession, landing_dir: str, batch_name: str) -> DataFrame:
+    """The record_id of each envelope in a batch folder, also if a later write to it was interrupted."""
+    if not storage.exists(spark, f"{landing_dir}/{batch_name}"):
+        raise FileNotFoundError(f"No extract has landed the batch {batch_name} in {landing_dir}")
+    return _read_lines(spark, [f"{landing_dir}/{batch_name}"]).select("record_id")
 
 
 def read_batch(spark: SparkSession, landing_dir: str, batch_name: str) -> DataFrame:
@@ -76,24 +104,46 @@ def read_batch(spark: SparkSession, landing_dir: str, batch_name: str) -> DataFr
     if storage.exists(spark, f"{path}/_temporary"):
         raise FileNotFoundError(f"The batch {batch_name} is still being written, or its extract was interrupted")
     if storage.exists(spark, path):
-        return _as_records(spark.read.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS).json(path)).drop("landed_at")
+        return _read_lines(spark, [path]).drop("landed_at")
     if storage.exists(spark, f"{path}.json"):
         return read_array_files(spark, f"{path}.json").withColumnRenamed("record_position", "record_id")
     raise FileNotFoundError(f"The batch {batch_name} has not landed in {landing_dir}")
 
 
-def read_batch_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """A stream of the records of all batch folders. ``landing_order`` orders them across batches.
+def read_landed_files(
+    spark: SparkSession, landing_dir: str, paths: Collection[str], time_zone: str = DEFAULT_TIME_ZONE
+) -> DataFrame:
+    """The records (record_id, file_name, landed_at, envelope) of these files of the landing area, in either form.
 
-    When an extract replaces a batch, the files that vanish are passed over and the new ones are read.
+    An array file landed when it was last modified. A file that is gone is an error, unless its batch has landed
+    again, which leaves the folder with none but new files.
     """
-    reader = spark.readStream.schema(_LINE_SCHEMA).options(ignoreMissingFiles=True, **_LINE_OPTIONS)
-    lines = reader.json(landing_dir, recursiveFileLookup=True, pathGlobFilter="part-*")
-    return _as_records(lines).withColumn("landing_order", F.struct("landed_at", "record_id"))
-
-
-def _as_records(lines: DataFrame) -> DataFrame:
+    top, parts, arrays = storage.absolute(spark, landing_dir), [], []
+    listed: dict[str, set[str]] = {}
+    for folder, _, name in (path.rpartition("/") for path in paths):
+        listed.setdefault(folder, set()).add(name)
+    for folder, names in listed.items():
+        present, is_batch = set(storage.list_names(spark, folder)), storage.absolute(spark, folder) != top
+        if not is_batch and (strays := {name for name in names if not name.endswith(".json")}):
+            log.warning("Not a batch, and not loaded: %s", ", ".join(sorted(strays)))
+            names -= strays
+        landed_again = is_batch and present and present.isdisjoint(names)
+        if names - present and not landed_again:
+            raise FileNotFoundError(f"Lost from {folder} before being loaded: {', '.join(sorted(names - present))}")
+        (parts if is_batch else arrays).extend(f"{folder}/{name}" for name in sorted(names & present))
+
+    def read_array(path: str) -> DataFrame:
+        landed_at = wall_time_literal(storage.modified_at(spark, path, time_zone))
+        records = read_array_files(spark, path).withColumnRenamed("record_position", "record_id")
+        return records.withColumn("landed_at", landed_at)
+
+    lines = _read_lines(spark, parts) if parts else no_rows(spark, StructType.fromDDL(_RECORD_SCHEMA))
+    return union_all([lines, *map(read_array, arrays)])
+
+
+def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """A damaged line stays a record, with its own text, so that it reaches the quarantine."""
+    lines = spark.read.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS).json(paths)
     batch_name = F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+$", 1)
     envelope = F.coalesce("damaged_line", "envelope")
     return lines.select(

@@ -1,24 +1,38 @@
 """Loading each batch into the warehouse as it lands."""
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stationlake.sources.landing import read_batch_stream
-from stationlake.sources.storage import spread
-from stationlake.streaming.runner import start_batches
+from stationlake.functions.clock import DEFAULT_TIME_ZONE
+from stationlake.sources import storage
+from stationlake.sources.landing import read_landed_files
+from stationlake.streaming.runner import EVERY_FILE, start_batches
 from stationlake.warehouse.loader import load_records
 from stationlake.warehouse.store import Warehouse
 
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
-def start_incremental_load(warehouse: Warehouse, landing_dir: str, every: str | None = None) -> StreamingQuery:
-    """Load the files that have landed since the last run, in the order in which they landed.
+def start_incremental_load(
+    warehouse: Warehouse, landing_dir: str, every: str | None = None, time_zone: str = DEFAULT_TIME_ZONE
+) -> StreamingQuery:
+    """Load the batch folders and array files that have landed since the last run, in the order of their landing.
 
     Repeats are found in the stored tables rather than in stream state. So there is no watermark, history
-    that arrives months late is loaded, and a replayed batch adds nothing.
+    that arrives months late is loaded, and a replayed batch adds nothing. A file that vanishes before it is
+    loaded stops the stream, unless its batch has landed again.
     """
+    spark, checkpoint = warehouse.spark, f"{warehouse.location}/checkpoints/incremental_load"
 
-    def load(records: DataFrame, _: int) -> None:
-        load_records(warehouse, spread(records), arrival="landing_order")
+    def load(listed: DataFrame, batch_id: int) -> None:
+        # When Spark replays a batch, it silently leaves out the files that have vanished since.
+        note = f"{checkpoint}/listed/{batch_id}"
+        if not storage.exists(spark, note):
+            storage.create_marker(spark, note, json.dumps([path for (path,) in listed.collect()]))
+        records = read_landed_files(spark, landing_dir, json.loads(storage.read_text(spark, note)), time_zone)
+        load_records(warehouse, storage.spread(records), arrived_at="landed_at")
 
-    checkpoint = f"{warehouse.location}/checkpoints/incremental_load"
-    return start_batches(read_batch_stream(warehouse.spark, landing_dir), load, checkpoint, every)
+    reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA).options(**EVERY_FILE)
+    return start_batches(reader.load(landing_dir, recursiveFileLookup=True).select("path"), load, checkpoint, every)

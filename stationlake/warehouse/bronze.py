@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stationlake.operators.dedupe import first_per_key
 from stationlake.schemas import PLACE_COLUMNS, PLACE_KEY, Block
 from stationlake.warehouse.envelopes import is_accepted
-from stationlake.warehouse.tables import FETCH_KEY, QUARANTINE
+from stationlake.warehouse.tables import FETCH_KEY, RECORD_KEY
 
 
 def bronze_rows(checked: DataFrame, block: Block) -> DataFrame:
@@ -21,14 +21,26 @@ def bronze_rows(checked: DataFrame, block: Block) -> DataFrame:
         F.col(f"{block.name}_json").alias("raw_json"),
         F.col("fetched_at").cast("date").alias("fetch_date"),
         "file_name",
+        "record_id",
+        "arrived_at",
         "arrival",
     )
     return first_per_key(rows, FETCH_KEY, ["arrival"])
 
 
-def quarantine_rows(checked: DataFrame) -> DataFrame:
-    """The rejected records with their text and reason."""
-    rows = checked.where(~is_accepted()).select(
-        "record_id", "file_name", *PLACE_KEY, "reason", "envelope", F.xxhash64("envelope").alias("envelope_hash")
+def quarantine_rows(checked: DataFrame, replayed: bool = False) -> DataFrame:
+    """The rejected records with their text and reason. Of ``replayed`` records, also those that were accepted."""
+    rows = checked.where(~is_accepted() | replayed).select(
+        "record_id", "file_name", *PLACE_KEY, "reason", "envelope", "envelope_hash", F.lit(replayed).alias("replayed")
     )
-    return first_per_key(rows, QUARANTINE.key, ["reason"])
+    return first_per_key(rows, RECORD_KEY, ["reason"])
+
+
+def open_rejections(quarantine: DataFrame) -> DataFrame:
+    """The records of the quarantine that are still not loaded, each with its latest reason."""
+    return first_per_key(quarantine, RECORD_KEY, [F.desc("replayed")]).where(~is_accepted())
+
+
+def failed_places(quarantine: DataFrame) -> DataFrame:
+    """The places that each landed file failed to load, with the reason and the number of records."""
+    return open_rejections(quarantine).groupBy("file_name", "reason", *PLACE_KEY).agg(F.count("*").alias("records"))

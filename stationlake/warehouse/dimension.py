@@ -26,7 +26,7 @@ def usable_places(catalog: DataFrame) -> DataFrame:
     return first_per_key(usable, PLACE_KEY, ["ordinal"])
 
 
-def new_places(catalog: DataFrame, dimension: DataFrame) -> DataFrame:
+def new_places(catalog: DataFrame, dimension: DataFrame, now: datetime) -> DataFrame:
     """Rows for the usable places that ``dimension`` lacks. Ids follow its greatest without gaps, in list order."""
     unknown = usable_places(catalog).join(dimension, list(PLACE_KEY), "left_anti")
     last_id = dimension.agg(F.coalesce(F.max("municipality_id"), F.lit(0))).scalar()
@@ -35,13 +35,13 @@ def new_places(catalog: DataFrame, dimension: DataFrame) -> DataFrame:
         *PLACE_COLUMNS,
         "lat",
         "lon",
-        wall_time_literal(datetime.now()).alias("created_at"),
+        wall_time_literal(now).alias("created_at"),
     )
 
 
 def add_listed_places(warehouse: Warehouse, catalog: DataFrame) -> None:
     """Add the newly listed places to the stored dimension. Its existing rows never change."""
-    warehouse.append(DIMENSION, new_places(catalog, warehouse.read(DIMENSION.name)))
+    warehouse.append(DIMENSION, new_places(catalog, warehouse.read(DIMENSION.name), warehouse.clock()))
 
 
 def drifted_places(catalog: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.json_text import document_as, with_document
+from stationlake.functions.evaluation import computed_once
+from stationlake.functions.json_text import document_as, object_as_written, with_document
 from stationlake.functions.numbers import with_short_exponents
 from stationlake.functions.wall_time import parse_wall_time
 from stationlake.functions.weather import daylight_hours, temperature_range
@@ -30,17 +31,24 @@ _TYPED_HEADER = ("lat", "lon", "elevation_m", "fetched_at")
 _PAYLOAD_COLUMNS = ("hourly_json", "daily_json", "hourly", "daily")
 
 
-def check_envelopes(records: DataFrame, dimension: DataFrame, arrival: str = "record_id") -> DataFrame:
+def check_envelopes(records: DataFrame, dimension: DataFrame, arrived_at: str | None = None) -> DataFrame:
     """Parse and check ``records`` of (record_id, file_name, envelope), keeping one row for each.
 
-    ``reason`` is null for an accepted record, which carries its typed header, both blocks as JSON and
+    ``reason`` is null for an accepted record, which carries its typed header, both blocks as written and
     both as typed arrays. A rejected record carries its ``envelope`` text instead, and the first that
     applies of: bad_json, unknown_location, missing_field, bad_series, bad_value.
 
-    ``arrival`` names the column that orders the records; the earliest wins a repeated key.
+    The record that arrived first wins a repeated key. Records arrive by ``record_id``, or, if ``arrived_at``
+    names a column of times, by that first.
     """
     known_places = dimension.select(*PLACE_KEY, "municipality_id")
-    located = _split_envelopes(records, arrival).join(known_places, list(PLACE_KEY), "left")
+    # The blocks are cut out after the look-up, so that a shuffle carries each payload once.
+    located = _headers(records, arrived_at).join(known_places, list(PLACE_KEY), "left").withColumns(
+        {
+            f"{name}_json": F.when(F.col(f"has_{name}"), object_as_written(F.col("envelope"), "data", name))
+            for name in (block.name for block in BLOCKS)
+        }
+    )
     typed = reduce(with_series, BLOCKS, located).withColumns(
         {
             "lat": with_short_exponents("lat_text").try_cast(COORDINATE_TYPE),
@@ -49,9 +57,10 @@ def check_envelopes(records: DataFrame, dimension: DataFrame, arrival: str = "re
             "fetched_at": parse_wall_time("fetched_at_text"),
         }
     )
-    return typed.withColumn("reason", _reason()).select(
+    return typed.withColumn("reason", computed_once(_reason())).select(
         "record_id",
         "file_name",
+        "arrived_at",
         "arrival",
         "reason",
         "municipality_id",
@@ -59,6 +68,7 @@ def check_envelopes(records: DataFrame, dimension: DataFrame, arrival: str = "re
         *_TYPED_HEADER,
         *(F.when(is_accepted(), F.col(name)).alias(name) for name in _PAYLOAD_COLUMNS),
         F.when(~is_accepted(), F.col("envelope")).alias("envelope"),
+        F.xxhash64("envelope").alias("envelope_hash"),
     )
 
 
@@ -67,13 +77,15 @@ def is_accepted() -> Column:
     return F.col("reason").isNull()
 
 
-def _split_envelopes(records: DataFrame, arrival: str) -> DataFrame:
+def _headers(records: DataFrame, arrived_at: str | None) -> DataFrame:
+    arrival = f"struct({arrived_at}, record_id, file_name)" if arrived_at else "record_id"
     return (
         with_document(records, "envelope")
         .withColumn("parsed", document_as(ENVELOPE_SCHEMA))
         .selectExpr(
             "record_id",
             "file_name",
+            f"CAST({arrived_at or 'NULL'} AS timestamp_ntz) AS arrived_at",
             f"{arrival} AS arrival",
             "envelope",
             "is_object",
@@ -84,7 +96,10 @@ def _split_envelopes(records: DataFrame, arrival: str) -> DataFrame:
             "parsed.lon AS lon_text",
             "parsed.data.elevation AS elevation_m_text",
             "parsed.fetched_at AS fetched_at_text",
-            *(f"to_json(parsed.data.{block.name}) AS {block.name}_json" for block in BLOCKS),
+            *(
+                f"try_variant_get(parsed.data.{block.name}, '$.time', 'variant') IS NOT NULL AS has_{block.name}"
+                for block in BLOCKS
+            ),
         )
     )
 

@@ -37,9 +37,6 @@ _ROWS_OF: dict[Table, Callable[[DataFrame], DataFrame]] = {
 }
 LOADED_TABLES = tuple(_ROWS_OF)
 
-# A load with at most this many hours and days fits into one file, even if they all have the same date.
-_SMALL_LOAD_ELEMENTS = 1_000_000
-
 
 @dataclass(frozen=True)
 class Load:
@@ -61,30 +58,30 @@ class Load:
 
 
 def load_records(
-    warehouse: Warehouse, records: DataFrame, tables: Sequence[Table] = LOADED_TABLES, arrival: str = "record_id"
+    warehouse: Warehouse, records: DataFrame, tables: Sequence[Table] = LOADED_TABLES, arrived_at: str | None = None
 ) -> Load:
     """Load ``records`` of (record_id, file_name, envelope). Each is parsed once, for all ``tables``.
 
     A bad record goes to the quarantine and never stops the load. The first write of a key wins, within a
-    load by ``arrival`` and across loads by what is stored, so loading the same records again adds nothing.
+    load by arrival and across loads by what is stored, so loading the same records again adds nothing.
     """
-    with checked_for(warehouse, records, arrival) as checked:
+    with checked_for(warehouse, records, arrived_at) as checked:
         return store_checked(warehouse, checked, tables)
 
 
-def load_and_report(
-    warehouse: Warehouse, records: DataFrame, tables: Sequence[Table] = LOADED_TABLES, arrival: str = "record_id"
-) -> DataFrame:
+def load_and_report(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Load as ``load_records`` does, and return one row per file.
 
     It counts the file's ``records``, the ``loaded`` and ``rejected`` among them, and the rows that it added to
     one bronze and to both silver tables.
     """
-    with checked_for(warehouse, records, arrival) as checked:
-        load = store_checked(warehouse, checked, tables)
-        verdicts = F.count_if(is_accepted()).alias("loaded"), F.count("reason").alias("rejected")
-        files = materialize(checked.groupBy("file_name").agg(F.count("*").alias("records"), *verdicts), "load-counts")
+    with checked_for(warehouse, records) as checked:
+        return _report(checked, store_checked(warehouse, checked))
+
 
+def _report(checked: DataFrame, load: Load) -> DataFrame:
+    verdicts = F.count_if(is_accepted()).alias("loaded"), F.count("reason").alias("rejected")
+    files = materialize(checked.groupBy("file_name").agg(F.count("*").alias("records"), *verdicts), "load-counts")
     counted = {"bronze_added": RAW_HOURLY, "hourly_added": WEATHER_HOURLY, "daily_added": WEATHER_DAILY}
     rows = union_all(
         load.added_to(table).select("file_name", F.lit(name).alias("counter")) for name, table in counted.items()
@@ -96,21 +93,24 @@ def load_and_report(
 def replay_quarantine(warehouse: Warehouse) -> DataFrame:
     """Offer the records that were rejected for an unknown place again, now that the dimension knows it.
 
-    They are taken in the order in which they first arrived. The quarantine is a log, so it keeps them.
-    Returns the report of ``load_and_report``.
+    They are taken in the order in which they first arrived. Each one's outcome is appended to the quarantine once
+    all other tables are written, so it is offered until a replay has finished, and never after. Returns the
+    report of ``load_and_report``.
     """
-    quarantine, dimension = warehouse.read(QUARANTINE.name), warehouse.read(DIMENSION.name)
-    known_now = quarantine.where(F.col("reason") == "unknown_location").join(dimension, list(PLACE_KEY), "left_semi")
-    records = known_now.withColumn("first_arrival", F.struct("loaded_at", "record_id", "file_name"))
-    tables = [table for table in LOADED_TABLES if table is not QUARANTINE]
-    return load_and_report(warehouse, records, tables, arrival="first_arrival")
+    waiting = bronze.open_rejections(warehouse.read_fresh(QUARANTINE)).where(F.col("reason") == "unknown_location")
+    known_now = materialize(waiting.join(warehouse.read_fresh(DIMENSION), list(PLACE_KEY), "left_semi"), "replayed")
+    with checked_for(warehouse, known_now, arrived_at="loaded_at") as checked:
+        load = store_checked(warehouse, checked, [table for table in LOADED_TABLES if table is not QUARANTINE])
+        outcomes = bronze.quarantine_rows(checked, replayed=True)
+        warehouse.append_new(QUARANTINE, outcomes.withColumn("loaded_at", wall_time_literal(load.loaded_at)))
+        return _report(checked, load)
 
 
 def checked_for(
-    warehouse: Warehouse, records: DataFrame, arrival: str = "record_id"
+    warehouse: Warehouse, records: DataFrame, arrived_at: str | None = None
 ) -> AbstractContextManager[DataFrame]:
     """The records checked against the warehouse's dimension, and cached for one block of code."""
-    return cached(check_envelopes(records, warehouse.read_fresh(DIMENSION), arrival))
+    return cached(check_envelopes(records, warehouse.read_fresh(DIMENSION), arrived_at))
 
 
 def store_checked(
@@ -120,13 +120,13 @@ def store_checked(
 
     The one named as ``last`` is written only once all others are complete.
     """
-    loaded_at = datetime.now()
+    loaded_at = warehouse.clock()
     extent = _extent_of(checked)
     dates = {name: set(extent[name]) for name in ("fetch_date", "weather_date")}
 
     def store(table: Table) -> None:
         rows = _ROWS_OF[table](checked).withColumn("loaded_at", wall_time_literal(loaded_at))
-        warehouse.append_new(table, rows, dates.get(table.partition), extent.elements <= _SMALL_LOAD_ELEMENTS)
+        warehouse.append_new(table, rows, dates.get(table.partition))
 
     run_together(warehouse.spark, [partial(store, table) for table in tables if table is not last])
     if last:
@@ -137,14 +137,12 @@ def store_checked(
 def _extent_of(checked: DataFrame) -> Row:
     """The size of a load and the dates that it touches, as ISO text. The calendar bounds their number."""
     touched = F.array_union(F.col("hourly.recorded_at").cast("array<date>"), "daily.weather_date")
-    elements = (F.array_size("hourly.recorded_at") + F.array_size("daily.weather_date")).alias("elements")
     once_per_accepted = F.col("position") == 0
     return (
-        checked.select("reason", "fetched_at", elements, F.posexplode_outer(touched).alias("position", "day"))
+        checked.select("reason", "fetched_at", F.posexplode_outer(touched).alias("position", "day"))
         .agg(
             F.count_if(once_per_accepted).alias("loaded"),
             F.count("reason").alias("rejected"),
-            F.coalesce(F.sum(F.when(once_per_accepted, F.col("elements"))), F.lit(0)).alias("elements"),
             F.collect_set(F.col("fetched_at").cast("date")).cast("array<string>").alias("fetch_date"),
             F.collect_set("day").cast("array<string>").alias("weather_date"),
         )

@@ -12,6 +12,7 @@ from stationlake.schemas import DAY_KEY, HOURLY, PLACE_COLUMNS, PLACE_KEY
 from stationlake.sources.storage import materialize, scratch_folder, spread
 from stationlake.sources.tables import read_table
 from stationlake.warehouse.best_known import best_known_table
+from stationlake.warehouse.bronze import failed_places
 from stationlake.warehouse.dimension import add_listed_places, drifted_places, unmatched_places
 from stationlake.warehouse.envelopes import is_accepted
 from stationlake.warehouse.loader import (
@@ -98,8 +99,7 @@ def landing_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places that each landed file failed to load, with the reason and the number of records."""
-    quarantine = load_landed(spark, data_dir, [QUARANTINE]).warehouse.read(QUARANTINE.name)
-    return quarantine.groupBy("file_name", "reason", *PLACE_KEY).agg(F.count("*").alias("records"))
+    return failed_places(load_landed(spark, data_dir, [QUARANTINE]).warehouse.read(QUARANTINE.name))
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:

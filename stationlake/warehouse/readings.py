@@ -46,7 +46,12 @@ def split_at_load_time(readings: DataFrame, moment: datetime) -> tuple[DataFrame
 
 
 def import_readings(warehouse: Warehouse, table: Table, readings: DataFrame) -> None:
-    """Add the kept rows of a readings log to a silver table, as when moving over from another system.
+    """Add the kept rows of a readings log to a silver table, as when moving over from another system."""
+    warehouse.append_new(table, imported_rows(table, readings))
+
+
+def imported_rows(table: Table, readings: DataFrame) -> DataFrame:
+    """The kept readings as rows of a silver table.
 
     They keep their load times. They came from no landed file, hours have no daytime flag, and a derived
     value that does not fit its column is null.
@@ -56,4 +61,4 @@ def import_readings(warehouse: Warehouse, table: Table, readings: DataFrame) ->
     else:
         derived = ("temperature_range_c", "daylight_duration_h")
         kept = kept_days(readings).withColumns({name: F.col(name).try_cast(DERIVED_DAY_TYPE) for name in derived})
-    warehouse.append_new(table, kept.withColumn("file_name", F.lit(None).cast("string")))
+    return kept.withColumns({"file_name": F.lit(None).cast("string"), "record_id": F.lit(None).cast("bigint")})

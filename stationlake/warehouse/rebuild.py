@@ -1,6 +1,5 @@
 """What the raw JSON in bronze gives without the landed files: silver anew, or a log of all readings."""
 
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from stationlake.operators.combine import never_broadcast, run_together
 from stationlake.operators.dedupe import first_per_key
 from stationlake.operators.segments import with_preceding_total
 from stationlake.schemas import BLOCKS, DAILY, HOURLY, PLACE_KEY, Block
-from stationlake.sources.landing import HISTORICAL_BATCH
+from stationlake.sources.landing import ARCHIVE_BATCH
 from stationlake.sources.tables import INPUT_SCHEMAS
 from stationlake.warehouse import silver
 from stationlake.warehouse.series import with_series
@@ -45,7 +44,7 @@ def rebuild_silver(warehouse: Warehouse) -> None:
     """
     sources = (warehouse.read(table.name) for table in (RAW_HOURLY, RAW_DAILY, DIMENSION))
     rebuilt = zip((WEATHER_HOURLY, WEATHER_DAILY), silver_from_bronze(*sources))
-    now = wall_time_literal(datetime.now())
+    now = wall_time_literal(warehouse.clock())
     run_together(
         warehouse.spark,
         [partial(warehouse.replace, table, rows.withColumn("loaded_at", now)) for table, rows in rebuilt],
@@ -55,13 +54,14 @@ def rebuild_silver(warehouse: Warehouse) -> None:
 def readings_log(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The tables hourly_readings and daily_readings: every fetch's rows, also those that silver discarded.
 
-    The analyses of forecasts and repeats read these. Fetches are numbered from 0, by load and then by time.
+    The analyses of forecasts and repeats read these. Fetches are numbered from 0 in the order in which they were
+    loaded, so the lowest fetch_id of a key has the row that its load kept.
     """
-    in_load_order = ["loaded_at", "fetched_at", *PLACE_KEY]
+    in_load_order = ["loaded_at", "arrived_at", "record_id", "file_name", *FETCH_KEY]
     fetches = warehouse.read(RAW_DAILY.name).select(in_load_order)
-    numbered = with_preceding_total(fetches, "fetch_id", F.lit(1), in_load_order).drop("loaded_at")
+    numbered = with_preceding_total(fetches, "fetch_id", F.lit(1), in_load_order).select(*FETCH_KEY, "fetch_id")
     identified = numbered.join(warehouse.read(DIMENSION.name).select(*PLACE_KEY, "municipality_id"), list(PLACE_KEY))
-    feed = F.when(F.col("file_name").rlike(HISTORICAL_BATCH), "archive").otherwise("forecast")
+    feed = F.when(F.col("file_name").rlike(ARCHIVE_BATCH), "archive").otherwise("forecast")
 
     def readings_of(block: Block) -> DataFrame:
         blocks = warehouse.read(f"raw_weather_{block.name}").withColumnRenamed("raw_json", f"{block.name}_json")

@@ -9,7 +9,7 @@ from stationlake.operators.combine import never_broadcast
 from stationlake.operators.dedupe import first_per_key
 from stationlake.schemas import DAILY, DAY_KEY, HOUR_KEY, HOURLY, PLACE_COLUMNS, Block
 
-_FROM_FETCH = ("municipality_id", *PLACE_COLUMNS, "file_name", "arrival")
+_FROM_FETCH = ("municipality_id", *PLACE_COLUMNS, "file_name", "record_id", "arrival")
 _FIRST_WRITE = ("arrival", "position")
 
 

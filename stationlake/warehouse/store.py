@@ -1,13 +1,14 @@
 """A warehouse: Parquet tables under one location, and their names in the Spark catalog."""
 
-import secrets
+import json
 import uuid
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from stationlake.functions.clock import Clock, zone_clock
 from stationlake.functions.dates import distinct_dates, on_dates
 from stationlake.gold.views import GOLD_VIEWS
 from stationlake.operators.combine import never_broadcast
@@ -17,20 +18,28 @@ from stationlake.warehouse.tables import ALL_TABLES, DIMENSION, WEATHER_DAILY, W
 LAYERS = ("bronze", "silver", "gold")
 LAYER_OF = {table.name: table.layer for table in ALL_TABLES} | {view.name: "gold" for view in GOLD_VIEWS}
 
-_SMALL_WRITE_TASKS = 8
+_RELOCATION_PROPERTY = "stationlake.relocation"
+
+
+class Relocation(NamedTuple):
+    """The folder, within the warehouse, to which a date of a table was moved, and the files that it then had."""
+
+    folder: str
+    files: int
 
 
 class Warehouse:
     """The databases ``bronze``, ``silver`` and ``gold``, with an optional prefix to tell warehouses apart.
 
     One job may write to a warehouse at a time. Every append first looks at what is stored, so a job that
-    stopped halfway is completed by running it again.
+    stopped halfway is completed by running it again. All load times come from ``clock``.
     """
 
-    def __init__(self, spark: SparkSession, location: str, prefix: str = ""):
+    def __init__(self, spark: SparkSession, location: str, prefix: str = "", clock: Clock | None = None):
         self.spark = spark
         self.location = storage.absolute(spark, location)
         self.prefix = prefix
+        self.clock = clock or zone_clock()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -44,6 +53,10 @@ class Warehouse:
         warehouse.append(DIMENSION, dimension)
         return warehouse
 
+    def with_clock(self, clock: Clock) -> "Warehouse":
+        """The same warehouse, with load times from another clock."""
+        return type(self)(self.spark, self.location, self.prefix, clock)
+
     def name_of(self, relation: str) -> str:
         """The name under which SQL finds a table or view, such as ``gold.daily_summary``."""
         return f"{self.prefix}{LAYER_OF[relation]}.{relation}"
@@ -54,6 +67,7 @@ class Warehouse:
 
     def read_fresh(self, table: Table) -> DataFrame:
         """A table as it is stored now, including what other sessions wrote since this one last listed it."""
+        self._register_stored_dates(table)
         self.spark.catalog.refreshTable(self.name_of(table.name))
         return self.read(table.name)
 
@@ -63,17 +77,24 @@ class Warehouse:
             self._create_database(layer)
         for table in ALL_TABLES:
             storage.make_folder(self.spark, self._folder(table))
-            partitioning = f"PARTITIONED BY ({table.partition})" if table.partition else ""
-            self.spark.sql(
-                f"""
-                CREATE TABLE IF NOT EXISTS {self.name_of(table.name)} ({table.columns})
-                USING parquet OPTIONS (partitionOverwriteMode 'static', parquet.block.size {table.row_group_bytes})
-                {partitioning} LOCATION {_quoted(self._folder(table))}
-                """
-            )
-            self._register_stored_dates(table)
+            self._declare(table)
         return self
 
+    def attach(self) -> set[str]:
+        """Make whatever is stored queryable by name, without creating any of it; returns its layers and relations."""
+        layers = [layer for layer in LAYERS if storage.exists(self.spark, f"{self.location}/{layer}")]
+        tables = [table for table in ALL_TABLES if storage.exists(self.spark, self._folder(table))]
+        for layer in layers:
+            self._create_database(layer)
+        for table in tables:
+            self._declare(table)
+            self.spark.catalog.refreshTable(self.name_of(table.name))
+        present = {*layers, *(table.name for table in tables)}
+        if {"gold", WEATHER_HOURLY.name, WEATHER_DAILY.name} <= present:
+            self.create_views()
+            present |= {view.name for view in GOLD_VIEWS}
+        return present
+
     def create_views(self) -> "Warehouse":
         """Define the gold views over the silver tables. They always show the current rows."""
         silver = {"hours": self.name_of(WEATHER_HOURLY.name), "days": self.name_of(WEATHER_DAILY.name)}
@@ -81,11 +102,11 @@ class Warehouse:
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(view.name)} AS {view.definition(**silver)}")
         return self
 
-    def append(self, table: Table, rows: DataFrame, is_small: bool = False) -> None:
-        """Add rows without looking at what is stored. ``is_small`` promises that they fit into one file."""
-        self._write(table, rows, overwrite=False, is_small=is_small)
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows without looking at what is stored."""
+        self._write(table, rows, overwrite=False)
 
-    def append_new(self, table: Table, rows: DataFrame, dates: set[str] | None = None, is_small: bool = False) -> None:
+    def append_new(self, table: Table, rows: DataFrame, dates: set[str] | None = None) -> None:
         """Add the rows, given once per key, whose key the table lacks. Stored rows never change.
 
         Only the key columns of the partitions that the rows fall into are read. A caller that knows their
@@ -94,15 +115,68 @@ class Warehouse:
         shared_dates = self._register_stored_dates(table)
         if shared_dates:
             shared_dates &= distinct_dates(rows.select(table.partition)) if dates is None else dates
-        stored = self.read_fresh(table)
+        self.spark.catalog.refreshTable(self.name_of(table.name))
+        stored = self.read(table.name)
         if table.partition:
             stored = stored.where(on_dates(table.partition, shared_dates))
-        self.append(table, rows.join(never_broadcast(stored), list(table.key), "left_anti"), is_small)
+        self.append(table, rows.join(never_broadcast(stored), list(table.key), "left_anti"))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
+        if moved := self.relocations(table):
+            self._publish_relocations(table, {})
+            dropped = ", ".join(f"PARTITION ({table.partition} = '{day}')" for day in moved)
+            self.spark.sql(f"ALTER TABLE {self.name_of(table.name)} DROP IF EXISTS {dropped}")
         self._write(table, rows, overwrite=True)
 
+    def date_folders(self, table: Table) -> dict[str, str]:
+        """The folder that holds the live files of each ISO date. A table without dates has none."""
+        if table.partition is None:
+            return {}
+        folder = self._folder(table)
+        usual = {name.partition("=")[2]: f"{folder}/{name}" for name in storage.list_names(self.spark, folder)}
+        return usual | {day: f"{self.location}/{moved.folder}" for day, moved in self.relocations(table).items()}
+
+    def files_by_date(self, table: Table) -> dict[str, dict[str, int]]:
+        """The names and sizes of each ISO date's live files, which is also what the table is read from next."""
+        self.read_fresh(table)
+        return {day: storage.file_sizes(self.spark, folder) for day, folder in self.date_folders(table).items()}
+
+    def relocate(self, table: Table, rows: DataFrame) -> None:
+        """Write all rows of some dates to new folders, and then switch those dates over with one marker."""
+        folder = f"{table.layer}/{table.name}_compacted/{uuid.uuid4().hex}"
+        rows.write.partitionBy(table.partition).parquet(f"{self.location}/{folder}")
+        moved = self.relocations(table)
+        for name in storage.list_names(self.spark, f"{self.location}/{folder}"):
+            files = storage.list_names(self.spark, f"{self.location}/{folder}/{name}")
+            moved[name.partition("=")[2]] = Relocation(f"{folder}/{name}", len(files))
+        self._publish_relocations(table, moved)
+        self.read_fresh(table)
+
+    def relocations(self, table: Table) -> dict[str, Relocation]:
+        """The ISO dates that no longer lie in the table's own folder."""
+        markers = storage.list_names(self.spark, self._markers(table))
+        moved = json.loads(storage.read_text(self.spark, f"{self._markers(table)}/{markers[-1]}")) if markers else {}
+        return {day: Relocation(*entry) for day, entry in moved.items()}
+
+    def _publish_relocations(self, table: Table, moved: dict[str, Relocation]) -> None:
+        number = len(storage.list_names(self.spark, self._markers(table)))
+        storage.create_marker(self.spark, f"{self._markers(table)}/{number:09d}", json.dumps(moved))
+
+    def _markers(self, table: Table) -> str:
+        return f"{self._folder(table)}_compacted/published"
+
+    def _declare(self, table: Table) -> None:
+        partitioning = f"PARTITIONED BY ({table.partition})" if table.partition else ""
+        self.spark.sql(
+            f"""
+            CREATE TABLE IF NOT EXISTS {self.name_of(table.name)} ({table.columns})
+            USING parquet OPTIONS (partitionOverwriteMode 'static', parquet.block.size {table.row_group_bytes})
+            {partitioning} LOCATION {_quoted(self._folder(table))}
+            """
+        )
+        self._register_stored_dates(table)
+
     def _create_database(self, layer: str) -> None:
         """Refuse a database of the same name elsewhere, whose tables would be written to in place of ours."""
         name, location = f"{self.prefix}{layer}", f"{self.location}/{layer}"
@@ -122,33 +196,45 @@ class Warehouse:
         if table.partition is None:
             return set()
         name = self.name_of(table.name)
-        folders = set(storage.list_names(self.spark, self._folder(table)))
-        if folders and folders - {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}:
+        self._register_relocations(table)
+        dates = set(self.date_folders(table))
+        if dates and dates - {row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}:
             self.spark.catalog.recoverPartitions(name)
-        return {folder.removeprefix(f"{table.partition}=") for folder in folders}
-
-    def _write(self, table: Table, rows: DataFrame, overwrite: bool, is_small: bool = False) -> None:
-        """Write the declared columns. A row's ``id`` is a hash of its key, so a retry gives it the same one."""
+        return dates
+
+    def _register_relocations(self, table: Table) -> None:
+        """Point the catalog at the live folders, unless a table property says that it knows the latest marker."""
+        name, markers = self.name_of(table.name), storage.list_names(self.spark, self._markers(table))
+        applied = f"SHOW TBLPROPERTIES {name} ('{_RELOCATION_PROPERTY}')"
+        if not markers or self.spark.sql(applied).first().value == markers[-1]:
+            return
+        known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        for day, folder in self.date_folders(table).items():
+            partition = f"PARTITION ({table.partition} = '{day}')"
+            change = f"{partition} SET" if f"{table.partition}={day}" in known else f"ADD {partition}"
+            self.spark.sql(f"ALTER TABLE {name} {change} LOCATION {_quoted(folder)}")
+        self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_RELOCATION_PROPERTY}' = '{markers[-1]}')")
+
+    def _write(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
         name = self.name_of(table.name)
-        columns = rows.withColumn("id", F.xxhash64(*table.key)).select(*StructType.fromDDL(table.columns).names)
-        # A commit publishes all task output under its attempt number. With the usual 0, that would include
-        # whatever a killed job left there, and repeat its rows.
-        attempt = f"'mapreduce.job.application.attempt.id' = {1 + secrets.randbelow(2**30)}"
+        options = ", ".join(f"'{option}' = '{value}'" for option, value in storage.own_attempt().items())
         rows.sparkSession.sql(
-            f"INSERT {'OVERWRITE' if overwrite else 'INTO'} {name} WITH ({attempt}) SELECT * FROM {{rows}}",
-            rows=_in_file_order(table, columns, is_small),
+            f"INSERT {'OVERWRITE' if overwrite else 'INTO'} {name} WITH ({options}) SELECT * FROM {{rows}}",
+            rows=_in_file_order(table, as_stored(table, rows)),
         )
         # The rows may belong to another session, as those of a stream do, which refreshes only itself.
         self.spark.catalog.refreshTable(name)
 
 
-def _in_file_order(table: Table, rows: DataFrame, is_small: bool) -> DataFrame:
+def as_stored(table: Table, rows: DataFrame) -> DataFrame:
+    """The table's declared columns. A row's ``id`` is a hash of its key, so a retry gives it the same one."""
+    return rows.withColumn("id", F.xxhash64(*table.key)).select(*table.schema.names)
+
+
+def _in_file_order(table: Table, rows: DataFrame) -> DataFrame:
     """Gather the rows into few, well-sized and sorted files per date, however uneven the dates are."""
     partition = [table.partition] if table.partition else []
-    if is_small and partition:
-        # Going by size would leave a single task to write every date's file in turn.
-        gathered = rows.repartition(_SMALL_WRITE_TASKS, *partition)
-    elif table.cluster_by:
+    if table.cluster_by:
         gathered = rows.repartitionByRange(*partition, table.cluster_by)
     else:
         gathered = rows.hint("rebalance", *partition)

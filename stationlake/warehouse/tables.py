@@ -2,18 +2,22 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql.types import StructType
+
 from stationlake.schemas import COORDINATE_TYPE, DAILY, DAY_KEY, ELEVATION_TYPE, HOUR_KEY, HOURLY, PLACE_DDL, PLACE_KEY
 from stationlake.sources.storage import PAYLOAD_ROW_GROUP_BYTES
 from stationlake.sources.tables import INPUT_SCHEMAS
 
 DERIVED_DAY_TYPE = "decimal(5,2)"
 FETCH_KEY = (*PLACE_KEY, "fetched_at")
+RECORD_KEY = ("file_name", "record_id", "envelope_hash")
 
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
-_LINEAGE = "file_name string, loaded_at timestamp_ntz"
+_LINEAGE = "file_name string, record_id bigint, loaded_at timestamp_ntz"
 _BRONZE_COLUMNS = (
     f"id bigint, {PLACE_DDL}, lat {COORDINATE_TYPE}, lon {COORDINATE_TYPE}, elevation_m {ELEVATION_TYPE}, "
-    f"fetched_at timestamp_ntz, weather_date date, raw_json string, {_LINEAGE}, fetch_date date"
+    f"fetched_at timestamp_ntz, weather_date date, raw_json string, {_LINEAGE}, arrived_at timestamp_ntz, "
+    "fetch_date date"
 )
 
 
@@ -33,6 +37,11 @@ class Table:
     partition: str | None = None
     cluster_by: str | None = None
 
+    @property
+    def schema(self) -> StructType:
+        """The declared columns."""
+        return StructType.fromDDL(self.columns)
+
     @property
     def row_group_bytes(self) -> int:
         """The size of a Parquet row group, which is smaller where rows hold JSON."""
@@ -65,13 +74,14 @@ WEATHER_DAILY = Table(
     cluster_by="municipality_id",
 )
 
-# A batch that is extracted again reuses its record ids, so the text's hash is part of the key.
+# A batch that is extracted again reuses its record ids, so the text's hash is part of the key. The table is a log:
+# a record that was offered again has a second row, ``replayed``, whose reason is null if it was then loaded.
 QUARANTINE = Table(
     "bronze",
     "quarantine",
-    "id bigint, record_id bigint, municipality string, province string, reason string, envelope string, "
-    f"envelope_hash bigint, {_LINEAGE}",
-    ("file_name", "record_id", "envelope_hash"),
+    "id bigint, municipality string, province string, reason string, envelope string, "
+    f"envelope_hash bigint, replayed boolean, {_LINEAGE}",
+    (*RECORD_KEY, "replayed"),
 )
 
 LAYER_TABLES = (RAW_HOURLY, RAW_DAILY, DIMENSION, WEATHER_HOURLY, WEATHER_DAILY)

@@ -1,52 +1,51 @@
 """Counting what every relation of a warehouse holds."""
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.gold.views import GOLD_VIEWS
-from stationlake.operators.combine import union_all
-from stationlake.sources.storage import materialize
+from stationlake.operators.combine import local_rows, union_all
+from stationlake.quality.rules import first_date, last_date, row_count
+from stationlake.warehouse.measurements import measure_stored
 from stationlake.warehouse.store import LAYER_OF, Warehouse
-from stationlake.warehouse.tables import ALL_TABLES, LAYER_TABLES, Table
+from stationlake.warehouse.tables import ALL_TABLES, DIMENSION, LAYER_TABLES, Table
 
 log = logging.getLogger(__name__)
 
 RELATIONS = tuple(relation.name for relation in (*LAYER_TABLES, *GOLD_VIEWS))
 
+_SIZE_COLUMNS = "layer string, relation_name string, kind string, row_count bigint, first_date date, last_date date"
 
-def relation_sizes(warehouse: Warehouse) -> DataFrame:
-    """One row per table and view, queried by name: its layer, kind, row count, and first and last date."""
-
-    def size_of(name: str) -> DataFrame:
-        rows = warehouse.read(name)
-        day = F.col("weather_date") if "weather_date" in rows.columns else F.lit(None).cast("date")
-        return rows.agg(
-            F.lit(LAYER_OF[name]).alias("layer"),
-            F.lit(name).alias("relation_name"),
-            F.lit("view" if LAYER_OF[name] == "gold" else "table").alias("kind"),
-            F.count("*").alias("row_count"),
-            F.min(day).alias("first_date"),
-            F.max(day).alias("last_date"),
-        )
 
-    return union_all(map(size_of, RELATIONS))
+def relation_sizes(warehouse: Warehouse) -> DataFrame:
+    """One row per table and view as it is now: its layer, kind, row count, and first and last date."""
+    return local_rows(warehouse.spark, _SIZE_COLUMNS, _sizes(warehouse))
 
 
 def verify(warehouse: Warehouse) -> DataFrame:
-    """Take ``relation_sizes`` now, add ``is_empty`` and ``layer_total``, and warn of empty relations."""
-    totals = {
-        "is_empty": F.col("row_count") == 0,
-        "layer_total": F.sum("row_count").over(Window.partitionBy("layer")),
-    }
-    sizes = materialize(relation_sizes(warehouse).withColumns(totals), "verification")
-    for size in sizes.collect():
-        if size.is_empty:
-            log.warning("%s.%s is empty", size.layer, size.relation_name)
+    """Add ``is_empty`` and ``layer_total`` to the ``relation_sizes``, and warn of empty relations."""
+    sizes, totals = _sizes(warehouse), Counter()
+    for layer, name, _, rows, *_ in sizes:
+        totals[layer] += rows
+        if rows:
+            log.info("%s.%s holds %d rows", layer, name, rows)
         else:
-            log.info("%s.%s holds %d rows", size.layer, size.relation_name, size.row_count)
+            log.warning("%s.%s is empty", layer, name)
+    verified = [(layer, name, kind, rows, *dates, not rows, totals[layer]) for layer, name, kind, rows, *dates in sizes]
+    return local_rows(warehouse.spark, f"{_SIZE_COLUMNS}, is_empty boolean, layer_total bigint", verified)
+
+
+def _sizes(warehouse: Warehouse) -> list[tuple]:
+    dated = [row_count(), first_date("weather_date"), last_date("weather_date")]
+    sizes = []
+    metrics = dict.fromkeys(RELATIONS, dated) | {DIMENSION.name: [row_count()]}
+    for name, values in measure_stored(warehouse, metrics).items():
+        rows, first, last, *_ = (None if value is None else int(value) for value in (*values, None, None))
+        sizes.append((LAYER_OF[name], name, "view" if LAYER_OF[name] == "gold" else "table", rows, first, last))
     return sizes
 
 

@@ -1,10 +1,11 @@
 """Which envelopes are accepted, and the silver rows that they give. All damage here is made up."""
 
+import json
 from datetime import date, datetime
 
 from stationlake.warehouse import silver
 from stationlake.warehouse.envelopes import check_envelopes, is_accepted
-from tests.builders import ABSENT, DAY, envelope, place, records, table, values
+from tests.builders import ABSENT, DAY, envelope, payload, place, records, table, values
 
 REASONS = [
     ({}, None),
@@ -103,3 +104,20 @@ def test_a_day_gets_its_range_daylight_and_label(spark):
         (DAY, 1339, 14.5, 10.75, "Partly cloudy", datetime(2026, 6, 23, 17, 30)),
         (date(2026, 6, 24), 1339, 14.5, 10.75, "Unknown", datetime(2026, 6, 24, 17, 30)),
     ]
+
+
+def test_a_numbers_size_is_judged_from_its_digits_and_its_exponent_together(spark):
+    written = [f'"0.{"0" * 999}5e1001"', f'"7{"0" * 2000}e-2000"', f'"7{"0" * 2000}e-99999999"']
+    text = envelope({"data.hourly.temperature_2m": ["HERE"] + [0] * 24}).replace('"HERE"', ", ".join(written))
+    assert values(hours_of(spark, text), "temperature_c")[:3] == [50, 7, 0]
+
+
+def test_a_block_is_kept_as_it_was_written(spark):
+    extra = f'{{ "huge" :1e400, "long": {"1234567890" * 4}123, "text": "}}]\\"{{", "inner": {{"daily": [1.50]}},'
+    block = extra + json.dumps(payload()["daily"])[1:]
+    plain = envelope({"data.daily": "HERE", "daily": {"time": []}}).replace('"HERE"', block)
+    repeated_and_escaped = plain.replace(f": {block}", f': {{"time": [0]}}, "d\\u0061i\\u006Cy" :\n{block}')
+    assert values(checked(spark, plain, repeated_and_escaped), "daily_json") == [block] * 2
+
+    deep = envelope({"data.daily.deep": json.loads("[" * 100 + "]" * 100)})
+    assert json.loads(checked(spark, deep).first().daily_json) == json.loads(deep)["data"]["daily"]

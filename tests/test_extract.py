@@ -9,12 +9,15 @@ from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
+from stationlake.extract.envelopes import describe_envelopes
 from stationlake.extract.fetch import fetch, first_listed
-from stationlake.extract.queries import live_service_fetch
+from stationlake.extract.queries import fetch_failure_causes, live_service_fetch
 from stationlake.extract.runs import archive_run, dashboard_run, forecast_run
 from stationlake.extract.transports import HttpTransport, RecordedTransport, http_get
+from stationlake.functions.clock import stopped_clock
 from stationlake.plans.extract import extract_forecast, extract_history
-from tests.builders import DAY, payload, place, response, table, values, write_folder
+from stationlake.plans.queries import daily_extract_job
+from tests.builders import DAY, payload, place, records, response, table, values, write_folder
 
 ENDPOINTS = dict.fromkeys(("forecast", "archive", "dashboard"), "https://weather.invalid/v1")
 
@@ -57,7 +60,7 @@ def test_a_fetch_ends_at_its_first_success_within_three_attempts(spark):
 
 @pytest.mark.parametrize(
     "run, expected_sleeps",
-    [(forecast_run(DAY), [2, 4, 8, 0.5, 2, 2, 0.5]), (dashboard_run(DAY), [2, 4, 0, 0.5, 2, 4, 0.5])],
+    [(forecast_run(DAY), [0.5, 2, 4, 8, 0.5, 2, 2, 0.5]), (dashboard_run(DAY), [0.5, 2, 4, 0, 0.5, 2, 4, 0.5])],
 )
 def test_a_connection_backs_off_and_keeps_its_pace(run, expected_sleeps):
     script = iter([*[TimeoutError()] * 3, ConnectionError(), (200, '{"a": NaN}'), (200, "{}"), (200, "{}")])
@@ -69,7 +72,7 @@ def test_a_connection_backs_off_and_keeps_its_pace(run, expected_sleeps):
             raise answer
         return answer
 
-    transport = HttpTransport(ENDPOINTS, get=get, sleep=sleeps.append)
+    transport = HttpTransport(ENDPOINTS, connections=1, get=get, sleep=sleeps.append)
     attempts = [attempt[:4] for attempt in transport.send_in_turn([(1, ""), (2, ""), (3, "")], run)]
     assert attempts == [
         *[(1, 1, True, None), (1, 2, True, None), (1, 3, True, None)],
@@ -145,6 +148,42 @@ def test_a_sample_is_the_top_of_the_list(spark, size, expected):
 
 def test_the_live_query_only_sends_when_it_has_an_endpoint(spark, tmp_path):
     folder = write_folder(tmp_path, location_catalog=[place(1), place(2)])
-    transport = HttpTransport(ENDPOINTS, get=lambda url, timeout_s: (200, "{}"), pace_s=0)
+    transport = HttpTransport(ENDPOINTS, get=lambda url, timeout_s: (200, "{}"), rate=1000)
     assert values(live_service_fetch(spark, folder), "attempts", "reply") == [(0, None)] * 2
     assert values(live_service_fetch(spark, folder, transport), "attempts", "reply") == [(1, "{}")] * 2
+
+
+def test_connections_take_turns_at_the_overall_rate():
+    sent_at = []
+    for turn in range(3):
+        sleeps = []
+        transport = HttpTransport(
+            ENDPOINTS, 3, rate=4, get=lambda *_: sent_at.append(sum(sleeps)) or (200, "{}"), sleep=sleeps.append
+        )
+        list(transport.send_in_turn([(1, ""), (2, "")], forecast_run(DAY), turn))
+    assert sorted(sent_at) == [0.25, 0.5, 0.75, 1, 1.25, 1.5]
+
+
+def test_attempts_and_the_clock_are_parameters(spark, tmp_path):
+    noon = datetime(2026, 6, 23, 12)
+    transport = HttpTransport(ENDPOINTS, get=lambda *_: (500, ""), sleep=lambda _: None, clock=stopped_clock(noon))
+    tried = transport.send_in_turn([(1, "")], forecast_run(DAY).with_attempts(2, first=4))
+    assert [(attempt.attempt, attempt.responded_at) for attempt in tried] == [(4, noon), (5, noon)]
+
+    recorded = RecordedTransport(table(spark, "api_responses", [response(1, 5), response(2, 6)]))
+    places, clock = catalog(spark, 1, 2), stopped_clock(noon)
+    extract = extract_forecast(places, recorded, str(tmp_path), DAY, attempts=5, clock=clock)
+    assert sorted(values(extract.outcomes, "ordinal", "succeeded", "attempts")) == [(1, True, 5), (2, False, 5)]
+    assert values(spark.read.json(f"{tmp_path}/{extract.batch_name}"), "landed_at") == ["2026-06-23T12:00:00"]
+
+
+def test_the_causes_add_up_to_the_failed_attempts_of_the_extract(spark, data_dir):
+    causes = fetch_failure_causes(spark, data_dir("sf0.01")).where("feed = 'forecast' AND run_date = '2025-04-30'")
+    counted = dict(values(causes, "cause", "attempts"))
+    made = values(daily_extract_job(spark, data_dir("sf0.01")), "attempts", "landed")
+    assert counted["unrecorded"] and sum(counted.values()) == sum(attempts - landed for attempts, landed in made)
+
+
+def test_a_word_is_no_number_in_any_header_field(spark):
+    landed = records(spark, ['{"lat": "NaN", "lon": "Infinity", "data": {"elevation": "NaN"}}'])
+    assert values(describe_envelopes(landed), "lat", "lon", "elevation") == [(None, None, None)]

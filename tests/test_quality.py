@@ -1,6 +1,7 @@
 """Every rule can pass and can fail, and the gates report all failures."""
 
-from datetime import datetime
+import re
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +9,13 @@ from pyspark.sql import functions as F
 from stationlake.quality import rules
 from stationlake.quality.rule_table import enforce_rule_table, evaluate_rule_table
 from stationlake.quality.rules import QualityGateError, enforce, evaluate
-from stationlake.quality.suites import BRONZE_SUITE, GOLD_SUITE, silver_suite
-from stationlake.warehouse.loader import load_records
+from stationlake.quality.suites import BRONZE_SUITE, GOLD_SUITE, check_layer, silver_suite
+from stationlake.warehouse import measurements
+from stationlake.warehouse.loader import LOADED_TABLES, load_records
+from stationlake.warehouse.rebuild import rebuild_silver
+from stationlake.warehouse.store import LAYERS
+from stationlake.warehouse.tables import RAW_HOURLY, WEATHER_HOURLY
+from stationlake.warehouse.verify import verify
 from tests.builders import envelope, frame, place, reading, records, table, values, warehouse_of
 
 ALL_RULES = {**BRONZE_SUITE, **silver_suite(expected_places=9), **GOLD_SUITE}
@@ -73,3 +79,32 @@ def test_an_invalid_rule_neither_stops_nor_fails_a_rule_table(spark):
     enforce_rule_table(results(3.0))
     with pytest.raises(QualityGateError, match="rule 0 observed 3.0"):
         enforce_rule_table(results(2.99))
+
+
+def test_the_gate_reads_only_changed_dates_and_still_sees_old_bad_rows(spark, monkeypatch, capsys, session_settings):
+    session_settings({"spark.sql.maxMetadataStringLength": "2000"})
+    warehouse, per_date = warehouse_of(spark).create_views(), measurements._per_date
+    monkeypatch.setattr(measurements, "_per_date", lambda *given: per_date(*given).explain() or per_date(*given))
+
+    def failures_and_scanned_dates():
+        results = [row for layer in LAYERS for row in values(check_layer(warehouse, layer, expected_places=9))]
+        sizes = dict(values(verify(warehouse), "relation_name", "row_count"))
+        filters = re.findall(r"PartitionFilters: \[(.*?)\]", capsys.readouterr().out)
+        from_scratch = evaluate(ALL_RULES, {name: warehouse.read(name) for name in ALL_RULES})
+        assert sorted(results) == sorted(values(from_scratch))
+        assert sizes["weekly_trends"] == sizes["city_comparison"] == warehouse.read("weather_daily").count()
+        scanned = {tuple(sorted(set(re.findall(r"\d{4}-\d\d-\d\d", text)))) for text in filters}
+        return ("weather_hourly", "max(temperature_c)", "<=", 60, 61, False) in results, scanned
+
+    def load(day, edits=None, tables=LOADED_TABLES):
+        text = envelope({"fetched_at": str(day), **(edits or {})}, first_day=day)
+        load_records(warehouse, records(spark, [text]), tables)
+
+    load(date(2026, 6, 23))
+    assert failures_and_scanned_dates() == (False, {("2026-06-23",)})
+    load(date(2020, 1, 1), {"data.hourly.temperature_2m.0": 61}, [RAW_HOURLY, WEATHER_HOURLY])
+    assert failures_and_scanned_dates() == (True, {("2020-01-01",)})
+    load(date(2026, 6, 24))
+    assert failures_and_scanned_dates() == (True, {("2026-06-24",)})
+    rebuild_silver(warehouse)
+    assert failures_and_scanned_dates()[0]

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from stationlake.analytics import queries as analytics
 from stationlake.gold import queries as gold
-from stationlake.operators.combine import largest_group, look_up
+from stationlake.operators.combine import look_up
 from stationlake.quality import queries as quality
-from stationlake.sources.storage import cached
+from stationlake.sources.storage import cached, materialize
 from stationlake.sources.tables import read_table
 from stationlake.spatial import queries as spatial
+from stationlake.spatial.neighbours import nearest_places, neighbours_months
 from stationlake.warehouse.envelopes import check_envelopes, is_accepted
 from stationlake.warehouse.loader import load_records
 from stationlake.warehouse.tables import WEATHER_HOURLY
-from tests.builders import envelope, place, records, table, warehouse_of
+from tests.builders import envelope, place, records, table, values, warehouse_of
 
 QUERIES = [
     query
@@ -69,9 +70,38 @@ def test_a_date_reaches_the_scan_of_the_readings(spark, data_dir, plan_of):
     assert "GreaterThanOrEqual(recorded_at,2025-04-20T00:00)" in plan
 
 
-def test_an_envelope_is_parsed_once_even_under_a_filter(spark, data_dir, plan_of):
+def test_an_envelope_is_shuffled_once_and_its_blocks_are_cut_out_once_even_under_a_filter(spark, data_dir, plan_of):
     inputs = (read_table(spark, data_dir("sf0.001"), name) for name in ("landing_records", "dim_municipalities"))
-    assert plan_of(check_envelopes(*inputs).where(is_accepted())).count("parseJson") == 1
+    above_join, _, below_join = plan_of(check_envelopes(*inputs).where(is_accepted())).partition("SortMergeJoin")
+    assert below_join.count("parseJson") == 1 and "_json#" not in below_join
+    assert above_join.count("regexp_extract_all(envelope") == 2
+
+
+def scanned_tables(rows, plan_of):
+    rows.collect()
+    return sorted(re.findall(r"FileScan parquet .*?(hourly|daily)", plan_of(rows).partition("Initial Plan")[0]))
+
+
+@pytest.mark.parametrize(
+    "query, tables",
+    [
+        (gold.hottest_municipalities, ["daily"]),
+        (gold.rainiest_municipalities, ["daily"]),
+        (gold.top_hottest_per_province, ["daily"]),
+        (gold.city_comparison, ["daily", "hourly"]),
+        (quality.gold_checks, ["hourly"]),
+        (quality.warehouse_invariants, ["daily", "hourly"]),
+    ],
+)
+def test_each_table_of_readings_is_scanned_once(spark, data_dir, plan_of, query, tables):
+    assert scanned_tables(query(spark, data_dir("sf0.001")), plan_of) == tables
+
+
+def test_the_ranked_catalog_views_scan_each_silver_table_once(spark, plan_of):
+    warehouse = load_records(warehouse_of(spark).create_views(), records(spark, [envelope(days=2)])).warehouse
+    for name in ("hottest_municipalities", "rainiest_municipalities", "city_comparison"):
+        for rows in (warehouse.read(name), warehouse.read(name).where("weather_date = DATE'2026-06-24'")):
+            assert scanned_tables(rows, plan_of) == ["daily", "hourly"][: 1 + (name == "city_comparison")]
 
 
 def test_loads_and_gold_views_read_only_the_dates_that_they_need(spark, plan_of, monkeypatch):
@@ -83,7 +113,7 @@ def test_loads_and_gold_views_read_only_the_dates_that_they_need(spark, plan_of,
     assert scans and all("2026-06-24" in filters for filters in scans)
 
     plans = []
-    monkeypatch.setattr(warehouse, "append", lambda target, rows, is_small: plans.append(plan_of(rows)))
+    monkeypatch.setattr(warehouse, "append", lambda target, rows: plans.append(plan_of(rows)))
     load_records(warehouse, records(spark, [envelope()]), [WEATHER_HOURLY])
     assert re.search(r"PartitionFilters: \[[^]]*= 2026-06-23", plans[0])
     assert "ReadSchema: struct<municipality_id:bigint,recorded_at:timestamp_ntz>" in plans[0]
@@ -102,7 +132,7 @@ def small_is_large(session_settings):
 
 
 def rows_in_busiest_task(rows):
-    return largest_group(rows.select(F.spark_partition_id().alias("task")), "task")
+    return max(values(rows.groupBy(F.spark_partition_id()).count(), "count"))
 
 
 def test_a_hot_key_is_split_when_it_looks_up_an_aggregate(spark, small_is_large):
@@ -114,5 +144,15 @@ def test_a_hot_key_is_split_when_it_looks_up_an_aggregate(spark, small_is_large)
 def test_a_hot_place_is_split_when_the_dimension_is_too_large_to_broadcast(spark, small_is_large):
     places = [place(number) for number in range(8)]
     texts = [envelope(of=entry) for entry in places] + [envelope({"data.elevation": n}) for n in range(800)]
-    with cached(check_envelopes(records(spark, texts), table(spark, "dim_municipalities", places))) as checked:
+    landed = records(spark, texts).repartition(8)
+    with cached(check_envelopes(landed, table(spark, "dim_municipalities", places))) as checked:
         assert rows_in_busiest_task(checked) < len(texts) / 3
+
+
+def test_the_neighbours_of_a_crowded_spot_are_split(spark, small_is_large, many_partitions, session_settings):
+    places = spark.range(3000).selectExpr("id AS municipality_id", "if(id < 1000, 0, id / 100) AS lat", "0D AS lon")
+    neighbours = materialize(nearest_places(places), "neighbours")
+    session_settings({"spark.sql.shuffle.partitions": "100"})
+    months = places.selectExpr("municipality_id", "explode(sequence(1, 24)) AS month", "lat AS maxima")
+    # Five places are the neighbours of a thousand each, which makes 24,000 rows for any one of them.
+    assert rows_in_busiest_task(neighbours_months(months, neighbours).where("maxima <=> maxima + 0")) < 10_000

@@ -1,6 +1,7 @@
 """Landing batches, JSON array files, working storage and revised tables."""
 
 import json
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -145,3 +146,46 @@ def test_a_late_row_of_lower_precedence_replaces_nothing(spark, tmp_path):
     for rows in ([("a", 5), ("b", 5), ("c", 5)], [("a", 4), ("b", 5), ("c", 6), ("c", 7)]):
         table.upsert(frame(spark, COLUMNS, rows))
     assert sorted(values(table.read())) == [("a", 5), ("b", 5), ("c", 7)]
+
+
+def test_an_array_file_keeps_each_element_as_it_was_written(spark, tmp_path):
+    texts = ['{ "rain": 0.00499999999999999999,\n "note": "],[\\"{" }', "{}", "[1e400]"]
+    (tmp_path / "batch.json").write_text(f'\n[{texts[0]} , 7, "a,b",null,\n{texts[1]},{texts[2]}]\n')
+    read = landing.read_batch(spark, str(tmp_path), "batch").orderBy("record_id")
+    assert values(read, "envelope") == [texts[0], "7", "a,b", None, *texts[1:]]
+
+
+def test_scratch_tables_are_removed_when_released_or_at_the_end_of_their_block(spark):
+    def stored():
+        return len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("short-lived-*")))
+
+    with storage.Scratch(spark) as scratch:
+        first, second = (scratch.materialize(spark.range(3), "short-lived") for _ in range(2))
+        scratch.release(first)
+        assert (stored(), second.count()) == (1, 3)
+    assert stored() == 0
+
+
+def test_compaction_neither_reads_nor_rewrites_the_dates_that_did_not_change(spark, tmp_path):
+    columns = "day date, value int"
+    table = RevisedTable(spark, str(tmp_path), StructType.fromDDL(columns), ["day"], "day", compact_after=1)
+
+    def upsert(*days):
+        for value, day in enumerate(days):
+            table.upsert(frame(spark, columns, [(date(2026, 6, day), value)]))
+
+    upsert(1, 2)
+    [old_file] = tmp_path.glob("rows/*/folder_date=2026-06-01/*.parquet")
+    content = old_file.read_bytes()
+    old_file.write_bytes(b"Made-up damage, which would stop any reader.")
+    upsert(2, 3, 4, 3)
+    assert values(table.read(dates=["2026-06-03"]), "value") == [3]
+    assert list(tmp_path.glob("rows/*/folder_date=2026-06-01/*.parquet")) == [old_file]
+
+    old_file.write_bytes(content)
+    assert len(table.superseded_folders()) == 7
+    replace(table).clean_up()
+    assert len(table.superseded_folders()) == 7
+    table.clean_up()
+    assert table.superseded_folders() == []
+    assert [(day.day, value) for day, value in sorted(values(table.read()))] == [(1, 0), (2, 0), (3, 3), (4, 2)]

@@ -1,6 +1,8 @@
 """Streams give the batch result however their input is cut, and across restarts and replayed batches."""
 
+import os
 import random
+import time
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -22,7 +24,7 @@ from tests.compare import assert_same_rows, run_sql
 
 
 class Inbox:
-    """A folder in which files of one input table arrive."""
+    """A folder in which files of one input table arrive. The second has been held up for 30 days."""
 
     def __init__(self, spark, parent, name):
         self.folder, self.name = parent / name, name
@@ -32,6 +34,13 @@ class Inbox:
     def deliver(self, rows):
         number = len(list(self.folder.iterdir()))
         pq.write_table(arrow_table(INPUT_SCHEMAS[self.name], rows), self.folder / f"{number}.parquet")
+        if number == 1:
+            backdate(self.folder / "1.parquet")
+
+
+def backdate(*files):
+    for file in files:
+        os.utime(file, (time.time() - 30 * 86_400,) * 2)
 
 
 def shuffled_thirds(name):
@@ -126,5 +135,33 @@ def test_batches_load_in_landing_order_however_old_their_dates(spark, tmp_path):
     land("a_second", 31)
     assert stored_after_run() == [(30, "z_first.json")]
     land("history", 32, first_day=date(1999, 1, 1))
+    backdate(*tmp_path.glob("history/*"))
     assert stored_after_run() == stored_after_run() == [(30, "z_first.json"), (32, "history.json")]
     assert [warehouse.read(name).count() for name in ("raw_weather_daily", "quarantine")] == [3, 3]
+
+
+def test_an_old_array_file_reaches_silver_and_a_lost_file_stops_the_stream(spark, tmp_path, monkeypatch):
+    warehouse, landing_dir = warehouse_of(spark), tmp_path / "landing 100%"
+
+    def start():
+        return start_incremental_load(warehouse, str(landing_dir))
+
+    def land(name, day):
+        landing.write_batch(records(spark, [envelope(first_day=date(2026, 6, day))]), str(landing_dir), name)
+
+    land("replaced", 1)
+    fail_after_first_write(monkeypatch, start)
+    land("replaced", 2)
+    start().awaitTermination()
+
+    (landing_dir / "notes.txt").write_text("no batch")
+    (landing_dir / "array.json").write_text(f"[{envelope()}]")
+    backdate(landing_dir / "array.json")
+    start().awaitTermination()
+    assert sorted(values(warehouse.read("weather_daily"), "weather_date")) == [date(2026, 6, 2), DAY]
+
+    (landing_dir / "lost.json").write_text("[]")
+    fail_after_first_write(monkeypatch, start)
+    (landing_dir / "lost.json").unlink()
+    with pytest.raises(StreamingQueryException, match="before being loaded: lost.json"):
+        start().awaitTermination()

@@ -12,9 +12,14 @@ import pytest
 from stationlake.analytics.climate import day_and_night
 from stationlake.analytics.rain import find_rain_events
 from stationlake.quality.diagnostics import broken_rows, reconcile
+from stationlake.schemas import DAILY, HOURLY
+from stationlake.sources import landing
+from stationlake.warehouse.bronze import failed_places
 from stationlake.warehouse.dimension import add_listed_places
-from stationlake.warehouse.loader import LOADED_TABLES, load_and_report, load_records
-from stationlake.warehouse.rebuild import rebuild_silver
+from stationlake.warehouse.loader import LOADED_TABLES, load_and_report, load_records, replay_quarantine
+from stationlake.warehouse.queries import load_landed
+from stationlake.warehouse.readings import kept_days, kept_hours
+from stationlake.warehouse.rebuild import readings_log, rebuild_silver
 from stationlake.warehouse.store import Warehouse
 from stationlake.warehouse.tables import QUARANTINE, RAW_DAILY, RAW_HOURLY, WEATHER_DAILY, WEATHER_HOURLY
 from stationlake.warehouse.verify import key_counts, verify
@@ -151,3 +156,39 @@ def test_empty_relations_only_warn(spark, caplog):
         report = verify(warehouse_of(spark).create_views())
     assert sum(values(report, "is_empty")) == 10
     assert "gold.city_comparison is empty" in caplog.text
+
+
+def test_a_replay_settles_its_records_with_their_new_outcome(spark):
+    warehouse = warehouse_of(spark)
+    unknown = [envelope(of=place(2)), envelope({"data.hourly.time": []}, of=place(3)), envelope(of=place(4))]
+    load_records(warehouse, records(spark, unknown))
+    add_listed_places(warehouse, table(spark, "location_catalog", [place(2), place(3)]))
+
+    assert values(replay_quarantine(warehouse)) == [("batch.json", 2, 1, 1, 1, 24, 1)]
+    assert replay_quarantine(warehouse).isEmpty()
+    still_failed = values(failed_places(warehouse.read("quarantine")), "municipality", "reason")
+    assert sorted(still_failed) == [("Town 3", "bad_series"), ("Town 4", "unknown_location")]
+
+
+def test_the_kept_rows_of_the_readings_log_are_those_of_silver(spark, data_dir):
+    warehouse = load_landed(spark, data_dir("sf0.01")).warehouse
+    log = readings_log(warehouse)
+    for block, kept in ((HOURLY, kept_hours), (DAILY, kept_days)):
+        columns = ["municipality_id", *(series.column for series in block.series)]
+        logged, stored = kept(log[f"{block.name}_readings"]), warehouse.read(f"weather_{block.name}")
+        assert set(values(logged, *columns)) == set(values(stored, *columns))
+
+
+def test_an_array_file_and_json_lines_give_the_same_tables(spark, tmp_path):
+    text = envelope({"data.hourly.precipitation.0": "HERE"}).replace('"HERE"', "0.00499999999999999999")
+    (tmp_path / "array.json").write_text(f"[{text}]")
+    landing.write_batch(records(spark, [text]), str(tmp_path), "lines")
+
+    def stored(batch_name):
+        batch = landing.read_batch(spark, str(tmp_path), batch_name)
+        warehouse = load_records(warehouse_of(spark), batch, [RAW_HOURLY, WEATHER_HOURLY]).warehouse
+        hours = warehouse.read("weather_hourly").orderBy("recorded_at")
+        return values(hours, "precipitation_mm", "is_rainy"), values(warehouse.read("raw_weather_hourly"), "raw_json")
+
+    from_array = stored("array")
+    assert from_array == stored("lines") and from_array[0][0] == (0, False)
