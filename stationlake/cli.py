@@ -3,28 +3,33 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date
 from importlib import import_module
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.dashboard.datasets import counted_in_warehouse
-from stationlake.extract.runs import DEFAULT_BACKFILL_DAYS, DEFAULT_TIME_ZONE
+from stationlake.extract.runs import DEFAULT_ATTEMPTS, DEFAULT_BACKFILL_DAYS
 from stationlake.extract.transports import HttpTransport, RecordedTransport, Transport
+from stationlake.functions.clock import DEFAULT_TIME_ZONE, Clock, zone_clock
 from stationlake.gold.reports import provinces_on
 from stationlake.operators.combine import union_all
+from stationlake.plans.acceptance import run_acceptance
 from stationlake.plans.backfill import run_backfill
 from stationlake.plans.bootstrap import bootstrap
+from stationlake.plans.catch_up import catch_up
+from stationlake.plans.compaction import compact_silver
 from stationlake.plans.daily_load import LoadStopped, run_daily_load
 from stationlake.plans.dashboard_export import export_dashboard
 from stationlake.plans.extract import extract_forecast
+from stationlake.plans.gap_repair import repair_gaps
 from stationlake.quality.rules import QualityGateError, enforce
 from stationlake.quality.suites import check_layer
 from stationlake.session import build_session
 from stationlake.sources.storage import materialize
 from stationlake.sources.tables import read_input
 from stationlake.streaming.incremental_load import start_incremental_load
+from stationlake.warehouse.compaction import TARGET_FILE_BYTES
 from stationlake.warehouse.loader import replay_quarantine
 from stationlake.warehouse.readings import newest_date
 from stationlake.warehouse.rebuild import readings_log, rebuild_silver
@@ -58,6 +63,9 @@ _OPTIONS = {
     "--service-url": {"help": "endpoint of the weather service for this job's feed"},
     "--recording": {"help": "Parquet table of recorded replies, to use in place of the service"},
     "--connections": {"type": int, "default": HttpTransport.connections, "help": "requests under way at once"},
+    "--rate": {"type": float, "default": HttpTransport.rate, "help": "places a second, over all connections"},
+    "--attempts": {"type": int, "default": DEFAULT_ATTEMPTS, "help": "times that a place is asked at most"},
+    "--file-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "size towards which files are merged"},
     "--sample": {"type": int, "help": "fetch only this many places, from the top of the list"},
     "--forecast-days": {"type": int, "default": 1, "help": "days of forecast to fetch"},
     "--days": {"type": int, "default": DEFAULT_BACKFILL_DAYS, "help": "days of history to fetch"},
@@ -67,12 +75,12 @@ _OPTIONS = {
 }
 _WAREHOUSE = ("--warehouse", "--prefix")
 _RUN = ("--run-date", "--time-zone")
-_FETCH = ("--places", "--service-url", "--recording", "--connections", *_RUN)
+_FETCH = ("--places", "--service-url", "--recording", "--connections", "--rate", "--attempts", *_RUN)
 
 
 def _bootstrap(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the warehouse and add the listed places to its dimension."""
-    bootstrap(Warehouse(spark, args.warehouse, args.prefix), read_input(spark, args.places, "location_catalog"))
+    bootstrap(_warehouse(spark, args), read_input(spark, args.places, "location_catalog"))
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -85,6 +93,7 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
         args.sample,
         args.forecast_days,
         args.time_zone,
+        args.attempts,
     )
     extract.summary().orderBy("breakdown", "group_value").show(_SHOWN_ROWS, truncate=False)
     extract.skipped().orderBy("ordinal").show(_SHOWN_ROWS, truncate=False)
@@ -106,9 +115,39 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
         args.days,
         args.sample,
         args.time_zone,
+        args.attempts,
     )
 
 
+def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch the places that the day's extract skipped, add them to its batch, and load them."""
+    catalog, transport = read_input(spark, args.places, "location_catalog"), _transport(spark, args, "forecast")
+    arguments = (_warehouse(spark, args), catalog, transport, args.landing, _run_date(args), args.attempts)
+    catch_up(*arguments, time_zone=args.time_zone).skipped().orderBy("ordinal").show(_SHOWN_ROWS, truncate=False)
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch the archive for the places that lack days, load it, and write what became of each day."""
+    catalog, transport = read_input(spark, args.places, "location_catalog"), _transport(spark, args, "archive")
+    arguments = (_warehouse(spark, args), catalog, transport, args.landing, _run_date(args), args.days, args.attempts)
+    gaps = repair_gaps(*arguments, args.time_zone)
+    gaps.write.parquet(args.output)
+    gaps.groupBy("outcome").count().show()
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of the silver tables, and print the folders that are no longer needed."""
+    print(*compact_silver(spark, args.warehouse, args.file_bytes, args.prefix).superseded, sep="\n")
+
+
+def _accept(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the acceptance tests and the places that failed to load, and fail if any test did."""
+    acceptance = run_acceptance(spark, args.warehouse, args.expected_places, args.prefix)
+    acceptance.results.show(_SHOWN_ROWS, truncate=False)
+    acceptance.failed_places.orderBy(acceptance.failed_places.columns).show(_SHOWN_ROWS, truncate=False)
+    acceptance.enforce()
+
+
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch today's weather and export the dashboard's three JSON datasets."""
     export_dashboard(
@@ -118,12 +157,13 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
         args.output,
         _run_date(args),
         args.time_zone,
+        args.attempts,
     )
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load every batch that has landed since the last run."""
-    start_incremental_load(_warehouse(spark, args), args.landing, args.every).awaitTermination()
+    start_incremental_load(_warehouse(spark, args), args.landing, args.every, args.time_zone).awaitTermination()
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -169,14 +209,18 @@ def _provinces(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], tuple[str, ...]]] = {
-    "bootstrap": (_bootstrap, (*_WAREHOUSE, "--places")),
+    "bootstrap": (_bootstrap, (*_WAREHOUSE, "--places", "--time-zone")),
     "extract": (_extract, (*_FETCH, "--landing", "--sample", "--forecast-days")),
     "load": (_load, (*_WAREHOUSE, *_RUN, "--landing", "--expected-places")),
     "backfill": (_backfill, (*_WAREHOUSE, *_FETCH, "--landing", "--sample", "--days")),
+    "catch-up": (_catch_up, (*_WAREHOUSE, *_FETCH, "--landing")),
+    "repair": (_repair, (*_WAREHOUSE, *_FETCH, "--landing", "--days", "--output")),
+    "compact": (_compact, (*_WAREHOUSE, "--file-bytes")),
+    "accept": (_accept, (*_WAREHOUSE, "--expected-places")),
     "dashboard": (_dashboard, (*_WAREHOUSE, *_FETCH, "--output")),
-    "stream": (_stream, (*_WAREHOUSE, "--landing", "--every")),
-    "replay": (_replay, _WAREHOUSE),
-    "rebuild": (_rebuild, _WAREHOUSE),
+    "stream": (_stream, (*_WAREHOUSE, "--landing", "--every", "--time-zone")),
+    "replay": (_replay, (*_WAREHOUSE, "--time-zone")),
+    "rebuild": (_rebuild, (*_WAREHOUSE, "--time-zone")),
     "export": (_export, (*_WAREHOUSE, "--output")),
     "query": (_query, ("name", "--data", "--output")),
     "check": (_check, (*_WAREHOUSE, "--expected-places")),
@@ -213,14 +257,18 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.prefix).create_tables().create_views()
+    return Warehouse(spark, args.warehouse, args.prefix, _clock(args)).create_tables().create_views()
+
+
+def _clock(args: argparse.Namespace) -> Clock:
+    return zone_clock(getattr(args, "time_zone", DEFAULT_TIME_ZONE))
 
 
 def _run_date(args: argparse.Namespace) -> date:
-    return args.run_date or datetime.now(ZoneInfo(args.time_zone)).date()
+    return args.run_date or _clock(args)().date()
 
 
 def _transport(spark: SparkSession, args: argparse.Namespace, feed: str) -> Transport:
     if args.recording:
         return RecordedTransport(read_input(spark, args.recording, "api_responses"))
-    return HttpTransport({feed: args.service_url}, args.connections)
+    return HttpTransport({feed: args.service_url}, args.connections, args.rate)

@@ -1,6 +1,6 @@
 """The jobs, run against a data folder's recorded service replies and reported from what they stored."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,21 +9,27 @@ from pyspark.sql import functions as F
 from stationlake.dashboard.queries import counted_in_folder
 from stationlake.extract.envelopes import describe_envelopes
 from stationlake.extract.queries import recorded_service
+from stationlake.functions.clock import stopped_clock
 from stationlake.functions.numbers import decimals_as_doubles
 from stationlake.functions.wall_time import parse_wall_time
 from stationlake.gold.views import CITY_COMPARISON
 from stationlake.operators.combine import never_broadcast, run_together, union_all
+from stationlake.plans.acceptance import run_acceptance
 from stationlake.plans.backfill import load_history, plan_backfill
 from stationlake.plans.bootstrap import bootstrap
+from stationlake.plans.catch_up import catch_up
 from stationlake.plans.dashboard_export import export_dashboard
 from stationlake.plans.extract import Extract, extract_forecast, extract_history
+from stationlake.plans.gap_repair import repair_gaps
 from stationlake.schemas import PLACE_COLUMNS, PLACE_KEY
 from stationlake.sources import landing
 from stationlake.sources.storage import scratch_folder, spread
 from stationlake.sources.tables import DEFAULT_RUN_DATE, read_table
 from stationlake.warehouse.loader import load_records
-from stationlake.warehouse.queries import empty_warehouse
+from stationlake.warehouse.queries import empty_warehouse, landed_records
+from stationlake.warehouse.readings import import_readings
 from stationlake.warehouse.store import Warehouse
+from stationlake.warehouse.tables import DIMENSION, QUARANTINE, WEATHER_DAILY, WEATHER_HOURLY
 from stationlake.warehouse.verify import relation_sizes, verify
 
 
@@ -65,7 +71,7 @@ def backfill_extract(spark: SparkSession, data_dir: str, run_date: date = DEFAUL
 
 
 def _landed_headers(extract: Extract) -> DataFrame:
-    headers = describe_envelopes(extract.records()).withColumnRenamed("record_id", "ordinal")
+    headers = describe_envelopes(extract.records(), own_extract=True).withColumnRenamed("record_id", "ordinal")
     return headers.withColumn("fetched_at", parse_wall_time("fetched_at"))
 
 
@@ -123,6 +129,67 @@ def extract_to_gold_job(spark: SparkSession, data_dir: str, run_date: date = DEF
     )
 
 
+def warehouse_acceptance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The acceptance tests of one location while it is blank, once it is seeded, and once it is loaded."""
+    warehouse, expected_places = Warehouse.temporary(spark), read_table(spark, data_dir, "location_catalog").count()
+
+    def tested(stage: str) -> DataFrame:
+        acceptance = run_acceptance(spark, warehouse.location, expected_places, warehouse.prefix)
+        return acceptance.results.select(F.lit(stage).alias("stage"), "*")
+
+    blank = tested("blank")
+    warehouse.create_tables().create_views().append(DIMENSION, read_table(spark, data_dir, "dim_municipalities"))
+    seeded = tested("seeded")
+    load_records(warehouse, landed_records(spark, data_dir))
+    return union_all([blank, seeded, tested("loaded")])
+
+
+def extract_catch_up_job(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, further_attempts: int = 2
+) -> DataFrame:
+    """Extract and load at 07:00 and catch up at noon; per listed place, how it fared and what it added to silver."""
+    morning, noon = (stopped_clock(datetime.combine(run_date, time(hour))) for hour in (7, 12))
+    warehouse = empty_warehouse(spark, data_dir).with_clock(morning)
+    arguments = (*recorded_service(spark, data_dir), scratch_folder(spark, "landing"), run_date)
+    first = extract_forecast(*arguments, clock=morning)
+    load_records(warehouse, spread(first.records()))
+    second = catch_up(warehouse, *arguments, further_attempts, clock=noon)
+
+    last_passes = union_all(
+        outcomes.withColumn("landed_in", F.when(F.col("succeeded"), number))
+        for number, outcomes in enumerate([first.outcomes.where("succeeded"), second.outcomes], start=1)
+    )
+    outcome = F.when(F.col("succeeded"), F.coalesce("reason", F.lit("loaded"))).otherwise("skipped").alias("outcome")
+    return (
+        last_passes.join(never_broadcast(_stored_per_record(warehouse)), F.col("ordinal") == F.col("record_id"), "left")
+        .select("ordinal", "attempts", "landed_in", "fetched_at", outcome, "hourly_added", "daily_added", "loaded_at")
+        .fillna(0, ["hourly_added", "daily_added"])
+    )
+
+
+def _stored_per_record(warehouse: Warehouse) -> DataFrame:
+    silver = union_all(
+        warehouse.read(table.name).select("record_id", "loaded_at", F.lit(table.name).alias("relation"))
+        for table in (WEATHER_HOURLY, WEATHER_DAILY)
+    )
+    rejected = warehouse.read(QUARANTINE.name).select("record_id", "reason")
+    return silver.unionByName(rejected, allowMissingColumns=True).groupBy("record_id").agg(
+        F.count_if(F.col("relation") == WEATHER_HOURLY.name).alias("hourly_added"),
+        F.count_if(F.col("relation") == WEATHER_DAILY.name).alias("daily_added"),
+        F.max("loaded_at").alias("loaded_at"),
+        F.max("reason").alias("reason"),
+    )
+
+
+def gap_repair_job(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Repair a warehouse that was filled from the readings; per missing day, what became of it."""
+    warehouse = empty_warehouse(spark, data_dir)
+    logs = {WEATHER_HOURLY: "hourly_readings", WEATHER_DAILY: "daily_readings"}
+    run_together(spark, [partial(import_readings, warehouse, to, read_table(spark, data_dir, logs[to])) for to in logs])
+    service, landing_dir = recorded_service(spark, data_dir), scratch_folder(spark, "landing")
+    return decimals_as_doubles(repair_gaps(warehouse, *service, landing_dir, run_date))
+
+
 def dashboard_export_job(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Export the dashboard's three datasets; the latest weather per place, read back from its files."""
     counted, output_dir = counted_in_folder(spark, data_dir), scratch_folder(spark, "dashboard")

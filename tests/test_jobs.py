@@ -36,6 +36,9 @@ def test_the_command_line_runs_a_whole_day(spark, tmp_path, capsys):
         ["extract", *service, *landed],
         load,
         ["backfill", *warehouse, *service, *landed, "--days", "2"],
+        ["catch-up", *warehouse, *service, *landed, "--attempts", "1"],
+        ["repair", *warehouse, *service, *landed, "--output", f"{folder}/gaps"],
+        ["compact", *warehouse],
         ["stream", *warehouse, *landed],
         ["replay", *warehouse],
         ["rebuild", *warehouse],
@@ -94,7 +97,7 @@ def test_the_daily_load_takes_a_plain_array_file(spark, tmp_path):
     warehouse = warehouse_of(spark, PLACES).create_views()
     run = run_daily_load(warehouse, str(tmp_path), DAY, expected_places=9)
     assert (run.loaded, run.rejected, run.status) == (9, 1, "verified")
-    assert values(warehouse.read("quarantine"), "record_id", "reason") == [(10, "bad_value")]
+    assert values(warehouse.read("quarantine"), "record_id", "reason") == [(10, "bad_json")]
 
 
 def test_a_backfill_is_skipped_only_once_it_is_complete(spark, tmp_path, monkeypatch):
