@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.llm.arrays import slices
-from stationlake.llm.page_structure import article_blocks, read_page
+from stationlake.llm.article_region import article_blocks
+from stationlake.llm.page_structure import read_page
 from stationlake.llm.wrappers import align_all, from_json, to_json
 from stationlake.sources.storage import materialize
 

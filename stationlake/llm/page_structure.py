@@ -1,4 +1,4 @@
-"""Reads a page as nested blocks of text, and finds its article once the site's wrapper has been aligned with it."""
+"""Reads a page as nested blocks of text."""
 
 import re
 from collections.abc import Iterator
@@ -7,7 +7,7 @@ from typing import NamedTuple
 from zlib import crc32
 
 from stationlake.llm.html_tokens import BLOCK_TAGS, CLOSE, OPEN, TEXT, VOID_TAGS, attributes, block_text, tokens
-from stationlake.llm.wrappers import TEXT_KEY, Node, align
+from stationlake.llm.wrappers import TEXT_KEY, Node
 
 # What markup itself declares not to be article: by tag, by ARIA role, or by a word of the class or id.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg template".split())
@@ -20,8 +20,8 @@ _FURNITURE_WORDS = frozenset(
 _FURNITURE_MARK = "!"
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE_TAGS = _HEADINGS | {"p", "blockquote", "pre"}
-_LAYOUT_TAGS = frozenset("article center div form main section table tbody td tr".split())
+PROSE_TAGS = _HEADINGS | {"p", "blockquote", "pre"}
+LAYOUT_TAGS = frozenset("article center div form main section table tbody td tr".split())
 
 # The open elements that a start tag ends, besides a paragraph, which every block ends.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -31,7 +31,7 @@ _ENDS |= {"tr": {"td", "th", "tr"}, "p": _HEADINGS} | dict.fromkeys(_HEADINGS, _
 _MAX_DEPTH = 40
 
 _SENTENCE_CHARS = 40
-_ARTICLE_SHARE, _LANDMARK_SHARE, _MENU_LINK_SHARE = 0.6, 0.1, 0.8
+_LINE_BREAK = "\N{LINE SEPARATOR}"
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _TOPIC_CLASS = re.compile(r"(?<!\S)(?:category|tag|has|with|no)-\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -84,7 +84,7 @@ class _Reader:
     def _open_inline(self, tag: str, attribute_text: str) -> None:
         self._in_link |= tag == "a" and "href" in attribute_text.lower()
         if tag == "br":
-            self._pieces.append(" ")
+            self._break_line()
         elif tag in VOID_TAGS or attribute_text.endswith(("'/", '"/', " /")) or attribute_text == "/":
             return
         elif not self._skipped_tag and _describe(tag, attribute_text)[1]:
@@ -92,6 +92,13 @@ class _Reader:
         elif tag == self._skipped_tag:
             self._nesting += 1
 
+    def _break_line(self) -> None:
+        """One line break is white space, and two in a row end a block."""
+        earlier = (piece for piece in reversed(self._pieces) if piece == _LINE_BREAK or piece.strip())
+        if next(earlier, "") == _LINE_BREAK:
+            self._end_text()
+        self._pieces.append(_LINE_BREAK)
+
     def _close_inline(self, tag: str) -> None:
         self._in_link &= tag != "a"
         if tag == self._skipped_tag:
@@ -147,7 +154,7 @@ def read_page(html: str | None) -> Page:
 
     def is_left_out(element: _Element) -> bool:
         """An element around the title and most of the text is the page's frame, whatever it calls itself."""
-        is_frame = element.has_title and 2 * element.chars > root.chars and element.tag in _LAYOUT_TAGS
+        is_frame = element.has_title and 2 * element.chars > root.chars and element.tag in LAYOUT_TAGS
         return element.is_furniture and not is_frame
 
     def sentences(element: _Element) -> Iterator[str]:
@@ -163,86 +170,27 @@ def read_page(html: str | None) -> Page:
     def node(item: _Element | int) -> Node:
         if isinstance(item, int):
             text = blocks[item]
-            return Node(TEXT_KEY, (), False, len(text), reader.link_chars[item], _hash(text), witness, (item,))
+            return Node(TEXT_KEY, (), False, 1, len(text), reader.link_chars[item], _hash(text), witness, (item,))
         if is_left_out(item):
             return Node(_FURNITURE_MARK + item.key, blocks=())
-        children = (node(child) for child in item.children if isinstance(child, int) or child.chars)
-        return Node(item.key, tuple(children), blocks=())
+        children = tuple(node(child) for child in item.children if isinstance(child, int) or child.chars)
+        # Nameless boxes are told apart by what they begin with, so that unlike ones do not pass for a repetition.
+        if item.key in ("div", "table", "td", "tr") and children:
+            return Node(f"{item.key}:{children[0].key.partition('.')[0][:40]}", children, blocks=())
+        return Node(item.key, children, blocks=())
 
     return Page(blocks, node(root))
 
 
-def article_blocks(page: Page, wrapper: Node | None) -> list[str]:
-    """The page's blocks that fill slots in the part of the wrapper where the site keeps most of its changing text.
-
-    Whatever the wrapper has not seen is judged by this page alone.
-    """
-    region, titles = _slots_under(align(wrapper, page.wrapper) if wrapper else page.wrapper, "page"), []
-    while inner := _narrower(region):
-        titles += (title for part in region.parts if part is not inner for title in part.tagged("h1"))
-        region = inner
-    chosen = [region] if any(region.tagged("h1")) else [*titles[-1:], region]
-    numbers = (number for part in chosen for text in part.tagged(TEXT_KEY) for number in text.blocks)
-    return [page.blocks[number] for number in sorted(numbers)]
-
-
-class _Region(NamedTuple):
-    """A node that the page has, reduced to its slots. ``chars`` is their text over the whole site."""
-
-    tag: str
-    chars: int
-    parts: tuple["_Region", ...] = ()
-    blocks: tuple[int, ...] = ()
-
-    def tagged(self, *tags: str) -> Iterator["_Region"]:
-        if self.tag in tags:
-            yield self
-        for part in self.parts:
-            yield from part.tagged(*tags)
-
-
-def _slots_under(node: Node, parent_tag: str, with_constants: bool = False) -> _Region:
-    if node.key == TEXT_KEY:
-        is_menu = parent_tag not in _PROSE_TAGS and node.link_chars > _MENU_LINK_SHARE * node.chars
-        is_template = node.is_template_text and not with_constants
-        return _Region(TEXT_KEY, 0 if is_menu or is_template else node.chars, blocks=node.blocks)
-    tag = parent_tag if node.is_group else node.key.partition(".")[0]
-    parts: list[_Region] = []
-    for child in node.children:
-        is_title = tag == "article" and child.key.startswith("h1")
-        if child.blocks is not None and (part := _slots_under(child, tag, with_constants or is_title)).chars:
-            parts += part.parts if child.is_group else [part]
-    region = _Region(tag, sum(part.chars for part in parts), tuple(parts))
-    if tag != "article" or node.is_group or with_constants:
-        return region
-    # An article that is mostly constant was seen in near copies only, and its constants are no template.
-    whole = _slots_under(node, parent_tag, with_constants=True)
-    return region if region.chars >= _ARTICLE_SHARE * whole.chars else whole
+def tag_of(key: str) -> str:
+    """The tag in an element's key."""
+    return key.partition(".")[0].partition(":")[0]
 
 
 def _hash(text: str) -> int:
     return crc32(text.encode(errors="replace"))
 
 
-def _narrower(region: _Region) -> _Region | None:
-    """The part that holds the article, or None if the region is the article itself."""
-    if region.tag == "article" or not region.parts:
-        return None
-    landmarks = [
-        part
-        for part in region.parts
-        if any(part.tagged("article", "main"))
-        and (part.chars >= _LANDMARK_SHARE * region.chars or any(part.tagged("h1")))
-    ]
-    if len(landmarks) == 1:
-        return landmarks[0]
-    heaviest = max(region.parts, key=lambda part: part.chars)
-    tags = [part.tag for part in region.parts]
-    is_body = not _PROSE_TAGS.isdisjoint(tags) or tags.count("section") > 1
-    is_dominant = heaviest.tag in _LAYOUT_TAGS and heaviest.chars >= _ARTICLE_SHARE * region.chars
-    return heaviest if is_dominant and not is_body else None
-
-
 def _describe(tag: str, attribute_text: str, in_article: bool = False) -> tuple[str, bool]:
     """An element's key, made of its tag and first class or id without digits, and whether it is furniture.
 
@@ -254,12 +202,12 @@ def _describe(tag: str, attribute_text: str, in_article: bool = False) -> tuple[
     values = attributes(attribute_text)
     names = f"{values.get('class', '')} {values.get('id', '')}"
     # The id of a heading or paragraph is an anchor that repeats its words.
-    described = values.get("class", "") if tag in _PROSE_TAGS else names
+    described = values.get("class", "") if tag in PROSE_TAGS else names
     words = set(map(str.lower, _NAME_WORD.findall(_TOPIC_CLASS.sub("", described))))
     is_furniture = (
         is_furniture
         or not _FURNITURE_WORDS.isdisjoint(words)
-        or ("header" in words and tag in _LAYOUT_TAGS and not (in_article or words & {"entry", "post", "article"}))
+        or ("header" in words and tag in LAYOUT_TAGS and not (in_article or words & {"entry", "post", "article"}))
         or values.get("role") in _FURNITURE_ROLES
         or "hidden" in values
         or bool(_INVISIBLE.search(values.get("style", "")))

@@ -28,6 +28,8 @@ class Node(NamedTuple):
     key: str
     children: tuple["Node", ...] = ()
     optional: bool = False
+    seen: int = 1
+    """How often the aligned pages have it. A group is seen once per run of its members."""
     chars: int = 0
     """For a text, its length over all aligned pages."""
     link_chars: int = 0
@@ -51,12 +53,13 @@ def align(one: Node, other: Node) -> Node:
     """The expression that matches whatever either of two nodes with one key matches."""
     optional = one.optional or other.optional
     blocks = other.blocks if one.blocks is None else one.blocks + (other.blocks or ())
+    seen = one.seen + other.seen
     if one.key != TEXT_KEY:
-        return Node(one.key, _align_siblings(one.children, other.children), optional, blocks=blocks)
+        return Node(one.key, _align_siblings(one.children, other.children), optional, seen, blocks=blocks)
     constant = one.constant if one.constant == other.constant else None
     witnesses = () if constant is None else tuple(sorted({*one.witnesses, *other.witnesses})[:TEMPLATE_WITNESSES])
     chars, link_chars = one.chars + other.chars, one.link_chars + other.link_chars
-    return Node(TEXT_KEY, (), optional, chars, link_chars, constant, witnesses, blocks)
+    return Node(TEXT_KEY, (), optional, seen, chars, link_chars, constant, witnesses, blocks)
 
 
 def align_all(nodes: Sequence[Node]) -> Node:
@@ -84,9 +87,9 @@ def to_json(wrapper: Node) -> str:
         depth, level = depth + 1, [child for node in level for child in node.children]
 
     def plain(node: Node, levels: int) -> list:
-        if node.key == TEXT_KEY:
-            return [TEXT_KEY, (), int(node.optional), node.chars, node.link_chars, node.constant, node.witnesses]
-        return [node.key, [plain(child, levels - 1) for child in node.children] if levels else (), int(node.optional)]
+        children = [plain(child, levels - 1) for child in node.children] if levels else []
+        text = (node.chars, node.link_chars, node.constant, node.witnesses) if node.key == TEXT_KEY else ()
+        return [node.key, children, int(node.optional), node.seen, *text]
 
     return json.dumps(plain(wrapper, depth), separators=(",", ":"))
 
@@ -163,8 +166,9 @@ def _grouped(nodes: Sequence[Node], body: tuple[str, ...]) -> list[Node]:
         node = nodes[at]
         if end > at:
             members = tuple(align_all(nodes[at + offset : end : size]) for offset in range(size))
-            on_page = any(member.blocks is not None for member in members)
-            node = Node(key, members, all(member.optional for member in members), blocks=() if on_page else None)
+            blocks = () if any(member.blocks is not None for member in members) else None
+            runs = max(member.seen for member in nodes[at:end])
+            node = Node(key, members, all(member.optional for member in members), runs, blocks=blocks)
         result.append(align(result.pop(), node) if result and result[-1].key == node.key == key else node)
         at = max(end, at + 1)
     return result

@@ -1,5 +1,6 @@
 """Wrapper inference and extraction. All sites and pages here are made up."""
 
+import random
 import re
 from html import unescape
 
@@ -8,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stationlake.llm import queries
+from stationlake.llm.article_region import article_blocks
 from stationlake.llm.html_extraction import extract_main_text, infer_wrappers
-from stationlake.llm.page_structure import article_blocks, read_page
+from stationlake.llm.page_structure import read_page
 from stationlake.llm.wrappers import MAX_NODES, align_all, expression, from_json, to_json
 from tests.builders import frame
 from tests.llm.corpora import bag, prose, with_clashing_columns
@@ -53,6 +55,37 @@ def test_a_hosts_wrapper_finds_the_story_that_one_page_alone_would_miss(spark):
     assert dict(extracted.select("page_id", "text").collect()) == {n: "\n\n".join(story(n)) for n in range(20, 25)}
 
 
+def cluttered_page(number, box, paragraphs):
+    """A page whose comments may outweigh its story, and whose markup says nothing of what anything is."""
+    rng = random.Random(number)
+
+    def lines(most, words):
+        return [" ".join(prose(rng.getrandbits(32), words).split()) for _ in range(rng.randint(1, most))]
+
+    title, text = f"Story {number}", lines(8, 40)
+    boxes = [
+        box("q", "<ul>" + "".join(f"<li><a href=/>{line}</a>" for line in lines(8, 2)) + "</ul>"),
+        box("r", f"<p>{prose(999, 90)}</p>") * rng.randrange(2),
+        box("s", lines(1, 15)[0]) * rng.randrange(3),
+        box("t", f"<h1>{title}</h1>{paragraphs(text)}"),
+        box("u", "".join(box("v", f"<h4>{lines(1, 2)[0]}</h4><p>{line}</p>") for line in lines(12, 40))),
+        box("w", "".join(f"<h3><a href=/>{lines(1, 4)[0]}</a></h3><p>{line}</p>" for line in lines(4, 12))),
+        box("x", f"Made on day {number}"),
+    ]
+    return box("y", "".join(boxes)), [title, *text]
+
+
+@pytest.mark.parametrize("box", ["<div class={}>{}</div>", "<div>{1}</div>", "<table><tr><td>{1}</td></tr></table>"])
+@pytest.mark.parametrize("paragraph, body", [("<p>{}", "{}"), ("<div>{}</div>", "{}"), ("{}<br> <br>", "<div>{}</div>")])
+def test_held_out_stories_are_found_among_unlabelled_comments_teasers_and_adverts(box, paragraph, body):
+    def paragraphs(text):
+        return body.format("".join(map(paragraph.format, text)))
+
+    pages, stories = zip(*(cluttered_page(number, box.format, paragraphs) for number in range(40)))
+    wrapper = wrapper_of(*pages[:20])
+    assert tuple(article_blocks(read_page(html), wrapper) for html in pages[20:]) == stories[20:]
+
+
 def test_copies_of_one_article_do_not_make_it_template():
     pages = [f"<div>{number}</div><article><h1>Title</h1><p>The one long story</p></article>" for number in range(5)]
     assert article_blocks(read_page(pages[0]), wrapper_of(*pages)) == ["Title", "The one long story"]
