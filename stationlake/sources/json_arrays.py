@@ -16,6 +16,9 @@ from stationlake.sources import storage
 
 PART_BYTES = 8 * 1024 * 1024
 
+# One task holds an array as one string, which the JVM limits to this many bytes of UTF-8.
+MAX_FILE_BYTES = 2**30 - 64
+
 _PART_PATH = r"/file_name=([^/]*)/part=\d+/[^/]+$"
 
 
@@ -51,6 +54,8 @@ def read_array_files(spark: SparkSession, path: str) -> DataFrame:
     """
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"There is no JSON array file at {path}")
+    if oversized := [name for name, size in storage.file_sizes(spark, path).items() if size > MAX_FILE_BYTES]:
+        raise ValueError(f"Too large for one JSON array; land it in parts or as JSON Lines: {', '.join(oversized)}")
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     split = files.select(
         F.col("_metadata.file_path").alias("part_path"), computed_once(array_elements(F.col("value"))).alias("texts")

@@ -17,6 +17,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "3g",
+        # Tests write many small files, for each of which Hadoop starts a process, and run little code twice.
+        "spark.driver.extraJavaOptions": (
+            "-Djdk.lang.Process.launchMechanism=vfork -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+        ),
         "spark.log.level": "OFF",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationlake.sources import landing, storage
+from stationlake.sources import json_arrays, landing, storage
 from stationlake.sources.json_arrays import read_array_files, write_array_files
 from stationlake.sources.revised_table import RevisedTable
 from stationlake.sources.tables import read_input
@@ -94,6 +94,13 @@ def test_a_file_that_is_no_array_is_an_error(spark, tmp_path, made_up_damage):
         read_array_files(spark, str(tmp_path)).collect()
 
 
+def test_an_array_too_large_for_one_task_is_refused_by_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_arrays, "MAX_FILE_BYTES", 3)
+    (tmp_path / "large.json").write_text("[{}]")
+    with pytest.raises(ValueError, match="Too large.*large.json"):
+        read_array_files(spark, f"{tmp_path}/large.json")
+
+
 def test_a_list_of_places_may_be_csv(spark, tmp_path):
     header = "ordinal,municipality,province,municipality_type,lat,lon,on_dashboard"
     (tmp_path / "places.csv").write_text(f'{header}\n1,"Ford, ""Old""",Highveld,Local,-25.5,28,true\n')
