@@ -73,9 +73,11 @@ def _in_parts(turns: DataFrame, speaker: str, part_turns: int) -> DataFrame:
     overfull = materialize(sizes.where("splits > 1"), "chat-blocks")
     tie = F.pmod(F.xxhash64("speaker", "text"), "splits").alias("tie")
     split = F.when(F.isnotnull("splits"), F.struct("turn", tie)).alias("split")
-    return rows.join(overfull, ["dialogue", "block"], "left").select(
+    placed = rows.join(overfull, ["dialogue", "block"], "left").select(
         F.struct("dialogue", "block", split).alias("place"), "turn", "speaker", "text"
     )
+    # With nullable fields, as it has when read back, the key needs no cast in a join, and so no second shuffle.
+    return placed.withColumn("place", F.col("place").cast(placed.schema["place"].dataType.toNullable()))
 
 
 def _render(turn: Column, perspective: Column, system_speakers: Sequence[str]) -> Column:
