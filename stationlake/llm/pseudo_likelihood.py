@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stationlake.llm.arrays import from_binary, slices
 from stationlake.llm.documents import texts
-from stationlake.llm.window_network import TOKENS, Trainer, initial_weights, log_probabilities
+from stationlake.llm.window_network import TOKENS, Network, Trainer, initial_weights
 from stationlake.llm.words import LOWERED_AT_WHITESPACE, split_words
 from stationlake.sources.storage import Scratch
 
@@ -61,9 +61,10 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trained = MaskedModel(*shipped.value)
+        network = Network(trained.weights)
         for batch in slices(batches):
             tokens, bounds = _tokenize(trained, batch["text"])
-            scores = log_probabilities(trained.weights, tokens, bounds) + trained.log_shares[tokens]
+            scores = network.log_probabilities(tokens, bounds) + trained.log_shares[tokens]
             totals = np.bincount(np.repeat(np.arange(len(batch)), np.diff(bounds)), scores, len(batch)).astype(float)
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "total": totals})
 
@@ -121,13 +122,14 @@ def _train_round(share: DataFrame, model: MaskedModel, learning_rate: float, see
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = MaskedModel(*shipped.value)
-        trainer, seen = Trainer(start.weights, learning_rate, seed), 0
+        network = Network(start.weights)
+        trainer, seen = Trainer(network, learning_rate, seed), 0
         for batch in slices(batches):
             tokens, bounds = _tokenize(start, batch["text"])
             trainer.learn(tokens, bounds)
             seen += len(tokens)
         firsts = range(0, len(start.weights) if seen else 0, _CHUNK_WEIGHTS)
-        yield _chunk_batch({first: (seen, trainer.weights[first : first + _CHUNK_WEIGHTS]) for first in firsts})
+        yield _chunk_batch({first: (seen, network.weights[first : first + _CHUNK_WEIGHTS]) for first in firsts})
 
     schema = "first long, tokens long, weights binary"
     weights = model.weights.copy()

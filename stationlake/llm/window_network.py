@@ -2,6 +2,7 @@
 
 The neighbours' embeddings pass through one hidden layer into a two-level softmax: first a class of tokens, then
 a token of that class. So a prediction costs twice the square root of the vocabulary, and is still normalised.
+The last hidden unit is always 1, and its outgoing weights are the biases of both levels.
 """
 
 from collections.abc import Iterator
@@ -27,19 +28,15 @@ class _Layers(NamedTuple):
     hidden: np.ndarray
     hidden_bias: np.ndarray
     classes: np.ndarray
-    class_bias: np.ndarray
     members: np.ndarray
-    member_bias: np.ndarray
 
 
 _SHAPES = (
     (TOKENS + 1, _EMBEDDING),
-    (2 * RADIUS * _EMBEDDING, _HIDDEN),
-    (_HIDDEN,),
-    (_HIDDEN, CLASS_SIZE),
-    (CLASS_SIZE,),
-    (CLASS_SIZE, _HIDDEN, CLASS_SIZE),
-    (CLASS_SIZE, CLASS_SIZE),
+    (2 * RADIUS * _EMBEDDING, _HIDDEN + 1),
+    (_HIDDEN + 1,),
+    (_HIDDEN + 1, CLASS_SIZE),
+    (CLASS_SIZE, _HIDDEN + 1, CLASS_SIZE),
 )
 
 
@@ -50,10 +47,10 @@ class _Pass(NamedTuple):
     runs: list[tuple[int, slice]]
     inputs: np.ndarray
     hidden: np.ndarray
-    class_odds: np.ndarray
-    member_odds: np.ndarray
-    classes: np.ndarray
-    members: np.ndarray
+    odds: np.ndarray
+    """The probabilities of all classes, and of all members of the token's own class."""
+    actual: np.ndarray
+    """The flat indexes into ``odds`` of each token's class, and of the token itself."""
 
 
 def initial_weights(token_counts: np.ndarray, seed: int) -> np.ndarray:
@@ -61,72 +58,110 @@ def initial_weights(token_counts: np.ndarray, seed: int) -> np.ndarray:
     weights = np.random.default_rng(seed).normal(0, 0.1, sum(map(prod, _SHAPES))).astype(np.float32)
     layers, counts = _layers(weights), token_counts.reshape(CLASS_SIZE, CLASS_SIZE) + 0.01
     layers.hidden_bias[:] = 0
-    layers.class_bias[:] = np.log(counts.sum(axis=1) / counts.sum())
-    layers.member_bias[:] = np.log(counts / counts.sum(axis=1, keepdims=True))
+    layers.classes[-1] = np.log(counts.sum(axis=1) / counts.sum())
+    layers.members[:, -1] = np.log(counts / counts.sum(axis=1, keepdims=True))
     return weights
 
 
-def log_probabilities(weights: np.ndarray, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The natural logarithm of each token's probability, given its neighbours within the document's ``bounds``."""
-    layers, scores = _layers(weights), [np.empty(0, np.float32)]
-    for strips in _batches(_strips(tokens, bounds)):
-        seen = _forward(layers, strips)
-        rows, in_order = np.arange(len(seen.places)), np.empty(len(strips) * _STRIP_TOKENS, np.float32)
-        in_order[seen.places] = np.log(seen.class_odds[rows, seen.classes])
-        in_order[seen.places] += np.log(seen.member_odds[rows, seen.members])
-        scores.append(in_order[strips[:, RADIUS:-RADIUS].ravel() != BOUNDARY])
-    return np.concatenate(scores)
+class Network:
+    """A copy of the weights, with working arrays that all batches share; new ones would cost a third of the time."""
+
+    def __init__(self, weights: np.ndarray):
+        self.weights, self._gradient = weights.copy(), np.zeros_like(weights)
+        self._layers, self._slopes = _layers(self.weights), _layers(self._gradient)
+        self._arrays: dict[str, np.ndarray] = {}
+
+    def log_probabilities(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each token's probability, given its neighbours within the document's ``bounds``."""
+        scores = []
+        for strips in _batches(_strips(tokens, bounds)):
+            seen, in_order = self._forward(strips), np.empty(len(strips) * _STRIP_TOKENS)
+            in_order[seen.places] = np.log(seen.odds.take(seen.actual)).sum(axis=0)
+            scores.append(in_order[strips[:, RADIUS:-RADIUS].ravel() != BOUNDARY])
+        return np.concatenate(scores)
+
+    def gradient(self, strips: np.ndarray) -> np.ndarray:
+        """The gradient of the summed negative log-probabilities of the strips' inner tokens, until the next call."""
+        layers, slopes, seen = self._layers, self._slopes, self._forward(strips)
+        self._gradient.fill(0)
+        seen.odds.reshape(-1)[seen.actual] -= 1
+        class_error, member_error = seen.odds
+
+        hidden_error, spare = self._array("errors", 2, *seen.hidden.shape)
+        for kind, run in seen.runs:
+            np.dot(seen.hidden[run].T, member_error[run], out=slopes.members[kind])
+            np.dot(member_error[run], layers.members[kind].T, out=hidden_error[run])
+        np.dot(seen.hidden.T, class_error, out=slopes.classes)
+        hidden_error += np.dot(class_error, layers.classes.T, out=spare)
+        hidden_error *= np.subtract(1, np.square(seen.hidden, out=spare), out=spare)
+        np.dot(seen.inputs.T, hidden_error, out=slopes.hidden)
+        np.dot(np.ones(len(hidden_error), hidden_error.dtype), hidden_error, out=slopes.hidden_bias)
+
+        # A token is context to several neighbours. Their errors are added up along the strip before the one scatter.
+        in_order = self._array("in_order", len(strips) * _STRIP_TOKENS, _HIDDEN + 1)
+        along, share = self._array("along", *strips.shape, _EMBEDDING), self._array("share", len(in_order), _EMBEDDING)
+        in_order[:], along[:] = 0, 0
+        in_order[seen.places] = hidden_error
+        for offset, block in zip(_CONTEXT, layers.hidden.reshape(len(_CONTEXT), _EMBEDDING, -1)):
+            np.dot(in_order, block.T, out=share)
+            along[:, offset : offset + _STRIP_TOKENS] += share.reshape(len(strips), _STRIP_TOKENS, -1)
+        cells = strips.reshape(-1, 1).astype(np.intp) * _EMBEDDING + np.arange(_EMBEDDING)
+        np.add.at(slopes.embedding.reshape(-1), cells.ravel(), along.ravel())
+        return self._gradient
+
+    def _forward(self, strips: np.ndarray) -> _Pass:
+        layers, targets = self._layers, strips[:, RADIUS:-RADIUS].ravel()
+        kinds = (targets // CLASS_SIZE).astype(np.uint8)
+        ends = np.cumsum(np.bincount(kinds, minlength=CLASS_SIZE)[:CLASS_SIZE]).tolist()
+        runs = [(kind, slice(begin, end)) for kind, (begin, end) in enumerate(zip([0, *ends], ends)) if begin < end]
+        count, places = ends[-1], np.argsort(kinds, kind="stable")[: ends[-1]]
+
+        context = strips.ravel().take((places + places // _STRIP_TOKENS * 2 * RADIUS)[:, None] + _CONTEXT)
+        inputs, hidden = self._array("inputs", count, len(layers.hidden)), self._array("hidden", count, _HIDDEN + 1)
+        layers.embedding.take(context.ravel(), axis=0, out=inputs.reshape(-1, _EMBEDDING), mode="clip")
+        np.tanh(np.add(np.dot(inputs, layers.hidden, out=hidden), layers.hidden_bias, out=hidden), out=hidden)
+        hidden[:, -1] = 1
+
+        odds = self._array("odds", 2, count, CLASS_SIZE)
+        np.dot(hidden, layers.classes, out=odds[0])
+        for kind, run in runs:
+            np.dot(hidden[run], layers.members[kind], out=odds[1, run])
+        # Clipping, which is cheaper than subtracting each row's maximum, keeps every result finite and above zero.
+        np.exp(np.clip(odds, -35, 35, out=odds), out=odds)
+        odds /= odds @ np.ones((CLASS_SIZE, 1), odds.dtype)
+        actual = np.arange(2 * count).reshape(2, count) * CLASS_SIZE + np.divmod(targets[places], CLASS_SIZE)
+        return _Pass(places, runs, inputs, hidden, odds, actual)
+
+    def _array(self, name: str, *shape: int) -> np.ndarray:
+        if name not in self._arrays or len(self._arrays[name]) < prod(shape):
+            self._arrays[name] = np.empty(prod(shape), self.weights.dtype)
+        return self._arrays[name][: prod(shape)].reshape(shape)
 
 
 class Trainer:
-    """Improves its own copy of the weights by Adam (Kingma and Ba, 2015)."""
+    """Improves a network by Adam (Kingma and Ba, 2015)."""
 
-    def __init__(self, weights: np.ndarray, learning_rate: float, seed: int):
-        self.weights = weights.copy()
-        self._rate, self._random, self._steps = learning_rate, np.random.default_rng(seed), 0
-        self._mean, self._square = np.zeros((2, len(weights)), np.float32)
+    def __init__(self, network: Network, learning_rate: float, seed: int):
+        self._network, self._rate, self._random, self._steps = network, learning_rate, np.random.default_rng(seed), 0
+        self._slopes, self._squares = np.zeros((2, len(network.weights)), np.float32)
 
     def learn(self, tokens: np.ndarray, bounds: np.ndarray) -> None:
         """One pass over every token, in batches of strips from random places."""
         for strips in _batches(self._random.permutation(_strips(tokens, bounds))):
-            # The offset keeps the averages of unused weights out of the slow range of subnormal numbers.
-            slope = loss_gradient(self.weights, strips) + np.float32(1e-15)
-            self._steps += 1
-            self._mean += 0.1 * (slope - self._mean)
-            self._square += 0.01 * (slope * slope - self._square)
-            rate = self._rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-            self.weights -= rate * self._mean / (np.sqrt(self._square) + 0.01)
-
-
-def loss_gradient(weights: np.ndarray, strips: np.ndarray) -> np.ndarray:
-    """The gradient of the summed negative log-probabilities of the strips' inner tokens."""
-    gradient = np.zeros_like(weights)
-    layers, slopes = _layers(weights), _layers(gradient)
-    seen = _forward(layers, strips)
-    rows, ones = np.arange(len(seen.places)), np.ones(len(seen.places), weights.dtype)
-    class_error, member_error = seen.class_odds, seen.member_odds
-    class_error[rows, seen.classes] -= 1
-    member_error[rows, seen.members] -= 1
-
-    hidden_error = np.empty_like(seen.hidden)
-    for kind, run in seen.runs:
-        np.dot(seen.hidden[run].T, member_error[run], out=slopes.members[kind])
-        np.dot(ones[run], member_error[run], out=slopes.member_bias[kind])
-        np.dot(member_error[run], layers.members[kind].T, out=hidden_error[run])
-    slopes.classes[:], slopes.class_bias[:] = seen.hidden.T @ class_error, ones @ class_error
-    hidden_error += class_error @ layers.classes.T
-    hidden_error *= 1 - seen.hidden**2
-    slopes.hidden[:], slopes.hidden_bias[:] = seen.inputs.T @ hidden_error, ones @ hidden_error
-
-    # A token is context to several neighbours. Their errors are added up along the strip before the one scatter.
-    in_order = np.zeros((len(strips) * _STRIP_TOKENS, _HIDDEN), weights.dtype)
-    in_order[seen.places] = hidden_error
-    along = np.zeros((*strips.shape, _EMBEDDING), weights.dtype)
-    for offset, block in zip(_CONTEXT, np.split(layers.hidden, len(_CONTEXT))):
-        along[:, offset : offset + _STRIP_TOKENS] += (in_order @ block.T).reshape(len(strips), _STRIP_TOKENS, -1)
-    cells = strips.reshape(-1, 1).astype(np.intp) * _EMBEDDING + np.arange(_EMBEDDING)
-    np.add.at(slopes.embedding.reshape(-1), cells.ravel(), along.ravel())
-    return gradient
+            self._step(self._network.gradient(strips))
+
+    def _step(self, slope: np.ndarray) -> None:
+        """The two fading sums are 10 and 100 times Adam's averages, which cancels out. ``slope`` is overwritten."""
+        # The offset keeps the sums of unused weights out of the slow range of subnormal numbers.
+        slope += 1e-15
+        self._steps += 1
+        self._slopes *= 0.9
+        self._slopes += slope
+        self._squares *= 0.99
+        self._squares += np.square(slope, out=slope)
+        change = np.divide(self._slopes, np.add(np.sqrt(self._squares, out=slope), 0.1, out=slope), out=slope)
+        change *= self._rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        self._network.weights -= change
 
 
 def _layers(weights: np.ndarray) -> _Layers:
@@ -143,29 +178,3 @@ def _strips(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _batches(strips: np.ndarray) -> Iterator[np.ndarray]:
     return (strips[begin : begin + _BATCH_STRIPS] for begin in range(0, len(strips), _BATCH_STRIPS))
-
-
-def _forward(layers: _Layers, strips: np.ndarray) -> _Pass:
-    targets = strips[:, RADIUS:-RADIUS].ravel()
-    kinds = (targets // CLASS_SIZE).astype(np.uint8)
-    ends = np.cumsum(np.bincount(kinds, minlength=CLASS_SIZE)[:CLASS_SIZE]).tolist()
-    runs = [(kind, slice(begin, end)) for kind, (begin, end) in enumerate(zip([0, *ends], ends)) if begin < end]
-    places = np.argsort(kinds, kind="stable")[: ends[-1]]
-
-    context = strips.ravel().take((places + places // _STRIP_TOKENS * 2 * RADIUS)[:, None] + _CONTEXT)
-    inputs = layers.embedding.take(context, axis=0).reshape(len(places), len(layers.hidden))
-    hidden = np.tanh(inputs @ layers.hidden + layers.hidden_bias)
-    member_scores = np.empty((len(places), CLASS_SIZE), hidden.dtype)
-    for kind, run in runs:
-        np.dot(hidden[run], layers.members[kind], out=member_scores[run])
-    class_odds = _softmax(hidden @ layers.classes, layers.class_bias)
-    member_odds = _softmax(member_scores, layers.member_bias.take(kinds[places], axis=0))
-    return _Pass(places, runs, inputs, hidden, class_odds, member_odds, kinds[places], targets[places] % CLASS_SIZE)
-
-
-def _softmax(scores: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """In place. Clipping, which is cheaper than subtracting each row's maximum, keeps every result above zero."""
-    scores += bias
-    np.exp(np.clip(scores, -35, 35, out=scores), out=scores)
-    scores *= 1 / (scores @ np.ones((CLASS_SIZE, 1), scores.dtype))
-    return scores

@@ -8,34 +8,35 @@ import pytest
 
 from stationlake.llm import queries
 from stationlake.llm.pseudo_likelihood import score_documents, train_masked_model
-from stationlake.llm.window_network import BOUNDARY, RADIUS, TOKENS, initial_weights, log_probabilities, loss_gradient
+from stationlake.llm.window_network import BOUNDARY, RADIUS, TOKENS, Network, initial_weights
 from tests.llm import brute_force
 from tests.llm.corpora import documents
 
 WEIGHTS = initial_weights(np.arange(TOKENS)[::-1], seed=1)
+NETWORK = Network(WEIGHTS)
 
 
 def test_a_masked_token_has_a_distribution_that_does_not_see_it():
     contexts = np.tile([5, 900, 0, 70, 3], (TOKENS, 1))
     contexts[:, 2] = np.arange(TOKENS)
-    scores = log_probabilities(WEIGHTS, contexts.ravel(), np.arange(0, contexts.size + 1, 5))
+    scores = NETWORK.log_probabilities(contexts.ravel(), np.arange(0, contexts.size + 1, 5))
     assert np.exp(scores[2::5]).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_documents_do_not_see_each_other():
     tokens = np.random.default_rng(2).integers(0, TOKENS, 5000)
-    together = log_probabilities(WEIGHTS, tokens, np.array([0, 1, 1, 5000]))
-    assert together[1:] == pytest.approx(log_probabilities(WEIGHTS, tokens[1:], np.array([0, 4999])), abs=1e-4)
+    together = NETWORK.log_probabilities(tokens, np.array([0, 1, 1, 5000]))
+    assert together[1:] == pytest.approx(NETWORK.log_probabilities(tokens[1:], np.array([0, 4999])), abs=1e-4)
 
 
 def test_the_gradient_equals_finite_differences():
     rng, weights = np.random.default_rng(3), WEIGHTS.astype(float)
     tokens = rng.integers(0, TOKENS, 64)
-    gradient = loss_gradient(weights, np.pad(tokens, RADIUS, constant_values=BOUNDARY)[None])
+    gradient = Network(weights).gradient(np.pad(tokens, RADIUS, constant_values=BOUNDARY)[None])
     for _ in range(5):
         step = rng.normal(0, 1e-3, len(weights))
         moved = (weights + step, weights - step)
-        ahead, behind = (log_probabilities(own, tokens, np.array([0, 64])).astype(float) for own in moved)
+        ahead, behind = (Network(own).log_probabilities(tokens, np.array([0, 64])) for own in moved)
         assert (behind - ahead).sum() / 2 == pytest.approx(gradient @ step, abs=5e-5)
 
 
