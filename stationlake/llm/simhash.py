@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from stationlake.llm.arrays import ranges, slices
 from stationlake.llm.documents import DOCUMENT_KEY, keyed, restored
 from stationlake.llm.words import LOWERED_AT_WHITESPACE, Words, split_words
+from stationlake.operators.combine import local_rows
 from stationlake.operators.components import connected_components
 from stationlake.sources.storage import materialize
 
@@ -59,7 +60,7 @@ def trie_self_join(
     if task_leaves < 1 or max_distance < 0:
         raise ValueError("task_leaves must be positive, and max_distance must not be negative")
     leaves = materialize(fingerprints.select("fingerprint").dropna().distinct(), "trie-leaves")
-    pairs = leaves.sparkSession.sql("SELECT 0L AS left, 0L AS right, 0 AS errors")
+    pairs = local_rows(leaves.sparkSession, "left long, right long, errors int", [(0, 0, 0)])
     is_small = F.col("leaves") <= task_leaves
     assignments = []
     for depth in range(_LEVELS_PER_JOIN, BITS + 1, _LEVELS_PER_JOIN):
