@@ -88,7 +88,7 @@ def search(
 
 def _invert(segment: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     words = split_words(batch["text"], LOWERED_AT_PUNCTUATION)
-    documents = pa.StructArray.from_arrays([batch["key"].cast(_KEY), batch["doc_id"], words.counts], type=_DOCUMENT)
+    documents = pa.StructArray.from_arrays([batch["key"], batch["doc_id"], words.counts], type=_DOCUMENT)
     listing = pa.ListArray.from_arrays([0, len(batch)], documents)
     yield pa.record_batch([[segment], [None], [None], listing], schema=_INDEX)
 

@@ -38,6 +38,7 @@ def test_what_is_left_keeps_its_layout_and_columns_and_the_texts_are_shuffled_on
     cleaned.explain()
     final_plan = capsys.readouterr().out.partition("Initial Plan")[0]
     assert len(re.findall(r"- Exchange hashpartitioning\(key.*REPARTITION_BY_COL", final_plan)) == 1
+    assert "hashpartitioning(cast(key" not in final_plan
 
 
 def test_every_occurrence_is_located_with_its_first_document(spark):
