@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def leading_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int, position: str
+    rows: DataFrame, keys: Sequence[str | Column], order: Sequence[str | Column], count: int, position: str
 ) -> DataFrame:
     """The first ``count`` rows of each key in ``order``, numbered from 1 in the column ``position``.
 
@@ -18,6 +18,6 @@ def leading_per_key(
     return numbered.where(F.col(position) <= count)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str | Column], order: Sequence[str | Column]) -> DataFrame:
     """The first row of each key in ``order``. It wins whole, nulls included."""
     return leading_per_key(rows, keys, order, 1, "_position").drop("_position")

@@ -2,12 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.wall_time import wall_time_literal
 from stationlake.operators.dedupe import first_per_key
-from stationlake.schemas import DAY_KEY, HOUR_KEY
+from stationlake.schemas import DAY_KEY
 from stationlake.sources.tables import read_table
 from stationlake.warehouse.silver import with_derived_day_columns, with_derived_hour_columns
 from stationlake.warehouse.store import Warehouse
@@ -15,8 +15,22 @@ from stationlake.warehouse.tables import DERIVED_DAY_TYPE, WEATHER_HOURLY, Table
 
 
 def kept_hours(readings: DataFrame) -> DataFrame:
-    """The hour that the warehouse keeps for each place and time: the one that was loaded first."""
-    return with_derived_hour_columns(first_per_key(readings, HOUR_KEY, ["fetch_id"]))
+    """The hour that the warehouse keeps for each place and time: the one that was loaded first.
+
+    Each task drops its own repeats before the shuffle, which brings all hours of a place's day to one task. So
+    a summary by day sends on one row per day, and not one per hour.
+    """
+    key = [*DAY_KEY, *_time_of_day_key(F.col("recorded_at"))]
+    return first_per_key(with_derived_hour_columns(readings), key, ["fetch_id"])
+
+
+def _time_of_day_key(moment: Column) -> list[Column]:
+    """Columns that tell all times of a day apart, and yet send all its full hours to one partition.
+
+    The hour is written as that many nulls, which count in a comparison but not in a hash.
+    """
+    hour = F.array_repeat(F.lit(None).cast("boolean"), F.hour(moment))
+    return [hour, F.minute(moment), F.extract(F.lit("SECOND"), moment)]
 
 
 def kept_days(readings: DataFrame) -> DataFrame:

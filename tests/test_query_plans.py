@@ -16,6 +16,7 @@ from stationlake.spatial import queries as spatial
 from stationlake.spatial.neighbours import nearest_places, neighbours_months
 from stationlake.warehouse.envelopes import check_envelopes, is_accepted
 from stationlake.warehouse.loader import load_records
+from stationlake.warehouse.readings import kept_hours, read_kept_hours
 from stationlake.warehouse.tables import WEATHER_HOURLY
 from tests.builders import envelope, place, records, table, values, warehouse_of
 
@@ -57,6 +58,22 @@ def test_repeats_are_dropped_before_the_shuffle_and_only_needed_columns_are_read
     ]
 
 
+def test_dropping_repeats_leaves_each_day_of_a_place_in_one_task(spark, data_dir, many_partitions):
+    hours = read_kept_hours(spark, data_dir("sf0.001"))
+    placed = set(hours.select(F.struct("municipality_id", "weather_date"), F.spark_partition_id()).collect())
+    days, tasks = map(set, zip(*placed))
+    assert len(placed) == len(days) and len(tasks) == 8
+
+
+def test_times_of_one_day_are_no_repeats_of_each_other(spark):
+    # The session's zone skips the hour from 02:00 on this date.
+    times = ["00:00:00", "01:00:00", "02:00:00", "03:00:00", "03:00:00.000001", "03:00:01", "03:01:00", "23:00:00"]
+    offered = spark.range(2).select(F.col("id").alias("fetch_id"), F.explode(F.lit(times)).alias("time"))
+    recorded_at = "CAST('2025-03-09 ' || time AS timestamp_ntz) AS recorded_at"
+    kept = kept_hours(offered.selectExpr("*", recorded_at, "1 AS municipality_id", "0 AS precipitation_mm"))
+    assert sorted(kept.select("time", "fetch_id").collect()) == [(time, 0) for time in times]
+
+
 @pytest.mark.parametrize(
     "query",
     [gold.hottest_municipalities, gold.rainiest_municipalities, gold.city_comparison, gold.top_hottest_per_province],
