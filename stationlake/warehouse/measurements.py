@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from stationlake.functions.dates import on_dates
 from stationlake.gold.views import GOLD_VIEWS
 from stationlake.operators.combine import run_together
-from stationlake.quality.rules import Metric, measure
+from stationlake.quality.rules import Metric, first_date, last_date, measure, row_count
 from stationlake.sources import storage
 from stationlake.warehouse.store import Warehouse
 from stationlake.warehouse.tables import ALL_TABLES, WEATHER_DAILY, WEATHER_HOURLY
 
+# Every pass over a relation's dates takes these along, so that verifying it after its rules needs no second one.
+EXTENT = (row_count(), first_date("weather_date"), last_date("weather_date"))
+
 _VIEW_TEXTS = {view.name: view.definition(WEATHER_HOURLY.name, WEATHER_DAILY.name) for view in GOLD_VIEWS}
 _SOURCES = {table.name: [table] for table in ALL_TABLES} | {
     name: [table for table in (WEATHER_HOURLY, WEATHER_DAILY) if table.name in text]
@@ -61,9 +64,10 @@ def _merged_by_date(
     values = {day: remembered.get(f"{day} {signature}", {}) for day, signature in signatures.items()}
     stale = [day for day, known in values.items() if any(metric.sql not in known for metric in metrics)]
     if stale:
-        measured = dict(_per_date(warehouse.read(name), _SOURCES[name][0].partition, stale, metrics).collect())
+        taken = [*metrics, *(metric for metric in EXTENT if metric not in metrics)]
+        measured = dict(_per_date(warehouse.read(name), _SOURCES[name][0].partition, stale, taken).collect())
         for day in stale:
-            values[day].update(zip((metric.sql for metric in metrics), measured.get(day, [None] * len(metrics))))
+            values[day].update(zip((metric.sql for metric in taken), measured.get(day, [None] * len(taken))))
         signed = {f"{day} {signature}": values[day] for day, signature in signatures.items()}
         storage.write_text(warehouse.spark, path, json.dumps(signed))
     return [

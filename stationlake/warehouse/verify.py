@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from stationlake.gold.views import GOLD_VIEWS
 from stationlake.operators.combine import local_rows, union_all
-from stationlake.quality.rules import first_date, last_date, row_count
-from stationlake.warehouse.measurements import measure_stored
+from stationlake.quality.rules import row_count
+from stationlake.warehouse.measurements import EXTENT, measure_stored
 from stationlake.warehouse.store import LAYER_OF, Warehouse
 from stationlake.warehouse.tables import ALL_TABLES, DIMENSION, LAYER_TABLES, Table
 
@@ -40,9 +40,8 @@ def verify(warehouse: Warehouse) -> DataFrame:
 
 
 def _sizes(warehouse: Warehouse) -> list[tuple]:
-    dated = [row_count(), first_date("weather_date"), last_date("weather_date")]
     sizes = []
-    metrics = dict.fromkeys(RELATIONS, dated) | {DIMENSION.name: [row_count()]}
+    metrics = dict.fromkeys(RELATIONS, EXTENT) | {DIMENSION.name: [row_count()]}
     for name, values in measure_stored(warehouse, metrics).items():
         rows, first, last, *_ = (None if value is None else int(value) for value in (*values, None, None))
         sizes.append((LAYER_OF[name], name, "view" if LAYER_OF[name] == "gold" else "table", rows, first, last))

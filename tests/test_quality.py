@@ -81,6 +81,16 @@ def test_an_invalid_rule_neither_stops_nor_fails_a_rule_table(spark):
         enforce_rule_table(results(2.99))
 
 
+def test_verifying_after_the_gate_reads_no_relation_again(spark, monkeypatch):
+    warehouse = load_records(warehouse_of(spark).create_views(), records(spark, [envelope()])).warehouse
+    passes, per_date = [], measurements._per_date
+    monkeypatch.setattr(measurements, "_per_date", lambda *given: passes.append(given) or per_date(*given))
+    for layer in LAYERS:
+        check_layer(warehouse, layer, expected_places=9)
+    dated_relations = verify(warehouse).where("relation_name != 'dim_municipalities'").count()
+    assert len(passes) == dated_relations
+
+
 def test_the_gate_reads_only_changed_dates_and_still_sees_old_bad_rows(spark, monkeypatch, capsys, session_settings):
     session_settings({"spark.sql.maxMetadataStringLength": "2000"})
     warehouse, per_date = warehouse_of(spark).create_views(), measurements._per_date
