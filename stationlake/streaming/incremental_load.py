@@ -35,4 +35,5 @@ def start_incremental_load(
         load_records(warehouse, storage.spread(records), arrived_at="landed_at")
 
     reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA).options(**EVERY_FILE)
-    return start_batches(reader.load(landing_dir, recursiveFileLookup=True).select("path"), load, checkpoint, every)
+    listing = reader.load(landing_dir, recursiveFileLookup=True).select("path")
+    return start_batches(listing, load, checkpoint, every, files_may_vanish=True)

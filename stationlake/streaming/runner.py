@@ -1,10 +1,14 @@
 """Reading input tables as file streams, and running a job over their batches."""
 
-from collections.abc import Callable
+import json
+import re
+from collections.abc import Callable, Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stationlake.sources import storage
 from stationlake.sources.tables import INPUT_SCHEMAS
 
 # By default, Spark never reads a file that was modified over a week before the newest one that it has seen.
@@ -25,12 +29,36 @@ def start_batches(
     checkpoint: str,
     every: str | None = None,
     output_mode: str = "append",
+    files_may_vanish: bool = False,
 ) -> StreamingQuery:
     """Run ``handle_batch`` on each batch, resuming from ``checkpoint``.
 
     With ``every``, such as ``"5 minutes"``, the query keeps running. Without it, it takes what has arrived
     and stops. Spark repeats the last batch after a failure, so ``handle_batch`` must allow for that.
+
+    A repeated batch would silently lack the files that have vanished since it failed. That raises
+    ``FileNotFoundError`` instead, unless ``files_may_vanish``.
     """
+    spark = stream.sparkSession
+    if not files_may_vanish:
+        lost = [path for path in _unfinished_files(spark, checkpoint) if not storage.exists(spark, path)]
+        if lost:
+            raise FileNotFoundError(f"Lost before their batch was finished: {', '.join(sorted(lost))}")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).foreachBatch(handle_batch).start()
+
+
+def _unfinished_files(spark: SparkSession, checkpoint: str) -> Iterator[str]:
+    """The files that a stream's checkpoint lists for batches after the last committed one."""
+    committed = max(map(int, storage.list_names(spark, f"{checkpoint}/commits")), default=None)
+    # After a version and the settings, an offsets file has one line per source.
+    offsets = [] if committed is None else storage.read_text(spark, f"{checkpoint}/offsets/{committed}").split("\n")[2:]
+    for source in storage.list_names(spark, f"{checkpoint}/sources"):
+        offset = re.search(r'"logOffset":(\d+)', offsets[int(source)]) if offsets else None
+        finished, folder = int(offset[1]) if offset else -1, f"{checkpoint}/sources/{source}"
+        for name in storage.list_names(spark, folder):
+            if int(name.removesuffix(".compact")) > finished:
+                lines = storage.read_text(spark, f"{folder}/{name}").split("\n")
+                entries = (json.loads(line) for line in lines if line.startswith('{"path":"'))
+                yield from (unquote(entry["path"]) for entry in entries if entry["batchId"] > finished)
