@@ -17,6 +17,7 @@ from stationlake.llm.arrays import slices
 from stationlake.llm.article_region import article_blocks
 from stationlake.llm.page_structure import read_page
 from stationlake.llm.wrappers import align_all, from_json, to_json
+from stationlake.operators.combine import look_up
 from stationlake.sources.storage import materialize
 
 # The wrappers that one step aligns. A large host is aligned in a tree of such steps, across the cluster.
@@ -29,8 +30,7 @@ def infer_wrappers(pages: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
         raise ValueError("A step must align at least two wrappers")
     hosted = pages.select(_host().alias("host"), "html")
     sizes = materialize(hosted.groupBy("host").agg(F.ceil(F.count("*") / fan_in).alias("groups")), "hosts")
-    singles = hosted.mapInArrow(_page_wrappers, "host string, wrapper string").join(sizes, "host")
-    wrappers = _aligned(singles.withColumn("group", F.pmod(F.xxhash64("wrapper"), "groups")))
+    wrappers = align_in_groups(hosted, sizes)
     groups = sizes.agg(F.max("groups")).first()[0] or 1
     while groups > 1:
         wrappers = _aligned(wrappers.withColumn("group", F.expr(f"group div {fan_in}")))
@@ -38,6 +38,15 @@ def infer_wrappers(pages: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     return materialize(wrappers.drop("group"), "wrappers")
 
 
+def align_in_groups(hosted: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Deal pages (host, html) into as many groups as ``sizes`` (host, groups) says; one (host, group, wrapper) each.
+
+    After a plain join by host, Spark would keep that partitioning and align all groups of a host in one task.
+    """
+    singles = look_up(hosted.mapInArrow(_page_wrappers, "host string, wrapper string"), sizes, ["host"])
+    return _aligned(singles.withColumn("group", F.pmod(F.xxhash64("wrapper"), "groups")))
+
+
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """One row (page_id, url, text) per page: the blocks of its article in page order, a blank line between them.
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from stationlake.llm import queries
 from stationlake.llm.article_region import article_blocks
-from stationlake.llm.html_extraction import extract_main_text, infer_wrappers
+from stationlake.llm.html_extraction import align_in_groups, extract_main_text, infer_wrappers
 from stationlake.llm.page_structure import read_page
 from stationlake.llm.wrappers import MAX_NODES, align_all, expression, from_json, to_json
 from tests.builders import frame
@@ -45,6 +45,16 @@ def test_mismatches_become_slots_options_and_repeats():
     assert expression(glossary) == "<page>(<dt>#slot</dt><dd>#slot</dd>)*</page>"
 
 
+def test_a_hot_host_is_aligned_by_all_tasks_when_hosts_are_too_many_to_broadcast(
+    spark, many_partitions, session_settings
+):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    hosted = spark.range(400, numPartitions=1).selectExpr("'hot.example' AS host", "'<p>Page ' || id AS html")
+    aligned = align_in_groups(hosted, frame(spark, "host string, groups long", [("hot.example", 100)]))
+    groups_per_task = bag(aligned.selectExpr("spark_partition_id()"))
+    assert max(groups_per_task.values()) < groups_per_task.total() / 4
+
+
 def test_a_hosts_wrapper_finds_the_story_that_one_page_alone_would_miss(spark):
     assert article_blocks(read_page(unlabelled_page(1)), None) != story(1)
     seen, held_out = (
