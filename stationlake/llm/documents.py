@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Never null, and different for rows that share a doc_id, or lack one, but not their text.
-DOCUMENT_KEY = "struct<id: long, version: int>"
+DOCUMENT_KEY = "struct<id: long, version: long>"
 
 
 def keyed(docs: DataFrame) -> DataFrame:
     """The columns key, doc_id, text and ``others``, a struct from which ``restored`` rebuilds the row."""
     doc_id = F.col("doc_id").cast("long")
-    key = F.struct(F.coalesce(doc_id, F.lit(0)).alias("id"), F.hash(doc_id, "text").alias("version"))
+    key = F.struct(F.coalesce(doc_id, F.lit(0)).alias("id"), F.xxhash64(doc_id, "text").alias("version"))
     # In the type that it has when read back, the key needs no cast in a join, and so no second shuffle.
     key = key.cast(DOCUMENT_KEY)
     others = F.struct("*").dropFields("text")

@@ -29,7 +29,7 @@ SEGMENT_BYTES = 6 << 20
 # The item text that is broadcast at once. Larger sets of items are searched block by block.
 BLOCK_BYTES = 4 << 20
 
-_KEY = pa.struct([("id", pa.int64()), ("version", pa.int32())])
+_KEY = pa.struct([("id", pa.int64()), ("version", pa.int64())])
 _DOCUMENT = pa.struct([("key", _KEY), ("doc_id", pa.int64()), ("n_words", pa.int64())])
 _INDEX = pa.schema(
     [("segment", pa.int64()), ("term", pa.binary()), ("gaps", pa.binary()), ("documents", pa.list_(_DOCUMENT))]
