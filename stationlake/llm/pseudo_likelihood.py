@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.llm.arrays import from_binary, slices
@@ -73,6 +73,20 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     return scored.withColumn("pseudo_perplexity", perplexity).withColumnRenamed("total", "pseudo_log_likelihood")
 
 
+def write_model(spark: SparkSession, model: MaskedModel, path: str) -> None:
+    """Store a model in a new folder, as one row of Parquet, so that later crawls are scored on the same scale."""
+    fields = model._replace(frequent_words=model.frequent_words.cast(pa.binary()))
+    row = [pa.ListArray.from_arrays([0, len(values)], pa.array(values)) for values in fields]
+    spark.createDataFrame(pa.table(row, MaskedModel._fields)).write.parquet(path)
+
+
+def read_model(spark: SparkSession, path: str) -> MaskedModel:
+    """The model that ``write_model`` stored."""
+    row = spark.read.parquet(path).select(*MaskedModel._fields).toArrow()
+    words, *numbers = (column[0].values for column in row.columns)
+    return MaskedModel(words.cast(pa.large_binary()), *(values.to_numpy() for values in numbers))
+
+
 def _untrained_model(corpus: DataFrame, seed: int) -> MaskedModel:
     partial_counts = corpus.mapInArrow(_count_words, "word binary, shape int, uses long")
     with Scratch(corpus.sparkSession) as scratch:

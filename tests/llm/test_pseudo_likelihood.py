@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 
 from stationlake.llm import queries
-from stationlake.llm.pseudo_likelihood import score_documents, train_masked_model
+from stationlake.llm.pseudo_likelihood import read_model, score_documents, train_masked_model, write_model
 from stationlake.llm.window_network import BOUNDARY, RADIUS, TOKENS, Network, initial_weights
 from tests.llm import brute_force
-from tests.llm.corpora import documents
+from tests.llm.corpora import bag, documents, prose
 
 WEIGHTS = initial_weights(np.arange(TOKENS)[::-1], seed=1)
 NETWORK = Network(WEIGHTS)
@@ -65,3 +65,10 @@ def test_every_word_of_every_row_is_scored(spark, corpus):
 def test_a_model_of_an_empty_table_still_scores(spark):
     model = train_masked_model(documents(spark, []), rounds=1)
     assert score_documents(documents(spark, [(1, "a")]), model).first().pseudo_log_likelihood < 0
+
+
+def test_a_stored_model_gives_the_same_scores(spark, tmp_path):
+    model = train_masked_model(documents(spark, [(1, prose(1, 200))]), rounds=1)
+    write_model(spark, model, str(tmp_path / "model"))
+    docs = documents(spark, [(1, prose(1, 50)), (2, prose(2, 50)), (3, None)])
+    assert bag(score_documents(docs, read_model(spark, str(tmp_path / "model")))) == bag(score_documents(docs, model))
