@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import reduce
 from itertools import accumulate
@@ -16,6 +16,7 @@ from stationlake.operators.components import connected_components
 from stationlake.operators.dedupe import first_per_key
 from stationlake.operators.nearest import nearest_neighbours
 from stationlake.operators.ordered_sum import ordered_sums
+from stationlake.operators.salting import hot_keys, salted_look_up
 from stationlake.operators.segments import with_preceding_total
 from stationlake.operators.spreading import spread_means
 from tests.builders import frame, values
@@ -28,6 +29,26 @@ def test_the_first_row_of_a_key_wins_with_its_nulls(spark):
     assert set(values(first_per_key(rows, ["key"], ["turn"]))) == {(1, 1, None), (None, 3, 30)}
 
 
+def test_a_salted_look_up_equals_a_left_join_and_splits_the_hot_key(spark, session_settings):
+    session_settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.enabled": "false",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
+    pairs = [(7 if number % 2 else number, number) for number in range(6000)] + [(None, 1), (None, 1), (-1, None)]
+    rows = frame(spark, "key long, number int", pairs)
+    table = frame(spark, "key int, name string", [(None, "nobody"), *((key, f"n{key}") for key in range(6000))])
+    joined = salted_look_up(rows, table, "key", F.col("number"))
+    found = values(joined.withColumn("task", F.spark_partition_id()))
+
+    assert Counter(row[:-1] for row in found) == Counter(values(rows.join(table, "key", "left")))
+    assert max(Counter(row[-1] for row in found).values()) < len(pairs) / 6
+    assert hot_keys(rows, "key").count() == 1
+    assert salted_look_up(rows.limit(0), table, "key", F.col("number")).isEmpty()
+
+
 def test_preceding_totals_run_on_across_segments(spark):
     rng = random.Random(1)
     rows = [(rng.choice(["big"] * 8 + ["small", None]), turn**3, rng.randrange(9)) for turn in range(-300, 300)]
