@@ -18,6 +18,7 @@ from stationlake.llm.article_region import article_blocks
 from stationlake.llm.page_structure import read_page
 from stationlake.llm.wrappers import align_all, from_json, to_json
 from stationlake.operators.combine import look_up
+from stationlake.operators.salting import salted_look_up
 from stationlake.sources.storage import materialize
 
 # The wrappers that one step aligns. A large host is aligned in a tree of such steps, across the cluster.
@@ -51,11 +52,11 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """One row (page_id, url, text) per page: the blocks of its article in page order, a blank line between them.
 
     ``wrappers`` may come from an earlier crawl, and are otherwise inferred from these pages. A page whose host
-    has none is judged by its own structure.
+    has none is judged by its own structure. The pages of a hot host meet their wrapper in many tasks.
     """
     hosted = pages.select("page_id", "url", _host().alias("host"), "html")
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
-    matched = hosted.join(wrappers.select("host", "wrapper"), "host", "left")
+    matched = salted_look_up(hosted, wrappers.select("host", "wrapper"), "host", F.struct("page_id", "url"))
     return matched.mapInArrow(_extract, hosted.select("page_id", "url", F.col("html").alias("text")).schema)
 
 

@@ -2,11 +2,13 @@
 
 import random
 import re
+from collections import Counter
 from html import unescape
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from stationlake.llm import queries
 from stationlake.llm.article_region import article_blocks
@@ -137,6 +139,14 @@ def test_any_alignment_keeps_every_block_of_an_article_once_and_in_order(site):
         assert article_blocks(page, wrapper) == page.blocks
 
 
+def test_a_hot_host_is_extracted_by_many_tasks_when_the_wrappers_are_not_broadcast(spark, session_settings):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = [(number, f"https://hot.example/{number}", f"<article><p>Story {number}") for number in range(400)]
+    articles = extract_main_text(frame(spark, PAGES, rows)).withColumn("task", F.spark_partition_id()).collect()
+    assert {article.page_id: article.text for article in articles} == {n: f"Story {n}" for n in range(400)}
+    assert max(Counter(article.task for article in articles).values()) < len(rows) / 2
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = [(None, None, None), (1, "", ""), (2, "no host", "plain"), (2, "no host", "plain")]
     expected = {(None, None, ""): 1, (1, "", ""): 1, (2, "no host", "plain"): 2}
