@@ -1,6 +1,5 @@
 """The steps that the models share."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator
@@ -8,8 +7,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Small inputs get a task for every few thousand rows, and large ones a task for every half a million.
-_SMALL_TASK_ROWS, _SMALL_TASKS, _TASK_ROWS = 10_000, 8, 500_000
+# Every input gets a few tasks, and one more for each half a million rows.
+_BASE_TASKS, _TASK_ROWS = 8, 500_000
 
 
 def train_and_predict(
@@ -39,6 +38,4 @@ def in_repeatable_layout(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     An estimator that samples picks rows by position. With this layout and a fixed seed, the same rows give
     the same model, however they were stored and on whatever cluster.
     """
-    count = rows.count()
-    tasks = max(min(math.ceil(count / _SMALL_TASK_ROWS), _SMALL_TASKS), math.ceil(count / _TASK_ROWS), 1)
-    return rows.repartition(tasks, *key).sortWithinPartitions(*key)
+    return rows.repartition(_BASE_TASKS + rows.count() // _TASK_ROWS, *key).sortWithinPartitions(*key)
