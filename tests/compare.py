@@ -4,13 +4,13 @@ import json
 import math
 from collections.abc import Callable, Sequence
 from functools import partial
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.operators.combine import run_together
-from stationlake.sources.tables import INPUT_SCHEMAS
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -29,10 +29,10 @@ UNROUNDED = {
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run DuckDB SQL over the input tables of a data folder."""
+    """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect(config={"threads": 4}) as database:
-        for name in INPUT_SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return database.sql(sql).to_arrow_table()
 
 
