@@ -23,6 +23,7 @@ from stationlake.llm.documents import DOCUMENT_KEY, keyed, restored
 from stationlake.llm.words import LOWERED_AT_WHITESPACE, Words, split_words
 from stationlake.operators.combine import local_rows
 from stationlake.operators.components import connected_components
+from stationlake.operators.salting import salted_look_up
 from stationlake.sources.storage import materialize
 
 BITS = 64
@@ -85,17 +86,18 @@ def near_duplicate_groups(
     """One row (key, doc_id, fingerprint, component_id, is_first) per document.
 
     ``component_id`` is the smallest doc_id that links lead to, and ``is_first`` marks that document. A null
-    doc_id counts as the largest, so a group's id is null only if none of its documents has one.
+    doc_id counts as the largest, so a group's id is null only if none of its documents has one. The documents
+    of a large group are labelled in many tasks.
     """
     prints = materialize(fingerprint_documents(docs, shingle_words), "fingerprints")
     links = trie_self_join(prints, max_distance).select(F.lit(0).alias("graph"), "a", "b")
     components = connected_components(links).select(F.col("node").alias("fingerprint"), "component")
-    labelled = prints.join(components, "fingerprint", "left")
+    labelled = salted_look_up(prints, components, "fingerprint", F.col("key"))
     members = materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")), "members")
 
     precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")
-    firsts = materialize(members.groupBy("component").agg(F.min(precedence).alias("first")), "firsts")
-    return members.join(firsts, "component").select(
+    firsts = members.groupBy("component").agg(F.min(precedence).alias("first"))
+    return salted_look_up(members, firsts, "component", F.col("key")).select(
         "key",
         "doc_id",
         "fingerprint",

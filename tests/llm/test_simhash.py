@@ -5,7 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 from stationlake.llm import queries
-from stationlake.llm.simhash import drop_near_duplicates, trie_self_join
+from stationlake.llm.simhash import drop_near_duplicates, near_duplicate_groups, trie_self_join
 from tests.builders import frame
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING, bag, documents, prose
@@ -40,3 +40,11 @@ def test_one_row_stays_of_a_chain_of_near_copies_and_of_repeated_rows(spark):
     others = [(3, "a b"), (3, "a b"), (None, "A  b"), (None, "no id"), (None, "no id"), (5, None), (6, "")]
     kept = drop_near_duplicates(documents(spark, [*enumerate(chain, start=10), *others]))
     assert bag(kept) == Counter((*row, *CLASHING) for row in [(10, chain[0]), (3, "a b"), (None, "no id"), (5, None)])
+
+
+def test_a_large_group_of_copies_is_labelled_by_many_tasks(spark, session_settings):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    copies = documents(spark, [(number, prose(0, 20)) for number in range(5, 405)])
+    groups = near_duplicate_groups(copies).selectExpr("component_id", "spark_partition_id() AS task")
+    assert bag(groups, "component_id") == {(5,): 400}
+    assert max(bag(groups).values()) < 200
