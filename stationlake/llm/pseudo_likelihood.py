@@ -5,7 +5,8 @@ log-probabilities. Counting and training cover every word of every document: eac
 network on its own documents, and the copies are averaged after each round (McMahan et al., 2017).
 
 Words are separated by ASCII white space, with A-Z lower-cased. The most frequent ones are tokens of their own.
-Any other word has the token of its ending and length, and an equal share of that token's probability. A null
+Any other word has the token of its ending and length, and a share of that token's probability by its own count:
+uses of the word / (uses of the token + 1). The added use is the share of a word that training did not meet. A null
 or wordless text scores 0 and has no perplexity. Every row is scored, also a repeated one or one without a doc_id.
 """
 
@@ -22,7 +23,7 @@ from stationlake.llm.arrays import from_binary, slices
 from stationlake.llm.documents import texts
 from stationlake.llm.window_network import TOKENS, Network, Trainer, initial_weights
 from stationlake.llm.words import LOWERED_AT_WHITESPACE, split_words
-from stationlake.sources.storage import Scratch
+from stationlake.sources.storage import exists, materialize
 
 ROUNDS = 3
 LEARNING_RATE = 0.02
@@ -30,82 +31,111 @@ LEARNING_RATE = 0.02
 _SHAPES = 1024
 _CHUNK_WEIGHTS = 512
 
+# Logarithms are added up as whole multiples of this, so that a sum does not depend on the order of its rows.
+_LOG_UNIT = 2.0**-28
 
-class MaskedModel(NamedTuple):
-    """A trained model. Its size is fixed at about a megabyte, whatever the corpus."""
+
+class TokenModel(NamedTuple):
+    """The part of a model that every task holds: the network and its tokens."""
 
     frequent_words: pa.Array
     tokens: np.ndarray
     """The token of each word shape, and after those, of each frequent word."""
     log_shares: np.ndarray
-    """For each token, the logarithm of the share of its probability that one of its words gets."""
+    """For each token, the logarithm of the share of its probability that a word with one use gets; 0 if frequent."""
     weights: np.ndarray
 
 
+class MaskedModel(NamedTuple):
+    """A trained model. Its word counts grow with the corpus, and so stay a table."""
+
+    token_model: TokenModel
+    word_counts: DataFrame
+    """One row (word, uses) for every word of the corpus."""
+
+
 def train_masked_model(
     docs: DataFrame, rounds: int = ROUNDS, epochs: int = 1, learning_rate: float = LEARNING_RATE, seed: int = 0
 ) -> MaskedModel:
     """Train on every document once per epoch. An epoch has ``rounds`` rounds, each over its share of them."""
     corpus = texts(docs)
-    model = _untrained_model(corpus, seed)
+    partial_counts = corpus.mapInArrow(_count_words, "word binary, shape int, uses long")
+    words = materialize(partial_counts.groupBy("word", "shape").agg(F.sum("uses").alias("uses")), "words")
+    model = _untrained_model(words, seed)
     for step in range(rounds * epochs):
         share = corpus.where(F.pmod(F.xxhash64("doc_id", F.lit(step // rounds)), F.lit(rounds)) == step % rounds)
         rate = learning_rate * (1 - step / (rounds * epochs))
         model = model._replace(weights=_train_round(share, model, rate, seed + step))
-    return model
+    return MaskedModel(model, words.select("word", "uses"))
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """One row (doc_id, n_tokens, pseudo_log_likelihood, pseudo_perplexity) per document, in natural logarithms."""
-    shipped = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    shipped = docs.sparkSession.sparkContext.broadcast(tuple(model.token_model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trained = MaskedModel(*shipped.value)
+        trained = TokenModel(*shipped.value)
         network = Network(trained.weights)
         for batch in slices(batches):
-            tokens, bounds = _tokenize(trained, batch["text"])
-            scores = network.log_probabilities(tokens, bounds) + trained.log_shares[tokens]
-            totals = np.bincount(np.repeat(np.arange(len(batch)), np.diff(bounds)), scores, len(batch)).astype(float)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "total": totals})
-
-    scored = texts(docs).mapInArrow(score, "doc_id long, n_tokens long, total double")
-    perplexity = F.exp(F.try_divide(-F.col("total"), "n_tokens"))
-    return scored.withColumn("pseudo_perplexity", perplexity).withColumnRenamed("total", "pseudo_log_likelihood")
+            words = split_words(batch["text"], LOWERED_AT_WHITESPACE)
+            distinct, codes = words.vocabulary()
+            tokens, is_rare = (values[codes] for values in _tokens_of(trained, distinct))
+            owners = np.repeat(np.arange(len(batch)), words.counts)
+            scores = network.log_probabilities(tokens, words.bounds) + trained.log_shares[tokens]
+            totals = np.bincount(owners, scores, len(batch)).astype(float)
+            rare = _word_lists(distinct, codes[is_rare], owners[is_rare], len(batch))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": words.counts, "total": totals, "rare": rare})
+
+    schema = "doc_id long, n_tokens long, total double, rare array<struct<word: binary, times: int>>"
+    # Stored, the rows keep their numbers for both readers, also when a task is retried.
+    numbered = texts(docs).mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id())
+    scored = materialize(numbered, "token-scores")
+
+    # So far each rare word has the share of one use, which is final for a word that was met once or never.
+    log_uses = F.rint(F.log("uses") / _LOG_UNIT).cast("long").alias("log_uses")
+    recurring = model.word_counts.where("uses > 1").select("word", log_uses)
+    counted = scored.select("row", F.inline("rare")).join(recurring, "word")
+    gains = counted.groupBy("row").agg(F.sum(F.col("times") * F.col("log_uses")).alias("gain"))
+    total = F.col("total") + F.coalesce("gain", F.lit(0)) * _LOG_UNIT
+    perplexity = F.exp(F.try_divide(-total, "n_tokens"))
+    in_order = scored.drop("rare").join(gains, "row", "left").orderBy("row")
+    return in_order.select(
+        "doc_id", "n_tokens", total.alias("pseudo_log_likelihood"), perplexity.alias("pseudo_perplexity")
+    )
 
 
 def write_model(spark: SparkSession, model: MaskedModel, path: str) -> None:
-    """Store a model in a new folder, as one row of Parquet, so that later crawls are scored on the same scale."""
-    fields = model._replace(frequent_words=model.frequent_words.cast(pa.binary()))
+    """Store a model in a new folder, as two Parquet tables, so that later crawls are scored on the same scale."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+    fields = model.token_model._replace(frequent_words=model.token_model.frequent_words.cast(pa.binary()))
     row = [pa.ListArray.from_arrays([0, len(values)], pa.array(values)) for values in fields]
-    spark.createDataFrame(pa.table(row, MaskedModel._fields)).write.parquet(path)
+    model.word_counts.write.parquet(f"{path}/words")
+    spark.createDataFrame(pa.table(row, TokenModel._fields)).write.parquet(f"{path}/network")
 
 
 def read_model(spark: SparkSession, path: str) -> MaskedModel:
     """The model that ``write_model`` stored."""
-    row = spark.read.parquet(path).select(*MaskedModel._fields).toArrow()
+    row = spark.read.parquet(f"{path}/network").select(*TokenModel._fields).toArrow()
     words, *numbers = (column[0].values for column in row.columns)
-    return MaskedModel(words.cast(pa.large_binary()), *(values.to_numpy() for values in numbers))
+    token_model = TokenModel(words.cast(pa.large_binary()), *(values.to_numpy() for values in numbers))
+    return MaskedModel(token_model, spark.read.parquet(f"{path}/words"))
 
 
-def _untrained_model(corpus: DataFrame, seed: int) -> MaskedModel:
-    partial_counts = corpus.mapInArrow(_count_words, "word binary, shape int, uses long")
-    with Scratch(corpus.sparkSession) as scratch:
-        words = scratch.materialize(partial_counts.groupBy("word", "shape").agg(F.sum("uses").alias("uses")), "words")
-        frequent = words.where("length(word) <= 64").orderBy(F.desc("uses"), "word").limit(TOKENS - _SHAPES).toArrow()
-        shapes = words.groupBy("shape").agg(F.sum("uses"), F.count("*")).collect()
-
-    uses, kinds = np.zeros((2, TOKENS), np.int64)
-    for shape, shape_uses, shape_kinds in shapes:
-        uses[shape], kinds[shape] = shape_uses, shape_kinds
-    uses[_SHAPES : _SHAPES + len(frequent)] = frequent["uses"].to_numpy()
+def _untrained_model(words: DataFrame, seed: int) -> TokenModel:
+    frequent = words.where("length(word) <= 64").orderBy(F.desc("uses"), "word").limit(TOKENS - _SHAPES).toArrow()
+    uses = np.zeros(TOKENS, np.int64)
+    for shape, shape_uses in words.groupBy("shape").agg(F.sum("uses")).collect():
+        uses[shape] = shape_uses
     np.subtract.at(uses, frequent["shape"].to_numpy(), frequent["uses"].to_numpy())
-    np.subtract.at(kinds, frequent["shape"].to_numpy(), 1)
+    log_shares = -np.log1p(uses)
+    uses[_SHAPES : _SHAPES + len(frequent)] = frequent["uses"].to_numpy()
 
-    # Tokens are numbered by frequency. A shape keeps one share for the words that training did not meet.
+    # Tokens are numbered by frequency.
     by_use = np.argsort(-uses, kind="stable")
     vocabulary = frequent["word"].combine_chunks().cast(pa.large_binary())
     tokens = np.argsort(by_use).astype(np.int16)
-    return MaskedModel(vocabulary, tokens, -np.log1p(kinds[by_use]), initial_weights(uses[by_use], seed))
+    return TokenModel(vocabulary, tokens, log_shares[by_use], initial_weights(uses[by_use], seed))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,19 +153,32 @@ def _shapes(words: pa.Array) -> np.ndarray:
     return ((shape * 0x9E3779B1 >> 20) % _SHAPES).astype(np.int32)
 
 
-def _tokenize(model: MaskedModel, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _tokens_of(model: TokenModel, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's token, and whether the word is rare, so that the token is that of its shape."""
+    place = pc.index_in(words, model.frequent_words).fill_null(-1).to_numpy()
+    return model.tokens[np.where(place < 0, _shapes(words), place + _SHAPES)], place < 0
+
+
+def _tokenize(model: TokenModel, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(column, LOWERED_AT_WHITESPACE)
     distinct, codes = words.vocabulary()
-    place = pc.index_in(distinct, model.frequent_words).fill_null(-1).to_numpy()
-    return model.tokens[np.where(place < 0, _shapes(distinct), place + _SHAPES)][codes], words.bounds
+    return _tokens_of(model, distinct)[0][codes], words.bounds
+
+
+def _word_lists(distinct: pa.Array, codes: np.ndarray, owners: np.ndarray, n_texts: int) -> pa.ListArray:
+    """For each text, the different words that it owns among ``codes``, and how many times it has each."""
+    pairs, times = np.unique(owners << 32 | codes, return_counts=True)
+    columns = [distinct.take(pairs & 0xFFFFFFFF).cast(pa.binary()), pa.array(times, pa.int32())]
+    offsets = pa.array(np.searchsorted(pairs >> 32, np.arange(n_texts + 1)), pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, ["word", "times"]))
 
 
-def _train_round(share: DataFrame, model: MaskedModel, learning_rate: float, seed: int) -> np.ndarray:
+def _train_round(share: DataFrame, model: TokenModel, learning_rate: float, seed: int) -> np.ndarray:
     """The mean of all tasks' weights, by their tokens. It is added up across the cluster, a chunk per key."""
     shipped = share.sparkSession.sparkContext.broadcast(tuple(model))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start = MaskedModel(*shipped.value)
+        start = TokenModel(*shipped.value)
         network = Network(start.weights)
         trainer, seen = Trainer(network, learning_rate, seed), 0
         for batch in slices(batches):

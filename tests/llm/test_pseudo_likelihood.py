@@ -62,6 +62,19 @@ def test_every_word_of_every_row_is_scored(spark, corpus):
         assert -math.inf < row.pseudo_log_likelihood < 0 if row.n_tokens else row[2:] == (0, None)
 
 
+def test_words_beyond_the_networks_vocabulary_are_scored_by_their_own_counts(spark, tmp_path):
+    frequent = " ".join(f"w{number}" for number in range(TOKENS))
+    # These words have one ending and length, so the network cannot tell them apart.
+    rare = "aaxyz " * 8 + "bbxyz " * 2 + "ccxyz"
+    trained = train_masked_model(documents(spark, enumerate([frequent] * 9 + [rare])), rounds=1)
+    write_model(spark, trained, str(tmp_path / "model"))
+    probes = [(1, "aaxyz AAxyz"), (2, "aaxyz bbxyz"), (2, "aaxyz bbxyz"), (2, "ccxyz ddxyz"), (None, "bbxyz ccxyz")]
+    for model in (trained, read_model(spark, str(tmp_path / "model"))):
+        scores = sorted(row.pseudo_log_likelihood for row in score_documents(documents(spark, probes), model).collect())
+        assert np.exp(np.subtract(scores, scores[0])) == pytest.approx([1, 2, 16, 16, 64], rel=1e-4)
+        assert model.word_counts.count() == TOKENS + 3
+
+
 def test_a_model_of_an_empty_table_still_scores(spark):
     model = train_masked_model(documents(spark, []), rounds=1)
     assert score_documents(documents(spark, [(1, "a")]), model).first().pseudo_log_likelihood < 0
