@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stationlake.llm.arrays import slices
 from stationlake.llm.article_region import article_blocks
 from stationlake.llm.page_structure import read_page
-from stationlake.llm.wrappers import align_all, from_json, to_json
+from stationlake.llm.wrappers import MAX_NODES, IndexedWrapper, align_all, from_json, to_json
 from stationlake.operators.combine import look_up
 from stationlake.operators.salting import salted_look_up
 from stationlake.sources.storage import materialize
@@ -24,6 +24,9 @@ from stationlake.sources.storage import materialize
 # The wrappers that one step aligns. A large host is aligned in a tree of such steps, across the cluster.
 FAN_IN = 32
 
+# The pages that make it worth sending another copy of a large wrapper.
+_RUN_PAGES = 128
+
 
 def infer_wrappers(pages: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     """One row (host, wrapper) per host of the pages (url, html). ``wrappers.from_json`` reads a wrapper."""
@@ -55,9 +58,29 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     has none is judged by its own structure. The pages of a hot host meet their wrapper in many tasks.
     """
     hosted = pages.select("page_id", "url", _host().alias("host"), "html")
-    wrappers = infer_wrappers(pages) if wrappers is None else wrappers
-    matched = salted_look_up(hosted, wrappers.select("host", "wrapper"), "host", F.struct("page_id", "url"))
-    return matched.mapInArrow(_extract, hosted.select("page_id", "url", F.col("html").alias("text")).schema)
+    wrappers = (infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper")
+    schema = hosted.select("page_id", "url", F.col("html").alias("text")).schema
+    is_large = F.regexp_extract(F.substring("wrapper", 1, 20), r"\d+", 0).cast("long") > MAX_NODES
+    large = wrappers.where(is_large)
+
+    # Pages only learn here that their wrapper is a large one. They meet it on another way, to the same effect.
+    small = wrappers.select("host", is_large.alias("is_large"), F.when(~is_large, F.col("wrapper")).alias("wrapper"))
+    matched = salted_look_up(hosted, small, "host", F.struct("page_id", "url"))
+    articles = matched.where("is_large IS NOT TRUE").mapInArrow(_extract, schema)
+    if large.isEmpty():
+        return articles
+    return articles.unionByName(_behind_their_wrapper(hosted, large).mapInArrow(_extract_in_runs, schema))
+
+
+def _behind_their_wrapper(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """The pages of the wrappers' hosts in runs across the cluster, each after one row that holds only its wrapper."""
+    partitions = int(hosted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = hosted.groupBy("host").agg(F.least(F.ceil(F.count("*") / _RUN_PAGES), F.lit(partitions)).alias("runs"))
+    sizes = materialize(sizes.join(wrappers, "host", "left_semi"), "large-hosts")
+    heads = wrappers.join(sizes, "host").withColumn("run", F.explode(F.sequence(F.lit(0), F.col("runs") - 1)))
+    dealt = hosted.join(sizes, "host").withColumn("run", F.pmod(F.xxhash64("page_id", "url"), "runs"))
+    rows = dealt.unionByName(heads, allowMissingColumns=True).repartition(partitions, "host", "run")
+    return rows.sortWithinPartitions("host", "run", F.isnull("wrapper"))
 
 
 def _host() -> Column:
@@ -87,9 +110,24 @@ def _page_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
         stored = batch["wrapper"].dictionary_encode()
-        wrappers = dict(enumerate(map(from_json, stored.dictionary.to_pylist())))
-        articles = [
-            "\n\n".join(article_blocks(read_page(html), wrappers.get(index)))
-            for html, index in zip(_markup(batch), stored.indices.to_pylist())
-        ]
+        wrappers = dict(enumerate(IndexedWrapper(from_json(one)) for one in stored.dictionary.to_pylist()))
+        articles = list(map(_article, _markup(batch), map(wrappers.get, stored.indices.to_pylist())))
         yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": articles})
+
+
+def _extract_in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    wrapper = None
+    for batch in slices(batches, "html"):
+        articles = []
+        for html, stored in zip(_markup(batch), batch["wrapper"].to_pylist()):
+            if stored is None:
+                articles.append(_article(html, wrapper))
+            else:
+                wrapper = IndexedWrapper(from_json(stored))
+        pages = batch.select(["page_id", "url"]).filter(batch["wrapper"].is_null())
+        yield pages.append_column("text", pa.array(articles, pa.string()))
+
+
+def _article(html: str, wrapper: IndexedWrapper | None) -> str:
+    page = read_page(html)
+    return "\n\n".join(article_blocks(page, wrapper and wrapper.as_met_by(page.wrapper)))

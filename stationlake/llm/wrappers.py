@@ -8,6 +8,7 @@ difference, and otherwise an optional one.
 import json
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
+from itertools import groupby, islice, pairwise
 from typing import NamedTuple
 
 TEXT_KEY = "#text"
@@ -15,7 +16,7 @@ TEXT_KEY = "#text"
 # A text belongs to the template once it has stood unchanged beside this many different articles.
 TEMPLATE_WITNESSES = 3
 
-# A stored wrapper keeps as many of its upper levels as have this many nodes.
+# A wrapper with more nodes than this is not copied to each page of its host, but sent once for many pages.
 MAX_NODES = 2000
 
 _LONGEST_GROUP = 4
@@ -81,26 +82,66 @@ def expression(node: Node) -> str:
 
 
 def to_json(wrapper: Node) -> str:
-    """The wrapper for storing, without any page's blocks, and without the deepest levels of an oversized one."""
-    depth, level, size = 0, [wrapper], 1
-    while level and (size := size + sum(len(node.children) for node in level)) <= MAX_NODES:
-        depth, level = depth + 1, [child for node in level for child in node.children]
+    """The whole wrapper for storing, without any page's blocks: its number of nodes, its outline and their values.
 
-    def plain(node: Node, levels: int) -> list:
-        children = [plain(child, levels - 1) for child in node.children] if levels else []
-        text = (node.chars, node.link_chars, node.constant, node.witnesses) if node.key == TEXT_KEY else ()
-        return [node.key, children, int(node.optional), node.seen, *text]
+    The outline has a run of siblings with one structure only once. Each of them keeps its own values.
+    """
+    values: list[int | None] = []
+    size = 0
 
-    return json.dumps(plain(wrapper, depth), separators=(",", ":"))
+    def outline(node: Node) -> list:
+        nonlocal size
+        size += 1
+        values.extend((int(node.optional), node.seen))
+        if node.key == TEXT_KEY:
+            values.extend((node.chars, node.link_chars, node.constant, len(node.witnesses), *node.witnesses))
+        return [node.key, *([len(list(run)), *child] for child, run in groupby(map(outline, node.children)))]
+
+    root = outline(wrapper)
+    return json.dumps([size, root, values], separators=(",", ":"))
 
 
 def from_json(stored: str) -> Node:
     """The inverse of ``to_json``."""
-
-    def node(key: str, children: list, *rest) -> Node:
-        return Node(key, tuple(node(*child) for child in children), *rest)
-
-    return node(*json.loads(stored))
+    _, root, listed = json.loads(stored)
+    values = iter(listed)
+
+    def node(key: str, *runs: list) -> Node:
+        optional, seen = bool(next(values)), next(values)
+        if key != TEXT_KEY:
+            return Node(key, tuple([node(*child) for times, *child in runs for _ in range(times)]), optional, seen)
+        chars, link_chars, constant, n_witnesses = islice(values, 4)
+        return Node(key, (), optional, seen, chars, link_chars, constant, tuple(islice(values, n_witnesses)))
+
+    return node(*root)
+
+
+class IndexedWrapper:
+    """A wrapper whose nodes are found by key, so that a page is not compared with all of its site's other markup."""
+
+    def __init__(self, node: Node):
+        self._node, self._children = node, list(map(IndexedWrapper, node.children))
+        self._places: dict[str, list[int]] = {}
+        for at, child in enumerate(self._children):
+            for key in child._places if child._node.is_group else [child._node.key]:
+                self._places.setdefault(key, []).append(at)
+
+    def as_met_by(self, *elements: Node) -> Node:
+        """All nodes that a page's elements could match, with one gap for each run of siblings that they could not."""
+        if not self._children:
+            return self._node
+        met: dict[str, list[Node]] = {}
+        for element in elements:
+            for inner in element.children:
+                met.setdefault(inner.key, []).append(inner)
+        keys = self._places if self._node.is_group else met
+        kept = []
+        for before, at in pairwise([-1, *sorted({at for key in keys for at in self._places.get(key, ())})]):
+            if at > before + 1:
+                kept.append(Node(f"#gap{at}", optional=True))
+            child = self._children[at]
+            kept.append(child.as_met_by(*(elements if child._node.is_group else met.get(child._node.key, ()))))
+        return self._node._replace(children=tuple(kept))
 
 
 def _keys(nodes: Sequence[Node]) -> tuple[str, ...]:

@@ -14,7 +14,7 @@ from stationlake.llm import queries
 from stationlake.llm.article_region import article_blocks
 from stationlake.llm.html_extraction import align_in_groups, extract_main_text, infer_wrappers
 from stationlake.llm.page_structure import read_page
-from stationlake.llm.wrappers import MAX_NODES, align_all, expression, from_json, to_json
+from stationlake.llm.wrappers import MAX_NODES, IndexedWrapper, align_all, expression, from_json, to_json
 from tests.builders import frame
 from tests.llm.corpora import bag, prose, with_clashing_columns
 
@@ -67,6 +67,28 @@ def test_a_hosts_wrapper_finds_the_story_that_one_page_alone_would_miss(spark):
     assert dict(extracted.select("page_id", "text").collect()) == {n: "\n\n".join(story(n)) for n in range(20, 25)}
 
 
+def test_a_host_with_very_varied_markup_keeps_its_template(spark):
+    def varied_page(number):
+        name = "".join(chr(ord("k") + int(digit)) for digit in f"{number:04d}")
+        return f"{unlabelled_page(number)}<div class=z{name}><p>Offer {number}</p></div>"
+
+    rows = [(n, f"https://varied.example/{n}", varied_page(n)) for n in range(1100)]
+    rows += [(n, f"https://plain.example/{n}", unlabelled_page(n)) for n in range(1100, 1120)]
+    wrappers = infer_wrappers(frame(spark, PAGES, rows[10:]))
+    rows.append(rows[0])
+    articles = extract_main_text(frame(spark, PAGES, rows), wrappers)
+    assert bag(articles, "page_id", "text") == Counter((n, "\n\n".join(story(n))) for n, _, _ in rows)
+    assert expression(from_json(dict(wrappers.collect())["varied.example"])).count("</") > MAX_NODES
+
+
+def test_a_huge_fixed_notice_is_stored_whole_and_stays_template():
+    notice = "<div class=e>" + "".join(f"<p>Clause {number}" for number in range(MAX_NODES)) + "</div>"
+    pages = [read_page(notice + unlabelled_page(number)) for number in range(5)]
+    wrapper = align_all([from_json(to_json(page.wrapper)) for page in pages])
+    assert [article_blocks(page, wrapper) for page in pages] == list(map(story, range(5)))
+    assert from_json(to_json(wrapper)) == wrapper
+
+
 def cluttered_page(number, box, paragraphs):
     """A page whose comments may outweigh its story, and whose markup says nothing of what anything is."""
     rng = random.Random(number)
@@ -96,6 +118,8 @@ def test_held_out_stories_are_found_among_unlabelled_comments_teasers_and_advert
     pages, stories = zip(*(cluttered_page(number, box.format, paragraphs) for number in range(40)))
     wrapper = wrapper_of(*pages[:20])
     assert tuple(article_blocks(read_page(html), wrapper) for html in pages[20:]) == stories[20:]
+    indexed, held_out = IndexedWrapper(wrapper), map(read_page, pages[20:])
+    assert tuple(article_blocks(page, indexed.as_met_by(page.wrapper)) for page in held_out) == stories[20:]
 
 
 def test_copies_of_one_article_do_not_make_it_template():
@@ -137,6 +161,7 @@ def test_any_alignment_keeps_every_block_of_an_article_once_and_in_order(site):
     wrapper = wrapper_of(*pages)
     for page in map(read_page, pages):
         assert article_blocks(page, wrapper) == page.blocks
+        assert article_blocks(page, IndexedWrapper(wrapper).as_met_by(page.wrapper)) == page.blocks
 
 
 def test_a_hot_host_is_extracted_by_many_tasks_when_the_wrappers_are_not_broadcast(spark, session_settings):
