@@ -158,4 +158,5 @@ STYLE_RULES = (
 DEFAULT_RULES = BASE_RULES + STYLE_RULES
 
 # Well-written text can be abusive, so this rule is not among the defaults. Add it to reject such documents too.
+# It knows English insults only, so it says nothing about a text in another language.
 ABUSIVE = Rule("abusive", lambda text: F.regexp_count(text.raw, F.lit(rf"(?i)\b(?:{'|'.join(_INSULTS)})s?\b")) >= 2)

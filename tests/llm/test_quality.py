@@ -52,6 +52,15 @@ def test_verdicts_agree_with_the_labels(spark, data_dir):
     assert sum(row.abusive == bool(row.toxic) for row in rows) >= 0.95 * len(rows)
 
 
+def test_most_toxic_english_documents_are_flagged_and_no_harmless_ones(spark, data_dir):
+    labels, docs = (queries.read_corpus_table(spark, data_dir("sf0.1"), name) for name in ("labels", "documents"))
+    flagged = docs.join(labels, "doc_id").withColumn("abusive", on_text(F.col("text"), ABUSIVE.rejects))
+    counts = bag(flagged, "lang", "toxic", "abusive")
+    found, missed = counts["en", 1, True], counts["en", 1, False]
+    assert found / (found + missed) >= 0.9
+    assert not any(abusive and not toxic for _, toxic, abusive in counts)
+
+
 def test_each_rule_rejects_its_own_flaw_and_no_other(spark):
     def broken(text):
         return F.concat_ws(",", *(F.when(rule.rejects(text), rule.name) for rule in (*DEFAULT_RULES, ABUSIVE)))
