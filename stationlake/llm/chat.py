@@ -19,6 +19,8 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 SYSTEM_SPEAKERS = ("system",)
 PART_TURNS = 512
 
+_BLOCK = ["dialogue", "block"]
+
 
 def rotate_perspectives(
     turns: DataFrame,
@@ -59,8 +61,8 @@ def rotate_perspectives(
 def _in_parts(turns: DataFrame, speaker: str, part_turns: int) -> DataFrame:
     """The turns with ``place``, which names their part and sorts in the order of the parts.
 
-    A part is a block of turn numbers, the first of which also takes null and negative ones. A block that is
-    overfull is split by number and then by a hash, which there also decides the order of ties.
+    A part is a block of turn numbers, the first of which also takes null and negative ones. A block with more
+    than ``part_turns`` different turns is cut into runs of that many, in their order.
     """
     rows = turns.select(
         F.struct("conv_id").alias("dialogue"),
@@ -69,17 +71,30 @@ def _in_parts(turns: DataFrame, speaker: str, part_turns: int) -> DataFrame:
         F.col(speaker).cast("string").alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    sizes = rows.groupBy("dialogue", "block").agg(F.ceil(F.count("*") / part_turns).alias("splits"))
-    overfull = materialize(sizes.where("splits > 1"), "chat-blocks")
-    tie = F.pmod(F.xxhash64("speaker", "text"), "splits").alias("tie")
-    split = F.when(F.isnotnull("splits"), F.struct("turn", tie)).alias("split")
-    placed = rows.join(overfull, ["dialogue", "block"], "left").select(
-        F.struct("dialogue", "block", split).alias("place"), "turn", "speaker", "text"
-    )
+    sizes = rows.groupBy(*_BLOCK).count()
+    crowded = materialize(sizes.where(F.col("count") > part_turns).select(*_BLOCK), "chat-blocks")
+    runs = rows.withColumn("run", F.lit(0).cast("long"))
+    if not crowded.isEmpty():
+        ranked = _ranked_in_block(rows.join(crowded, _BLOCK, "left_semi").distinct())
+        cut = ranked.withColumn("run", F.expr(f"rank div {part_turns}")).select(*runs.columns)
+        runs = runs.join(crowded, _BLOCK, "left_anti").unionByName(cut)
+    placed = runs.select(F.struct(*_BLOCK, "run").alias("place"), "turn", "speaker", "text")
     # With nullable fields, as it has when read back, the key needs no cast in a join, and so no second shuffle.
     return placed.withColumn("place", F.col("place").cast(placed.schema["place"].dataType.toNullable()))
 
 
+def _ranked_in_block(rows: DataFrame) -> DataFrame:
+    """Different turns with their ``rank`` in their block, from 0. A large block is sorted by many tasks."""
+    order = [*_BLOCK, "turn", "speaker", "text"]
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    positions = {"task": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    numbered = materialize(in_order.withColumns(positions), "chat-turns")
+    shares = numbered.groupBy(*_BLOCK, "task").agg(F.count("*").alias("size"), F.min("position").alias("first"))
+    before = F.sum("size").over(Window.partitionBy(*_BLOCK).orderBy("task")) - F.col("size")
+    shifts = shares.select(*_BLOCK, "task", (before - F.col("first")).alias("shift"))
+    return numbered.join(shifts, [*_BLOCK, "task"]).withColumn("rank", F.col("position") + F.col("shift"))
+
+
 def _render(turn: Column, perspective: Column, system_speakers: Sequence[str]) -> Column:
     speaker = turn["speaker"]
     role = F.when(speaker == perspective, "assistant").when(speaker.isin(*system_speakers), "system").otherwise("user")

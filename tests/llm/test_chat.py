@@ -57,6 +57,21 @@ def test_a_long_dialogue_comes_whole_in_bounded_parts_even_if_its_turns_are_tied
     assert sorted(trained) == sorted(f"{turn[3]}<|im_end|>" for turn in turns[::2])
 
 
+def test_a_dialogue_delivered_twice_is_rendered_as_if_delivered_once(spark):
+    turns = [(1, number, "ab"[number % 2], f"line {number}") for number in range(300)]
+    twice = rotated(spark, turns * 2)
+    assert len(twice) == 2 and twice == rotated(spark, turns)
+
+
+def test_an_overfull_block_is_cut_into_full_runs_by_turn_speaker_and_text(spark, many_partitions):
+    tied = [(None, [None, 1, 2][n % 3], ["a", "b", None, "a"][n % 4], f"line {n}") for n in range(100)]
+    turns = [*tied, *tied[:40], (2, 0, "c", "alone")]
+    parts, whole = rotated(spark, turns, part_turns=16), rotated(spark, turns)
+    assert [len(row.messages) for row in parts if row.perspective == "a"] == [16] * 6 + [4]
+    joined = ["".join(row.text for row in parts if row.perspective == name) for name in "abc"]
+    assert joined == [row.text for row in whole]
+
+
 def test_every_spoken_turn_is_trained_on_exactly_once_without_python(spark, data_dir, capsys):
     turns = queries.read_corpus_table(spark, data_dir("sf0.001"), "conversations").where("role != 'system'").collect()
     views = queries.dialogue_perspectives(spark, data_dir("sf0.001"))
