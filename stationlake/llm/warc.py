@@ -3,14 +3,17 @@
 import base64
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from stationlake.llm.arrays import slices
+from stationlake.llm.arrays import SLICE_BYTES, slices
 
 RECORD_END = b"\r\n\r\n"
 
@@ -19,6 +22,13 @@ _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _NUMBER = re.compile(r"[0-9]{1,18}")
 
+_PLACE = [("file", pa.string()), ("share", pa.int64()), ("number", pa.int64())]
+_SIZES = pa.schema([*_PLACE, ("length", pa.int64()), ("missing", pa.int64())])
+_SPANS = pa.schema([*_PLACE, ("last", pa.int64()), ("owner", pa.int64())])
+_CROSSING = pa.schema([*_PLACE, ("owner", pa.int64()), ("piece", pa.binary())])
+_RECORDS = pa.schema([("file", pa.string()), ("record", pa.binary())])
+_BATCH_ROWS = 10_000
+
 
 class Message(NamedTuple):
     """A first line, named fields and a body: the form of both WARC records and HTTP responses."""
@@ -72,8 +82,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The rows (file, record) of the WARC files under ``path``, plain or gzipped. No file is held whole.
 
     Files are cut wherever a record seems to begin, and pieces are joined again by their declared length, since
-    a record may itself contain records. A large plain file is shared among tasks, and a record that contains
-    others across two tasks' shares comes out truncated; a gzipped file is always read by one task.
+    a record may itself contain records. A large plain file is shared among tasks, so plain files are read
+    once beforehand to find the records that cross shares, whose pieces alone are shuffled. A gzipped file is
+    always read by one task.
     """
     lines = spark.read.option("lineSep", (RECORD_END + _VERSION_START).decode()).text(path)
     pieces = lines.select(
@@ -81,7 +92,31 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("share"),
         F.col("value").cast("binary").alias("piece"),
     )
-    return pieces.mapInArrow(_join_pieces, "file string, record binary")
+    sizes = _map_rows(pieces.where(~F.col("file").endswith(".gz")), _piece_sizes, _SIZES)
+    in_order = sizes.repartition("file").sortWithinPartitions("file", "share", "number")
+    # A share has at most two spans, one at either end.
+    spans: dict[tuple[str, int], list[tuple[int, int, int]]] = {}
+    for file, share, first, last, owner in _map_rows(in_order, _crossing_spans, _SPANS).collect():
+        spans.setdefault((file, share), []).append((first, last, owner))
+
+    def owned(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for file, share, number, piece in _numbered(rows):
+            owners = (owner for first, last, owner in spans.get((file, share), ()) if first <= number <= last)
+            yield file, share, number, next(owners, None), piece
+
+    def within_shares(rows: Iterable[tuple]) -> Iterator[tuple]:
+        return _join_pieces((file, share, piece) for file, share, _, owner, piece in owned(rows) if owner is None)
+
+    def across_shares(rows: Iterable[tuple]) -> Iterator[tuple]:
+        return _join_pieces((file, owner, piece) for file, _, _, owner, piece in rows)
+
+    records = _map_rows(pieces, within_shares, _RECORDS)
+    if not spans:
+        return records
+    crossed = pieces.where(F.col("file").isin(*{file for file, _ in spans}))
+    crossing = _map_rows(crossed, lambda rows: (row for row in owned(rows) if row[3] is not None), _CROSSING)
+    gathered = crossing.repartition("file", "owner").sortWithinPartitions("file", "share", "number")
+    return records.unionByName(_map_rows(gathered, across_shares, _RECORDS))
 
 
 def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:
@@ -90,29 +125,75 @@ def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None
     records.where("record IS NOT NULL").select(unended).write.text(path, compression, lineSep=RECORD_END.decode())
 
 
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _map_rows(rows: DataFrame, function: Callable[[Iterable[tuple]], Iterable[tuple]], schema: pa.Schema) -> DataFrame:
+    """Pass each task's rows through a function on tuples. Only the last column, in and out, may be large."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        small = slices(batches, "piece") if has_pieces else batches
+        held, size = [], 0
+        for row in function(row for batch in small for row in zip(*batch.to_pydict().values())):
+            held.append(row)
+            size += len(row[-1]) if isinstance(row[-1], bytes) else 0
+            if size >= SLICE_BYTES or len(held) >= _BATCH_ROWS:
+                yield pa.record_batch(list(zip(*held)), schema=schema)
+                held, size = [], 0
+        if held:
+            yield pa.record_batch(list(zip(*held)), schema=schema)
+
+    has_pieces = "piece" in rows.columns
+    return rows.mapInArrow(run, from_arrow_schema(schema))
+
+
+def _numbered(pieces: Iterable[tuple]) -> Iterator[tuple]:
+    """Each (file, share, piece) with its number in the share, and with the beginning that cutting took from it."""
+    for (file, share), rows in groupby(pieces, itemgetter(0, 1)):
+        for number, (_, _, piece) in enumerate(rows):
+            yield file, share, number, _VERSION_START + piece if number or share else piece
+
+
+def _missing_bytes(piece: bytes) -> int:
+    message = parse_message(piece)
+    return 0 if message.declared_length is None else message.declared_length - len(message.body)
+
+
+def _piece_sizes(pieces: Iterable[tuple]) -> Iterator[tuple]:
+    return ((*place, len(piece), _missing_bytes(piece)) for *place, piece in _numbered(pieces))
+
+
+def _crossing_spans(sizes: Iterable[tuple]) -> Iterator[tuple]:
+    """For each record in several shares, its first and last piece in each, and as its owner the share it begins in."""
+
+    def with_beginnings() -> Iterator[tuple]:
+        beginning, missing = (None,), 0
+        for file, share, number, length, own_missing in sizes:
+            if file == beginning[0] and missing >= length:
+                missing -= len(RECORD_END) + length
+            else:
+                beginning, missing = (file, share, number), own_missing
+            yield beginning, share, number
+
+    for (file, owner, first), pieces in groupby(with_beginnings(), itemgetter(0)):
+        lasts = {share: number for _, share, number in pieces}
+        if len(lasts) > 1:
+            yield from ((file, share, first if share == owner else 0, last, owner) for share, last in lasts.items())
+
+
+def _join_pieces(pieces: Iterable[tuple]) -> Iterator[tuple]:
+    """The rows (file, record) of consecutive rows (file, share in which the record begins, piece)."""
     held: list[bytes] = []
     source, missing = None, 0
 
-    def finished() -> dict:
+    def finished() -> tuple[str, bytes]:
         ending = RECORD_END if missing == 0 else b""
-        return {"file": source[0], "record": RECORD_END.join(held) + ending}
-
-    schema = pa.schema([("file", pa.string()), ("record", pa.binary())])
-    for batch in slices(batches, "piece"):
-        rows = []
-        for file, share, piece in zip(*batch.to_pydict().values()):
-            continues = (file, share) == source
-            piece = _VERSION_START + piece if continues or share else piece
-            if continues and missing >= len(piece):
-                held.append(piece)
-                missing -= len(RECORD_END) + len(piece)
-                continue
-            if held:
-                rows.append(finished())
-            message = parse_message(piece)
-            held, source = [piece], (file, share)
-            missing = 0 if message.declared_length is None else message.declared_length - len(message.body)
-        yield pa.RecordBatch.from_pylist(rows, schema)
+        return source[0], RECORD_END.join(held) + ending
+
+    for file, share, piece in pieces:
+        if (file, share) == source and missing >= len(piece):
+            held.append(piece)
+            missing -= len(RECORD_END) + len(piece)
+            continue
+        if held:
+            yield finished()
+        held, source, missing = [piece], (file, share), _missing_bytes(piece)
     if held:
-        yield pa.RecordBatch.from_pylist([finished()], schema)
+        yield finished()

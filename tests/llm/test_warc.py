@@ -99,6 +99,18 @@ def test_records_survive_files_byte_for_byte(spark, tmp_path, compression):
     assert Counter(map(bytes, values(read_warc(spark, f"{tmp_path}/out"), "record"))) == Counter(records * 2)
 
 
+@pytest.mark.parametrize("share_bytes", [700, 3000])
+def test_records_that_contain_records_come_whole_from_a_split_file(spark, tmp_path, session_settings, share_bytes):
+    session_settings({"spark.sql.files.maxPartitionBytes": str(share_bytes)})
+    nested = response(1, b"\r\n\r\n" + b"".join(map(response, range(10, 25))))
+    # An inner record that declares more than it has must not take in what follows the outer one.
+    overlong = response(2, b"x" * 5000)[:-4900] + b"\r\n\r\n"
+    records = [nested, response(3), response(4, b"\r\n\r\n" + nested + overlong), response(5), nested, nested]
+    for name in ("a", "b"):
+        (tmp_path / f"{name}.warc").write_bytes(b"".join(records))
+    assert Counter(map(bytes, values(read_warc(spark, str(tmp_path)), "record"))) == Counter(records * 2)
+
+
 def test_a_crawl_of_split_and_member_gzipped_files_becomes_derivative_files(spark, tmp_path, session_settings):
     session_settings({"spark.sql.files.maxPartitionBytes": "3000"})
     (tmp_path / "crawl").mkdir()
