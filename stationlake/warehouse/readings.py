@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.wall_time import wall_time_literal
 from stationlake.operators.dedupe import first_per_key
-from stationlake.schemas import DAY_KEY
+from stationlake.operators.sizing import task_count
+from stationlake.schemas import DAY_KEY, HOUR_KEY
 from stationlake.sources.tables import read_table
 from stationlake.warehouse.silver import with_derived_day_columns, with_derived_hour_columns
 from stationlake.warehouse.store import Warehouse
@@ -17,11 +18,17 @@ from stationlake.warehouse.tables import DERIVED_DAY_TYPE, WEATHER_HOURLY, Table
 def kept_hours(readings: DataFrame) -> DataFrame:
     """The hour that the warehouse keeps for each place and time: the one that was loaded first.
 
-    Each task drops its own repeats before the shuffle, which brings all hours of a place's day to one task. So
-    a summary by day sends on one row per day, and not one per hour.
+    The one shuffle brings the hours of a place's day together, so a summary by day sends on one row per day, and
+    not one per hour. A small log drops repeats before it. That sorts whole file splits, so a large log is instead cut
+    into even ranges of date, place and time, which also divide a place that was fetched over and over.
     """
-    key = [*DAY_KEY, *_time_of_day_key(F.col("recorded_at"))]
-    return first_per_key(with_derived_hour_columns(readings), key, ["fetch_id"])
+    hours, tasks = with_derived_hour_columns(readings), task_count(readings)
+    if tasks > 1:
+        key = ["weather_date", *HOUR_KEY]
+        hours = hours.repartitionByRange(tasks, *key)
+    else:
+        key = [*DAY_KEY, *_time_of_day_key(F.col("recorded_at"))]
+    return first_per_key(hours, key, ["fetch_id"])
 
 
 def _time_of_day_key(moment: Column) -> list[Column]:
