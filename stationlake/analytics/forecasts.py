@@ -8,6 +8,7 @@ from stationlake.functions.weather import is_rainy, plausible_temperature
 from stationlake.operators.combine import never_broadcast
 from stationlake.operators.dedupe import first_per_key
 from stationlake.operators.segments import with_segments
+from stationlake.operators.sizing import dealt_by, task_count
 from stationlake.schemas import DAY_KEY, HOUR_KEY
 
 
@@ -16,15 +17,16 @@ def error_by_lead(hourly_readings: DataFrame) -> DataFrame:
 
     The truth for an hour is the first archive row that was loaded for it.
     """
+    readings = dealt_by(hourly_readings, HOUR_KEY, task_count(hourly_readings))
     plausible = plausible_temperature("temperature_c")
     value = hundredths(F.col("temperature_c"))
-    archive = first_per_key(hourly_readings.where(F.col("feed") == "archive"), HOUR_KEY, ["fetch_id"])
+    archive = first_per_key(readings.where(F.col("feed") == "archive"), HOUR_KEY, ["fetch_id"])
     truths = archive.where(plausible).select(*HOUR_KEY, value.alias("truth"))
 
     lead_days = F.datediff(F.col("recorded_at").cast("date"), F.col("fetched_at").cast("date"))
     # Equal forecasts are counted before the join, so an hour that was fetched over and over stays small.
     forecasts = (
-        hourly_readings.where((F.col("feed") == "forecast") & plausible)
+        readings.where((F.col("feed") == "forecast") & plausible)
         .groupBy(*HOUR_KEY, "province", lead_days.alias("lead_days"), value.alias("forecast"))
         .agg(F.count_distinct("fetch_id").alias("fetches"))
     )
