@@ -11,6 +11,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from stationlake.operators.combine import no_rows
 from stationlake.operators.dedupe import first_per_key
+from stationlake.operators.sizing import dealt_by, task_count
 from stationlake.sources import storage
 
 _DATE_FOLDER, _UNDATED = "folder_date", "undated"
@@ -75,7 +76,7 @@ class RevisedTable:
         if revision <= latest:
             return revision
         folder = f"{revision:012d}-changes-{uuid.uuid4().hex}"
-        best = first_per_key(rows, self.key, self.precedence) if self.precedence else rows
+        best = self._first(rows, self.precedence, task_count(rows)) if self.precedence else rows
         self._stamped(best, revision).sortWithinPartitions(*self.key).write.parquet(self._path(folder))
         self._written.add(folder)
 
@@ -113,15 +114,18 @@ class RevisedTable:
     def _merged(self, state: dict, dates: Collection[str] | None, matching: DataFrame | None = None) -> DataFrame:
         live = self._live_folders(state)
         folders = [name for name, held in live.items() if dates is None or not set(held).isdisjoint(dates)]
-        rows = self._scan(folders)
+        rows = scanned = self._scan(folders)
         if folders and dates is not None:
             rows = rows.where(self._date().isin(*dates))
         if folders and matching is not None:
             rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         if len(folders) > 1 and not self.inserts_only and not state["recent"].keys().isdisjoint(folders):
-            rows = first_per_key(rows, self.key, [*self.precedence, F.desc("_revision")])
+            rows = self._first(rows, [*self.precedence, F.desc("_revision")], task_count(scanned))
         return rows.select(*self.schema.names)
 
+    def _first(self, rows: DataFrame, order: Sequence[str | Column], tasks: int) -> DataFrame:
+        return first_per_key(dealt_by(rows, self.key, tasks), self.key, order)
+
     def _state(self, revision: int) -> dict:
         """The folder ``upserted`` last, the ``recent`` ones with their dates, and the revision ``compacted_at``."""
         if revision < 0:

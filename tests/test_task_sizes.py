@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stationlake.analytics import queries as analytics
 from stationlake.operators import sizing
+from stationlake.sources.revised_table import RevisedTable
 from stationlake.sources.tables import read_table
 from stationlake.warehouse import readings
 from tests import builders
@@ -79,3 +80,14 @@ def test_a_large_log_is_dealt_out_first_and_gives_the_same_rows(spark, folder, s
     rows = query(spark, folder)
     assert_dealt_out_first(rows, capsys)
     assert expected and Counter(rows.collect()) == expected
+
+
+def test_large_revisions_are_written_and_merged_in_bounded_tasks(spark, folder, small_tasks, capsys, tmp_path):
+    small_tasks()
+    log, key = read_table(spark, folder, "hourly_readings"), ["municipality_id", "recorded_at"]
+    stored = RevisedTable(spark, str(tmp_path), log.schema, key, "recorded_at", ["fetch_id"])
+    for feed in ("forecast", "archive"):
+        changes = stored.changes(stored.upsert(log.where(F.col("feed") == feed)))
+        assert max(builders.values(changes.groupBy(F.input_file_name()).count(), "count")) < ROWS_PER_TASK
+    assert_dealt_out_first(stored.read(), capsys)
+    assert Counter(builders.values(stored.read(), "fetch_id")) == dict.fromkeys(range(1, 6), 72)
