@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.wall_time import wall_time_literal
 from stationlake.operators.dedupe import first_per_key
-from stationlake.operators.sizing import task_count
+from stationlake.operators.sizing import dealt_by, task_count
 from stationlake.schemas import DAY_KEY, HOUR_KEY
 from stationlake.sources.tables import read_table
 from stationlake.warehouse.silver import with_derived_day_columns, with_derived_hour_columns
@@ -42,7 +42,8 @@ def _time_of_day_key(moment: Column) -> list[Column]:
 
 def kept_days(readings: DataFrame) -> DataFrame:
     """The day that the warehouse keeps for each place and date: the one that was loaded first."""
-    return with_derived_day_columns(first_per_key(readings, DAY_KEY, ["fetch_id"]))
+    days = dealt_by(readings, DAY_KEY, task_count(readings))
+    return with_derived_day_columns(first_per_key(days, DAY_KEY, ["fetch_id"]))
 
 
 def read_kept_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stationlake.analytics import queries as analytics
 from stationlake.operators import sizing
+from stationlake.quality import queries as quality
 from stationlake.sources.revised_table import RevisedTable
 from stationlake.sources.tables import read_table
 from stationlake.warehouse import readings
@@ -72,6 +73,7 @@ def test_the_hours_of_a_large_log_are_shared_evenly_despite_a_hot_place(spark, f
     [
         analytics.approx_temperature_percentiles,
         analytics.forecast_error_by_lead,
+        quality.silver_checks,
     ],
 )
 def test_a_large_log_is_dealt_out_first_and_gives_the_same_rows(spark, folder, small_tasks, capsys, query):
