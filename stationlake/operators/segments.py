@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from stationlake.sources.storage import materialize
 
 
-def with_segments(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def with_segments(rows: DataFrame, order: Sequence[str], count: int | None = None) -> DataFrame:
     """Add ``segment``, which cuts the rows into stretches of about equal size and rises with ``order``.
 
     The cuts come from a sample, so they may differ between two evaluations. Use the result once, or
-    materialize it.
+    materialize it. Without a ``count``, Spark chooses the number of segments.
     """
-    return rows.repartitionByRange(*order).withColumn("segment", F.spark_partition_id())
+    in_ranges = rows.repartitionByRange(count, *order) if count else rows.repartitionByRange(*order)
+    return in_ranges.withColumn("segment", F.spark_partition_id())
 
 
 def with_preceding_total(

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from stationlake.functions.evaluation import computed_once
 from stationlake.functions.json_text import array_elements
 from stationlake.operators.segments import with_segments
+from stationlake.operators.sizing import tasks_for
 from stationlake.sources import storage
 
 PART_BYTES = 8 * 1024 * 1024
+SEGMENT_BYTES = 32 * 1024 * 1024
 
 # One task holds an array as one string, which the JVM limits to this many bytes of UTF-8.
 MAX_FILE_BYTES = 2**30 - 64
 
+_MARK_BYTES = 2048
 _PART_PATH = r"/file_name=([^/]*)/part=\d+/[^/]+$"
 
 
@@ -33,7 +36,7 @@ def write_array_files(records: DataFrame, folder: str, part_bytes: int = PART_BY
     bytes_before = F.sum(size).over(Window.partitionBy(*segment).orderBy("record_id")) - size
     in_order = F.sort_array(F.collect_list(F.struct("record_id", "envelope")))["envelope"]
     parts = (
-        with_segments(records.select("record_id", "file_name", "envelope"), ["file_name", "record_id"])
+        _in_even_segments(records.select("record_id", "file_name", "envelope"))
         .withColumn("number", F.floor(bytes_before / part_bytes))
         .groupBy(*segment, "number")
         .agg(F.concat(F.lit("[\n"), F.array_join(in_order, ",\n"), F.lit("\n]")).alias("text"))
@@ -46,6 +49,22 @@ def write_array_files(records: DataFrame, folder: str, part_bytes: int = PART_BY
     parts.write.partitionBy("file_name", "part").text(folder)
 
 
+def _in_even_segments(records: DataFrame) -> DataFrame:
+    """Add ``segment``, which cuts the ordered records into stretches of about ``SEGMENT_BYTES``, one for each task.
+
+    Spark's ranges hold equal numbers of rows, but an archive's envelope is many times as long as a forecast's. So
+    while the ranges are cut, each record is joined by empty marks in proportion to its length.
+    """
+    order, size = ["file_name", "record_id"], F.coalesce(F.octet_length("envelope"), F.lit(0))
+    tasks = tasks_for(records.sparkSession, records.agg(F.sum(size)).first()[0] or 0, SEGMENT_BYTES)
+    if tasks == 1:
+        return with_segments(records, order)
+    marks = F.explode(F.sequence(F.lit(0), F.floor(size / _MARK_BYTES)))
+    is_record = F.col("mark") == 0
+    weighted = records.withColumn("mark", marks).withColumn("envelope", F.when(is_record, F.col("envelope")))
+    return with_segments(weighted, order, tasks).where(is_record).drop("mark").repartitionById(tasks, F.col("segment"))
+
+
 def read_array_files(spark: SparkSession, path: str) -> DataFrame:
     """One row (file_name, record_position, envelope) per element of the array files at or under ``path``.
 
@@ -74,7 +93,8 @@ def read_array_files(spark: SparkSession, path: str) -> DataFrame:
     up_to_part = F.sum("count").over(Window.partitionBy("file_name").orderBy("part_path"))
     parts = sizes.withColumn("file_name", file_name)
     offsets = parts.select("part_path", "file_name", (up_to_part - F.col("count")).alias("offset"))
-    return elements.where(F.isnotnull("index")).join(offsets, "part_path").select(
+    # There is one offset per listed file. Left to choose, Spark would sort the envelopes, or even broadcast them.
+    return elements.where(F.isnotnull("index")).join(F.broadcast(offsets), "part_path").select(
         "file_name", (F.col("offset") + F.col("index") + 1).alias("record_position"), "envelope"
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stationlake.analytics import queries as analytics
 from stationlake.operators import sizing
 from stationlake.quality import queries as quality
+from stationlake.sources import json_arrays
 from stationlake.sources.revised_table import RevisedTable
 from stationlake.sources.tables import read_table
 from stationlake.warehouse import readings
@@ -93,3 +94,12 @@ def test_large_revisions_are_written_and_merged_in_bounded_tasks(spark, folder,
         assert max(builders.values(changes.groupBy(F.input_file_name()).count(), "count")) < ROWS_PER_TASK
     assert_dealt_out_first(stored.read(), capsys)
     assert Counter(builders.values(stored.read(), "fetch_id")) == dict.fromkeys(range(1, 6), 72)
+
+
+def test_array_files_are_shared_among_tasks_by_bytes_and_not_by_records(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(json_arrays, "SEGMENT_BYTES", 200_000)
+    texts = [f'{{"n": {n}, "text": "{"x" * (2_000 if n < 400 else 50_000)}"}}' for n in range(420)]
+    json_arrays.write_array_files(builders.records(spark, texts), f"{tmp_path}/out")
+    assert max(part.stat().st_size for part in tmp_path.rglob("part-*.txt")) < 400_000
+    read = json_arrays.read_array_files(spark, f"{tmp_path}/out")
+    assert sorted(builders.values(read, "record_position", "envelope")) == list(enumerate(texts, 1))
