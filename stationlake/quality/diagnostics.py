@@ -12,6 +12,7 @@ from stationlake.functions.weather import (
     plausible_humidity,
     plausible_temperature,
 )
+from stationlake.operators.sizing import dealt_by, task_count
 from stationlake.quality.suites import HOURS_PER_DAY
 from stationlake.schemas import DAY_KEY
 
@@ -73,7 +74,8 @@ def discarded_repeats(hourly_readings: DataFrame, daily_readings: DataFrame) ->
 
 def _repeats(readings: DataFrame, grain: str, time: str, compared: str) -> DataFrame:
     rows, values = F.count("*"), F.count(compared)
-    per_key = readings.groupBy("municipality_id", time).agg(
+    key = ["municipality_id", time]
+    per_key = dealt_by(readings, key, task_count(readings)).groupBy(*key).agg(
         rows.alias("rows"),
         F.count_distinct("fetch_id").alias("fetches"),
         ((values > 0) & ((values < rows) | (F.min(compared) < F.max(compared)))).alias("conflicting"),

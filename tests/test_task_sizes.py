@@ -79,6 +79,7 @@ def test_the_hours_of_a_large_log_are_shared_evenly_despite_a_hot_place(spark, f
         quality.gold_checks,
         quality.warehouse_invariants,
         analytics.diurnal_profile,
+        quality.duplicate_key_report,
     ],
 )
 def test_a_large_log_is_dealt_out_first_and_gives_the_same_rows(spark, folder, small_tasks, capsys, query):
