@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.analytics import climate, forecasts, rain, sketches, temperature
 from stationlake.functions.numbers import decimals_as_doubles
+from stationlake.operators.sizing import task_count
 from stationlake.sources.tables import read_table
-from stationlake.warehouse.readings import read_kept_days, read_kept_hours
+from stationlake.warehouse.readings import kept_hours, read_kept_days, read_kept_hours
 from stationlake.warehouse.silver import with_daytime
 
 
@@ -62,7 +63,8 @@ def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interpolated temperatures for short holes in the hourly series."""
-    return decimals_as_doubles(temperature.interpolate_holes(read_kept_hours(spark, data_dir)))
+    readings = read_table(spark, data_dir, "hourly_readings")
+    return decimals_as_doubles(temperature.interpolate_holes(kept_hours(readings), tasks=task_count(readings)))
 
 
 def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:

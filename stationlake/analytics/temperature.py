@@ -7,6 +7,7 @@ from stationlake.functions.numbers import hundredths
 from stationlake.functions.wall_time import MICROS_PER_HOUR, from_hour_number, period_number
 from stationlake.functions.weather import plausible_temperature
 from stationlake.operators.runs import day_run_number, in_time_slices
+from stationlake.operators.sizing import dealt_by
 from stationlake.schemas import DAY_KEY, HOUR_KEY
 
 
@@ -73,10 +74,11 @@ def score_anomalies(days: DataFrame, look_back_days: int = 30, min_baseline_days
     )
 
 
-def interpolate_holes(hours: DataFrame, max_span_hours: int = 6) -> DataFrame:
+def interpolate_holes(hours: DataFrame, max_span_hours: int = 6, tasks: int = 1) -> DataFrame:
     """A temperature for each clock hour between two plausible ones that are at most ``max_span_hours`` apart.
 
-    ``cause`` says what was wrong with the hour: it was absent, null or implausible.
+    ``cause`` says what was wrong with the hour: it was absent, null or implausible. Several ``tasks``, as from
+    ``task_count``, share the sorting of the series; by default Spark chooses their number.
     """
     micros, before, after = F.col("micros"), F.col("before"), F.col("after")
     anchor = F.when(plausible_temperature("temperature_c"), F.struct(micros, "temperature_c", "is_own"))
@@ -89,8 +91,9 @@ def interpolate_holes(hours: DataFrame, max_span_hours: int = 6) -> DataFrame:
         "last_hour": period_number(micros - F.isnotnull("anchor").cast("int"), hours=1),
     }
     is_short = after["micros"] - before["micros"] <= max_span_hours * MICROS_PER_HOUR
+    sliced = in_time_slices(hours.select(*HOUR_KEY, "temperature_c"), "recorded_at", max_span_hours)
     holes = (
-        in_time_slices(hours.select(*HOUR_KEY, "temperature_c"), "recorded_at", max_span_hours)
+        dealt_by(sliced, ["municipality_id", "slice"], tasks)
         .withColumn("anchor", anchor)
         .withColumns(surroundings)
         .where(after["is_own"] & is_short & (F.col("first_hour") <= F.col("last_hour")))

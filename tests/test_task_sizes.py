@@ -80,6 +80,7 @@ def test_the_hours_of_a_large_log_are_shared_evenly_despite_a_hot_place(spark, f
         quality.warehouse_invariants,
         analytics.diurnal_profile,
         quality.duplicate_key_report,
+        analytics.hourly_gap_fill,
     ],
 )
 def test_a_large_log_is_dealt_out_first_and_gives_the_same_rows(spark, folder, small_tasks, capsys, query):
@@ -108,3 +109,11 @@ def test_array_files_are_shared_among_tasks_by_bytes_and_not_by_records(spark, m
     assert max(part.stat().st_size for part in tmp_path.rglob("part-*.txt")) < 400_000
     read = json_arrays.read_array_files(spark, f"{tmp_path}/out")
     assert sorted(builders.values(read, "record_position", "envelope")) == list(enumerate(texts, 1))
+
+
+@pytest.mark.parametrize("query", [analytics.hourly_gap_fill])
+def test_the_series_of_a_large_log_are_sorted_by_as_many_tasks_as_it_needs(spark, folder, small_tasks, capsys, query):
+    small_tasks()
+    tasks = sizing.task_count(read_table(spark, folder, "hourly_readings"))
+    shuffles = re.findall(r"Exchange \S+ slice\S+ (\d+)\), (\w+)", plan_of(query(spark, folder), capsys))
+    assert shuffles == [(str(tasks), "REPARTITION_BY_NUM")]
