@@ -43,7 +43,8 @@ def rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_24h_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's wettest 24 hours, which calendar-day totals would split at midnight."""
-    return decimals_as_doubles(rain.wettest_24_hours(read_kept_hours(spark, data_dir)))
+    readings = read_table(spark, data_dir, "hourly_readings")
+    return decimals_as_doubles(rain.wettest_24_hours(kept_hours(readings), tasks=task_count(readings)))
 
 
 def antecedent_rain_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from stationlake.functions.numbers import exact_sum
 from stationlake.functions.wall_time import MICROS_PER_HOUR, interval_of, period_number, wall_micros
 from stationlake.operators.dedupe import first_per_key
 from stationlake.operators.runs import day_run_number, in_time_slices
+from stationlake.operators.sizing import dealt_by
 from stationlake.schemas import DAY_KEY
 
 # A weight may grow by a factor of e^430, about 10^187. Twice that much decay is zero in a double.
@@ -83,10 +84,11 @@ def find_rain_events(hours: DataFrame, max_gap_hours: int = 3) -> DataFrame:
     )
 
 
-def wettest_24_hours(hours: DataFrame) -> DataFrame:
+def wettest_24_hours(hours: DataFrame, tasks: int = 1) -> DataFrame:
     """Per place, the 24 hours of time with the most rain. Unknown and negative amounts are left out.
 
-    A window's total is the difference of two running totals, so each hour is added once.
+    A window's total is the difference of two running totals, so each hour is added once. Several ``tasks``, as from
+    ``task_count``, share the sorting of the series; by default Spark chooses their number.
     """
     measured = hours.where(F.col("precipitation_mm") >= 0).select("municipality_id", "recorded_at", "precipitation_mm")
     in_order = Window.partitionBy("municipality_id", "slice").orderBy("micros")
@@ -95,7 +97,8 @@ def wettest_24_hours(hours: DataFrame) -> DataFrame:
     def over_last_day(aggregate: Column) -> Column:
         return aggregate.over(in_order) - F.coalesce(aggregate.over(until_a_day_ago), F.lit(0))
 
-    windows = in_time_slices(measured, "recorded_at", look_back_hours=24).select(
+    sliced = in_time_slices(measured, "recorded_at", look_back_hours=24)
+    windows = dealt_by(sliced, ["municipality_id", "slice"], tasks).select(
         "municipality_id",
         F.col("recorded_at").alias("window_end"),
         over_last_day(F.sum("precipitation_mm")).alias("rain_24h_mm"),

@@ -81,6 +81,7 @@ def test_the_hours_of_a_large_log_are_shared_evenly_despite_a_hot_place(spark, f
         analytics.diurnal_profile,
         quality.duplicate_key_report,
         analytics.hourly_gap_fill,
+        analytics.peak_24h_rain,
     ],
 )
 def test_a_large_log_is_dealt_out_first_and_gives_the_same_rows(spark, folder, small_tasks, capsys, query):
@@ -111,7 +112,7 @@ def test_array_files_are_shared_among_tasks_by_bytes_and_not_by_records(spark, m
     assert sorted(builders.values(read, "record_position", "envelope")) == list(enumerate(texts, 1))
 
 
-@pytest.mark.parametrize("query", [analytics.hourly_gap_fill])
+@pytest.mark.parametrize("query", [analytics.hourly_gap_fill, analytics.peak_24h_rain])
 def test_the_series_of_a_large_log_are_sorted_by_as_many_tasks_as_it_needs(spark, folder, small_tasks, capsys, query):
     small_tasks()
     tasks = sizing.task_count(read_table(spark, folder, "hourly_readings"))
