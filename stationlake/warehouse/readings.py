@@ -69,7 +69,9 @@ def split_at_load_time(readings: DataFrame, moment: datetime) -> tuple[DataFrame
 
 def import_readings(warehouse: Warehouse, table: Table, readings: DataFrame) -> None:
     """Add the kept rows of a readings log to a silver table, as when moving over from another system."""
-    warehouse.append_new(table, imported_rows(table, readings))
+    # The kept hours of a large log already lie in ranges of date and place.
+    clustered = table is WEATHER_HOURLY and task_count(readings) > 1
+    warehouse.append_new(table, imported_rows(table, readings), clustered=clustered)
 
 
 def imported_rows(table: Table, readings: DataFrame) -> DataFrame:

@@ -106,11 +106,12 @@ class Warehouse:
         """Add rows without looking at what is stored."""
         self._write(table, rows, overwrite=False)
 
-    def append_new(self, table: Table, rows: DataFrame, dates: set[str] | None = None) -> None:
+    def append_new(self, table: Table, rows: DataFrame, dates: set[str] | None = None, clustered: bool = False) -> None:
         """Add the rows, given once per key, whose key the table lacks. Stored rows never change.
 
         Only the key columns of the partitions that the rows fall into are read. A caller that knows their
-        ISO ``dates`` saves a pass over the rows.
+        ISO ``dates`` saves a pass over the rows. Rows that are ``clustered``, in ranges of the table's date and
+        ``cluster_by``, are written without a shuffle if all their dates are new.
         """
         shared_dates = self._register_stored_dates(table)
         if shared_dates:
@@ -119,7 +120,11 @@ class Warehouse:
         stored = self.read(table.name)
         if table.partition:
             stored = stored.where(on_dates(table.partition, shared_dates))
-        self.append(table, rows.join(never_broadcast(stored), list(table.key), "left_anti"))
+        new = rows.join(never_broadcast(stored), list(table.key), "left_anti")
+        if clustered and not shared_dates:
+            self._write(table, new, overwrite=False, clustered=True)
+        else:
+            self.append(table, new)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
@@ -215,12 +220,12 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {name} {change} LOCATION {_quoted(folder)}")
         self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_RELOCATION_PROPERTY}' = '{markers[-1]}')")
 
-    def _write(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
+    def _write(self, table: Table, rows: DataFrame, overwrite: bool, clustered: bool = False) -> None:
         name = self.name_of(table.name)
         options = ", ".join(f"'{option}' = '{value}'" for option, value in storage.own_attempt().items())
         rows.sparkSession.sql(
             f"INSERT {'OVERWRITE' if overwrite else 'INTO'} {name} WITH ({options}) SELECT * FROM {{rows}}",
-            rows=_in_file_order(table, as_stored(table, rows)),
+            rows=_in_file_order(table, as_stored(table, rows), clustered),
         )
         # The rows may belong to another session, as those of a stream do, which refreshes only itself.
         self.spark.catalog.refreshTable(name)
@@ -231,10 +236,12 @@ def as_stored(table: Table, rows: DataFrame) -> DataFrame:
     return rows.withColumn("id", F.xxhash64(*table.key)).select(*table.schema.names)
 
 
-def _in_file_order(table: Table, rows: DataFrame) -> DataFrame:
+def _in_file_order(table: Table, rows: DataFrame, clustered: bool) -> DataFrame:
     """Gather the rows into few, well-sized and sorted files per date, however uneven the dates are."""
     partition = [table.partition] if table.partition else []
-    if table.cluster_by:
+    if clustered:
+        gathered = rows
+    elif table.cluster_by:
         gathered = rows.repartitionByRange(*partition, table.cluster_by)
     else:
         gathered = rows.hint("rebalance", *partition)

@@ -14,6 +14,7 @@ from stationlake.sources import json_arrays
 from stationlake.sources.revised_table import RevisedTable
 from stationlake.sources.tables import read_table
 from stationlake.warehouse import readings
+from stationlake.warehouse.tables import WEATHER_DAILY, WEATHER_HOURLY
 from tests import builders
 
 ROWS_PER_TASK = 200
@@ -118,3 +119,18 @@ def test_the_series_of_a_large_log_are_sorted_by_as_many_tasks_as_it_needs(spark
     tasks = sizing.task_count(read_table(spark, folder, "hourly_readings"))
     shuffles = re.findall(r"Exchange \S+ slice\S+ (\d+)\), (\w+)", plan_of(query(spark, folder), capsys))
     assert shuffles == [(str(tasks), "REPARTITION_BY_NUM")]
+
+
+def test_a_large_import_shuffles_its_hours_once_and_can_be_repeated(spark, folder, small_tasks, capsys, monkeypatch):
+    small_tasks()
+    warehouse, sql, plans = builders.warehouse_of(spark), spark.sql, []
+
+    def explained_sql(statement, **frames):
+        plans.extend(plan_of(rows, capsys) for rows in frames.values())
+        return sql(statement, **frames)
+
+    monkeypatch.setattr(spark, "sql", explained_sql)
+    for _ in range(2):
+        readings.import_readings(warehouse, WEATHER_HOURLY, read_table(spark, folder, "hourly_readings"))
+        assert warehouse.read(WEATHER_HOURLY.name).count() == 5 * 72
+    assert plans[0].count("Exchange") == 1
