@@ -134,3 +134,13 @@ def test_a_large_import_shuffles_its_hours_once_and_can_be_repeated(spark, folde
         readings.import_readings(warehouse, WEATHER_HOURLY, read_table(spark, folder, "hourly_readings"))
         assert warehouse.read(WEATHER_HOURLY.name).count() == 5 * 72
     assert plans[0].count("Exchange") == 1
+
+
+@pytest.mark.parametrize("table, log", [(WEATHER_HOURLY, "hourly_readings"), (WEATHER_DAILY, "daily_readings")])
+def test_a_large_log_is_dealt_out_first_when_it_fills_silver(spark, folder, small_tasks, capsys, table, log):
+    offered = read_table(spark, folder, log)
+    expected = Counter(readings.imported_rows(table, offered).collect())
+    small_tasks()
+    rows = readings.imported_rows(table, offered)
+    assert_dealt_out_first(rows, capsys)
+    assert Counter(rows.collect()) == expected
