@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationlake.analytics import queries as analytics
+from stationlake.gold import queries as gold
 from stationlake.operators import sizing
 from stationlake.quality import queries as quality
 from stationlake.sources import json_arrays
@@ -83,6 +84,7 @@ def test_the_hours_of_a_large_log_are_shared_evenly_despite_a_hot_place(spark, f
         quality.duplicate_key_report,
         analytics.hourly_gap_fill,
         analytics.peak_24h_rain,
+        gold.province_summary,
     ],
 )
 def test_a_large_log_is_dealt_out_first_and_gives_the_same_rows(spark, folder, small_tasks, capsys, query):
