@@ -34,12 +34,22 @@ class _Region(NamedTuple):
         """Whether it lays other things out. A repeated element with nothing but text is a paragraph."""
         return self.tag in LAYOUT_TAGS and not (self.repeats > 1 and all(part.key == TEXT_KEY for part in self.parts))
 
+    @property
+    def record(self) -> "_Region | None":
+        """The repeated element with several fields that holds most of its text, if there is one."""
+        if self.repeats > 1 and len(self.parts) > 1 and self.tag in ("article", "div", "li"):
+            return self
+        return next((part.record for part in self.parts if 2 * part.total > self.chars), None)
+
     @property
     def is_list_of_records(self) -> bool:
         """Whether most of its text is in a repeated element with several fields, as that of comments and teasers."""
-        if self.repeats > 1 and len(self.parts) > 1 and self.tag in ("article", "div", "li"):
-            return True
-        return any(2 * part.total > self.chars and part.is_list_of_records for part in self.parts)
+        return self.record is not None
+
+    @property
+    def is_plain_item(self) -> bool:
+        """Whether it has no class and has text of its own, as a list item that goes on in a second paragraph."""
+        return self.tag != "article" and "." not in self.key and any(part.key == TEXT_KEY for part in self.parts)
 
     @property
     def running_text(self) -> float:
@@ -126,9 +136,11 @@ def _promise(box: _Region) -> float:
 
 
 def _without_trailing_records(region: _Region) -> list[_Region]:
-    """Records that follow an article's own paragraphs are comments or teasers."""
+    """Records that follow an article's own paragraphs are comments or teasers, but for an <article>'s plain items."""
     parts = list(region.parts)
     has_paragraphs = sum(part.repeats for part in parts if part.tag == "p") > 1
     while has_paragraphs and parts[-1].is_list_of_records:
+        if region.tag == "article" and parts[-1].record.is_plain_item:
+            break
         parts.pop()
     return parts

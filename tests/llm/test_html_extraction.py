@@ -154,6 +154,13 @@ def test_a_wrapper_stays_bounded_while_a_huge_page_stays_whole():
         assert article_blocks(read_page(huge), learned) == [f"line {number}" for number in range(10_000)]
 
 
+@pytest.mark.parametrize("item, kept", [("<li>c{0}<p>d{0}</p></li>", 6), ("<li><h4>c{0}</h4><p>d{0}</p></li>", 2)])
+def test_an_articles_closing_list_stays_while_comments_after_its_paragraphs_go(item, kept):
+    pages = [f"<article><p>a{n}<p>b{n}</p><ul>" + "".join(item.format(10 * n + at) for at in range(n)) for n in (2, 3)]
+    page = read_page(pages[0])
+    assert article_blocks(page, wrapper_of(*pages)) == ["a2", "b2", "c20", "d20", "c21", "d21"][:kept]
+
+
 @settings(max_examples=150, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from("p /p h2 ul li /ul div /div blockquote b".split()), max_size=25), min_size=1))
 def test_any_alignment_keeps_every_block_of_an_article_once_and_in_order(site):
