@@ -20,9 +20,14 @@ def tasks_for(spark: SparkSession, amount: int, per_task: int) -> int:
     return max(needed, min(spark.sparkContext.defaultParallelism, _MAX_FAN_OUT * needed)) if needed > 1 else 1
 
 
+def tasks_for_rows(spark: SparkSession, count: int) -> int:
+    """How many tasks should sort or group so many rows."""
+    return tasks_for(spark, count, ROWS_PER_TASK)
+
+
 def task_count(rows: DataFrame) -> int:
     """How many tasks should sort or group these rows. It counts them, which reads no column of a Parquet table."""
-    return tasks_for(rows.sparkSession, rows.count(), ROWS_PER_TASK)
+    return tasks_for_rows(rows.sparkSession, rows.count())
 
 
 def dealt_by(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:

@@ -27,12 +27,12 @@ from stationlake.warehouse.tables import (
     Table,
 )
 
-# How checked records become the rows of each table.
-_ROWS_OF: dict[Table, Callable[[DataFrame], DataFrame]] = {
+# How checked records become the rows of each table. The silver ones are also told their number of tasks.
+_ROWS_OF: dict[Table, Callable[..., DataFrame]] = {
     RAW_HOURLY: partial(bronze.bronze_rows, block=HOURLY),
     RAW_DAILY: partial(bronze.bronze_rows, block=DAILY),
-    WEATHER_HOURLY: lambda checked: silver.hourly_rows(checked.where(is_accepted())),
-    WEATHER_DAILY: lambda checked: silver.daily_rows(checked.where(is_accepted())),
+    WEATHER_HOURLY: lambda checked, tasks: silver.hourly_rows(checked.where(is_accepted()), tasks),
+    WEATHER_DAILY: lambda checked, tasks: silver.daily_rows(checked.where(is_accepted()), tasks),
     QUARANTINE: bronze.quarantine_rows,
 }
 LOADED_TABLES = tuple(_ROWS_OF)
@@ -123,10 +123,13 @@ def store_checked(
     loaded_at = warehouse.clock()
     extent = _extent_of(checked)
     dates = {name: set(extent[name]) for name in ("fetch_date", "weather_date")}
+    offered = {WEATHER_HOURLY: extent.hours or 0, WEATHER_DAILY: extent.days or 0}
 
     def store(table: Table) -> None:
-        rows = _ROWS_OF[table](checked).withColumn("loaded_at", wall_time_literal(loaded_at))
-        warehouse.append_new(table, rows, dates.get(table.partition))
+        touched = dates.get(table.partition)
+        sized = {"tasks": warehouse.tasks_to_merge(table, offered[table], touched)} if table in offered else {}
+        rows = _ROWS_OF[table](checked, **sized).withColumn("loaded_at", wall_time_literal(loaded_at))
+        warehouse.append_new(table, rows, touched, **sized)
 
     run_together(warehouse.spark, [partial(store, table) for table in tables if table is not last])
     if last:
@@ -138,11 +141,14 @@ def _extent_of(checked: DataFrame) -> Row:
     """The size of a load and the dates that it touches, as ISO text. The calendar bounds their number."""
     touched = F.array_union(F.col("hourly.recorded_at").cast("array<date>"), "daily.weather_date")
     once_per_accepted = F.col("position") == 0
+    sizes = F.array_size("hourly.recorded_at").alias("hours"), F.array_size("daily.weather_date").alias("days")
     return (
-        checked.select("reason", "fetched_at", F.posexplode_outer(touched).alias("position", "day"))
+        checked.select("reason", "fetched_at", *sizes, touched.alias("touched"))
+        .select("*", F.posexplode_outer("touched").alias("position", "day"))
         .agg(
             F.count_if(once_per_accepted).alias("loaded"),
             F.count("reason").alias("rejected"),
+            *(F.sum(F.when(once_per_accepted, F.col(name))).alias(name) for name in ("hours", "days")),
             F.collect_set(F.col("fetched_at").cast("date")).cast("array<string>").alias("fetch_date"),
             F.collect_set("day").cast("array<string>").alias("weather_date"),
         )

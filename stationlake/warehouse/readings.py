@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.wall_time import wall_time_literal
 from stationlake.operators.dedupe import first_per_key
-from stationlake.operators.sizing import dealt_by, task_count
+from stationlake.operators.sizing import dealt_by, task_count, tasks_for_rows
 from stationlake.schemas import DAY_KEY, HOUR_KEY
 from stationlake.sources.tables import read_table
 from stationlake.warehouse.silver import with_derived_day_columns, with_derived_hour_columns
@@ -40,9 +40,12 @@ def _time_of_day_key(moment: Column) -> list[Column]:
     return [hour, F.minute(moment), F.extract(F.lit("SECOND"), moment)]
 
 
-def kept_days(readings: DataFrame) -> DataFrame:
-    """The day that the warehouse keeps for each place and date: the one that was loaded first."""
-    days = dealt_by(readings, DAY_KEY, task_count(readings))
+def kept_days(readings: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The day that the warehouse keeps for each place and date: the one that was loaded first.
+
+    A later join by place and date runs in the same ``tasks``, by default as many as the readings alone need.
+    """
+    days = dealt_by(readings, DAY_KEY, tasks or task_count(readings))
     return with_derived_day_columns(first_per_key(days, DAY_KEY, ["fetch_id"]))
 
 
@@ -69,20 +72,23 @@ def split_at_load_time(readings: DataFrame, moment: datetime) -> tuple[DataFrame
 
 def import_readings(warehouse: Warehouse, table: Table, readings: DataFrame) -> None:
     """Add the kept rows of a readings log to a silver table, as when moving over from another system."""
+    offered = readings.count()
+    tasks = warehouse.tasks_to_merge(table, offered)
     # The kept hours of a large log already lie in ranges of date and place.
-    clustered = table is WEATHER_HOURLY and task_count(readings) > 1
-    warehouse.append_new(table, imported_rows(table, readings), clustered=clustered)
+    clustered = table is WEATHER_HOURLY and tasks_for_rows(warehouse.spark, offered) > 1
+    warehouse.append_new(table, imported_rows(table, readings, tasks), clustered=clustered, tasks=tasks)
 
 
-def imported_rows(table: Table, readings: DataFrame) -> DataFrame:
+def imported_rows(table: Table, readings: DataFrame, tasks: int | None = None) -> DataFrame:
     """The kept readings as rows of a silver table.
 
     They keep their load times. They came from no landed file, hours have no daytime flag, and a derived
-    value that does not fit its column is null.
+    value that does not fit its column is null. ``tasks`` is that of ``kept_days``.
     """
     if table is WEATHER_HOURLY:
         kept = kept_hours(readings).withColumn("is_daytime", F.lit(None).cast("boolean"))
     else:
         derived = ("temperature_range_c", "daylight_duration_h")
-        kept = kept_days(readings).withColumns({name: F.col(name).try_cast(DERIVED_DAY_TYPE) for name in derived})
+        narrowed = {name: F.col(name).try_cast(DERIVED_DAY_TYPE) for name in derived}
+        kept = kept_days(readings, tasks).withColumns(narrowed)
     return kept.withColumns({"file_name": F.lit(None).cast("string"), "record_id": F.lit(None).cast("bigint")})

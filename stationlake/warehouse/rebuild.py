@@ -10,6 +10,7 @@ from stationlake.functions.wall_time import wall_time_literal
 from stationlake.operators.combine import never_broadcast, run_together
 from stationlake.operators.dedupe import first_per_key
 from stationlake.operators.segments import with_preceding_total
+from stationlake.operators.sizing import tasks_for_rows
 from stationlake.schemas import BLOCKS, DAILY, HOURLY, PLACE_KEY, Block
 from stationlake.sources.landing import ARCHIVE_BATCH
 from stationlake.sources.tables import INPUT_SCHEMAS
@@ -32,11 +33,17 @@ def silver_from_bronze(
     both_blocks = raw_hourly.withColumnRenamed("raw_json", "hourly_json").join(
         never_broadcast(daily_blocks.select(*FETCH_KEY, "daily_json")), list(FETCH_KEY), "left"
     )
-    hours = silver.hourly_rows(with_series(with_series(as_fetches(both_blocks), DAILY), HOURLY))
-    days = silver.daily_rows(with_series(as_fetches(daily_blocks), DAILY))
+    hours = silver.hourly_rows(with_series(with_series(as_fetches(both_blocks), DAILY), HOURLY), _tasks_for(raw_hourly))
+    days = silver.daily_rows(with_series(as_fetches(daily_blocks), DAILY), _tasks_for(raw_daily))
     return hours, days
 
 
+def _tasks_for(blocks: DataFrame) -> int:
+    """How many tasks should sort the readings in these bronze rows."""
+    times = F.json_array_length(F.get_json_object("raw_json", "$.time"))
+    return tasks_for_rows(blocks.sparkSession, blocks.agg(F.sum(times)).first()[0] or 0)
+
+
 def rebuild_silver(warehouse: Warehouse) -> None:
     """Replace both silver fact tables. Rows that never passed through bronze, such as imported ones, are lost.
 

@@ -7,16 +7,18 @@ from stationlake.functions.numbers import exact_sum
 from stationlake.functions.weather import daylight_hours, is_daytime, is_rainy, temperature_range, weather_description
 from stationlake.operators.combine import never_broadcast
 from stationlake.operators.dedupe import first_per_key
+from stationlake.operators.sizing import dealt_by
 from stationlake.schemas import DAILY, DAY_KEY, HOUR_KEY, HOURLY, PLACE_COLUMNS, Block
 
 _FROM_FETCH = ("municipality_id", *PLACE_COLUMNS, "file_name", "record_id", "arrival")
 _FIRST_WRITE = ("arrival", "position")
 
 
-def hourly_rows(fetches: DataFrame) -> DataFrame:
+def hourly_rows(fetches: DataFrame, tasks: int = 1) -> DataFrame:
     """One row per place and time in the accepted ``fetches``; the first write wins.
 
     Daytime is judged by the sunrise and sunset that the same fetch gives for the hour's own date.
+    With several ``tasks``, the offered hours are dealt out among them before they are sorted.
     """
     moment = F.col("element.recorded_at")
     own_day = (F.array_position("daily.weather_date", moment.cast("date")) - 1).cast("int")
@@ -26,16 +28,17 @@ def hourly_rows(fetches: DataFrame) -> DataFrame:
         .withColumn("own_day", own_day)
         .select(*_FROM_FETCH, "position", "element.*", daytime.alias("is_daytime"))
     )
-    return with_derived_hour_columns(first_per_key(offered, HOUR_KEY, _FIRST_WRITE))
+    return with_derived_hour_columns(first_per_key(dealt_by(offered, HOUR_KEY, tasks), HOUR_KEY, _FIRST_WRITE))
 
 
-def daily_rows(fetches: DataFrame) -> DataFrame:
+def daily_rows(fetches: DataFrame, tasks: int = 1) -> DataFrame:
     """One row per place and date in the accepted ``fetches``; the first write wins.
 
     The measures are the service's own daily values. Nothing is derived from the hours.
+    With several ``tasks``, the offered days are dealt out among them before they are sorted.
     """
     offered = with_elements(fetches, DAILY).select(*_FROM_FETCH, "position", "elevation_m", "element.*")
-    return with_derived_day_columns(first_per_key(offered, DAY_KEY, _FIRST_WRITE))
+    return with_derived_day_columns(first_per_key(dealt_by(offered, DAY_KEY, tasks), DAY_KEY, _FIRST_WRITE))
 
 
 def with_derived_hour_columns(hours: DataFrame) -> DataFrame:

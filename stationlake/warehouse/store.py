@@ -12,6 +12,7 @@ from stationlake.functions.clock import Clock, zone_clock
 from stationlake.functions.dates import distinct_dates, on_dates
 from stationlake.gold.views import GOLD_VIEWS
 from stationlake.operators.combine import never_broadcast
+from stationlake.operators.sizing import dealt_by, tasks_for_rows
 from stationlake.sources import storage
 from stationlake.warehouse.tables import ALL_TABLES, DIMENSION, WEATHER_DAILY, WEATHER_HOURLY, Table
 
@@ -106,12 +107,23 @@ class Warehouse:
         """Add rows without looking at what is stored."""
         self._write(table, rows, overwrite=False)
 
-    def append_new(self, table: Table, rows: DataFrame, dates: set[str] | None = None, clustered: bool = False) -> None:
+    def tasks_to_merge(self, table: Table, offered: int, dates: set[str] | None = None) -> int:
+        """How many tasks should match so many ``offered`` readings with those stored on these ISO dates, or on any."""
+        held = {day for day in self.date_folders(table) if dates is None or day in dates}
+        stored = self.read_fresh(table).where(on_dates(table.partition, held)).count() if held else 0
+        return tasks_for_rows(self.spark, offered + stored)
+
+    def append_new(
+        self, table: Table, rows: DataFrame, dates: set[str] | None = None, clustered: bool = False, tasks: int = 1
+    ) -> None:
         """Add the rows, given once per key, whose key the table lacks. Stored rows never change.
 
         Only the key columns of the partitions that the rows fall into are read. A caller that knows their
         ISO ``dates`` saves a pass over the rows. Rows that are ``clustered``, in ranges of the table's date and
         ``cluster_by``, are written without a shuffle if all their dates are new.
+
+        The keys of readings compress so well that Spark would sort many millions of them in one task. Give the
+        ``tasks`` of ``tasks_to_merge`` for them. Rows that are dealt out by key keep their tasks, so give them as many.
         """
         shared_dates = self._register_stored_dates(table)
         if shared_dates:
@@ -120,7 +132,7 @@ class Warehouse:
         stored = self.read(table.name)
         if table.partition:
             stored = stored.where(on_dates(table.partition, shared_dates))
-        new = rows.join(never_broadcast(stored), list(table.key), "left_anti")
+        new = rows.join(never_broadcast(dealt_by(stored, table.key, tasks)), list(table.key), "left_anti")
         if clustered and not shared_dates:
             self._write(table, new, overwrite=False, clustered=True)
         else:

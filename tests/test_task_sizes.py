@@ -15,10 +15,13 @@ from stationlake.sources import json_arrays
 from stationlake.sources.revised_table import RevisedTable
 from stationlake.sources.tables import read_table
 from stationlake.warehouse import readings
-from stationlake.warehouse.tables import WEATHER_DAILY, WEATHER_HOURLY
+from stationlake.warehouse.loader import load_records
+from stationlake.warehouse.rebuild import silver_from_bronze
+from stationlake.warehouse.tables import DIMENSION, RAW_DAILY, RAW_HOURLY, WEATHER_DAILY, WEATHER_HOURLY
 from tests import builders
 
 ROWS_PER_TASK = 200
+BY_NUMBER = "REPARTITION_BY_NUM"
 
 
 @pytest.fixture(scope="module")
@@ -146,3 +149,75 @@ def test_a_large_log_is_dealt_out_first_when_it_fills_silver(spark, folder, smal
     rows = readings.imported_rows(table, offered)
     assert_dealt_out_first(rows, capsys)
     assert Counter(rows.collect()) == expected
+
+
+def fetched(spark, *lengths):
+    """One envelope of the same place per number of days. The first hour and day have that number as temperature."""
+
+    def envelope(days):
+        firsts = {"data.hourly.temperature_2m.0": days, "data.daily.temperature_2m_max.0": days}
+        return builders.envelope({"fetched_at": f"2026-06-23T01:00:00.{days:06d}", **firsts}, days=days)
+
+    return builders.records(spark, map(envelope, lengths))
+
+
+def appended_plans(warehouse, capsys, monkeypatch):
+    """A list that gains the plan of the rows of each later append."""
+    append, plans = warehouse.append, []
+    monkeypatch.setattr(warehouse, "append", lambda to, rows: plans.append(plan_of(rows, capsys)) or append(to, rows))
+    return plans
+
+
+def shuffles_by_key(plan):
+    found = re.findall(r"Exchange hashpartitioning\(municipality_id\S+ \S+ (\d+)\), (\w+)", plan)
+    return [(int(tasks), origin) for tasks, origin in found]
+
+
+def assert_unpacked_rows_are_dealt_out_first(plan):
+    steps = [line for line in plan.splitlines() if not re.search("- (Project|Filter) ", line)]
+    readers = [reader for reader, step in zip(steps, steps[1:]) if "Generate posexplode(arrays_zip" in step]
+    assert readers and all(BY_NUMBER in reader for reader in readers)
+
+
+@pytest.mark.parametrize(
+    "table, measure, per_day", [(WEATHER_HOURLY, "temperature_c", 24), (WEATHER_DAILY, "temperature_max_c", 1)]
+)
+def test_a_load_gets_tasks_for_its_offered_and_stored_rows(spark, capsys, monkeypatch, table, measure, per_day):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", per_day)
+    monkeypatch.setattr(sizing, "_MAX_FAN_OUT", 1)
+    warehouse = builders.warehouse_of(spark)
+    plans = appended_plans(warehouse, capsys, monkeypatch)
+    for lengths in ([3, 2], [5, 4], [1]):
+        load_records(warehouse, fetched(spark, *lengths), [table])
+
+    # A task takes a day's worth of rows: 5 are offered, then 9 beside 3 stored, and then 1 beside the 1 of its date.
+    for plan, tasks in zip(plans, ([5], [12, 12], [2, 2]), strict=True):
+        assert shuffles_by_key(plan) == [(count, BY_NUMBER) for count in tasks]
+        assert_unpacked_rows_are_dealt_out_first(plan)
+    stored = builders.values(warehouse.read(table.name).orderBy(*table.key), "record_id", measure)
+    assert [record for record, _ in stored] == [0] * 5 * per_day and stored[0] == (0, 3)
+
+
+def test_an_import_into_a_filled_table_gets_tasks_for_both_sides(spark, capsys, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 5)
+    monkeypatch.setattr(sizing, "_MAX_FAN_OUT", 1)
+    warehouse = builders.warehouse_of(spark)
+    plans = appended_plans(warehouse, capsys, monkeypatch)
+    for places in (range(40), range(35, 45)):
+        log = builders.table(spark, "daily_readings", [builders.reading(n, weather_date=builders.DAY) for n in places])
+        readings.import_readings(warehouse, WEATHER_DAILY, log)
+    assert shuffles_by_key(plans[1]) == [(10, BY_NUMBER)] * 2
+    assert sorted(builders.values(warehouse.read(WEATHER_DAILY.name), "municipality_id")) == list(range(45))
+
+
+def test_a_large_rebuild_is_dealt_out_first_and_gives_the_same_rows(spark, capsys, monkeypatch):
+    warehouse = load_records(builders.warehouse_of(spark), fetched(spark, 3, 2), [RAW_HOURLY, RAW_DAILY]).warehouse
+    sources = [warehouse.read(table.name) for table in (RAW_HOURLY, RAW_DAILY, DIMENSION)]
+    expected = [Counter(rows.collect()) for rows in silver_from_bronze(*sources)]
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 4)
+    monkeypatch.setattr(sizing, "_MAX_FAN_OUT", 1)
+    for rows, before, tasks in zip(silver_from_bronze(*sources), expected, (30, 2), strict=True):
+        plan = plan_of(rows, capsys)
+        assert shuffles_by_key(plan) == [(tasks, BY_NUMBER)]
+        assert_unpacked_rows_are_dealt_out_first(plan)
+        assert before and Counter(rows.collect()) == before
